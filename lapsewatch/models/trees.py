@@ -1,0 +1,69 @@
+"""Tree ensembles, fitted by Spark ML."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lapsewatch.models.preprocessing import InputShape, TrainingSet
+
+
+@dataclass(frozen=True)
+class EnsembleScorer:
+    """A fitted forest or boosted ensemble."""
+
+    model: RandomForestRegressionModel | GBTClassificationModel
+
+    def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
+        scored = self.model.transform(encoded.withColumn("features", shape.dense_vector()))
+        is_classifier = isinstance(self.model, GBTClassificationModel)
+        chance = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        return scored.withColumn(output, chance).drop(*set(scored.columns) - set(encoded.columns))
+
+    def importances(self) -> list[float]:
+        return self.model.featureImportances.toArray().tolist()
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.model.write().session(spark).save(f"{path}/ensemble")
+
+
+@dataclass(frozen=True)
+class ForestLearner:
+    """A random forest whose score is the mean, over the trees, of the churn share in the leaf.
+
+    It is fitted as a regression on the 0/1 label. Variance picks the same splits as Gini impurity,
+    but Spark's classifier would merge sibling leaves with the same majority class, and with rare
+    churn that erases most of the ranking.
+    """
+
+    parameters: Mapping[str, Any]
+
+    def fit(self, train: TrainingSet) -> EnsembleScorer:
+        return EnsembleScorer(RandomForestRegressor(**self.parameters).fit(_vectors(train)))
+
+    def load(self, spark: SparkSession, path: str) -> EnsembleScorer:
+        reader = RandomForestRegressionModel.read().session(spark)
+        return EnsembleScorer(reader.load(f"{path}/ensemble"))
+
+
+@dataclass(frozen=True)
+class BoostingLearner:
+    """Gradient-boosted trees under log loss."""
+
+    parameters: Mapping[str, Any]
+
+    def fit(self, train: TrainingSet) -> EnsembleScorer:
+        return EnsembleScorer(GBTClassifier(**self.parameters).fit(_vectors(train)))
+
+    def load(self, spark: SparkSession, path: str) -> EnsembleScorer:
+        reader = GBTClassificationModel.read().session(spark)
+        return EnsembleScorer(reader.load(f"{path}/ensemble"))
+
+
+def _vectors(train: TrainingSet) -> DataFrame:
+    return train.rows.select("label", train.shape.dense_vector().alias("features"))
