@@ -37,7 +37,7 @@ def _calibrate_one(outcomes: DataFrame, model: str) -> tuple:
     log_odds = clipped_log_odds("score", SCORE_MARGIN)
     inputs = {"numeric_values": F.array(log_odds), "slot_ids": F.array().cast("array<int>")}
     valid = scored.where(F.col("split") == VALID).withColumns(inputs)
-    training_set = TrainingSet.of(valid, InputShape(numbers=1, slots=0))
+    training_set = TrainingSet.of(valid, InputShape(numbers=1))
     slope, intercept = LogisticLearner().fit(training_set).weights
     test = scored.where(F.col("split") == TEST)
     losses = test.select(_mean_log_loss(log_odds), _mean_log_loss(intercept + slope * log_odds))

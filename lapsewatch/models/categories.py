@@ -1,12 +1,12 @@
 """Filling categorical features and turning them into indicator columns, called slots."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT
-from lapsewatch.functions.expressions import constant, labelled_values, quoted
+from lapsewatch.functions.expressions import constant, labelled_values
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.session import materialize, small_frame
 
@@ -49,7 +49,10 @@ def fit_vocabulary(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 class CategoryEncoder:
-    """Applies a stored vocabulary. Slots are numbered in the order of their names."""
+    """Applies a stored vocabulary.
+
+    ``slots`` lists the slots of each feature and ``fills`` the category that stands in for null.
+    """
 
     def __init__(self, vocabulary: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES) -> None:
         self.vocabulary = vocabulary
@@ -59,41 +62,50 @@ class CategoryEncoder:
             # One row per model input and per feature; the rare categories stay in their table.
             fill = F.when(F.col("is_fill"), F.col("category")).alias("category")
             entries = vocabulary.select("feature", fill, "is_fill", "slot").distinct().collect()
-        self.slots = sorted({entry.slot for entry in entries})
         self.fills = dict(sorted((e.feature, e.category) for e in entries if e.is_fill))
+        self.slots = {
+            feature: sorted({e.slot for e in entries if e.feature == feature})
+            for feature in self.fills
+        }
 
     def with_slot_ids(self, rows: DataFrame) -> DataFrame:
-        """Add ``slot_ids``: per feature the slot that is 1, or -1 for a value new since training."""
-        ids = {slot: index for index, slot in enumerate(self.slots)}
-        kept_columns = [quoted(name) for name in rows.columns]
-        if self._inline_entries is None:
-            rows, found = self._join_slots(rows, ids)
-        else:
-            found = [self._inline_slot(feature, ids) for feature in self.fills]
-        slot_ids = F.array(*(F.coalesce(slot, F.lit(-1)) for slot in found)).cast("array<int>")
-        return rows.withColumn("slot_ids", slot_ids).selectExpr(*kept_columns, "slot_ids")
+        """Add ``slot_ids``: which slot of each feature is 1, or -1 for a value new since training."""
+        if self._inline_entries is not None:
+            return rows.withColumn("slot_ids", _as_slot_ids(map(self._inline_slot, self.slots)))
+        joined = rows
+        for feature in self.slots:
+            joined = self._join_slot(joined, feature)
+        found = [f"{feature}_slot" for feature in self.slots]
+        return joined.withColumn("slot_ids", _as_slot_ids(found)).drop(*found)
 
     def slot_names(self) -> Column:
         """The sorted names of the slots in ``slot_ids``."""
-        names = constant(self.slots, "array<string>")
-        return F.transform(F.sort_array(F.array_remove("slot_ids", -1)), lambda slot: names[slot])
+        names = (
+            F.get(constant(slots, "array<string>"), F.col("slot_ids")[index])
+            for index, slots in enumerate(self.slots.values())
+        )
+        return F.sort_array(F.array_compact(F.array(*names)))
+
+    def _ids(self, feature: str) -> dict[str, int]:
+        return {slot: index for index, slot in enumerate(self.slots[feature])}
 
     def _filled(self, feature: str) -> Column:
-        return F.coalesce(F.col(quoted(feature)).cast("string"), F.lit(self.fills[feature]))
+        return F.coalesce(F.col(feature).cast("string"), F.lit(self.fills[feature]))
 
-    def _inline_slot(self, feature: str, ids: dict[str, int]) -> Column:
+    def _inline_slot(self, feature: str) -> Column:
+        ids = self._ids(feature)
         known = {e.category: ids[e.slot] for e in self._inline_entries if e.feature == feature}
         return F.try_element_at(constant(known, "map<string, int>"), self._filled(feature))
 
-    def _join_slots(self, rows: DataFrame, ids: dict[str, int]) -> tuple[DataFrame, list[Column]]:
-        numbers = small_frame(rows.sparkSession, list(ids.items()), "slot string, slot_id int")
-        numbered = self.vocabulary.join(numbers, "slot")
-        found = []
-        for index, feature in enumerate(self.fills):
-            key, slot = f"category_{index}", f"slot_id_{index}"
-            known = numbered.where(F.col("feature") == feature)
-            lookup = known.selectExpr(f"category AS {key}", f"slot_id AS {slot}")
-            keyed = rows.withColumn(key, self._filled(feature))
-            rows = materialize(lookup_join(keyed, lookup, [key], spread_by=CLIENT, how="left"))
-            found.append(F.col(slot))
-        return rows, found
+    def _join_slot(self, rows: DataFrame, feature: str) -> DataFrame:
+        output = f"{feature}_slot"
+        ids = list(self._ids(feature).items())
+        numbers = small_frame(rows.sparkSession, ids, f"slot string, {output} int")
+        lookup = self.vocabulary.join(numbers, "slot").select("category", output)
+        keyed = rows.withColumn("category", self._filled(feature))
+        joined = lookup_join(keyed, lookup, ["category"], spread_by=CLIENT, how="left")
+        return joined.drop("category")
+
+
+def _as_slot_ids(found: Iterable[Column | str]) -> Column:
+    return F.array(*(F.coalesce(slot, F.lit(-1)) for slot in found)).cast("array<int>")

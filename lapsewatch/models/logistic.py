@@ -11,11 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.expressions import constant, sigmoid
+from lapsewatch.functions.expressions import sigmoid
 from lapsewatch.models.preprocessing import InputShape, TrainingSet
 from lapsewatch.sources import files
 
@@ -40,10 +43,11 @@ class LogisticScorer:
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
         terms = [f"numeric_values[{i}] * {self.weights[i]!r}D" for i in range(shape.numbers)]
-        slot_weights = constant([0.0, *self.weights[shape.numbers : -1]], "array<double>")
-        from_slots = F.aggregate("slot_ids", F.lit(0.0), lambda z, slot: z + slot_weights[slot + 1])
-        from_numbers = F.expr(_balanced_sum([*terms, f"{self.weights[-1]!r}D"]))
-        return encoded.withColumn(output, sigmoid(from_numbers + from_slots))
+        for index, (offset, count) in enumerate(zip(shape.slot_offsets, shape.slot_counts)):
+            weights = ", ".join(f"{weight!r}D" for weight in self.weights[offset : offset + count])
+            terms.append(f"array(0D, {weights})[slot_ids[{index}] + 1]")
+        log_odds = F.expr(_balanced_sum([*terms, f"{self.weights[-1]!r}D"]))
+        return encoded.withColumn(output, sigmoid(log_odds))
 
     def importances(self) -> list[float]:
         return [abs(weight) for weight in self.weights[:-1]]
@@ -59,12 +63,10 @@ class LogisticLearner:
     max_newton_inputs: int = MAX_NEWTON_INPUTS
 
     def fit(self, train: TrainingSet) -> LogisticScorer:
-        width = sum(train.shape) + 1
+        width = train.shape.width + 1
         if width > self.max_newton_inputs:
             return LogisticScorer(_fit_with_lbfgs(train))
-        start = np.zeros(width)
-        start[-1] = math.log((train.positives + 1) / (train.size - train.positives + 1))
-        weights = _minimise(lambda weights: _derivatives(train, weights), start)
+        weights = _minimise(lambda weights: _derivatives(train, weights), np.zeros(width))
         return LogisticScorer(weights.tolist())
 
     def load(self, spark: SparkSession, path: str) -> LogisticScorer:
@@ -95,6 +97,7 @@ def _derivatives(train: TrainingSet, weights: np.ndarray) -> Derivatives:
     package installed.
     """
     width, numbers = len(weights), train.shape.numbers
+    slot_offsets = np.array(train.shape.slot_offsets, dtype=int)
     length = 1 + width + width * width
 
     def sum_over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,7 @@ def _derivatives(train: TrainingSet, weights: np.ndarray) -> Derivatives:
             inputs = np.zeros((size, width))
             inputs[:, :numbers] = batch["numeric_values"].flatten().to_numpy().reshape(size, -1)
             slots = batch["slot_ids"].flatten().to_numpy().reshape(size, -1)
-            inputs[np.nonzero(slots >= 0)[0], numbers + slots[slots >= 0]] = 1.0
+            inputs[np.nonzero(slots >= 0)[0], (slots + slot_offsets)[slots >= 0]] = 1.0
             inputs[:, -1] = 1.0
             labels, margins = batch["label"].to_numpy(), inputs @ weights
             softplus = np.logaddexp(0.0, margins)
@@ -132,12 +135,36 @@ def _derivatives(train: TrainingSet, weights: np.ndarray) -> Derivatives:
 
 
 def _fit_with_lbfgs(train: TrainingSet) -> list[float]:
-    """Spark ML averages the loss and spares its intercept, hence the penalty and constant input."""
-    estimator = LogisticRegression(
-        regParam=1 / train.size, fitIntercept=False, standardization=False, maxIter=MAX_PASSES
+    """Minimise the same objective with Spark ML, on sparse vectors.
+
+    Spark ML neither penalises its own intercept nor accepts a constant input. Negating a row's
+    inputs and flipping its label leaves its loss unchanged, so doing that to half of the rows turns
+    the constant into an ordinary input.
+    """
+    slots = [f"slot_{index}" for index in range(len(train.shape.slot_counts))]
+    sign = F.pmod(F.monotonically_increasing_id(), F.lit(2)) * 2 - 1
+    rows = train.rows.withColumn("sign", sign).select(
+        "sign",
+        F.expr("IF(sign > 0, label, 1 - label) AS label"),
+        array_to_vector(F.col("numeric_values")).alias("numbers"),
+        *(F.col("slot_ids")[index].alias(name) for index, name in enumerate(slots)),
+        F.lit(1.0).alias("one"),
     )
-    rows = train.rows.select("label", train.shape.dense_vector(1.0).alias("features"))
-    return estimator.fit(rows).coefficients.toArray().tolist()
+    encoders = [OneHotEncoder(inputCol=s, outputCol=f"{s}_on", dropLast=False) for s in slots]
+    blocks = ["numbers", *(encoder.getOutputCol() for encoder in encoders), "one"]
+    stages = [
+        *encoders,
+        VectorAssembler(inputCols=blocks, outputCol="inputs"),
+        Interaction(inputCols=["sign", "inputs"], outputCol="features"),
+        LogisticRegression(
+            regParam=1 / train.size,
+            fitIntercept=False,
+            standardization=False,
+            maxIter=MAX_PASSES,
+            tol=TOLERANCE,
+        ),
+    ]
+    return Pipeline(stages=stages).fit(rows).stages[-1].coefficients.toArray().tolist()
 
 
 def _balanced_sum(terms: list[str]) -> str:

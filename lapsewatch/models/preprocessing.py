@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate, chain
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS, TARGET, require_columns
 from lapsewatch.features.feature_set import FeatureSet
+from lapsewatch.functions.expressions import constant
 from lapsewatch.models.categories import VOCABULARY_SCHEMA, CategoryEncoder, fit_vocabulary
 from lapsewatch.models.numeric import Scaling, fit_scalings, scaled_values
 from lapsewatch.session import materialize, run_together
@@ -20,18 +21,30 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
 
 
-class InputShape(NamedTuple):
-    """The model inputs of an encoded row: so many numbers, then so many slots."""
+@dataclass(frozen=True)
+class InputShape:
+    """The model inputs of an encoded row: some numbers, then the slots of each feature."""
 
     numbers: int
-    slots: int
+    slot_counts: tuple[int, ...] = ()
+
+    @property
+    def width(self) -> int:
+        return self.numbers + sum(self.slot_counts)
+
+    @property
+    def slot_offsets(self) -> list[int]:
+        """The position among the inputs of each feature's first slot."""
+        return list(accumulate(self.slot_counts, initial=self.numbers))[:-1]
 
-    def dense_vector(self, *extra: float) -> Column:
-        """The inputs, followed by any constants, as the vector that Spark ML takes."""
-        slot_numbers = f"slice(sequence(0, {self.slots}), 1, {self.slots})"
-        indicators = f"transform({slot_numbers}, slot -> double(array_contains(slot_ids, slot)))"
-        constants = F.lit(list(extra)).cast("array<double>")
-        return array_to_vector(F.concat("numeric_values", F.expr(indicators), constants))
+    def dense_vector(self) -> Column:
+        """The inputs as the vector that Spark ML takes."""
+        blocks = [F.col("numeric_values")]
+        for index, count in enumerate(self.slot_counts):
+            # Sliding a window over a lone 1 puts it at the slot's place, or outside for -1.
+            lone_one = constant([0.0] * (count - 1) + [1.0] + [0.0] * count, "array<double>")
+            blocks.append(F.slice(lone_one, F.expr(f"{count} - slot_ids[{index}]"), count))
+        return array_to_vector(F.concat(*blocks))
 
 
 @dataclass(frozen=True)
@@ -66,11 +79,12 @@ class Preprocessor:
 
     @property
     def shape(self) -> InputShape:
-        return InputShape(len(self.scalings), len(self.categories.slots))
+        return InputShape(len(self.scalings), tuple(map(len, self.categories.slots.values())))
 
     @property
     def input_names(self) -> list[str]:
-        return [f"num__{scaling.feature}" for scaling in self.scalings] + self.categories.slots
+        numbers = (f"num__{scaling.feature}" for scaling in self.scalings)
+        return list(chain(numbers, *self.categories.slots.values()))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``numeric_values`` and ``slot_ids``; fail naming any feature that is missing."""

@@ -65,4 +65,7 @@ def measure_at_snapshots(
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], calls: Mapping[str, str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(f"{call} AS {name}") for name, call in calls.items()))
+    """Group by ``keys``. The calls reach the JVM as one struct, which the optimizer takes apart."""
+    fields = ", ".join(f"{call} AS {name}" for name, call in calls.items())
+    grouped = rows.groupBy(*keys).agg(F.expr(f"struct({fields}) AS results"))
+    return grouped.selectExpr(*keys, "results.*")

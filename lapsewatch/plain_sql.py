@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The available statements; those of jobs are named like the job."""
+    return set(_FILES)
+
+
 def plain_sql(name: str) -> str:
     """The statement of that name, ready to run over views of the input tables."""
     return self_contained(_FILES[name].read_text(encoding="utf-8"))

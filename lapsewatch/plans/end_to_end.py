@@ -7,14 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.columns import KEYS, SCORE, TARGET
-from lapsewatch.plans.analysis import write_quality_report
-from lapsewatch.plans.drift import run_monitoring
-from lapsewatch.plans.inputs import stored_mart
+from lapsewatch.plans import steps
 from lapsewatch.plans.mart import feature_mart
-from lapsewatch.plans.retention import write_experiment_plan, write_segmentation
-from lapsewatch.plans.training import run_training
-from lapsewatch.retention.segmentation import segment_customers
-from lapsewatch.session import apply_defaults
+from lapsewatch.plans.retention import SEGMENT_TABLE
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.versions import VersionedFolder
 
@@ -33,27 +28,19 @@ def retention_end_to_end(
     Stages hand over through ``output_dir`` alone, so a restart with the same arguments keeps the
     finished ones. Use ``start_over`` when the input tables have changed in place.
     """
-    outputs = Outputs(apply_defaults(spark), output_dir)
-    mart = stored_mart(outputs)
-
-    def predictions() -> DataFrame:
-        return outputs.read_table("test_predictions")
-
-    def segment() -> None:
-        write_segmentation(segment_customers(predictions(), mart.read()), outputs)
-
+    outputs = Outputs(spark, output_dir)
     stages = {
         "mart": lambda: feature_mart(spark, data_dir, outputs.path),
-        "quality": lambda: write_quality_report(mart.read(), outputs),
-        "training": lambda: run_training(mart.read(), outputs, include_boosted=include_boosted),
-        "segmentation": segment,
-        "experiment": lambda: write_experiment_plan(outputs),
-        "drift": lambda: run_monitoring(mart.read(), predictions(), outputs),
+        "quality": lambda: steps.check_mart(spark, outputs.path),
+        "training": lambda: steps.train(spark, outputs.path, include_boosted=include_boosted),
+        "segmentation": lambda: steps.segment(spark, outputs.path),
+        "experiment": lambda: steps.plan_experiment(spark, outputs.path),
+        "drift": lambda: steps.monitor(spark, outputs.path),
     }
     arguments = {"data_dir": data_dir, "include_boosted": include_boosted}
     run_stages(VersionedFolder(spark, f"{outputs.path}/progress"), stages, arguments, start_over)
     decisions = [SCORE, "risk_segment", "business_segment", "recommended_action"]
-    segments = outputs.read_table("customer_segments")
+    segments = outputs.read_table(SEGMENT_TABLE)
     return segments.select(*KEYS, TARGET, "value_segment", *decisions)
 
 
@@ -65,13 +52,14 @@ def run_stages(
 ) -> None:
     """Run in order the stages that ``progress`` does not list as done with these ``arguments``."""
     last = next(progress.history(), None)
-    resumes = last and last.notes["arguments"] == arguments and not start_over
-    finished = last.notes["finished"] if resumes else []
+    if start_over or last is None or last.notes["arguments"] != arguments:
+        progress.note(arguments=arguments, finished=[])
+    finished = progress.latest().notes["finished"]
     for name, run in stages.items():
         if name in finished:
             logger.info("Keeping finished stage %s", name)
             continue
         logger.info("Running stage %s", name)
-        finished = [*finished, name]
-        with progress.new_version(arguments=arguments, finished=finished):
-            run()
+        run()
+        finished.append(name)
+        progress.note(arguments=arguments, finished=finished)

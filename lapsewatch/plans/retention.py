@@ -14,6 +14,7 @@ from lapsewatch.sources import schemas
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.tables import BankTables
 
+SEGMENT_TABLE = "customer_segments"
 ACTION_REPORT = "business_actions_report"
 
 
@@ -54,7 +55,7 @@ def customer_segmentation(
 
 def write_segmentation(segments: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the customer-level segments and write both reports from the stored rows."""
-    stored = outputs.write_table("customer_segments", segments)
+    stored = outputs.write_table(SEGMENT_TABLE, segments)
     run_together(
         outputs.spark,
         lambda: _write_risk_report(stored, outputs),

@@ -30,6 +30,8 @@ from lapsewatch.session import materialize, run_together, small_frame
 from lapsewatch.sources.mart_exchange import validated
 from lapsewatch.sources.outputs import Outputs, stage
 
+TEST_PREDICTIONS = "test_predictions"
+
 
 def train_and_evaluate(
     spark: SparkSession,
@@ -62,7 +64,7 @@ def run_training(
     measures, *_ = run_together(
         outputs.spark,
         lambda: comparison.all_measures(scores_by_model(predictions), MODEL_AND_SPLIT),
-        lambda: outputs.write_table("test_predictions", test_predictions),
+        lambda: outputs.write_table(TEST_PREDICTIONS, test_predictions),
         lambda: outputs.write_report("time_split_summary", summary, "min_snapshot_date"),
         lambda: write_feature_lists(FeatureSet.of(mart), outputs),
     )

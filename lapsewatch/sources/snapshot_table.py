@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.columns import SNAPSHOT
 from lapsewatch.sources import files
-from lapsewatch.sources.versions import Version, VersionedFolder
+from lapsewatch.sources.versions import Version, VersionedFolder, with_version_column
+
+
+def write_by_snapshot(rows: DataFrame, path: str) -> None:
+    """Write a folder per snapshot, in files of even size rather than one per task and snapshot."""
+    rows.hint("rebalance", SNAPSHOT).write.partitionBy(SNAPSHOT).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class SnapshotTable:
         """Make ``rows`` the content of ``snapshots`` and leave all other snapshots alone."""
         notes |= {"snapshots": list(snapshots), "schema": rows.schema.jsonValue()}
         with self.folder.new_version(**notes) as path:
-            rows.write.partitionBy(SNAPSHOT).parquet(path)
+            write_by_snapshot(rows, path)
 
     def finished(self) -> dict[date, Version]:
         """Map each snapshot of the table to the version that holds it, in date order."""
@@ -54,12 +59,11 @@ class SnapshotTable:
         wanted = finished.keys() if snapshots is None else finished.keys() & set(snapshots)
         folders = [f"{finished[day].path}/{SNAPSHOT}={day}" for day in sorted(wanted)]
         with_rows = [folder for folder in folders if files.exists(spark, folder)]
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*with_rows).selectExpr(*schema.names)
+        return self.folder.read_parquet(with_rows, schema).selectExpr(*schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Stream every row that is written to the table, with the ``version`` that brought it."""
-        reader = self.folder.spark.readStream.schema(self.schema().add("version", "integer"))
+        reader = self.folder.spark.readStream.schema(with_version_column(self.schema()))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.folder.path)

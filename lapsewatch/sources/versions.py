@@ -4,12 +4,13 @@ Each write goes to a fresh ``version=N`` folder and counts once its commit note
 overwritten or deleted, so a stopped job harms no reader and a job can read what it replaces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lapsewatch.sources import files
 
@@ -17,6 +18,11 @@ _PREFIX = "version="
 _COMMIT_NOTE = "_COMMITTED.json"
 
 
+def with_version_column(schema: StructType) -> StructType:
+    """Extend a schema by the partition column that the folder names provide."""
+    return StructType([*schema, StructField("version", IntegerType())])
+
+
 @dataclass(frozen=True)
 class Version:
     """A committed folder, and what its writer noted about it."""
@@ -43,6 +49,10 @@ class VersionedFolder:
         yield path
         files.write_json(self.spark, f"{path}/{_COMMIT_NOTE}", notes)
 
+    def note(self, **notes: Any) -> None:
+        """Commit a version that consists of its notes alone."""
+        files.write_json(self.spark, f"{self.next_path()}/{_COMMIT_NOTE}", notes)
+
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
@@ -61,6 +71,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return version
 
+    def read_parquet(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """Read folders from several versions as one frame, with a ``version`` column added."""
+        reader = self.spark.read.schema(with_version_column(schema))
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lapsewatch.operators.duplicates import latest_per_key
 from lapsewatch.sources.versions import Version, VersionedFolder
@@ -53,9 +53,7 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows."""
         paths = [version.path for version in self._live_versions()]
-        versioned = StructType([*self.schema, StructField("version", IntegerType())])
-        reader = self.folder.spark.read.schema(versioned).option("basePath", self.folder.path)
-        rows = reader.parquet(*paths)
+        rows = self.folder.read_parquet(paths, self.schema)
         return (self.combine(rows) if len(paths) > 1 else rows).select(*self.schema.names)
 
     def _live_versions(self) -> list[Version]:
