@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import CLIENT, KEYS, SNAPSHOT, TARGET
+from lapsewatch.columns import CLIENT, SNAPSHOT, TARGET
 from lapsewatch.features.mart import ELIGIBLE
 from lapsewatch.functions.calendar import FUTURE
 from lapsewatch.functions.expressions import labelled_values, ratio
 from lapsewatch.operators.measures import smallest
-from lapsewatch.operators.point_in_time import measure_at_snapshots
+from lapsewatch.operators.point_in_time import attach_measures
 from lapsewatch.session import materialize
 
 
@@ -50,13 +50,17 @@ def monthly_trend(mart: DataFrame, macro_calendar: DataFrame) -> DataFrame:
 
 def by_segment(mart: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The churn rate of each value of each dimension, and its lift over the whole mart."""
+    # A client's values rarely change, so counting first leaves far fewer rows to unpivot.
+    profiles = mart.groupBy(CLIENT, *dimensions).agg(
+        F.count("*").alias("rows"), F.sum(TARGET).alias("churners")
+    )
     segments = materialize(
-        mart.select(CLIENT, TARGET, labelled_values(dimensions).alias("dimension", "segment"))
+        profiles.select("*", labelled_values(dimensions).alias("dimension", "segment"))
         .groupBy("dimension", "segment")
         .agg(
-            F.count("*").alias("rows_count"),
+            F.sum("rows").alias("rows_count"),
             F.count_distinct(CLIENT).alias("unique_clients"),
-            F.sum(TARGET).alias("churners"),
+            F.sum("churners").alias("churners"),
         )
     )
     # Every dimension covers the mart once, so all segments together have the mart's churn rate.
@@ -70,11 +74,11 @@ def by_horizon(
     mart: DataFrame, activity: DataFrame, snapshots: Sequence[date], horizons: Sequence[int]
 ) -> DataFrame:
     """Churn per snapshot if the label waited each number of days, and who came back after all."""
-    next_activity = measure_at_snapshots(activity, snapshots, {"next_day": smallest("day", FUTURE)})
+    next_activity = {"next_day": smallest("day", FUTURE)}
     is_late = f"datediff(next_day, {SNAPSHOT}) > horizon_days"
     churners = F.count_if(F.expr(f"next_day IS NULL OR {is_late}"))
     return (
-        mart.join(next_activity.hint("merge"), KEYS, "left")
+        attach_measures(mart, snapshots, [(activity, next_activity)])
         .withColumn("horizon_days", F.explode(F.lit(list(horizons))))
         .groupBy(SNAPSHOT, "horizon_days")
         .agg(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT
-from lapsewatch.session import small_frame
+from lapsewatch.operators.joins import early_filter
+from lapsewatch.session import materialize, small_frame
 from lapsewatch.sources import schemas
 from lapsewatch.sources.tables import BankTables
 
@@ -25,31 +26,24 @@ DATED_TABLES = (
 def audit_tables(tables: BankTables) -> DataFrame:
     """Per table: unknown clients, rows dated before registration, and double postings."""
     clients = tables.read(schemas.CLIENTS).select(CLIENT, "registration_date")
-    daily = reduce(DataFrame.union, (_daily_rows(tables, *dated) for dated in DATED_TABLES))
-    per_client = (
-        daily.join(clients, CLIENT, "left")
-        .groupBy(CLIENT, "table_name", F.col("registration_date").isNull().alias("is_unknown"))
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("repeats").alias("repeats"),
-            F.expr("sum(rows) FILTER (WHERE day < registration_date) AS early"),
-        )
-    )
+    summaries = reduce(DataFrame.union, (_per_client(tables, *dated) for dated in DATED_TABLES))
+    per_client = materialize(summaries.join(clients, CLIENT, "left"))
     per_table = per_client.groupBy("table_name").agg(
         F.sum("rows").alias("row_count"),
-        F.expr("sum(rows) FILTER (WHERE is_unknown) AS unknown_client_rows"),
-        F.count_if("is_unknown").alias("unknown_clients"),
-        F.sum("early").alias("early_rows"),
+        F.expr("sum(rows) FILTER (WHERE registration_date IS NULL) AS unknown_client_rows"),
+        F.expr("count_if(registration_date IS NULL) AS unknown_clients"),
         F.sum("repeats").alias("repeated_rows"),
-        F.count_if(~F.col("is_unknown")).alias("known_clients"),
+        F.count("registration_date").alias("known_clients"),
     )
     names = [(table.name,) for table, _ in DATED_TABLES]
+    counts = ["row_count", "unknown_client_rows", "unknown_clients", "early_rows", "repeated_rows"]
+    without_rows = (clients.count() - F.col("known_clients")).alias("clients_without_rows")
     return (
         small_frame(tables.spark, names, "table_name string")
         .join(per_table, "table_name", "left")
+        .join(_early_rows(tables, per_client), "table_name", "left")
         .fillna(0)
-        .withColumn("clients_without_rows", clients.count() - F.col("known_clients"))
-        .drop("known_clients")
+        .select("table_name", *counts, without_rows)
     )
 
 
@@ -71,14 +65,26 @@ def repeated_months(monthly_values: DataFrame) -> DataFrame:
     )
 
 
-def _daily_rows(tables: BankTables, table: schemas.TableLayout, day: str) -> DataFrame:
-    """Count rows and repeats per client and day, so that no client reaches the join unreduced."""
+def _per_client(tables: BankTables, table: schemas.TableLayout, day: str) -> DataFrame:
     content = [name for name in table.columns if name != table.key]
-    return (
-        tables.read(table)
-        .groupBy(*content)
-        .count()
-        .groupBy(CLIENT, F.expr(day).alias("day"))
-        .agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("repeats"))
-        .withColumn("table_name", F.lit(table.name))
+    copies = tables.read(table).groupBy(*content).count()
+    return copies.groupBy(CLIENT).agg(
+        F.lit(table.name).alias("table_name"),
+        F.sum("count").alias("rows"),
+        F.sum(F.col("count") - 1).alias("repeats"),
+        F.expr(f"min({day}) AS first_day"),
+    )
+
+
+def _early_rows(tables: BankTables, per_client: DataFrame) -> DataFrame:
+    """Look up registration dates only for the clients known to have an early row."""
+    starts_early = per_client.where("first_day < registration_date")
+    suspects = materialize(starts_early.select(CLIENT, "registration_date").distinct())
+    dated = (
+        tables.read(table).selectExpr(f"'{table.name}' AS table_name", CLIENT, f"{day} AS day")
+        for table, day in DATED_TABLES
     )
+    rows = early_filter(suspects.select(CLIENT))(reduce(DataFrame.union, dated))
+    daily = rows.groupBy(*rows.columns).count()
+    early = daily.join(suspects, CLIENT).where("day < registration_date")
+    return early.groupBy("table_name").agg(F.sum("count").alias("early_rows"))

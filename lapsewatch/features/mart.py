@@ -23,7 +23,7 @@ from lapsewatch.features import (
 )
 from lapsewatch.functions.calendar import FIRST_SNAPSHOT
 from lapsewatch.operators.measures import Measure
-from lapsewatch.operators.point_in_time import measure_at_snapshots
+from lapsewatch.operators.point_in_time import attach_measures
 from lapsewatch.sources import schemas
 from lapsewatch.sources.tables import BankTables
 
@@ -88,22 +88,15 @@ def client_features(
         raise ValueError(f"Not columns of the feature table: {', '.join(unknown)}")
 
     needed = _inputs_of(columns)
-    sources = [source for source in EVENT_SOURCES if needed & source.measures.keys()]
-    clients = tables.read(schemas.CLIENTS)
-    rows = spine.client_spine(clients.repartition(CLIENT) if sources else clients, snapshots)
-    unpacked = [*KEYS, *spine.COLUMNS]
-    for source in sources:
+    groups = []
+    for source in EVENT_SOURCES:
         measures = {name: measure for name, measure in source.measures.items() if name in needed}
-        group = measure_at_snapshots(source.events(tables.read(source.table)), snapshots, measures)
-        # As one struct, a group passes the later joins in a single copy, not column by column.
-        packed = group.selectExpr(*KEYS, f"struct({', '.join(measures)}) AS {source.table.name}")
-        # Size estimates miss the copies per snapshot, so a small source file invites a broadcast.
-        rows = rows.join(packed.hint("merge"), KEYS, "left")
-        for name, measure in measures.items():
-            empty = "0" if measure.zero_when_empty else "NULL"
-            unpacked.append(f"coalesce({source.table.name}.{name}, {empty}) AS {name}")
+        if measures:
+            groups.append((source.events(tables.read(source.table)), measures))
+    clients = tables.read(schemas.CLIENTS)
+    rows = spine.client_spine(clients.repartition(CLIENT) if groups else clients, snapshots)
     outputs = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
-    return rows.selectExpr(*unpacked).selectExpr(*KEYS, *outputs)
+    return attach_measures(rows, snapshots, groups).selectExpr(*KEYS, *outputs)
 
 
 def build_mart(

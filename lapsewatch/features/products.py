@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lapsewatch.functions.calendar import HISTORY
-from lapsewatch.operators.measures import any_left, count, days_since, distinct_values, total
+from lapsewatch.operators.measures import count, days_since, distinct_values, occurs, total
 
 # The product types that get a flag of their own, and all that the bank offers.
 FLAGGED_TYPES = ("debit_card", "credit_card", "deposit", "loan", "mobile_app", "savings_account")
@@ -17,7 +17,7 @@ MEASURES = {
     "closed_products_count": count(HISTORY, CLOSING),
     "product_diversity_score": distinct_values("product_type", HISTORY, USUAL_TYPES, weight="held"),
     **{
-        f"has_{kind}": any_left("held", HISTORY, f"product_type = '{kind}'")
+        f"has_{kind}": occurs(HISTORY, f"product_type = '{kind}'", weight="held")
         for kind in FLAGGED_TYPES
     },
     "days_since_last_product_open": days_since(HISTORY, OPENING),

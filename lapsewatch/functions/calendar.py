@@ -1,8 +1,8 @@
 """Snapshot calendars, and time spans relative to a snapshot date."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Literal
 
 # The labelled month starts, and the first date whose labels are still open.
 FIRST_SNAPSHOT = date(2024, 1, 1)
@@ -34,29 +34,35 @@ def weekly_snapshots(first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT) -
     return [monday + timedelta(days=offset) for offset in range(0, (last - monday).days + 1, 7)]
 
 
+def add_days(day: date, days: int) -> date:
+    """Return the date ``days`` later."""
+    return day + timedelta(days=days)
+
+
+def add_months(day: date, months: int) -> date:
+    """Return the same day ``months`` later, or the last day of that month if it is too short."""
+    same_day = add_days(month_start(day, months), day.day - 1)
+    return min(same_day, add_days(month_start(day, months + 1), -1))
+
+
 @dataclass(frozen=True)
 class Span:
     """The half-open range ``[start, end)`` of offsets from a snapshot; ``None`` is unbounded.
 
-    Days count from the snapshot date itself, months from the first day of its month.
+    ``shift`` turns a snapshot and an offset into a date.
     """
 
     start: int | None
     end: int | None
-    unit: Literal["day", "month"] = "day"
+    shift: Callable[[date, int], date] = add_days
 
     def at(self, snapshot: date) -> tuple[date, date]:
         """Return the first day of the span and the first day after it."""
         return (
-            date.min if self.start is None else self._shift(snapshot, self.start),
-            date.max if self.end is None else self._shift(snapshot, self.end),
+            date.min if self.start is None else self.shift(snapshot, self.start),
+            date.max if self.end is None else self.shift(snapshot, self.end),
         )
 
-    def _shift(self, snapshot: date, offset: int) -> date:
-        if self.unit == "month":
-            return month_start(snapshot, offset)
-        return snapshot + timedelta(days=offset)
-
 
 # The snapshot day belongs to neither side: it is incomplete when the features are taken.
 HISTORY = Span(None, 0)
@@ -80,4 +86,9 @@ def next_days(days: int) -> Span:
 
 def last_months(months: int) -> Span:
     """The ``months`` whole calendar months before the month of the snapshot."""
-    return Span(-months, 0, "month")
+    return Span(-months, 0, month_start)
+
+
+def months_from(months: int) -> Span:
+    """The ``months`` calendar months that start with the snapshot day itself."""
+    return Span(0, months, add_months)

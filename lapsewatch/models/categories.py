@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT
@@ -69,7 +69,7 @@ class CategoryEncoder:
         }
 
     def with_slot_ids(self, rows: DataFrame) -> DataFrame:
-        """Add ``slot_ids``: which slot of each feature is 1, or -1 for a value new since training."""
+        """Add ``slot_ids``: which slot of each feature is 1, or -1 for an unseen value."""
         if self._inline_entries is not None:
             return rows.withColumn("slot_ids", _as_slot_ids(map(self._inline_slot, self.slots)))
         joined = rows
@@ -86,6 +86,12 @@ class CategoryEncoder:
         )
         return F.sort_array(F.array_compact(F.array(*names)))
 
+    def slot_shares(self) -> list[tuple[str, str, float]]:
+        """Each feature and slot, with the share of the training rows in which the slot is 1."""
+        rows = F.sum("train_rows")
+        share = rows / F.sum(rows).over(Window.partitionBy("feature"))
+        return self.vocabulary.groupBy("feature", "slot").agg(share).collect()
+
     def _ids(self, feature: str) -> dict[str, int]:
         return {slot: index for index, slot in enumerate(self.slots[feature])}
 

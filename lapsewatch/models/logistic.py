@@ -42,12 +42,16 @@ class LogisticScorer:
     weights: list[float]
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
+        log_odds = F.expr(_balanced_sum([*self.feature_terms(shape), f"{self.weights[-1]!r}D"]))
+        return encoded.withColumn(output, sigmoid(log_odds))
+
+    def feature_terms(self, shape: InputShape) -> list[str]:
+        """SQL for what each feature, numeric ones first, adds to the log odds of an encoded row."""
         terms = [f"numeric_values[{i}] * {self.weights[i]!r}D" for i in range(shape.numbers)]
         for index, (offset, count) in enumerate(zip(shape.slot_offsets, shape.slot_counts)):
             weights = ", ".join(f"{weight!r}D" for weight in self.weights[offset : offset + count])
             terms.append(f"array(0D, {weights})[slot_ids[{index}] + 1]")
-        log_odds = F.expr(_balanced_sum([*terms, f"{self.weights[-1]!r}D"]))
-        return encoded.withColumn(output, sigmoid(log_odds))
+        return terms
 
     def importances(self) -> list[float]:
         return [abs(weight) for weight in self.weights[:-1]]

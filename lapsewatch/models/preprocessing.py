@@ -81,6 +81,10 @@ class Preprocessor:
     def shape(self) -> InputShape:
         return InputShape(len(self.scalings), tuple(map(len, self.categories.slots.values())))
 
+    @property
+    def features(self) -> list[str]:
+        return [*(scaling.feature for scaling in self.scalings), *self.categories.slots]
+
     @property
     def input_names(self) -> list[str]:
         numbers = (f"num__{scaling.feature}" for scaling in self.scalings)
@@ -88,8 +92,7 @@ class Preprocessor:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``numeric_values`` and ``slot_ids``; fail naming any feature that is missing."""
-        features = [*(scaling.feature for scaling in self.scalings), *self.categories.fills]
-        require_columns(rows, features, "the rows to encode")
+        require_columns(rows, self.features, "the rows to encode")
         with_slots = self.categories.with_slot_ids(rows)
         return with_slots.withColumn("numeric_values", scaled_values(self.scalings))
 

@@ -1,6 +1,6 @@
 """Joins that broadcast a side only after measuring it, and spread hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,17 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
+def early_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Make a filter that drops rows with other keys than ``wanted``, if that takes no shuffle.
+
+    With too many keys for a broadcast it lets everything through, so it may only be used ahead of
+    a join that has the last word.
+    """
+    if not is_small(wanted):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

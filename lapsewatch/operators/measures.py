@@ -79,8 +79,8 @@ def days_since(span: Span, where: str | None = None, day: str = "day") -> Measur
     return Measure((_part("max", day, span, where),), "datediff(snapshot_date, {0})")
 
 
-def any_left(weight: str, span: Span, where: str) -> Measure:
-    """1 if the signed weights of the events add up to more than zero, else 0."""
+def occurs(span: Span, where: str | None = None, weight: str = "1") -> Measure:
+    """1 if there are events, or if their signed weights add up to more than zero; else 0."""
     return replace(total(weight, span, where), formula="int({0} > 0)")
 
 

@@ -1,6 +1,6 @@
 """Windowed aggregates per client and snapshot, without a range join."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ def measure_at_snapshots(
     They are copied to the snapshots that see them after that shuffle, and merged in place.
 
     The result is partitioned by client. It lacks the snapshots that see no event of a client, and
-    holds null for empty windows: ``zero_when_empty`` is for the caller to apply after its join.
+    holds null for empty windows: ``attach_measures`` applies ``zero_when_empty`` after its join.
     """
     parts = list(dict.fromkeys(part for measure in measures.values() for part in measure.parts))
     periods = Periods(snapshots, (part.span for part in parts))
@@ -64,6 +64,25 @@ def measure_at_snapshots(
     return per_window.selectExpr(*KEYS, *results)
 
 
+def attach_measures(
+    rows: DataFrame,
+    snapshots: Sequence[date],
+    groups: Iterable[tuple[DataFrame, Mapping[str, Measure]]],
+) -> DataFrame:
+    """Add to ``rows``, keyed by client and snapshot, the measures of each group of events."""
+    columns = rows.columns
+    for index, (events, measures) in enumerate(groups):
+        measured = measure_at_snapshots(events, snapshots, measures)
+        # As one struct, a group passes the later joins in a single copy, not column by column.
+        packed = measured.selectExpr(*KEYS, f"struct({', '.join(measures)}) AS group_{index}")
+        # Size estimates miss the copies per snapshot, so a small source file invites a broadcast.
+        rows = rows.join(packed.hint("merge"), KEYS, "left")
+        for name, measure in measures.items():
+            empty = "0" if measure.zero_when_empty else "NULL"
+            columns.append(f"coalesce(group_{index}.{name}, {empty}) AS {name}")
+    return rows.selectExpr(*columns)
+
+
 def _aggregate(rows: DataFrame, keys: Sequence[str], calls: Mapping[str, str]) -> DataFrame:
     """Group by ``keys``. The calls reach the JVM as one struct, which the optimizer takes apart."""
     fields = ", ".join(f"{call} AS {name}" for name, call in calls.items())

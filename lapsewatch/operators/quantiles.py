@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.expressions import double_array
 
 # The first pass knows no ranges yet, so its buckets are logarithmic, each about 1.6% wide.
-_FIRST_BUCKET = "double(floor(signum(value) * log1p(abs(value)) * 64))"
+_FIRST_BUCKET = "double(floor(signum(value) * log1p(abs(value)) * 64)) AS bucket"
 
 BUCKETS_PER_RANGE = 16384
 
@@ -51,7 +51,7 @@ def exact_quantiles(
     sizes: dict[str, int] = {}
     found: dict[str, dict[int, float]] = {}
     scanned = list(columns)
-    cells = present_values(rows, scanned).selectExpr("*", "0L AS below", f"{_FIRST_BUCKET} AS bucket")
+    cells = present_values(rows, scanned).selectExpr("*", "0L AS below", _FIRST_BUCKET)
     while scanned:
         unresolved = []
         for bucket in _buckets_with_ranks(cells, parts, points).collect():

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.session import materialize
 
+# Running totals are formed in blocks of this many neighbouring rows; a power of two, so that no
+# block spans two ranges.
+BLOCK_ROWS = 2**14
+
 
 def with_row_numbers(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
@@ -22,20 +26,21 @@ def with_row_numbers(
 
     The group columns must not be null, and ``order`` should leave no ties.
     """
-    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    ranges = _pin_ranges(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    ranges = _sorted_ranges(rows, [*groups, *order])
     sizes = ranges.groupBy("range_id", *groups).agg(
         F.count("*").alias("size"), F.min("serial").alias("first_serial")
     )
+    in_group = Window.partitionBy(*groups)
+    earlier_rows = F.sum("size").over(in_group.orderBy("range_id")) - F.col("size")
     offsets = sizes.select(
         "range_id",
         *groups,
-        (_in_earlier_ranges("size", groups) - F.col("first_serial") + 1).alias("shift"),
-        _in_all_ranges("size", groups).alias("group_size"),
-    )
-    return _attach(ranges, offsets, groups).select(
-        *rows.columns, (F.col("serial") + F.col("shift")).alias("position"), "group_size"
+        (earlier_rows - F.col("first_serial") + 1).alias("shift"),
+        F.sum("size").over(in_group).alias("group_size"),
     )
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    shifted = ranges.join(broadcast_if_small(materialize(offsets)), ["range_id", *groups])
+    return shifted.select(*rows.columns, position, "group_size")
 
 
 def with_running_totals(
@@ -43,26 +48,23 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<value>_so_far``, the current row included, and ``<value>_total`` within each group.
 
-    The group and value columns must not be null, and ``order`` must leave no ties.
+    The group and value columns must not be null, and ``order`` should leave no ties.
     """
-    ranges = _pin_ranges(rows.repartitionByRange(*groups, *order))
-    sums = ranges.groupBy("range_id", *groups).agg(*(F.sum(name).alias(name) for name in values))
-    offsets = sums.select(
-        "range_id",
-        *groups,
-        *(_in_earlier_ranges(name, groups).alias(f"{name}_before") for name in values),
-        *(_in_all_ranges(name, groups).alias(f"{name}_total") for name in values),
-    )
-    in_range = Window.partitionBy("range_id", *groups).orderBy(*order)
-    up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _attach(ranges, offsets, groups).select(
-        *rows.columns,
-        *(
-            (F.col(f"{name}_before") + F.sum(name).over(up_to_row)).alias(f"{name}_so_far")
-            for name in values
-        ),
-        *(f"{name}_total" for name in values),
-    )
+    ranges = _sorted_ranges(rows, [*groups, *order])
+    blocks = ranges.withColumn("block", F.expr(f"serial div {BLOCK_ROWS}"))
+    block_keys = ["block", *groups]
+    in_group = Window.partitionBy(*groups)
+    up_to_row = Window.partitionBy(*block_keys).orderBy("serial")
+
+    offsets = blocks.groupBy(*block_keys).agg(*(F.sum(name).alias(name) for name in values))
+    results = []
+    for name in values:
+        before = F.sum(name).over(in_group.orderBy("block")) - F.col(name)
+        total = F.sum(name).over(in_group)
+        offsets = offsets.withColumns({f"{name}_before": before, f"{name}_total": total})
+        so_far = F.col(f"{name}_before") + F.sum(name).over(up_to_row)
+        results += [so_far.alias(f"{name}_so_far"), f"{name}_total"]
+    return blocks.join(offsets.drop(*values), block_keys).select(*rows.columns, *results)
 
 
 def equal_size_bin(bins: int) -> Column:
@@ -85,18 +87,11 @@ def top_per_group(
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
-def _pin_ranges(ranged: DataFrame) -> DataFrame:
-    """Store the ranges: their borders come from a sample, so a second evaluation could differ."""
-    return materialize(ranged.withColumn("range_id", F.spark_partition_id()))
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and add ``range_id`` and ``serial``, which rises throughout and by 1 within a range.
 
-
-def _in_earlier_ranges(value: str, groups: Sequence[str]) -> Column:
-    return F.sum(value).over(Window.partitionBy(*groups).orderBy("range_id")) - F.col(value)
-
-
-def _in_all_ranges(value: str, groups: Sequence[str]) -> Column:
-    return F.sum(value).over(Window.partitionBy(*groups))
-
-
-def _attach(ranges: DataFrame, offsets: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return ranges.join(broadcast_if_small(materialize(offsets)), ["range_id", *groups])
+    The result is stored: range borders come from a sample, so a second evaluation could differ.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ids = {"range_id": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(ids))

@@ -4,8 +4,6 @@ Events have a ``client_id`` and a ``day``. They are always aggregated before the
 rows of a client are bounded by the calendar, however busy the client is.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,45 +34,12 @@ def with_silence(anchors: DataFrame, events: DataFrame, days: int, output: str)
     )
 
 
-def window_totals(
-    anchors: DataFrame,
-    events: DataFrame,
-    first_offset: int,
-    last_offset: int,
-    totals: Mapping[str, Column],
-) -> DataFrame:
-    """Add to each anchor the sums of event columns over the days around its snapshot; 0 if none.
-
-    ``totals`` maps each column to a further condition on ``day`` and ``snapshot_date``. Anchors
-    must be unique by client and snapshot. Each meets the daily sums of two blocks at most.
-    """
-    width = last_offset - first_offset + 1
-    daily = (
-        events.groupBy(CLIENT, "day")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumn("block", _block(F.col("day"), width))
-    )
-    first_day, last_day = F.date_add(SNAPSHOT, first_offset), F.date_add(SNAPSHOT, last_offset)
-    blocks = F.sequence(_block(first_day, width), _block(last_day, width))
-    in_reach = F.col("day").between(first_day, last_day)
-    sums = (
-        F.coalesce(F.sum(F.when(in_reach & condition, F.col(name))), F.lit(0)).alias(name)
-        for name, condition in totals.items()
-    )
-    return (
-        anchors.withColumn("block", F.explode(blocks))
-        .join(daily, [CLIENT, "block"], "left")
-        .groupBy(*anchors.columns)
-        .agg(*sums)
-    )
-
-
 def as_of_join(rows: DataFrame, day: str, row_id: str, history: DataFrame) -> DataFrame:
     """Add to each row the client's latest ``history`` row with a snapshot on or before ``day``.
 
     ``history`` must be unique by client and snapshot. Its columns are null without such a row.
     """
-    payload: Sequence[str] = [SNAPSHOT, *(name for name in history.columns if name not in KEYS)]
+    payload = [SNAPSHOT, *(name for name in history.columns if name not in KEYS)]
     known = history.select(CLIENT, F.col(SNAPSHOT).alias(day), F.struct(*payload).alias("known"))
     timeline = known.unionByName(rows.select(CLIENT, day).distinct(), allowMissingColumns=True)
     latest = F.last("known", ignorenulls=True).over(Window.partitionBy(CLIENT).orderBy(day))

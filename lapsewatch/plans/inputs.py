@@ -1,10 +1,11 @@
 """The inputs that many jobs start from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.columns import KEYS
+from lapsewatch.columns import KEYS, SNAPSHOT
 from lapsewatch.evaluation.outcomes import with_outcomes
 from lapsewatch.features.labels import activity_days
 from lapsewatch.features.mart import MART_COLUMNS, build_mart
@@ -49,6 +50,12 @@ def scores_in_use(tables: BankTables) -> DataFrame:
     return tables.read(schemas.MODEL_SCORES).dropDuplicates(KEYS)
 
 
+def scored_snapshots(tables: BankTables) -> list[date]:
+    """The dates of the stored scores, whatever calendar they follow; never an empty list."""
+    dates = tables.read(schemas.MODEL_SCORES).select(SNAPSHOT).distinct().collect()
+    return sorted(day for (day,) in dates) or monthly_snapshots()
+
+
 def predictions_in_use(tables: BankTables) -> DataFrame:
     """The stored scores with their split and the outcome that followed."""
     return with_outcomes(scores_in_use(tables), activity(tables))

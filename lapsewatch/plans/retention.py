@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS, SCORE, TARGET
 from lapsewatch.functions.scores import single_score
-from lapsewatch.plans.inputs import monthly_mart, open_tables, predictions_in_use, scores_in_use
+from lapsewatch.plans.inputs import (
+    monthly_mart,
+    open_tables,
+    predictions_in_use,
+    scored_snapshots,
+    scores_in_use,
+)
 from lapsewatch.retention import experiment, outreach, risk, segmentation
 from lapsewatch.session import materialize, run_together, small_frame
 from lapsewatch.sources import schemas
@@ -96,7 +102,15 @@ def write_experiment_plan(outputs: Outputs) -> DataFrame:
 def ab_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the experiment's metrics on history, as the baseline that a test must beat."""
     tables = open_tables(spark, data_dir)
-    return experiment.baseline_metrics(_segments(tables), tables)
+    return experiment.baseline_metrics(_segments(tables), scored_snapshots(tables), tables)
+
+
+def ab_detectable_uplift(
+    spark: SparkSession, data_dir: str, significance: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Tell per segment how large an effect must be for the experiment to find it."""
+    segments = _segments(open_tables(spark, data_dir))
+    return experiment.detectable_uplift(segments, significance, power)
 
 
 def ab_assignment(
@@ -106,8 +120,17 @@ def ab_assignment(
     seed: int = experiment.DEFAULT_SEED,
 ) -> DataFrame:
     """Assign each actionable client to control or treatment, stratified by their segments."""
-    assigned = experiment.assign_arms(_segments(open_tables(spark, data_dir)), seed)
-    return Outputs(spark, output_dir).write_table("ab_assignment", assigned.drop(TARGET))
+    assigned = experiment.assign_arms(_segments(open_tables(spark, data_dir)), seed, kept=[])
+    return Outputs(spark, output_dir).write_table("ab_assignment", assigned)
+
+
+def ab_balance_check(
+    spark: SparkSession, data_dir: str, seed: int = experiment.DEFAULT_SEED
+) -> DataFrame:
+    """Check before the launch that the draw left the arms alike in score, value and activity."""
+    segments = _segments(open_tables(spark, data_dir))
+    assigned = experiment.assign_arms(segments, seed, kept=experiment.COVARIATES)
+    return experiment.balance(assigned, experiment.COVARIATES)
 
 
 def ab_readout(
@@ -135,7 +158,8 @@ def retention_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churn in each risk segment by the response to earlier retention messages."""
     tables = open_tables(spark, data_dir)
     scored = single_score(predictions_in_use(tables)).select(*KEYS, TARGET, SCORE)
-    return outreach.contact_outcomes(risk.with_risk_segments(scored), tables.read(schemas.CONTACTS))
+    segments, contacts = risk.with_risk_segments(scored), tables.read(schemas.CONTACTS)
+    return outreach.contact_outcomes(segments, scored_snapshots(tables), contacts)
 
 
 def _segments(

@@ -19,7 +19,8 @@ WITH anchors AS (
 SELECT business_segment, count(*) AS customers, 1 - avg(target_churn_60d) AS retention_rate_60d,
        avg(payments) AS transaction_count_60d, avg(logins) AS app_login_count_60d,
        avg((SELECT coalesce(sum(net_value), 0) FROM customer_value_monthly
-            WHERE client_id = who AND month >= s AND month < s + INTERVAL 2 MONTH)) AS net_value_60d,
+            WHERE client_id = who
+              AND month >= s AND month < s + INTERVAL 2 MONTH)) AS net_value_60d,
        avg(sign(tickets)) AS support_ticket_rate, avg(sign(complaints)) AS complaint_rate
 FROM measured
 GROUP BY business_segment

@@ -10,7 +10,8 @@ WITH delivery AS MATERIALIZED (
 ), news AS (
   SELECT * FROM delivery EXCEPT SELECT * FROM bank_clients
 )
-SELECT *, if(client_id IN (SELECT client_id FROM bank_clients), 'updated', 'inserted') AS merge_action
+SELECT *,
+       if(client_id IN (SELECT client_id FROM bank_clients), 'updated', 'inserted') AS merge_action
 FROM news
 UNION ALL
 SELECT *, 'unchanged' FROM bank_clients ANTI JOIN news USING (client_id)

@@ -6,7 +6,8 @@ WITH board AS (
   LEFT JOIN model_auc t ON t.model = m.model AND t.split = 'test'
   LEFT JOIN top_share_metrics s ON s.model = m.model AND s.split = 'test'
 )
-SELECT model, coalesce(valid_auc, 'NaN') AS valid_roc_auc, coalesce(test_auc, 'NaN') AS test_roc_auc,
+SELECT model, coalesce(valid_auc, 'NaN') AS valid_roc_auc,
+       coalesce(test_auc, 'NaN') AS test_roc_auc,
        coalesce(lift_at_10, 'NaN') AS test_lift_at_10,
        row_number() OVER (ORDER BY valid_auc DESC NULLS LAST, place) = 1 AS is_best,
        (row_number() OVER (ORDER BY test_auc DESC NULLS LAST, place))::INT AS test_rank

@@ -12,7 +12,6 @@ from lapsewatch.evaluation import comparison, targeting, thresholds
 from lapsewatch.evaluation.outcomes import MODEL_AND_SPLIT
 from lapsewatch.features.feature_set import FeatureSet
 from lapsewatch.features.labels import HORIZON_DAYS
-from lapsewatch.features.mart import FEATURE_COLUMNS, build_mart
 from lapsewatch.functions.calendar import (
     SCORING_DATE,
     month_start,
@@ -23,12 +22,15 @@ from lapsewatch.functions.scores import PRIOR_MODEL, WORKING_THRESHOLD, scores_b
 from lapsewatch.functions.splits import DEFAULT_SPLIT, TEST, TRAIN, TimeSplit
 from lapsewatch.models import churn_model
 from lapsewatch.models.churn_model import FOREST, LOGISTIC, ChurnModel, fit_models
+from lapsewatch.models.reasons import top_reasons
 from lapsewatch.operators.ranking import top_per_group
 from lapsewatch.plans.inputs import monthly_mart, open_tables, training_rows
+from lapsewatch.plans.mart import write_scoring_rows
 from lapsewatch.plans.preparation import summarise_splits, write_feature_lists
 from lapsewatch.session import materialize, run_together, small_frame
 from lapsewatch.sources.mart_exchange import validated
 from lapsewatch.sources.outputs import Outputs, stage
+from lapsewatch.sources.tables import BankTables
 
 TEST_PREDICTIONS = "test_predictions"
 
@@ -158,18 +160,30 @@ def saved_model_scoring(
     model_name: str = LOGISTIC,
 ) -> DataFrame:
     """Score the clients of one date with a saved model, training one first if none is saved."""
-    tables, outputs = open_tables(spark, data_dir), Outputs(spark, output_dir)
-    if not outputs.model_folder(model_name).exists():
-        fit_and_save(stage(training_rows(tables)), [model_name], outputs)
-    model = ChurnModel.load(outputs.model_folder(model_name))
-    scored = model.score_and_flag(build_mart(tables, [scoring_date], FEATURE_COLUMNS))
+    outputs = Outputs(spark, output_dir)
+    model, rows = _model_and_rows(open_tables(spark, data_dir), model_name, scoring_date, outputs)
+    scored = model.score_and_flag(rows)
     return outputs.write_table("scores", scored.select(*KEYS, "value_segment", "score", "flagged"))
 
 
+def churn_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_date: date = SCORING_DATE,
+    reasons: int = 3,
+) -> DataFrame:
+    """Name for each client flagged by the saved logistic model the features that weigh most."""
+    outputs = Outputs(spark, output_dir)
+    model, rows = _model_and_rows(open_tables(spark, data_dir), LOGISTIC, scoring_date, outputs)
+    explained = top_reasons(model, rows, WORKING_THRESHOLD, reasons)
+    return outputs.write_table("churn_reasons", explained)
+
+
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Retrain the logistic model each quarter on the labels known by then, and score the quarter."""
+    """Score each quarter with a logistic model retrained on the labels known at its start."""
     mart, outputs = stage(monthly_mart(open_tables(spark, data_dir))), Outputs(spark, output_dir)
     starts = {quarter_start(day) for day in monthly_snapshots() if DEFAULT_SPLIT.of(day) != TRAIN}
     folds = run_together(spark, *(partial(_score_quarter, mart, day) for day in sorted(starts)))
@@ -179,6 +193,22 @@ def walk_forward_backtest(
     return scores
 
 
+def _model_and_rows(
+    tables: BankTables, name: str, scoring_date: date, outputs: Outputs
+) -> tuple[ChurnModel, DataFrame]:
+    """Load a model, training it first if none is saved, and meanwhile write the rows to score."""
+
+    def load_model() -> ChurnModel:
+        if not outputs.model_folder(name).exists():
+            fit_and_save(stage(training_rows(tables)), [name], outputs)
+        return ChurnModel.load(outputs.model_folder(name))
+
+    model, rows = run_together(
+        tables.spark, load_model, lambda: write_scoring_rows(tables, scoring_date, outputs)
+    )
+    return model, rows
+
+
 def _score_quarter(mart: DataFrame, start: date) -> DataFrame:
     train = mart.where(F.col(SNAPSHOT) < start - timedelta(days=HORIZON_DAYS))
     (model,) = fit_models(train, [LOGISTIC])

@@ -1,17 +1,25 @@
 """The controlled experiment on retention actions: plan, baseline, assignment and readout."""
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import chain
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import CLIENT, KEYS, SNAPSHOT, TARGET
+from lapsewatch.columns import CLIENT, KEYS, SCORE, SNAPSHOT, TARGET
 from lapsewatch.features.app import LOGIN
 from lapsewatch.features.labels import HORIZON_DAYS
+from lapsewatch.features.mart import EVENT_SOURCES
 from lapsewatch.features.support import COMPLAINT
 from lapsewatch.features.transactions import SUCCESSFUL
+from lapsewatch.functions.calendar import months_from, next_days
 from lapsewatch.functions.expressions import ratio
 from lapsewatch.operators.duplicates import latest_per_key
+from lapsewatch.operators.measures import count, money_total, occurs
+from lapsewatch.operators.point_in_time import attach_measures
 from lapsewatch.operators.ranking import with_row_numbers
-from lapsewatch.operators.time_joins import window_totals
 from lapsewatch.retention.segmentation import ACTIONABLE
 from lapsewatch.session import materialize
 from lapsewatch.sources import schemas
@@ -30,8 +38,28 @@ STRATA = ["business_segment", "risk_segment", "value_segment"]
 ARMS = ("control", "treatment")
 DEFAULT_SEED = 42
 
-# Value is booked by month, so its 60-day window is two calendar months: 62 days at most.
-VALUE_MONTHS = 2
+# What the arms are checked to be alike in.
+COVARIATES = (
+    SCORE,
+    "estimated_monthly_income",
+    "net_value_3m",
+    "active_products_count",
+    "txn_count_90d",
+    "app_login_count_90d",
+)
+
+_AFTERWARDS = next_days(HORIZON_DAYS)
+
+# What is measured after each snapshot, by source table. Value is booked by calendar month.
+OUTCOME_MEASURES = {
+    schemas.TRANSACTIONS.name: {"transaction_count_60d": count(_AFTERWARDS, SUCCESSFUL)},
+    schemas.APP_EVENTS.name: {"app_login_count_60d": count(_AFTERWARDS, LOGIN)},
+    schemas.MONTHLY_VALUE.name: {"net_value_60d": money_total("net", months_from(2))},
+    schemas.TICKETS.name: {
+        "support_ticket_rate": occurs(_AFTERWARDS),
+        "complaint_rate": occurs(_AFTERWARDS, COMPLAINT),
+    },
+}
 
 
 def design(action_report: DataFrame) -> DataFrame:
@@ -49,35 +77,36 @@ def design(action_report: DataFrame) -> DataFrame:
     )
 
 
-def baseline_metrics(segments: DataFrame, tables: BankTables) -> DataFrame:
+def baseline_metrics(
+    segments: DataFrame, snapshots: Sequence[date], tables: BankTables
+) -> DataFrame:
     """The plan's metrics per actionable segment, as they turned out without any experiment."""
     anchors = segments.where(ACTIONABLE).select(*KEYS, "business_segment", TARGET)
-    in_horizon = F.expr(f"datediff(day, {SNAPSHOT}) BETWEEN 1 AND {HORIZON_DAYS}")
-    conditions = dict.fromkeys(["transactions", "logins", "tickets", "complaints"], in_horizon)
-    conditions["net_value"] = F.col("day") < F.add_months(SNAPSHOT, VALUE_MONTHS)
-    last_offset = max(HORIZON_DAYS, 31 * VALUE_MONTHS)
+    groups = [
+        (source.events(tables.read(source.table)), OUTCOME_MEASURES[source.table.name])
+        for source in EVENT_SOURCES
+        if source.table.name in OUTCOME_MEASURES
+    ]
     return (
-        window_totals(anchors, _outcome_events(tables), 0, last_offset, conditions)
+        attach_measures(anchors, snapshots, groups)
         .groupBy("business_segment")
         .agg(
             F.count("*").alias("customers"),
             F.avg(1 - F.col(TARGET)).alias("retention_rate_60d"),
-            F.avg("transactions").alias("transaction_count_60d"),
-            F.avg("logins").alias("app_login_count_60d"),
-            F.avg("net_value").alias("net_value_60d"),
-            F.expr("avg(int(tickets > 0)) AS support_ticket_rate"),
-            F.expr("avg(int(complaints > 0)) AS complaint_rate"),
+            *(F.avg(name).alias(name) for name in chain(*OUTCOME_MEASURES.values())),
         )
     )
 
 
-def assign_arms(segments: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_arms(
+    segments: DataFrame, seed: int = DEFAULT_SEED, kept: Sequence[str] = (TARGET,)
+) -> DataFrame:
     """Draw half of each stratum for treatment, among clients whose latest row is actionable.
 
     Clients are ordered by a seeded hash of their id, so the draw depends on nothing else about
-    them, nor on how the rows are laid out.
+    them, nor on how the rows are laid out. The ``kept`` columns are passed through.
     """
-    latest = latest_per_key(segments.select(*KEYS, *STRATA, TARGET), [CLIENT], SNAPSHOT)
+    latest = latest_per_key(segments.select(*KEYS, *STRATA, *kept), [CLIENT], SNAPSHOT)
     candidates = materialize(latest.where(ACTIONABLE).withColumn("stratum", F.struct(*STRATA)))
     lot = F.xxhash64(F.lit(seed).cast("long"), CLIENT)
     drawn = with_row_numbers(candidates, ["stratum"], [lot, CLIENT])
@@ -100,18 +129,37 @@ def readout(assigned: DataFrame) -> DataFrame:
     return counts.withColumns({"uplift": uplift, "z_score": ratio(uplift, F.sqrt(variance))})
 
 
-def _outcome_events(tables: BankTables) -> DataFrame:
-    transactions = tables.read(schemas.TRANSACTIONS).where(SUCCESSFUL)
-    logins = tables.read(schemas.APP_EVENTS).where(LOGIN)
-    events = transactions.selectExpr(CLIENT, "transaction_date AS day", "1 AS transactions")
-    for more in (
-        logins.selectExpr(CLIENT, "event_date AS day", "1 AS logins"),
-        tables.read(schemas.TICKETS).selectExpr(
-            CLIENT, "ticket_date AS day", "1 AS tickets", f"int({COMPLAINT}) AS complaints"
-        ),
-        tables.read(schemas.MONTHLY_VALUE).selectExpr(
-            CLIENT, "month AS day", "double(net_value) AS net_value"
-        ),
-    ):
-        events = events.unionByName(more, allowMissingColumns=True)
-    return events
+def balance(assigned: DataFrame, covariates: Sequence[str]) -> DataFrame:
+    """Compare the arms on what was known before the draw, by standardised mean difference."""
+    values = (F.col(name).cast("double") for name in covariates)
+    cells = assigned.select("business_segment", "arm", *values).unpivot(
+        ["business_segment", "arm"], None, "covariate", "value"
+    )
+    mean_of, variance_of = (
+        {arm: F.expr(f"{function}(value) FILTER (WHERE arm = '{arm}')") for arm in ARMS}
+        for function in ("avg", "var_samp")
+    )
+    spread = F.sqrt(sum(variance_of.values()) / 2)
+    difference = ratio(mean_of["treatment"] - mean_of["control"], spread)
+    return cells.groupBy("business_segment", "covariate").agg(
+        *(mean.alias(f"{arm}_mean") for arm, mean in mean_of.items()),
+        difference.alias("standardized_difference"),
+    )
+
+
+def detectable_uplift(segments: DataFrame, significance: float, power: float) -> DataFrame:
+    """The smallest change in retention that a two-sided test of each segment would detect.
+
+    The plan counts client-months, but a client can be drawn only once. So the retention rate comes
+    from all of a segment's rows, and the sample from the clients whose latest row lies in it.
+    """
+    rows = materialize(segments.select(*KEYS, "business_segment", TARGET))
+    history = rows.groupBy("business_segment").agg((1 - F.avg(TARGET)).alias("retention_rate"))
+    latest = latest_per_key(rows, [CLIENT], SNAPSHOT).where(ACTIONABLE)
+    sample = latest.groupBy("business_segment").agg(F.count("*").alias("clients"))
+    outcome_variance = F.expr("retention_rate * (1 - retention_rate)")
+    arm_sizes = (F.expr("clients div 2"), F.expr("(clients + 1) div 2"))
+    standard_error = F.sqrt(sum(ratio(outcome_variance, size) for size in arm_sizes))
+    errors_needed = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    sized = sample.join(history, "business_segment")
+    return sized.withColumn("detectable_uplift", errors_needed * standard_error)

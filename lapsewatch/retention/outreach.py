@@ -1,21 +1,29 @@
 """Whom to call, and how earlier retention messages turned out."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT, KEYS, SCORE, SNAPSHOT, TARGET
-from lapsewatch.features.marketing import RETENTION_CAMPAIGN
+from lapsewatch.features import marketing
+from lapsewatch.functions.calendar import last_days
 from lapsewatch.functions.expressions import first_match, label_of
+from lapsewatch.operators.measures import occurs
+from lapsewatch.operators.point_in_time import attach_measures
 from lapsewatch.operators.ranking import top_per_group
-from lapsewatch.operators.time_joins import window_totals
 from lapsewatch.retention.risk import AT_RISK
 from lapsewatch.retention.segmentation import HIGH_VALUE
 
 CALL_LIST_COLUMNS = ["region", "net_value_3m", "value_segment"]
-CONTACT_WINDOW_DAYS = 90
 
-# A client's response is the furthest that any message got.
-RESPONSES = {"clicked": "clicked_flag = 1", "opened": "opened_flag = 1", "contacted": "true"}
+# A client's response is the furthest that any message of the last 90 days got.
+RESPONSES = {
+    "clicked": occurs(last_days(90), "clicked_flag = 1"),
+    "opened": occurs(last_days(90), "opened_flag = 1"),
+    "contacted": occurs(last_days(90)),
+}
 
 
 def call_list(risk_segments: DataFrame, mart: DataFrame, calls_per_region: int) -> DataFrame:
@@ -31,18 +39,15 @@ def call_list(risk_segments: DataFrame, mart: DataFrame, calls_per_region: int)
     return calls.select(*KEYS, "region", "call_rank", SCORE, "net_value_3m", "value_at_risk")
 
 
-def contact_outcomes(risk_segments: DataFrame, contacts: DataFrame) -> DataFrame:
+def contact_outcomes(
+    risk_segments: DataFrame, snapshots: Sequence[date], contacts: DataFrame
+) -> DataFrame:
     """Churn per risk segment by the response to retention messages before the snapshot."""
-    messages = contacts.where(RETENTION_CAMPAIGN).selectExpr(
-        CLIENT,
-        "contact_date AS day",
-        *(f"int({condition}) AS {response}" for response, condition in RESPONSES.items()),
-    )
+    messages = marketing.events(contacts).where(marketing.RETENTION_CAMPAIGN)
     anchors = risk_segments.where("risk_segment IS NOT NULL")
-    every_message = dict.fromkeys(RESPONSES, F.lit(True))
-    response = first_match(((F.col(name) > 0, name) for name in RESPONSES), otherwise="none")
+    response = first_match(((F.col(name) == 1, name) for name in RESPONSES), otherwise="none")
     return (
-        window_totals(anchors, messages, -CONTACT_WINDOW_DAYS, -1, every_message)
+        attach_measures(anchors, snapshots, [(messages, RESPONSES)])
         .groupBy("risk_segment", response.alias("response"))
         .agg(
             F.count("*").alias("customers"),

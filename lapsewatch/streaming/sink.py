@@ -39,7 +39,7 @@ class UpsertTable:
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Store a micro-batch exactly once, however often a restart replays it."""
-        live = self._live_versions()
+        live = self.live_versions()
         if live and live[0].notes["batch_id"] >= batch_id:
             # The rows are here already, but the stream saves its state only as they are consumed.
             changes.write.format("noop").mode("append").save()
@@ -52,11 +52,12 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        paths = [version.path for version in self._live_versions()]
+        paths = [version.path for version in self.live_versions()]
         rows = self.folder.read_parquet(paths, self.schema)
         return (self.combine(rows) if len(paths) > 1 else rows).select(*self.schema.names)
 
-    def _live_versions(self) -> list[Version]:
+    def live_versions(self) -> list[Version]:
+        """The versions that make up the table, newest first; older ones are no longer read."""
         live = []
         for version in self.folder.history():
             live.append(version)

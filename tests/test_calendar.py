@@ -30,6 +30,11 @@ def test_month_spans_ignore_the_day_of_the_snapshot():
     assert calendar.last_months(3).at(date(2024, 2, 19)) == (date(2023, 11, 1), date(2024, 2, 1))
 
 
+def test_months_from_a_day_end_early_in_a_short_month():
+    assert calendar.months_from(2).at(date(2023, 12, 31)) == (date(2023, 12, 31), date(2024, 2, 29))
+    assert calendar.months_from(2).at(date(2024, 1, 15)) == (date(2024, 1, 15), date(2024, 3, 15))
+
+
 def test_split_borders_belong_to_the_later_part_and_bad_dates_are_dropped(spark):
     days = ["2024-12-31", "2025-01-01", "2025-06-30", "2025-07-01", "soon", None]
     rows = spark.createDataFrame([(day,) for day in days], "snapshot_date string")

@@ -39,7 +39,7 @@ def test_feature_quantiles(spark, data_dir):
     assert len(estimates) == 9 * len(values)
     for split, feature, decile, value_count, estimate in estimates:
         assert value_count == len(values[split, feature])
-        # The two engines may round the last bit of a mean differently.
+        # The two engines may differ in the last bit of a mean.
         nearest = values[split, feature][np.abs(values[split, feature] - estimate).argmin()]
         assert estimate == pytest.approx(nearest, rel=1e-12)
         assert is_near_quantile(values[split, feature], nearest, decile / 10)

@@ -74,7 +74,8 @@ def test_equal_f1_goes_to_the_higher_threshold_and_no_test_rows_give_zeros(spark
 
 def test_leaderboard_breaks_ties_by_order_and_ranks_nan_last(spark):
     rows = [("b", "valid", 0.8, 1.0), ("c", "valid", 0.8, 1.0), ("c", "test", 0.9, 2.0)]
-    frame = small_frame(spark, rows, "model string, split string, roc_auc double, lift_at_10 double")
+    schema = "model string, split string, roc_auc double, lift_at_10 double"
+    frame = small_frame(spark, rows, schema)
     board = comparison.leaderboard(frame, ["a", "b", "c"]).orderBy("test_rank").collect()
     assert [(row.model, row.is_best) for row in board] == [("c", False), ("a", False), ("b", True)]
     with pytest.raises(ValueError, match="No best model"):

@@ -8,10 +8,18 @@ import pytest
 
 from lapsewatch.models import logistic
 from lapsewatch.models.categories import CategoryEncoder, fit_vocabulary
-from lapsewatch.models.churn_model import BOOSTED, FOREST, LEARNERS, ChurnModel, fit_models
+from lapsewatch.models.churn_model import (
+    BOOSTED,
+    FOREST,
+    LEARNERS,
+    LOGISTIC,
+    ChurnModel,
+    fit_models,
+)
 from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.models.numeric import fit_scalings
 from lapsewatch.models.preprocessing import InputShape, Preprocessor, TrainingSet
+from lapsewatch.models.reasons import top_reasons
 from lapsewatch.models.trees import BoostingLearner
 from lapsewatch.session import materialize, small_frame
 from tests import brute_force
@@ -110,6 +118,24 @@ def test_merging_in_stages_and_the_wide_solver_give_the_same_weights(training_se
     assert staged == pytest.approx(direct, abs=1e-8)
 
 
+def test_reasons_are_the_largest_departures_from_the_average(sample, preprocessor, training_set):
+    train = sample[0]
+    model = ChurnModel(LOGISTIC, preprocessor, LogisticLearner().fit(training_set))
+    vectors = preprocessor.encode(train).sort("client_id").select(preprocessor.shape.dense_vector())
+    terms = np.array([vector for (vector,) in vectors.collect()]) * model.scorer.weights[:-1]
+    by_feature = np.column_stack([terms[:, :3], terms[:, 3:].sum(axis=1)])
+    departures = pd.DataFrame(by_feature - by_feature.mean(axis=0), columns=preprocessor.features)
+
+    reasons = top_reasons(model, train, 0.2, reasons=3).toPandas().sort_values("reason_rank")
+    assert set(reasons.client_id) == set(model.score(train).toPandas().query("score >= 0.2").index)
+    assert "region" in set(reasons.feature)
+    for client, own in reasons.groupby("client_id"):
+        largest = departures.loc[client].nlargest(3)
+        assert own.contribution.tolist() == pytest.approx(largest[largest > 0].tolist())
+        named = departures.loc[client, own.feature]
+        assert own.contribution.tolist() == pytest.approx(named.tolist())
+
+
 def test_forest_ranks_held_out_rows_and_survives_saving(spark, sample, outputs):
     train, held_out = sample
     (model,) = fit_models(train, [FOREST])

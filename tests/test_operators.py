@@ -9,10 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.calendar import HISTORY, last_days
 from lapsewatch.operators import ranking, time_joins
 from lapsewatch.operators.duplicates import earliest_per_key, latest_per_key, with_first_of_key
 from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.measures import active_days, count, days_since
 from lapsewatch.operators.merge import merge_rows
+from lapsewatch.operators.point_in_time import attach_measures
 from lapsewatch.operators.quantiles import exact_quantiles
 from lapsewatch.session import small_frame
 from tests.building import day
@@ -44,7 +47,8 @@ def test_a_constant_score_is_still_spread_over_tasks(spark):
     assert max(sizes) < 1000
 
 
-def test_running_totals_run_through_ranges(spark):
+def test_running_totals_run_through_ranges_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_ROWS", 16)
     values = [index * 7 % 5 for index in range(500)]
     rows = [("big", index, value) for index, value in enumerate(values)] + [("one", 0, 3)]
     frame = small_frame(spark, rows, "name string, id int, value bigint")
@@ -155,16 +159,25 @@ def test_silence_at_every_possible_offset(spark, timeline):
     )
 
 
-def test_window_totals_at_every_possible_offset(spark, timeline):
-    events, anchors = timeline
-    hits = dated(spark, events, "day").withColumn("hits", F.lit(1))
-    totals = time_joins.window_totals(
-        dated(spark, anchors, "snapshot_date"), hits, -90, -1, {"hits": F.lit(True)}
-    )
-    assert tuples(totals) == Counter(
-        (who, day(at), sum(number == who and at - 90 <= on < at for number, on in events))
-        for who, at in anchors
+def test_measures_at_irregular_snapshots(spark, timeline):
+    events, every_day = timeline
+    anchors = [(who, at) for who, at in every_day if at % 7 in (0, 1) or at % 31 == 0]
+    measures = {
+        "events": count(last_days(90)),
+        "dates": active_days(last_days(150)),
+        "recency": days_since(HISTORY),
+    }
+    measured = attach_measures(
+        dated(spark, anchors, "snapshot_date"),
+        sorted({day(at) for _, at in anchors}),
+        [(dated(spark, events, "day"), measures)],
     )
+    expected = Counter()
+    for who, at in anchors:
+        ages = [at - on for number, on in events if number == who and on < at]
+        recent, dates = sum(age <= 90 for age in ages), {age for age in ages if age <= 150}
+        expected[who, day(at), recent, len(dates), min(ages, default=None)] += 1
+    assert tuples(measured) == expected
 
 
 def test_as_of_join_takes_the_same_day_but_nothing_later(spark, timeline):

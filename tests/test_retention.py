@@ -41,7 +41,8 @@ def test_first_matching_rule_wins_and_only_for_clients_at_risk(spark):
         [*scores, (99, SNAPSHOT_DAY, 0, math.nan)],
         "client_id bigint, snapshot_date date, target_churn_60d int, score_m double",
     )
-    segments = segment_customers(predictions, spark.createDataFrame(rows)).sort("client_id").collect()
+    mart = spark.createDataFrame(rows)
+    segments = segment_customers(predictions, mart).sort("client_id").collect()
     calm = ["standard_monitoring"]
     expected = calm * 13 + [segment for _, segment in PRIORITIES] + calm * 2
     assert [row.business_segment for row in segments] == expected
@@ -91,6 +92,15 @@ def test_readout_agrees_with_the_written_assignment(spark, data_dir, outputs):
         assert (row.control_retained, row.treatment_retained) == (control.sum(), treatment.sum())
 
 
+def test_balance_is_the_mean_difference_in_pooled_deviations(spark):
+    rows = [("s", "control", value, 5) for value in (1.0, 3.0, None)]
+    rows += [("s", "treatment", value, 5) for value in (2.0, 6.0)]
+    assigned = small_frame(spark, rows, "business_segment string, arm string, x double, same int")
+    compared = experiment.balance(assigned, ["x", "same"]).collect()
+    results = {row.covariate: row[2:] for row in compared}
+    assert results == {"x": (2, 4, pytest.approx(2 / math.sqrt(5))), "same": (5, 5, None)}
+
+
 def test_z_score_and_the_cases_without_one(spark):
     rows = [("mixed", "control", churned) for churned in (1, 1, 0)]
     rows += [("mixed", "treatment", 0)] * 2 + [("lonely", "control", 0)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.cli import all_jobs
+from lapsewatch.columns import KEYS, TARGET
 from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
 from lapsewatch.plain_sql import plain_sql
 from lapsewatch.plans.inputs import stored_mart
@@ -93,7 +94,7 @@ def test_score_drift_needs_a_baseline(spark, tmp_path):
 
 def test_streamed_scores_equal_batch_scores_and_follow_new_snapshots(spark, mart, outputs):
     first, second = date(2024, 12, 1), date(2025, 1, 1)
-    columns = ["client_id", "snapshot_date", "txn_count_90d", "activity_segment", "target_churn_60d"]
+    columns = [*KEYS, "txn_count_90d", "activity_segment", TARGET]
     rows = mart.where(mart.snapshot_date.isin(first, second)).select(columns)
     stored = stored_mart(outputs)
     stored.replace(rows.where(rows.snapshot_date == first), [first])
