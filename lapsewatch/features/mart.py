@@ -93,8 +93,7 @@ def client_features(
         measures = {name: measure for name, measure in source.measures.items() if name in needed}
         if measures:
             groups.append((source.events(tables.read(source.table)), measures))
-    clients = tables.read(schemas.CLIENTS)
-    rows = spine.client_spine(clients.repartition(CLIENT) if groups else clients, snapshots)
+    rows = spine.client_spine(tables.read(schemas.CLIENTS), snapshots)
     outputs = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
     return attach_measures(rows, snapshots, groups).selectExpr(*KEYS, *outputs)
 

@@ -14,8 +14,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # These affect speed only; every job gives the same rows without them.
 SPEED_SETTINGS = {
-    # Feature groups are partitioned by client, so joining them on (client, snapshot) is local.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The JVM does not compile methods above this size, which a hundred columns soon exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The small first-level hash map overflows at once with a group per client and snapshot.

@@ -4,6 +4,10 @@ import contextlib
 import io
 import re
 
+import pytest
+
+from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.ranking import with_running_totals
 from lapsewatch.plans import features, retention
 from lapsewatch.plans.inputs import monthly_mart, open_tables
 
@@ -18,10 +22,10 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
-def test_the_mart_scans_each_table_once_and_joins_without_further_shuffles(spark, data_dir):
+def test_the_mart_scans_each_table_once_and_stays_in_generated_code(spark, data_dir):
     used = operators(physical_plan(monthly_mart(open_tables(spark, data_dir))))
     assert used.count("Scan") == 7
-    assert used.count("Exchange") == 1 + 2 * 6
+    assert used.count("Exchange") == 1 + 3 * 6
     assert not [name for name in used if re.search("Broadcast|Cartesian|Python|Object", name)]
 
 
@@ -36,3 +40,22 @@ def test_a_feature_group_reads_only_its_dates_and_columns(spark, data_dir):
 def test_call_lists_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(retention.retention_call_list(spark, data_dir))
     assert "row_number(), 10, Partial" in plan
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffles_on(column: str, frame) -> int:
+    return len(re.findall(rf"hashpartitioning\([^)]*\b{column}#", physical_plan(frame)))
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_large_joins_are_spread_by_block_or_salt_and_not_by_the_hot_key(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS hot", "id")
+    assert shuffles_on("block", with_running_totals(rows, ["hot"], ["id"], ["id"])) == 3
+    lookup = spark.range(2).selectExpr("id AS hot", "id AS value")
+    assert shuffles_on("salt", lookup_join(rows, lookup, ["hot"], "id", max_broadcast_rows=0)) == 3
