@@ -10,8 +10,8 @@ from lapsewatch.columns import TARGET
 from lapsewatch.functions.expressions import clipped_log_odds
 from lapsewatch.functions.scores import scores_by_model
 from lapsewatch.functions.splits import TEST, VALID
+from lapsewatch.models.inputs import InputShape, cached_training_set
 from lapsewatch.models.logistic import LogisticLearner
-from lapsewatch.models.preprocessing import InputShape, TrainingSet
 from lapsewatch.session import run_together, small_frame
 
 # Scores are kept this far from 0 and 1, where log odds and log loss are infinite.
@@ -37,8 +37,8 @@ def _calibrate_one(outcomes: DataFrame, model: str) -> tuple:
     log_odds = clipped_log_odds("score", SCORE_MARGIN)
     inputs = {"numeric_values": F.array(log_odds), "slot_ids": F.array().cast("array<int>")}
     valid = scored.where(F.col("split") == VALID).withColumns(inputs)
-    training_set = TrainingSet.of(valid, InputShape(numbers=1))
-    slope, intercept = LogisticLearner().fit(training_set).weights
+    with cached_training_set(valid, InputShape(numbers=1)) as training_set:
+        slope, intercept = LogisticLearner().fit(training_set).weights
     test = scored.where(F.col("split") == TEST)
     losses = test.select(_mean_log_loss(log_odds), _mean_log_loss(intercept + slope * log_odds))
     return (model, training_set.size, intercept, slope, *losses.first())

@@ -65,9 +65,9 @@ def null_profile(split_mart: DataFrame) -> DataFrame:
         f"IF({quoted(name)} IS NULL, {position}, 0)"
         for position, name in enumerate(features.names, start=1)
     )
+    only_nulls = f"filter(array({null_positions}), position -> position > 0)"
     nulls = (
-        split_mart.selectExpr("split", f"explode(array({null_positions})) AS position")
-        .where("position > 0")
+        split_mart.selectExpr("split", f"explode({only_nulls}) AS position")
         .groupBy("position")
         .agg(*(F.count_if(F.col("split") == split).alias(f"{split}_nulls") for split in SPLITS))
     )

@@ -13,7 +13,7 @@ SCORING_DATE = date(2026, 1, 1)
 def month_start(day: date, months_later: int = 0) -> date:
     """Return the first day of the month that lies ``months_later`` after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
-    return date(year, month + 1, 1)
+    return date.max if year > date.max.year else date(year, month + 1, 1)
 
 
 def quarter_start(day: date) -> date:
@@ -35,8 +35,8 @@ def weekly_snapshots(first: date = FIRST_SNAPSHOT, last: date = LAST_SNAPSHOT) -
 
 
 def add_days(day: date, days: int) -> date:
-    """Return the date ``days`` later."""
-    return day + timedelta(days=days)
+    """Return the date ``days`` later, stopping at the ends of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
 def add_months(day: date, months: int) -> date:

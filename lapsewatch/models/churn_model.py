@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.scores import PRIOR_MODEL, WORKING_THRESHOLD, score_column
+from lapsewatch.models.inputs import InputShape, TrainingSet, cached_training_set
 from lapsewatch.models.logistic import LogisticLearner
-from lapsewatch.models.preprocessing import InputShape, Preprocessor, TrainingSet
+from lapsewatch.models.preprocessing import Preprocessor
 from lapsewatch.models.prior import PriorLearner
 from lapsewatch.models.trees import BoostingLearner, ForestLearner
 from lapsewatch.session import run_together, small_frame
@@ -116,11 +117,11 @@ class ChurnModel:
 def fit_models(train: DataFrame, names: Sequence[str]) -> list[ChurnModel]:
     """Fit models side by side on stored feature rows; they share one preprocessing."""
     preprocessor = Preprocessor.fit(train)
-    training_set = TrainingSet.of(preprocessor.encode(train), preprocessor.shape)
-    if not training_set.size:
-        raise ValueError("There are no training rows")
-    fits = (partial(LEARNERS[name].fit, training_set) for name in names)
-    scorers = run_together(train.sparkSession, *fits)
+    with cached_training_set(preprocessor.encode(train), preprocessor.shape) as training_set:
+        if not training_set.size:
+            raise ValueError("There are no training rows")
+        fits = (partial(LEARNERS[name].fit, training_set) for name in names)
+        scorers = run_together(train.sparkSession, *fits)
     return [ChurnModel(name, preprocessor, scorer) for name, scorer in zip(names, scorers)]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.expressions import sigmoid
-from lapsewatch.models.preprocessing import InputShape, TrainingSet
+from lapsewatch.models.inputs import InputShape, TrainingSet
 from lapsewatch.sources import files
 
 # The Hessian grows with the square of the inputs; wider models go to Spark ML's L-BFGS.
@@ -42,7 +42,8 @@ class LogisticScorer:
     weights: list[float]
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
-        log_odds = F.expr(_balanced_sum([*self.feature_terms(shape), f"{self.weights[-1]!r}D"]))
+        terms = ", ".join([*self.feature_terms(shape), f"{self.weights[-1]!r}D"])
+        log_odds = F.expr(f"aggregate(array({terms}), 0D, (total, term) -> total + term)")
         return encoded.withColumn(output, sigmoid(log_odds))
 
     def feature_terms(self, shape: InputShape) -> list[str]:
@@ -169,11 +170,3 @@ def _fit_with_lbfgs(train: TrainingSet) -> list[float]:
         ),
     ]
     return Pipeline(stages=stages).fit(rows).stages[-1].coefficients.toArray().tolist()
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """SQL that adds the terms pairwise; a hundred in a chain would nest a hundred deep."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"

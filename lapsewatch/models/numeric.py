@@ -1,15 +1,16 @@
 """Filling and standardising numeric features."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.expressions import quoted
-from lapsewatch.operators.quantiles import exact_quantiles, present_values
-from lapsewatch.session import run_together
+from lapsewatch.operators.quantiles import exact_quantiles
 
 SCALING_SCHEMA = "feature string, filled_rows bigint, median double, mean double, scale double"
 
@@ -26,43 +27,29 @@ class Scaling(NamedTuple):
 
 def fit_scalings(train: DataFrame, features: Sequence[str]) -> list[Scaling]:
     """Learn the scaling of each feature that has a value in ``train``, which should be stored."""
-    moments = (
-        present_values(train, features)
-        .groupBy("column_index")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.var_pop("value").alias("variance"),
-            (F.min("value") == F.max("value")).alias("is_constant"),
-        )
-    )
-    halves, moment_rows, all_rows = run_together(
-        train.sparkSession,
-        lambda: exact_quantiles(train, features, parts=2, points=[1]),
-        moments.collect,
-        train.count,
-    )
-    moments_of = {features[row.column_index]: row for row in moment_rows}
+    halves = exact_quantiles(train, features, parts=2, points=[1])
+    if not halves:
+        return []
+    filled = ", ".join(_filled(feature, half.at(1)) for feature, half in halves.items())
+    summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    summary = summarizer.summary(array_to_vector(F.expr(f"array({filled})")))
+    rows, means, sample_variances, lowest, highest = train.select(summary).first()[0]
+    deviations = np.sqrt(sample_variances.toArray() * (rows - 1) / rows)
+    scales = np.where(lowest.toArray() == highest.toArray(), 1.0, deviations)
     return [
-        _after_filling(name, moments_of[name], half.at(1), half.size, all_rows)
-        for name, half in halves.items()
+        Scaling(feature, rows - half.size, half.at(1), float(mean), float(scale))
+        for (feature, half), mean, scale in zip(halves.items(), means, scales)
     ]
 
 
 def scaled_values(scalings: Sequence[Scaling]) -> Column:
     """The prepared features as an array of doubles without nulls."""
     values = ", ".join(
-        f"(nanvl(coalesce(double({quoted(feature)}), {median!r}D), {median!r}D) - {mean!r}D)"
-        f" / {scale!r}D"
+        f"({_filled(feature, median)} - {mean!r}D) / {scale!r}D"
         for feature, _, median, mean, scale in scalings
     )
     return F.expr(f"array({values})" if values else "CAST(array() AS array<double>)")
 
 
-def _after_filling(feature: str, moments: Row, median: float, present: int, rows: int) -> Scaling:
-    """Pool the moments of the present values with the filled ones, which saves a second scan."""
-    if moments.is_constant:
-        return Scaling(feature, rows - present, median, median, 1.0)
-    share = present / rows
-    mean = share * moments.mean + (1 - share) * median
-    variance = share * moments.variance + share * (1 - share) * (moments.mean - median) ** 2
-    return Scaling(feature, rows - present, median, mean, math.sqrt(variance))
+def _filled(feature: str, median: float) -> str:
+    return f"nanvl(coalesce(double({quoted(feature)}), {median!r}D), {median!r}D)"

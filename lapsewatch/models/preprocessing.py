@@ -1,51 +1,18 @@
 """The fitted preprocessing that turns feature rows into model input."""
 
-import math
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.columns import KEYS, TARGET, require_columns
+from lapsewatch.columns import require_columns
 from lapsewatch.features.feature_set import FeatureSet
-from lapsewatch.functions.expressions import constant
 from lapsewatch.models.categories import VOCABULARY_SCHEMA, CategoryEncoder, fit_vocabulary
+from lapsewatch.models.inputs import InputShape
 from lapsewatch.models.numeric import Scaling, fit_scalings, scaled_values
 from lapsewatch.session import materialize, run_together
 from lapsewatch.sources import files
 
-# A fit makes many passes: a task should be worth starting, yet its rows must fit in memory.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 250_000
-
-
-@dataclass(frozen=True)
-class InputShape:
-    """The model inputs of an encoded row: some numbers, then the slots of each feature."""
-
-    numbers: int
-    slot_counts: tuple[int, ...] = ()
-
-    @property
-    def width(self) -> int:
-        return self.numbers + sum(self.slot_counts)
-
-    @property
-    def slot_offsets(self) -> list[int]:
-        """The position among the inputs of each feature's first slot."""
-        return list(accumulate(self.slot_counts, initial=self.numbers))[:-1]
-
-    def dense_vector(self) -> Column:
-        """The inputs as the vector that Spark ML takes."""
-        blocks = [F.col("numeric_values")]
-        for index, count in enumerate(self.slot_counts):
-            # Sliding a window over a lone 1 puts it at the slot's place, or outside for -1.
-            lone_one = constant([0.0] * (count - 1) + [1.0] + [0.0] * count, "array<double>")
-            blocks.append(F.slice(lone_one, F.expr(f"{count} - slot_ids[{index}]"), count))
-        return array_to_vector(F.concat(*blocks))
-
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -95,24 +62,3 @@ class Preprocessor:
         require_columns(rows, self.features, "the rows to encode")
         with_slots = self.categories.with_slot_ids(rows)
         return with_slots.withColumn("numeric_values", scaled_values(self.scalings))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Stored rows with ``numeric_values``, ``slot_ids`` and a 0/1 ``label``, and their counts."""
-
-    rows: DataFrame
-    shape: InputShape
-    size: int
-    positives: int
-    tasks: int
-
-    @classmethod
-    def of(cls, encoded: DataFrame, shape: InputShape) -> "TrainingSet":
-        """Lay encoded rows out evenly and by key, so that a seed always draws the same rows."""
-        size, positives = encoded.selectExpr("count(*)", f"coalesce(sum({TARGET}), 0)").first()
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, size // MIN_ROWS_PER_TASK), 1)
-        narrow = encoded.selectExpr(*KEYS, "numeric_values", "slot_ids", f"{TARGET} AS label")
-        in_order = narrow.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
-        return cls(materialize(in_order.drop(*KEYS)), shape, size, positives, tasks)

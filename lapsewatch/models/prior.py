@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.preprocessing import InputShape, TrainingSet
+from lapsewatch.models.inputs import InputShape, TrainingSet
 from lapsewatch.sources import files
 
 

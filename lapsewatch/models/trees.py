@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.models.preprocessing import InputShape, TrainingSet
+from lapsewatch.models.inputs import InputShape, TrainingSet
 
 
 @dataclass(frozen=True)

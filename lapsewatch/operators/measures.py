@@ -32,14 +32,13 @@ class Part:
 class Measure:
     """A feature: ``formula`` applied to its parts, which it names ``{0}``, ``{1}`` and so on.
 
-    ``zero_when_empty`` chooses between 0 and null for a window without events. With ``per``, the
-    formula may also use ``{values}``: the number of non-null values of that expression for which
-    the last part is positive.
+    ``when_empty`` is its value for a window without events. With ``per``, the formula may also use
+    ``{values}``: the number of non-null values of that expression whose last part is positive.
     """
 
     parts: tuple[Part, ...]
     formula: str = "{0}"
-    zero_when_empty: bool = False
+    when_empty: Literal["0", "NULL"] = "NULL"
     per: str | None = None
 
 
@@ -50,7 +49,7 @@ def cents(amount: str) -> str:
 
 def total(value: str, span: Span, where: str | None = None) -> Measure:
     """The sum of an integer value."""
-    return Measure((_part("sum", value, span, where),), zero_when_empty=True)
+    return Measure((_part("sum", value, span, where),), when_empty="0")
 
 
 def count(span: Span, where: str | None = None) -> Measure:
@@ -96,7 +95,7 @@ def distinct_values(column: str, span: Span, usual: Sequence[str], weight: str =
     return Measure(
         parts=tuple(measure.parts[0] for measure in sums),
         formula=" + ".join(["{values}", *present]),
-        zero_when_empty=True,
+        when_empty="0",
         per=f"IF({column} IN ({listed}), NULL, {column})",
     )
 
@@ -115,7 +114,7 @@ def active_days(span: Span, where: str | None = None) -> Measure:
         for word in range(words)
     )
     formula = " + ".join(f"bigint(bit_count({{{word}}}))" for word in range(words))
-    return Measure(parts, formula, zero_when_empty=True)
+    return Measure(parts, formula, when_empty="0")
 
 
 def money_total(in_cents: str, span: Span, where: str | None = None) -> Measure:
@@ -124,14 +123,14 @@ def money_total(in_cents: str, span: Span, where: str | None = None) -> Measure:
         _part("sum", f"{in_cents} div {_CENTS_UNIT}L", span, where),
         _part("sum", f"{in_cents} % {_CENTS_UNIT}L", span, where),
     )
-    return Measure(parts, _money("{0}", "{1}"), zero_when_empty=True)
+    return Measure(parts, _money("{0}", "{1}"), when_empty="0")
 
 
 def money_change(in_cents: str, span: Span, since: Span, where: str | None = None) -> Measure:
     """The exact sum over ``span`` less that over ``since``, as the nearest double."""
     parts = money_total(in_cents, span, where).parts + money_total(in_cents, since, where).parts
     formula = _money("(nvl({0}, 0) - nvl({2}, 0))", "(nvl({1}, 0) - nvl({3}, 0))")
-    return Measure(parts, formula, zero_when_empty=True)
+    return Measure(parts, formula, when_empty="0")
 
 
 def money_mean(in_cents: str, span: Span, where: str | None = None) -> Measure:
@@ -148,7 +147,7 @@ def money_max(in_cents: str, span: Span, where: str | None = None) -> Measure:
 
 def or_zero(measure: Measure) -> Measure:
     """The same measure with 0 instead of null."""
-    return replace(measure, zero_when_empty=True)
+    return replace(measure, when_empty="0")
 
 
 def _part(function: str, value: str, span: Span, where: str | None) -> Part:

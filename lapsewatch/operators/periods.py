@@ -11,6 +11,9 @@ from lapsewatch.columns import SNAPSHOT
 from lapsewatch.functions.calendar import Span
 from lapsewatch.functions.expressions import constant
 
+# Up to this many days are listed one by one; a stray far-off snapshot makes it a search instead.
+MAX_LOOKUP_DAYS = 10_000
+
 
 class Periods:
     """The stretches of days between all borders of some spans around some snapshots.
@@ -42,6 +45,9 @@ class Periods:
         """The period of a day; period 0 is everything before the first border."""
         origin = self._borders[0] - timedelta(days=1)
         last_offset = (self._borders[-1] - origin).days
+        if last_offset > MAX_LOOKUP_DAYS:
+            borders = constant(self._borders, "array<date>")
+            return F.size(F.filter(borders, lambda border: border <= F.col(day)))
         numbers = [
             bisect_right(self._borders, origin + timedelta(days=offset))
             for offset in range(last_offset + 1)

@@ -11,17 +11,35 @@ from lapsewatch.operators.measures import Measure
 from lapsewatch.operators.periods import Periods
 
 
-def measure_at_snapshots(
-    events: DataFrame, snapshots: Sequence[date], measures: Mapping[str, Measure]
+def attach_measures(
+    rows: DataFrame,
+    snapshots: Sequence[date],
+    groups: Iterable[tuple[DataFrame, Mapping[str, Measure]]],
 ) -> DataFrame:
-    """Evaluate ``measures`` over ``events``, which have a ``client_id`` and a ``day``.
+    """Add to ``rows``, keyed by client and snapshot, the measures of each group of events.
+
+    Events have a ``client_id`` and a ``day``. They are first aggregated per client and period, with
+    map-side combining, so even the busiest client shrinks to a number of rows set by the calendar.
+    Only those rows are gathered by client. They are copied to the snapshots that see them after
+    that shuffle and merged in place, so the copies never cross the network.
+    """
+    joined, filled = rows, {}
+    for index, (events, measures) in enumerate(groups):
+        group = f"group_{index}"
+        measured = _measure_at_snapshots(events, snapshots, measures).toDF(*KEYS, group)
+        # Size estimates miss the copies per snapshot, so a small source file invites a broadcast.
+        joined = joined.join(measured.hint("merge"), KEYS, "left")
+        empty = ", ".join(f"{measure.when_empty} AS {name}" for name, measure in measures.items())
+        filled[group] = F.expr(f"coalesce({group}, struct({empty}))")
+    return joined.withColumns(filled).selectExpr(*rows.columns, *(f"{name}.*" for name in filled))
 
-    Events are first aggregated per client and period, with map-side combining, so even the busiest
-    client shrinks to a number of rows set by the calendar. Only those rows are gathered by client.
-    They are copied to the snapshots that see them after that shuffle, and merged in place.
 
-    The result is partitioned by client. It lacks the snapshots that see no event of a client, and
-    holds null for empty windows: ``attach_measures`` applies ``zero_when_empty`` after its join.
+def _measure_at_snapshots(
+    events: DataFrame, snapshots: Sequence[date], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per client and snapshot that sees an event, with the measures in a struct.
+
+    As a struct they pass the later joins in a single copy, instead of column by column.
     """
     parts = list(dict.fromkeys(part for measure in measures.values() for part in measure.parts))
     periods = Periods(snapshots, (part.span for part in parts))
@@ -29,6 +47,8 @@ def measure_at_snapshots(
     counted_values = {measure.per for measure in counting.values()}
     if len(counted_values) > 1:
         raise ValueError("Distinct values can be counted for one column only")
+
+    # A value whose distinct occurrences are counted stays part of the key until the last step.
     extra_key = {"counted_value": F.expr(value) for value in counted_values}
 
     # Parts that differ only in their span share one aggregate per period.
@@ -43,7 +63,7 @@ def measure_at_snapshots(
         {name: call for call, name in in_period.items()},
     )
     per_window = _aggregate(
-        per_period.repartition(CLIENT).select("*", periods.snapshots_of("period")),
+        per_period.repartition(CLIENT, *extra_key).select("*", periods.snapshots_of("period")),
         [*KEYS, *extra_key],
         {
             name: f"{part.function}({in_period[part.call]}) {periods.only_within(part.span)}"
@@ -57,30 +77,11 @@ def measure_at_snapshots(
             for name, measure in counting.items()
         }
         per_window = _aggregate(per_window, KEYS, merged | value_counts)
-    results = (
-        measure.formula.format(*map(in_window.get, measure.parts), values=name) + f" AS {name}"
-        for name, measure in measures.items()
-    )
-    return per_window.selectExpr(*KEYS, *results)
-
-
-def attach_measures(
-    rows: DataFrame,
-    snapshots: Sequence[date],
-    groups: Iterable[tuple[DataFrame, Mapping[str, Measure]]],
-) -> DataFrame:
-    """Add to ``rows``, keyed by client and snapshot, the measures of each group of events."""
-    columns = rows.columns
-    for index, (events, measures) in enumerate(groups):
-        measured = measure_at_snapshots(events, snapshots, measures)
-        # As one struct, a group passes the later joins in a single copy, not column by column.
-        packed = measured.selectExpr(*KEYS, f"struct({', '.join(measures)}) AS group_{index}")
-        # Size estimates miss the copies per snapshot, so a small source file invites a broadcast.
-        rows = rows.join(packed.hint("merge"), KEYS, "left")
-        for name, measure in measures.items():
-            empty = "0" if measure.zero_when_empty else "NULL"
-            columns.append(f"coalesce(group_{index}.{name}, {empty}) AS {name}")
-    return rows.selectExpr(*columns)
+    results = []
+    for name, measure in measures.items():
+        formula = measure.formula.format(*map(in_window.get, measure.parts), values=name)
+        results.append(f"coalesce({formula}, {measure.when_empty}) AS {name}")
+    return per_window.selectExpr(*KEYS, f"struct({', '.join(results)}) AS measured")
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], calls: Mapping[str, str]) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.expressions import double_array
+from lapsewatch.operators.unpivot import present_values
 
 # The first pass knows no ranges yet, so its buckets are logarithmic, each about 1.6% wide.
 _FIRST_BUCKET = "double(floor(signum(value) * log1p(abs(value)) * 64)) AS bucket"
@@ -68,12 +68,6 @@ def exact_quantiles(
     return {name: Quantiles(sizes[name], parts, found[name]) for name in columns if name in found}
 
 
-def present_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Unpivot numeric columns to ``(column_index, value)`` rows, skipping null and NaN."""
-    cells = rows.select(F.posexplode(double_array(columns)).alias("column_index", "value"))
-    return cells.where("value IS NOT NULL AND NOT isnan(value)")
-
-
 def _cells_in_ranges(
     rows: DataFrame, columns: Sequence[str], ranges: list[dict], buckets: int
 ) -> DataFrame:

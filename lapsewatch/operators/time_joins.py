@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT, KEYS, SNAPSHOT
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import early_filter, lookup_join
+from lapsewatch.session import materialize
 
 
 def with_silence(anchors: DataFrame, events: DataFrame, days: int, output: str) -> DataFrame:
@@ -40,8 +41,10 @@ def as_of_join(rows: DataFrame, day: str, row_id: str, history: DataFrame) -> Da
     ``history`` must be unique by client and snapshot. Its columns are null without such a row.
     """
     payload = [SNAPSHOT, *(name for name in history.columns if name not in KEYS)]
-    known = history.select(CLIENT, F.col(SNAPSHOT).alias(day), F.struct(*payload).alias("known"))
-    timeline = known.unionByName(rows.select(CLIENT, day).distinct(), allowMissingColumns=True)
+    questions = materialize(rows.select(CLIENT, day).distinct())
+    relevant = early_filter(questions.select(CLIENT))(history)
+    known = relevant.select(CLIENT, F.col(SNAPSHOT).alias(day), F.struct(*payload).alias("known"))
+    timeline = known.unionByName(questions, allowMissingColumns=True)
     latest = F.last("known", ignorenulls=True).over(Window.partitionBy(CLIENT).orderBy(day))
     answers = timeline.withColumn("latest", latest).where("known IS NULL")
     lookup = answers.select(CLIENT, day, "latest.*")

@@ -11,26 +11,27 @@ from lapsewatch.features.labels import usage_days
 from lapsewatch.features.mart import ELIGIBILITY_COUNTS, FEATURE_COLUMNS, client_features
 from lapsewatch.functions.calendar import monthly_snapshots
 from lapsewatch.functions.splits import DEFAULT_SPLIT
-from lapsewatch.plans.inputs import activity, monthly_mart, open_tables
+from lapsewatch.plans.inputs import activity, monthly_mart
 from lapsewatch.sources import schemas
 from lapsewatch.sources.outputs import Outputs, stage
+from lapsewatch.sources.tables import BankTables
 
 
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count unknown clients, rows dated before registration and double postings per table."""
-    return source_audit.audit_tables(open_tables(spark, data_dir))
+    return source_audit.audit_tables(BankTables(spark, data_dir))
 
 
 def value_repeated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the client-months that the value table states more than once."""
-    return source_audit.repeated_months(open_tables(spark, data_dir).read(schemas.MONTHLY_VALUE))
+    return source_audit.repeated_months(BankTables(spark, data_dir).read(schemas.MONTHLY_VALUE))
 
 
 def mart_quality_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the eight quality checks on the feature table and write them as one report."""
-    mart = stage(monthly_mart(open_tables(spark, data_dir), mart_quality.CHECKED_COLUMNS))
+    mart = stage(monthly_mart(BankTables(spark, data_dir), mart_quality.CHECKED_COLUMNS))
     return write_quality_report(mart, Outputs(spark, output_dir))
 
 
@@ -42,19 +43,19 @@ def write_quality_report(mart: DataFrame, outputs: Outputs) -> DataFrame:
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per snapshot how many registered clients qualify for modelling, and on what grounds."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     return churn.funnel(client_features(tables, monthly_snapshots(), ELIGIBILITY_COUNTS))
 
 
 def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the churn rate by month, with fresh churners, season and campaign pressure."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     return churn.monthly_trend(monthly_mart(tables, [TARGET]), tables.read(schemas.MACRO_CALENDAR))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churn rates across the values of every categorical feature."""
-    mart = monthly_mart(open_tables(spark, data_dir), [*CATEGORICAL_FEATURES, TARGET])
+    mart = monthly_mart(BankTables(spark, data_dir), [*CATEGORICAL_FEATURES, TARGET])
     return churn.by_segment(mart, CATEGORICAL_FEATURES)
 
 
@@ -62,7 +63,7 @@ def label_horizon_comparison(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = (30, 60, 90)
 ) -> DataFrame:
     """Show how the churn rate depends on the length of the silence, and how many come back."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     eligible = monthly_mart(tables, columns=[])
     return churn.by_horizon(eligible, activity(tables), monthly_snapshots(), horizons)
 
@@ -71,13 +72,13 @@ def approx_active_clients(
     spark: SparkSession, data_dir: str, window_days: Sequence[int] = (30, 90, 180)
 ) -> DataFrame:
     """Estimate how many distinct clients paid or logged in before each snapshot."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     usage = usage_days(tables.read(schemas.TRANSACTIONS), tables.read(schemas.APP_EVENTS))
     return sketches.active_clients(usage, monthly_snapshots(), window_days)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the deciles of every numeric feature per split, in one pass."""
-    mart = monthly_mart(open_tables(spark, data_dir), FEATURE_COLUMNS)
+    mart = monthly_mart(BankTables(spark, data_dir), FEATURE_COLUMNS)
     numeric = FeatureSet.of(mart).numeric
     return sketches.feature_deciles(DEFAULT_SPLIT.assign(mart), "split", numeric)

@@ -16,17 +16,18 @@ from lapsewatch.functions.scores import (
     scores_by_model,
 )
 from lapsewatch.functions.splits import TEST, VALID
-from lapsewatch.plans.inputs import open_tables, predictions_in_use
+from lapsewatch.plans.inputs import predictions_in_use
 from lapsewatch.session import materialize
 from lapsewatch.sources import schemas
 from lapsewatch.sources.outputs import Outputs
+from lapsewatch.sources.tables import BankTables
 
 SLICE_DIMENSIONS = (SNAPSHOT, "customer_segment", "region")
 
 
 def scored_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each score together with the churn outcome that followed."""
-    predictions = predictions_in_use(open_tables(spark, data_dir))
+    predictions = predictions_in_use(BankTables(spark, data_dir))
     return Outputs(spark, output_dir).write_table("scored_outcomes", predictions)
 
 
@@ -108,7 +109,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_performance_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months, segments and regions where a model ranks poorly or misjudges the level."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     described = predictions_in_use(tables).join(tables.read(schemas.CLIENTS), CLIENT, "left")
     slices = labelled_values(SLICE_DIMENSIONS).alias("dimension", "slice_value")
     sliced = scores_by_model(described).select("model", "score", TARGET, slices)
@@ -119,9 +120,9 @@ def model_performance_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores_by_model(predictions_in_use(open_tables(spark, data_dir)))
+    return scores_by_model(predictions_in_use(BankTables(spark, data_dir)))
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions = predictions_in_use(open_tables(spark, data_dir))
+    predictions = predictions_in_use(BankTables(spark, data_dir))
     return materialize(predictions.where(F.col("split").isin(VALID, TEST)))

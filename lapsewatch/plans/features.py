@@ -18,7 +18,7 @@ from lapsewatch.features import (
 )
 from lapsewatch.features.mart import client_features
 from lapsewatch.functions.calendar import monthly_snapshots
-from lapsewatch.plans.inputs import open_tables
+from lapsewatch.sources.tables import BankTables
 
 
 def client_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    return client_features(open_tables(spark, data_dir), monthly_snapshots(), list(columns))
+    return client_features(BankTables(spark, data_dir), monthly_snapshots(), list(columns))

@@ -9,7 +9,6 @@ from lapsewatch.columns import KEYS, SCORE, TARGET
 from lapsewatch.functions.scores import single_score
 from lapsewatch.plans.inputs import (
     monthly_mart,
-    open_tables,
     predictions_in_use,
     scored_snapshots,
     scores_in_use,
@@ -26,14 +25,14 @@ ACTION_REPORT = "business_actions_report"
 
 def risk_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all scored client-months and cut them into five risk segments of equal size."""
-    return risk.with_risk_segments(single_score(scores_in_use(open_tables(spark, data_dir))))
+    return risk.with_risk_segments(single_score(scores_in_use(BankTables(spark, data_dir))))
 
 
 def approx_risk_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Assign risk segments from four approximate score cut-offs, which are saved for reuse."""
-    scores = single_score(scores_in_use(open_tables(spark, data_dir)))
+    scores = single_score(scores_in_use(BankTables(spark, data_dir)))
     scored = materialize(scores.where(F.col(SCORE).isNotNull()))
     cutoffs = risk.approximate_cutoffs(scored)
     named = list(zip(risk.RISK_SEGMENTS, cutoffs))
@@ -54,7 +53,7 @@ def customer_segmentation(
     preferred_model: str | None = None,
 ) -> DataFrame:
     """Give each scored client-month a risk segment, a business segment and a retention action."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     segments = _segments(tables, segmentation.DESCRIPTIVE_COLUMNS, preferred_model)
     return write_segmentation(segments, Outputs(spark, output_dir))
 
@@ -74,14 +73,14 @@ def risk_segment_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Profile the five risk segments by churn, score, income, value, activity and complaints."""
-    return _write_risk_report(_segments(open_tables(spark, data_dir)), Outputs(spark, output_dir))
+    return _write_risk_report(_segments(BankTables(spark, data_dir)), Outputs(spark, output_dir))
 
 
 def business_actions_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Size each retention action by the clients that it would reach, their churn and value."""
-    return _write_action_report(_segments(open_tables(spark, data_dir)), Outputs(spark, output_dir))
+    return _write_action_report(_segments(BankTables(spark, data_dir)), Outputs(spark, output_dir))
 
 
 def ab_test_design(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def write_experiment_plan(outputs: Outputs) -> DataFrame:
 
 def ab_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the experiment's metrics on history, as the baseline that a test must beat."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     return experiment.baseline_metrics(_segments(tables), scored_snapshots(tables), tables)
 
 
@@ -109,7 +108,7 @@ def ab_detectable_uplift(
     spark: SparkSession, data_dir: str, significance: float = 0.05, power: float = 0.8
 ) -> DataFrame:
     """Tell per segment how large an effect must be for the experiment to find it."""
-    segments = _segments(open_tables(spark, data_dir))
+    segments = _segments(BankTables(spark, data_dir))
     return experiment.detectable_uplift(segments, significance, power)
 
 
@@ -120,7 +119,7 @@ def ab_assignment(
     seed: int = experiment.DEFAULT_SEED,
 ) -> DataFrame:
     """Assign each actionable client to control or treatment, stratified by their segments."""
-    assigned = experiment.assign_arms(_segments(open_tables(spark, data_dir)), seed, kept=[])
+    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir)), seed, kept=[])
     return Outputs(spark, output_dir).write_table("ab_assignment", assigned)
 
 
@@ -128,7 +127,7 @@ def ab_balance_check(
     spark: SparkSession, data_dir: str, seed: int = experiment.DEFAULT_SEED
 ) -> DataFrame:
     """Check before the launch that the draw left the arms alike in score, value and activity."""
-    segments = _segments(open_tables(spark, data_dir))
+    segments = _segments(BankTables(spark, data_dir))
     assigned = experiment.assign_arms(segments, seed, kept=experiment.COVARIATES)
     return experiment.balance(assigned, experiment.COVARIATES)
 
@@ -141,7 +140,7 @@ def ab_readout(
 ) -> DataFrame:
     """Compare 60-day retention in treatment and control, per business segment."""
     outputs = Outputs(spark, output_dir)
-    assigned = experiment.assign_arms(_segments(open_tables(spark, data_dir)), seed)
+    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir)), seed)
     outputs.write_table("ab_assignment", assigned.drop(TARGET))
     return outputs.write_report("ab_readout", experiment.readout(assigned), "business_segment")
 
@@ -150,13 +149,13 @@ def retention_call_list(
     spark: SparkSession, data_dir: str, calls_per_region: int = 10
 ) -> DataFrame:
     """List for each region and month the high-value clients at risk with most value at stake."""
-    mart = monthly_mart(open_tables(spark, data_dir), outreach.CALL_LIST_COLUMNS)
+    mart = monthly_mart(BankTables(spark, data_dir), outreach.CALL_LIST_COLUMNS)
     return outreach.call_list(risk_quintiles(spark, data_dir), mart, calls_per_region)
 
 
 def retention_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare churn in each risk segment by the response to earlier retention messages."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     scored = single_score(predictions_in_use(tables)).select(*KEYS, TARGET, SCORE)
     segments, contacts = risk.with_risk_segments(scored), tables.read(schemas.CONTACTS)
     return outreach.contact_outcomes(segments, scored_snapshots(tables), contacts)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS, SNAPSHOT, TARGET, require_columns
@@ -23,8 +23,9 @@ from lapsewatch.functions.splits import DEFAULT_SPLIT, TEST, TRAIN, TimeSplit
 from lapsewatch.models import churn_model
 from lapsewatch.models.churn_model import FOREST, LOGISTIC, ChurnModel, fit_models
 from lapsewatch.models.reasons import top_reasons
+from lapsewatch.monitoring.psi import rows_per_snapshot
 from lapsewatch.operators.ranking import top_per_group
-from lapsewatch.plans.inputs import monthly_mart, open_tables, training_rows
+from lapsewatch.plans.inputs import monthly_mart, training_rows
 from lapsewatch.plans.mart import write_scoring_rows
 from lapsewatch.plans.preparation import summarise_splits, write_feature_lists
 from lapsewatch.session import materialize, run_together, small_frame
@@ -43,7 +44,7 @@ def train_and_evaluate(
     include_boosted: bool = False,
 ) -> DataFrame:
     """Train the churn models, measure them on every split, pick the best and write it all."""
-    mart = stage(monthly_mart(open_tables(spark, data_dir)))
+    mart = stage(monthly_mart(BankTables(spark, data_dir)))
     return run_training(mart, Outputs(spark, output_dir), split, include_boosted)
 
 
@@ -93,7 +94,7 @@ def prior_baseline_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every row with the training churn rate, the baseline that real models must beat."""
-    mart = monthly_mart(open_tables(spark, data_dir), [TARGET])
+    mart = monthly_mart(BankTables(spark, data_dir), [TARGET])
     return _fit_and_score(mart, PRIOR_MODEL, Outputs(spark, output_dir))
 
 
@@ -101,7 +102,7 @@ def logistic_regression_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the logistic model on the training period and score every client-month."""
-    mart = monthly_mart(open_tables(spark, data_dir))
+    mart = monthly_mart(BankTables(spark, data_dir))
     return _fit_and_score(mart, LOGISTIC, Outputs(spark, output_dir))
 
 
@@ -109,7 +110,7 @@ def random_forest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the random forest on the training period and score every client-month."""
-    mart = monthly_mart(open_tables(spark, data_dir))
+    mart = monthly_mart(BankTables(spark, data_dir))
     return _fit_and_score(mart, FOREST, Outputs(spark, output_dir))
 
 
@@ -117,7 +118,7 @@ def boosted_trees_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the boosted model with row and column subsampling and score every client-month."""
-    mart = monthly_mart(open_tables(spark, data_dir))
+    mart = monthly_mart(BankTables(spark, data_dir))
     return _fit_and_score(mart, churn_model.BOOSTED, Outputs(spark, output_dir))
 
 
@@ -125,7 +126,7 @@ def boosted_deep_trees_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the boosted model with deeper trees and score every client-month."""
-    mart = monthly_mart(open_tables(spark, data_dir))
+    mart = monthly_mart(BankTables(spark, data_dir))
     return _fit_and_score(mart, churn_model.BOOSTED_DEEP, Outputs(spark, output_dir))
 
 
@@ -133,7 +134,7 @@ def logistic_coefficients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit the logistic model and return its weights; their sizes are its importances."""
-    train = stage(training_rows(open_tables(spark, data_dir)))
+    train = stage(training_rows(BankTables(spark, data_dir)))
     (model,) = fit_and_save(train, [LOGISTIC], Outputs(spark, output_dir))
     names = [*model.preprocessor.input_names, "intercept"]
     rows = list(zip(names, model.scorer.weights, [*model.scorer.importances(), None]))
@@ -144,7 +145,7 @@ def top_feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 20
 ) -> DataFrame:
     """Name the inputs that matter most to the logistic model and to the forest."""
-    train = stage(training_rows(open_tables(spark, data_dir)))
+    train = stage(training_rows(BankTables(spark, data_dir)))
     models = fit_and_save(train, [LOGISTIC, FOREST], Outputs(spark, output_dir))
     lists = (model.importances(spark).withColumn("model", F.lit(model.name)) for model in models)
     importances = reduce(DataFrame.union, lists)
@@ -161,7 +162,7 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Score the clients of one date with a saved model, training one first if none is saved."""
     outputs = Outputs(spark, output_dir)
-    model, rows = _model_and_rows(open_tables(spark, data_dir), model_name, scoring_date, outputs)
+    model, rows = _model_and_rows(BankTables(spark, data_dir), model_name, scoring_date, outputs)
     scored = model.score_and_flag(rows)
     return outputs.write_table("scores", scored.select(*KEYS, "value_segment", "score", "flagged"))
 
@@ -175,7 +176,7 @@ def churn_reasons(
 ) -> DataFrame:
     """Name for each client flagged by the saved logistic model the features that weigh most."""
     outputs = Outputs(spark, output_dir)
-    model, rows = _model_and_rows(open_tables(spark, data_dir), LOGISTIC, scoring_date, outputs)
+    model, rows = _model_and_rows(BankTables(spark, data_dir), LOGISTIC, scoring_date, outputs)
     explained = top_reasons(model, rows, WORKING_THRESHOLD, reasons)
     return outputs.write_table("churn_reasons", explained)
 
@@ -184,7 +185,7 @@ def walk_forward_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each quarter with a logistic model retrained on the labels known at its start."""
-    mart, outputs = stage(monthly_mart(open_tables(spark, data_dir))), Outputs(spark, output_dir)
+    mart, outputs = stage(monthly_mart(BankTables(spark, data_dir))), Outputs(spark, output_dir)
     starts = {quarter_start(day) for day in monthly_snapshots() if DEFAULT_SPLIT.of(day) != TRAIN}
     folds = run_together(spark, *(partial(_score_quarter, mart, day) for day in sorted(starts)))
     scores = outputs.write_table("backtest_scores", reduce(DataFrame.union, folds))
@@ -219,7 +220,7 @@ def _score_quarter(mart: DataFrame, start: date) -> DataFrame:
 
 def _fit_and_score(mart: DataFrame, name: str, outputs: Outputs) -> DataFrame:
     mart = stage(mart)
-    summarise_splits(mart, DEFAULT_SPLIT)
+    DEFAULT_SPLIT.require_all(map(DEFAULT_SPLIT.of, rows_per_snapshot(mart)))
     (model,) = fit_and_save(mart.where(DEFAULT_SPLIT.is_train()), [name], outputs)
     return model.score(DEFAULT_SPLIT.assign(mart)).select(*KEYS, "split", TARGET, "score")
 
@@ -240,5 +241,5 @@ def _write_best_model_reports(board: DataFrame, predictions: DataFrame, outputs:
     )
 
 
-def _by_importance() -> list:
+def _by_importance() -> list[Column]:
     return [F.desc("importance"), F.asc("feature")]

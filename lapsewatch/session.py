@@ -12,14 +12,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# These affect speed only; every job gives the same rows without them.
-SPEED_SETTINGS = {
-    # The JVM does not compile methods above this size, which a hundred columns soon exceed.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The small first-level hash map overflows at once with a group per client and snapshot.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-}
-
 
 def build_session(
     app_name: str = "lapsewatch",
@@ -31,37 +23,30 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # The feature table alone generates more classes than the default cache keeps.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
-
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the speed settings that the owner of the session has left unset."""
-    defaults = dict(SPEED_SETTINGS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder below ``spark.checkpoint.dir``, seen by all executors.
+    """Return the folder that ``spark.checkpoint.dir`` names, which all executors can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may go without one; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not _is_local(spark):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lapsewatch-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="lapsewatch-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -82,7 +67,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

@@ -13,9 +13,9 @@ from lapsewatch.features.trends import relative_change
 from lapsewatch.functions import calendar
 from lapsewatch.functions.expressions import label_of
 from lapsewatch.operators.periods import Periods
-from lapsewatch.plans.inputs import open_tables
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import APP_EVENTS, TICKETS, TRANSACTIONS
+from lapsewatch.sources.tables import BankTables
 from lapsewatch.streaming.runtime import CATCH_UP, Pace, keep_current
 
 LOGIN_WINDOWS = {
@@ -28,7 +28,7 @@ def stream_daily_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily transaction volumes and failure counts per channel current."""
-    transactions = open_tables(spark, data_dir).stream(TRANSACTIONS, pace.files_per_batch)
+    transactions = BankTables(spark, data_dir).stream(TRANSACTIONS, pace.files_per_batch)
     daily = transactions.groupBy("transaction_date", label_of("channel").alias("channel")).agg(
         F.count("*").alias("txn_count"),
         F.expr(f"count_if({SUCCESSFUL}) AS successful_count"),
@@ -49,7 +49,7 @@ def stream_login_features(
     last_snapshot: date = calendar.LAST_SNAPSHOT,
 ) -> DataFrame:
     """Keep the login windows of the feature table current from the stream of app events."""
-    events = open_tables(spark, data_dir).stream(APP_EVENTS, pace.files_per_batch)
+    events = BankTables(spark, data_dir).stream(APP_EVENTS, pace.files_per_batch)
     snapshots = calendar.monthly_snapshots(first_snapshot, last_snapshot)
     periods = Periods(snapshots, LOGIN_WINDOWS.values())
     counts = (
@@ -77,7 +77,7 @@ def stream_client_recency(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one profile per client with their latest transaction, login and complaint."""
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     transactions, events, tickets = (
         tables.stream(table, pace.files_per_batch) for table in (TRANSACTIONS, APP_EVENTS, TICKETS)
     )

@@ -11,9 +11,10 @@ from lapsewatch.features.labels import HORIZON_DAYS, activity_days
 from lapsewatch.features.support import COMPLAINT
 from lapsewatch.functions.scores import WORKING_THRESHOLD, single_score
 from lapsewatch.operators.time_joins import as_of_join
-from lapsewatch.plans.inputs import open_tables, scores_in_use
+from lapsewatch.plans.inputs import scores_in_use
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import APP_EVENTS, PRODUCTS, TICKETS, TRANSACTIONS
+from lapsewatch.sources.tables import BankTables
 from lapsewatch.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
 from lapsewatch.streaming.sink import UpsertTable, append_only
 
@@ -40,7 +41,7 @@ def stream_inactivity_spells(
     A client's alerts are stored in one row, so a late event corrects or withdraws them by replacing
     that row. The observed period shapes the state and must stay the same across restarts.
     """
-    tables = open_tables(spark, data_dir)
+    tables = BankTables(spark, data_dir)
     sources = (TRANSACTIONS, APP_EVENTS, PRODUCTS)
     activity = activity_days(*(tables.stream(table, pace.files_per_batch) for table in sources))
     spells = silences_per_client(activity, observed_from, observed_until)
@@ -83,7 +84,7 @@ def stream_complaint_alerts(
     threshold: float = WORKING_THRESHOLD,
 ) -> DataFrame:
     """Give each arriving complaint the client's score at that time, and flag the risky ones."""
-    tables, outputs = open_tables(spark, data_dir), Outputs(spark, output_dir)
+    tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
     tickets = tables.stream(TICKETS, pace.files_per_batch)
     complaints = tickets.where(COMPLAINT).select("ticket_id", CLIENT, "ticket_date", "priority")
     schema = StructType.fromDDL(_ALERT_SCHEMA)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.duplicates import earliest_per_key
-from lapsewatch.plans.inputs import open_tables
 from lapsewatch.sources import exports
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import APP_EVENTS, EXPORT_LINES, TRANSACTION_FEED, TRANSACTIONS
+from lapsewatch.sources.tables import BankTables
 from lapsewatch.streaming.runtime import CATCH_UP, Pace, first_deliveries, run_stream
 from lapsewatch.streaming.sink import UpsertTable, append_only
 
@@ -17,7 +17,7 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load app-event lines as they are delivered; of one key, the lowest ``line_id`` wins."""
     outputs = Outputs(spark, output_dir)
-    lines = open_tables(spark, data_dir).stream(EXPORT_LINES, pace.files_per_batch)
+    lines = BankTables(spark, data_dir).stream(EXPORT_LINES, pace.files_per_batch)
     judged = exports.judge_lines(lines, [APP_EVENTS])
     event_schema = exports.loaded_rows(judged, APP_EVENTS).schema
     events = UpsertTable(outputs.table_folder("ingested_app_events"), event_schema, _first_lines)
@@ -37,7 +37,7 @@ def stream_transaction_upsert(
 ) -> DataFrame:
     """Keep the newest version of each transaction from a feed that repeats and reorders."""
     outputs = Outputs(spark, output_dir)
-    feed = open_tables(spark, data_dir).stream(TRANSACTION_FEED, pace.files_per_batch)
+    feed = BankTables(spark, data_dir).stream(TRANSACTION_FEED, pace.files_per_batch)
     new_changes = first_deliveries(feed.select(*TRANSACTIONS.columns, "change_id"))
     changes = new_changes.withColumn("versions", F.lit(1).cast("long"))
     folder = outputs.table_folder("changed_transactions")

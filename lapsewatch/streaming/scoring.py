@@ -11,12 +11,13 @@ from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
 from lapsewatch.monitoring import psi
 from lapsewatch.monitoring.binning import BIN_KEYS, NumericBins
 from lapsewatch.operators.duplicates import latest_per_key
-from lapsewatch.plans.inputs import open_tables, scores_in_use, stored_mart
+from lapsewatch.plans.inputs import scores_in_use, stored_mart
 from lapsewatch.plans.mart import feature_mart
 from lapsewatch.plans.training import fit_and_save
 from lapsewatch.session import materialize
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import MODEL_SCORES
+from lapsewatch.sources.tables import BankTables
 from lapsewatch.streaming.runtime import CATCH_UP, Pace, first_deliveries, run_stream
 from lapsewatch.streaming.sink import UpsertTable
 
@@ -70,7 +71,7 @@ def stream_score_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Compare each month's arriving scores with the training period and keep its status current."""
-    tables, outputs = open_tables(spark, data_dir), Outputs(spark, output_dir)
+    tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
     if not outputs.table_folder(BASELINE_TABLE).exists():
         _store_baseline(_usable(scores_in_use(tables)), outputs)
     bins = NumericBins(outputs.table_folder(BASELINE_TABLE).latest().notes["inner_edges"])

@@ -6,9 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.plans.inputs import monthly_mart, open_tables
+from lapsewatch.plans.inputs import monthly_mart
 from lapsewatch.session import build_session
 from lapsewatch.sources.outputs import Outputs, stage
+from lapsewatch.sources.tables import BankTables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,7 +36,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature table of the sample bank, built once."""
-    return stage(monthly_mart(open_tables(spark, data_dir)))
+    return stage(monthly_mart(BankTables(spark, data_dir)))
 
 
 @pytest.fixture

@@ -35,6 +35,11 @@ def test_months_from_a_day_end_early_in_a_short_month():
     assert calendar.months_from(2).at(date(2024, 1, 15)) == (date(2024, 1, 15), date(2024, 3, 15))
 
 
+def test_spans_stop_at_the_end_of_the_calendar():
+    for span in (calendar.next_days(60), calendar.months_from(2)):
+        assert span.at(date.max)[0] == date.max
+
+
 def test_split_borders_belong_to_the_later_part_and_bad_dates_are_dropped(spark):
     days = ["2024-12-31", "2025-01-01", "2025-06-30", "2025-07-01", "soon", None]
     rows = spark.createDataFrame([(day,) for day in days], "snapshot_date string")

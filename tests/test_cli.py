@@ -36,16 +36,6 @@ def test_a_job_runs_and_stores_its_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(result).where("usable").count() > 0
 
 
-def test_settings_of_the_session_owner_are_kept(spark):
-    key = "spark.sql.codegen.hugeMethodLimit"
-    spark.conf.set(key, "12345")
-    try:
-        assert session.apply_defaults(spark).conf.get(key) == "12345"
-    finally:
-        spark.conf.unset(key)
-    assert session.apply_defaults(spark).conf.get(key) == session.SPEED_SETTINGS[key]
-
-
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

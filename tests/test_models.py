@@ -16,9 +16,10 @@ from lapsewatch.models.churn_model import (
     ChurnModel,
     fit_models,
 )
+from lapsewatch.models.inputs import InputShape, TrainingSet, cached_training_set
 from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.models.numeric import fit_scalings
-from lapsewatch.models.preprocessing import InputShape, Preprocessor, TrainingSet
+from lapsewatch.models.preprocessing import Preprocessor
 from lapsewatch.models.reasons import top_reasons
 from lapsewatch.models.trees import BoostingLearner
 from lapsewatch.session import materialize, small_frame
@@ -88,7 +89,8 @@ def preprocessor(sample):
 
 @pytest.fixture(scope="module")
 def training_set(sample, preprocessor):
-    return TrainingSet.of(preprocessor.encode(sample[0]), preprocessor.shape)
+    with cached_training_set(preprocessor.encode(sample[0]), preprocessor.shape) as rows:
+        yield rows
 
 
 def held_out_auc(model: ChurnModel, rows) -> float:

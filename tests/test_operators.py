@@ -159,9 +159,10 @@ def test_silence_at_every_possible_offset(spark, timeline):
     )
 
 
-def test_measures_at_irregular_snapshots(spark, timeline):
+@pytest.mark.parametrize("stray", [[], [(0, 2_000_000)]], ids=["near", "far-off"])
+def test_measures_at_irregular_snapshots(spark, timeline, stray):
     events, every_day = timeline
-    anchors = [(who, at) for who, at in every_day if at % 7 in (0, 1) or at % 31 == 0]
+    anchors = [(who, at) for who, at in every_day if at % 7 in (0, 1) or at % 31 == 0] + stray
     measures = {
         "events": count(last_days(90)),
         "dates": active_days(last_days(150)),

@@ -9,7 +9,8 @@ import pytest
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.ranking import with_running_totals
 from lapsewatch.plans import features, retention
-from lapsewatch.plans.inputs import monthly_mart, open_tables
+from lapsewatch.plans.inputs import monthly_mart
+from lapsewatch.sources.tables import BankTables
 
 
 def physical_plan(frame) -> str:
@@ -23,7 +24,7 @@ def operators(plan: str) -> list[str]:
 
 
 def test_the_mart_scans_each_table_once_and_stays_in_generated_code(spark, data_dir):
-    used = operators(physical_plan(monthly_mart(open_tables(spark, data_dir))))
+    used = operators(physical_plan(monthly_mart(BankTables(spark, data_dir))))
     assert used.count("Scan") == 7
     assert used.count("Exchange") == 1 + 3 * 6
     assert not [name for name in used if re.search("Broadcast|Cartesian|Python|Object", name)]
