@@ -1,5 +1,6 @@
 """Snapshot calendars, and time spans relative to a snapshot date."""
 
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -41,8 +42,8 @@ def add_days(day: date, days: int) -> date:
 
 def add_months(day: date, months: int) -> date:
     """Return the same day ``months`` later, or the last day of that month if it is too short."""
-    same_day = add_days(month_start(day, months), day.day - 1)
-    return min(same_day, add_days(month_start(day, months + 1), -1))
+    month = month_start(day, months)
+    return month.replace(day=min(day.day, monthrange(month.year, month.month)[1]))
 
 
 @dataclass(frozen=True)

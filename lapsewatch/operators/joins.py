@@ -29,13 +29,15 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
-def early_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def early_filter(
+    wanted: DataFrame, max_rows: int = MAX_BROADCAST_ROWS
+) -> Callable[[DataFrame], DataFrame]:
     """Make a filter that drops rows with other keys than ``wanted``, if that takes no shuffle.
 
     With too many keys for a broadcast it lets everything through, so it may only be used ahead of
     a join that has the last word.
     """
-    if not is_small(wanted):
+    if not is_small(wanted, max_rows):
         return lambda rows: rows
     return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 

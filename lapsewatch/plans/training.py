@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS, SNAPSHOT, TARGET, require_columns
-from lapsewatch.evaluation import comparison, targeting, thresholds
+from lapsewatch.evaluation import comparison, curves, targeting, thresholds
 from lapsewatch.evaluation.outcomes import MODEL_AND_SPLIT
 from lapsewatch.features.feature_set import FeatureSet
 from lapsewatch.features.labels import HORIZON_DAYS
@@ -53,8 +53,12 @@ def run_training(
     outputs: Outputs,
     split: TimeSplit = DEFAULT_SPLIT,
     include_boosted: bool = False,
+    write_curves: bool = False,
 ) -> DataFrame:
-    """``train_and_evaluate`` on any stored feature table; returns the measures."""
+    """``train_and_evaluate`` on any stored feature table; returns the measures.
+
+    ``write_curves`` also stores every point of the test ROC and precision-recall curves.
+    """
     require_columns(mart, [*KEYS, TARGET], "the feature table")
     summary = summarise_splits(mart, split)
     mart = validated(mart)
@@ -73,6 +77,9 @@ def run_training(
     )
     measures = outputs.write_report("model_metrics", measures, "split", F.desc("roc_auc"))
     _write_best_model_reports(comparison.leaderboard(measures, names), test_predictions, outputs)
+    if write_curves:
+        steps = curves.score_steps(scores_by_model(test_predictions), ["model"])
+        outputs.write_table("test_curves", curves.curve_points(steps, ["model"]))
     return measures
 
 

@@ -7,19 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapsewatch.session import materialize, shared_folder
+from lapsewatch.sources.csv_files import read_csv, write_csv
 from lapsewatch.sources.versions import VersionedFolder
 
-# Standard CSV in which every value survives: quotes are doubled, spaces are kept, an unquoted
-# empty field is null and a quoted one is empty text.
-CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# The reader turns empty text into null unless it is given some other, unused, word for null.
-CSV_READ_OPTIONS = CSV_WRITE_OPTIONS | {"nullValue": "\x00null", "multiLine": True}
-
 
 class Outputs:
     """An output folder. Without a path, a new one is taken in the session's shared folder."""
@@ -67,12 +57,13 @@ class Outputs:
     def read_report(self, name: str) -> DataFrame:
         """Read the current version of a report, with the types it was written from."""
         version = self.report_folder(name).latest()
-        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
-        return reader.options(**CSV_READ_OPTIONS, mode="FAILFAST").csv(version.path)
+        schema = StructType.fromJson(version.notes["schema"])
+        types = {column.name: column.dataType for column in schema}
+        return read_csv(self.spark, version.path, types.get, multiline=True)
 
     def _write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         with self.report_folder(name).new_version(schema=rows.schema.jsonValue()) as path:
-            rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
+            write_csv(rows, path)
         return rows
 
 

@@ -5,12 +5,20 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.columns import require_columns
+from lapsewatch.sources import files
+from lapsewatch.sources.csv_files import read_csv
+from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import TableLayout
 
 
 @dataclass(frozen=True)
 class BankTables:
-    """A folder that holds each table as ``<name>.parquet``, a single file or a folder of files."""
+    """A folder of input tables.
+
+    A table is ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files, or what a
+    loading job wrote with this folder as its output. Streams read the Parquet form only.
+    """
 
     spark: SparkSession
     folder: str
@@ -20,7 +28,17 @@ class BankTables:
         """Read a table with its declared schema."""
         if table.name in self.replacements:
             return self.replacements[table.name]
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        stem = f"{self.folder}/{table.name}"
+        if files.exists(self.spark, f"{stem}.parquet"):
+            return self.spark.read.schema(table.schema).parquet(f"{stem}.parquet")
+        if files.exists(self.spark, f"{stem}.csv"):
+            rows = read_csv(self.spark, f"{stem}.csv", table.columns.get)
+            require_columns(rows, table.columns, f"{stem}.csv")
+            return rows.select(*table.columns)
+        loaded = Outputs(self.spark, self.folder)
+        if loaded.table_folder(table.name).exists():
+            return loaded.read_table(table.name).select(*table.columns)
+        raise FileNotFoundError(f"There is no table {table.name} in {self.folder}")
 
     def stream(self, table: TableLayout, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""

@@ -20,6 +20,7 @@ def test_options_become_typed_arguments():
         "source": MartSource(csv_path="m"),
         "split": TimeSplit(train_end=date(2024, 7, 1)),
         "include_boosted": False,
+        "write_curves": False,
     }
     horizons = arguments_of("label_horizon_comparison --data-dir d --horizons 7 14")["horizons"]
     assert horizons == [7, 14]

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from lapsewatch.plans import loading
+from lapsewatch.plans import analysis, loading
 from lapsewatch.sources.outputs import Outputs
-from lapsewatch.sources.schemas import SOURCE_TABLES
+from lapsewatch.sources.schemas import CLIENTS, MACRO_CALENDAR, SOURCE_TABLES
+from lapsewatch.sources.tables import BankTables
 from tests.building import export_file, write_tables
 
 # Transaction lines, each with its expected outcome and the column at fault.
@@ -80,6 +81,21 @@ def test_all_tables_are_written_and_keys_count_per_table(loaded):
     assert counts == {"bank_transactions": 4, "customer_value_monthly": 2, "bank_products": 1}
 
 
+def test_loaded_tables_are_input_for_other_jobs(spark, loaded):
+    (finding,) = analysis.value_repeated_months(spark, loaded.path).collect()
+    assert (finding.client_id, finding.finding) == (7, "repeated")
+
+
+def test_a_clean_csv_file_is_read_directly_by_its_header(spark, tmp_path):
+    header = "note,month,is_holiday_season,salary_payment_period,campaign_pressure_index"
+    (tmp_path / "macro_calendar.csv").write_text(f"{header}\nignored,2024-01-01,1,,1.25\n")
+    tables = BankTables(spark, str(tmp_path))
+    (row,) = tables.read(MACRO_CALENDAR).collect()
+    assert tuple(row) == (date(2024, 1, 1), 1, None, Decimal("1.25"))
+    with pytest.raises(FileNotFoundError, match="no table bank_clients"):
+        tables.read(CLIENTS)
+
+
 @pytest.fixture(scope="module")
 def prediction_delivery(tmp_path_factory):
     files = {

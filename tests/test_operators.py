@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.calendar import HISTORY, last_days
 from lapsewatch.operators import ranking, time_joins
 from lapsewatch.operators.duplicates import earliest_per_key, latest_per_key, with_first_of_key
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import early_filter, lookup_join
 from lapsewatch.operators.measures import active_days, count, days_since
 from lapsewatch.operators.merge import merge_rows
 from lapsewatch.operators.point_in_time import attach_measures
@@ -108,6 +108,11 @@ def test_lookup_join_equals_a_plain_join(spark, how, max_broadcast_rows):
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
+def test_early_filter_only_filters_while_the_keys_are_few(spark):
+    rows, wanted = spark.range(10), spark.range(3)
+    assert [early_filter(wanted, limit)(rows).count() for limit in (3, 2)] == [3, 10]
+
+
 def test_choices_among_repeated_keys(spark):
     rows = [("a", 2, "x"), ("a", 9, None), ("a", 5, "y"), ("b", 1, "z"), (None, 3, "n")]
     frame = small_frame(spark, [*rows, (None, 4, "n")], "key string, id int, value string")

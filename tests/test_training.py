@@ -1,6 +1,6 @@
 """The training jobs on the sample bank, judged on held-out months."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS
+from lapsewatch.functions.splits import TimeSplit
 from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
 from lapsewatch.plain_sql import plain_sql
-from lapsewatch.plans import training
+from lapsewatch.plans import steps, training
+from lapsewatch.sources.mart_exchange import export_csv
 from tests import brute_force
 from tests.comparing import run_sql
 
@@ -58,6 +60,16 @@ def test_each_backtest_fold_learns_from_closed_labels_only(spark, data_dir, mart
         assert auc >= brute_force.activity_rule_auc(fold) - 0.02
 
 
+def test_training_from_csv_with_other_columns_and_borders(spark, mart, outputs):
+    source = steps.MartSource(export_csv(mart.select(*ACTIVITY, "target_churn_60d"), outputs))
+    split = TimeSplit(date(2025, 4, 1), date(2025, 9, 1))
+    measures = steps.train(spark, outputs.path, source, split, write_curves=True).toPandas()
+    test_rows = mart.where(mart.snapshot_date >= split.valid_end).count()
+    assert set(measures.query("split == 'test'").rows) == {test_rows}
+    ends = outputs.read_table("test_curves").groupBy("model").agg(F.expr("max(tp + fp)"))
+    assert dict(ends.collect()) == dict.fromkeys(measures.model, test_rows)
+
+
 def test_training_refuses_unusable_input(mart, outputs):
     with pytest.raises(ValueError, match="target_churn_60d"):
         training.run_training(mart.drop("target_churn_60d"), outputs)
