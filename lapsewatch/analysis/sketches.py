@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT, SNAPSHOT
 from lapsewatch.functions.calendar import last_days
-from lapsewatch.functions.expressions import constant, quoted
+from lapsewatch.functions.expressions import constant, double_array
 from lapsewatch.operators.periods import Periods
 from lapsewatch.session import small_frame
 
@@ -18,6 +18,10 @@ HLL_LOG_BUCKETS = 15
 # Approximate quantiles are off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 4000
 
+# Features are sketched in bundles. That gives enough groups to merge them in parallel, yet so few
+# that Spark keeps them in memory instead of sorting the rows.
+FEATURES_PER_BUNDLE = 6
+
 
 def active_clients(
     activity: DataFrame, snapshots: Sequence[date], window_days: Sequence[int]
@@ -51,26 +55,31 @@ def active_clients(
     return wanted.join(measured, [SNAPSHOT, "window_days"], "left").fillna(0)
 
 
-def approximate_cuts(column: str, parts: int) -> str:
-    """SQL for the ``parts - 1`` values of a column that cut it into nearly equal parts."""
+def approximate_cuts(value: str, parts: int) -> str:
+    """SQL for the ``parts - 1`` values of an expression that cut it into nearly equal parts."""
     fractions = ", ".join(f"{k / parts}D" for k in range(1, parts))
-    return f"percentile_approx(double({quoted(column)}), array({fractions}), {QUANTILE_ACCURACY})"
+    return f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})"
 
 
 def feature_deciles(rows: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     """Estimate the nine inner deciles of each numeric feature per group, with the exact count."""
+    size = FEATURES_PER_BUNDLE
+    bundles = (double_array(features[at : at + size]) for at in range(0, len(features), size))
+    members = (f"get(bundle, {index})" for index in range(size))
     sketches = ", ".join(
-        f"struct(count({quoted(name)}) AS value_count, {approximate_cuts(name, 10)} AS cuts)"
-        for name in features
+        f"struct(count({value}) AS value_count, {approximate_cuts(value, 10)} AS cuts)"
+        for value in members
     )
+    names = constant(list(features), "array<string>")
     return (
-        rows.groupBy(group)
+        rows.select(group, F.posexplode(F.array(*bundles)).alias("number", "bundle"))
+        .groupBy(group, "number")
         .agg(F.expr(f"array({sketches}) AS sketches"))
-        .select(group, F.posexplode("sketches").alias("feature_index", "sketch"))
+        .select(group, "number", F.posexplode("sketches").alias("member", "sketch"))
         .select("*", F.posexplode("sketch.cuts").alias("cut_index", "estimate"))
         .select(
             group,
-            constant(list(features), "array<string>")[F.col("feature_index")].alias("feature"),
+            names[F.col("number") * size + F.col("member")].alias("feature"),
             (F.col("cut_index") + 1).alias("decile"),
             "sketch.value_count",
             "estimate",

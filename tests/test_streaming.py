@@ -92,15 +92,21 @@ def test_score_drift_needs_a_baseline(spark, tmp_path):
         scoring.stream_score_drift(spark, write_tables(tmp_path))
 
 
-def test_streamed_scores_equal_batch_scores_and_follow_new_snapshots(spark, mart, outputs):
+def test_streamed_scores_equal_batch_scores_after_a_stop_and_more_rows(
+    spark, mart, outputs, monkeypatch
+):
     first, second = date(2024, 12, 1), date(2025, 1, 1)
     columns = [*KEYS, "txn_count_90d", "activity_segment", TARGET]
     rows = mart.where(mart.snapshot_date.isin(first, second)).select(columns)
     stored = stored_mart(outputs)
     stored.replace(rows.where(rows.snapshot_date == first), [first])
-    scoring.stream_model_scoring(spark, "unused", outputs.path)
+
+    def job():
+        return scoring.stream_model_scoring(spark, "unused", outputs.path)
+
+    stop_after_the_next_write(job, monkeypatch)
     stored.replace_snapshots(rows, [first, second])
-    streamed = scoring.stream_model_scoring(spark, "unused", outputs.path)
+    streamed = job()
     in_batch = ChurnModel.load(outputs.model_folder(LOGISTIC)).score_and_flag(rows)
     assert_same_table(streamed.toArrow(), in_batch.select(streamed.columns).toArrow())
 
