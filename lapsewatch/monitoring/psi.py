@@ -56,8 +56,10 @@ class Sides:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``side``, repeating a row for each side that it belongs to."""
-        lookup = {str(day): list(names) for day, names in self.of_snapshot.items()}
-        by_date = constant(lookup, "map<string, array<string>>").cast("map<date, array<string>>")
+        by_date = F.map_from_arrays(
+            constant(list(self.of_snapshot), "array<date>"),
+            constant(list(self.of_snapshot.values()), "array<array<string>>"),
+        )
         return rows.withColumn("side", F.explode(by_date[F.col(SNAPSHOT)]))
 
 

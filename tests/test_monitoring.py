@@ -66,6 +66,14 @@ def test_equal_distributions_have_an_index_of_zero(spark):
     assert {row.psi_component for row in numeric_bins(spark, values, values * 3)} == {0.0}
 
 
+def test_binning_works_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert [row.actual_pct for row in numeric_bins(spark, [0.0, 1.0], [1.0])] == [0, 1]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_status_changes_at_its_limits(spark):
     values = [("c", str(value), value) for value in (0.0999, 0.10, 0.2499, 0.25)]
     bins = small_frame(spark, values, "comparison string, feature string, psi_component double")
