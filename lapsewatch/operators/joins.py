@@ -1,6 +1,7 @@
 """Joins that broadcast a side only after measuring it, and spread hot keys otherwise."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,38 @@ def early_filter(
     return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A narrow table with few rows per key, stored and measured once for any number of joins."""
+
+    stored: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "Lookup":
+        """Compute and count ``table``."""
+        stored = materialize(table)
+        return cls(stored, is_small(stored, max_broadcast_rows))
+
+    def renamed(self, *columns: str) -> "Lookup":
+        """The same rows under other column names."""
+        return Lookup(self.stored.toDF(*columns), self.fits_broadcast)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Add the table's columns to ``rows``, in which one key may dominate.
+
+        A small table is broadcast. Otherwise the rows are salted by the high-cardinality column
+        ``spread_by``, and each table row is copied only to the salts under which its key occurs.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.stored), list(keys), how)
+        salted = rows.withColumn("salt", salt_of(spread_by))
+        copies = salted.select(*keys, "salt").distinct().join(self.stored, list(keys))
+        return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -50,14 +83,5 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a narrow table with one row per key.
-
-    A small lookup is broadcast. Otherwise the rows are salted by the high-cardinality column
-    ``spread_by``, and each lookup row is copied only to the salts under which its key occurs.
-    """
-    lookup = materialize(lookup)
-    if is_small(lookup, max_broadcast_rows):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("salt", salt_of(spread_by))
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    """Join ``rows``, in which one key may dominate, to a narrow table that is needed only once."""
+    return Lookup.of(lookup, max_broadcast_rows).join(rows, keys, spread_by, how)

@@ -1,8 +1,10 @@
 """Session set-up, lineage cuts and concurrent actions."""
 
+import os
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -49,6 +51,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies.
+
+    On a cluster the package is installed, or shipped with ``--py-files``.
+    """
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
