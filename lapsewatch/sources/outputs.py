@@ -67,9 +67,9 @@ class Outputs:
         return rows
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cut lineage with a Parquet table in the shared folder, for rows read back in parts."""
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
