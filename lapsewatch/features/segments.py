@@ -21,9 +21,9 @@ DERIVED = {
              ELSE 'moderate_activity' END""",
     "complaint_segment": f"IF({DISSATISFIED}, 'complaint_risk', 'no_recent_complaints')",
     "digital_segment": f"""
-        CASE WHEN app_login_count_90d = 0 OR digital_adoption_level = 'low'
-               THEN 'low_digital_engagement'
-             WHEN app_login_count_90d >= {ACTIVE_COUNT} AND digital_adoption_level = 'high'
+        CASE WHEN digital_adoption_level = 'high' AND app_login_count_90d >= {ACTIVE_COUNT}
                THEN 'digital_power_user'
+             WHEN digital_adoption_level = 'low' OR app_login_count_90d = 0
+               THEN 'low_digital_engagement'
              ELSE 'medium_digital_engagement' END""",
 }

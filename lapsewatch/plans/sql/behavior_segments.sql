@@ -7,10 +7,10 @@ SELECT client_id, snapshot_date,
             ELSE 'moderate_activity' END AS activity_segment,
        if(complaints_count_90d > 0 OR avg_satisfaction_score_90d <= 2,
           'complaint_risk', 'no_recent_complaints') AS complaint_segment,
-       CASE WHEN app_login_count_90d = 0 OR digital_adoption_level = 'low'
-              THEN 'low_digital_engagement'
-            WHEN app_login_count_90d >= 15 AND digital_adoption_level = 'high'
+       CASE WHEN digital_adoption_level = 'high' AND app_login_count_90d >= 15
               THEN 'digital_power_user'
+            WHEN digital_adoption_level = 'low' OR app_login_count_90d = 0
+              THEN 'low_digital_engagement'
             ELSE 'medium_digital_engagement' END AS digital_segment
 FROM client_snapshots
 NATURAL JOIN transaction_volume_features
