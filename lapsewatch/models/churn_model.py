@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.scores import PRIOR_MODEL, WORKING_THRESHOLD, score_column
+from lapsewatch.models.boosting import BoostingLearner
+from lapsewatch.models.forest import ForestLearner
 from lapsewatch.models.inputs import InputShape, TrainingSet, cached_training_set
 from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.models.preprocessing import Preprocessor
 from lapsewatch.models.prior import PriorLearner
-from lapsewatch.models.trees import BoostingLearner, ForestLearner
 from lapsewatch.session import run_together, small_frame
 from lapsewatch.sources.versions import VersionedFolder
 
@@ -62,16 +63,9 @@ LEARNERS: dict[str, Learner] = {
         }
     ),
     BOOSTED: BoostingLearner(
-        {
-            "maxIter": 160,
-            "maxDepth": 4,
-            "stepSize": 0.05,
-            "subsamplingRate": 0.85,
-            "featureSubsetStrategy": "0.85",
-            "seed": SEED,
-        }
+        rounds=160, max_depth=4, learning_rate=0.05, row_share=0.85, input_share=0.85, seed=SEED
     ),
-    BOOSTED_DEEP: BoostingLearner({"maxIter": 160, "maxDepth": 5, "stepSize": 0.05, "seed": SEED}),
+    BOOSTED_DEEP: BoostingLearner(rounds=160, max_depth=5, learning_rate=0.05, seed=SEED),
 }
 STANDARD_MODELS = (PRIOR_MODEL, LOGISTIC, FOREST)
 BOOSTED_MODELS = (BOOSTED, BOOSTED_DEEP)

@@ -1,21 +1,28 @@
 """Encoded rows as the learners take them."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS, TARGET
-from lapsewatch.functions.expressions import constant
+from lapsewatch.session import share_package
 
 # A fit makes many passes: a task should be worth starting, yet its rows must fit in memory.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
+PREFERRED_TASKS = 8
+
+# No task, and no final result, takes more than this many partial sums.
+MERGE_FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -34,19 +41,33 @@ class InputShape:
         """The position among the inputs of each feature's first slot."""
         return list(accumulate(self.slot_counts, initial=self.numbers))[:-1]
 
-    def dense_vector(self) -> Column:
-        """The inputs as the vector that Spark ML takes."""
-        blocks = [F.col("numeric_values")]
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add ``features``, the inputs as a Spark ML vector that does not spell out unset slots."""
+        blocks = [
+            array_to_vector(F.col("numeric_values")).alias(
+                "numbers_vector", metadata={"ml_attr": {"num_attrs": self.numbers}}
+            )
+        ]
+        ids = [f"slot_{index}" for index in range(len(self.slot_counts))]
         for index, count in enumerate(self.slot_counts):
-            # Sliding a window over a lone 1 puts it at the slot's place, or outside for -1.
-            lone_one = constant([0.0] * (count - 1) + [1.0] + [0.0] * count, "array<double>")
-            blocks.append(F.slice(lone_one, F.expr(f"{count} - slot_ids[{index}]"), count))
-        return array_to_vector(F.concat(*blocks))
+            # An unseen value takes the last id, which the encoder turns into no slot at all.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            slot = F.pmod(F.col("slot_ids")[index], F.lit(count + 1))
+            blocks.append(slot.alias(ids[index], metadata=nominal))
+        rows, vectors = encoded.select("*", *blocks), [f"{name}_vector" for name in ids]
+        if ids:
+            rows = OneHotEncoder(inputCols=ids, outputCols=vectors).fit(rows).transform(rows)
+        parts = ["numbers_vector", *vectors] if self.numbers else vectors
+        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        return rows.drop("numbers_vector", *ids, *vectors)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``numeric_values``, ``slot_ids`` and a 0/1 ``label``, in ``tasks`` partitions."""
+    """Rows in ``tasks`` partitions.
+
+    They have ``numeric_values``, ``slot_ids``, a 0/1 ``label`` and ``draw``, a hash of their key.
+    """
 
     rows: DataFrame
     shape: InputShape
@@ -59,15 +80,40 @@ class TrainingSet:
 def cached_training_set(encoded: DataFrame, shape: InputShape) -> Iterator[TrainingSet]:
     """Keep encoded rows, which should come from storage, on the executors while models are fitted.
 
-    They are laid out evenly and by key. So a seed always draws the same rows, also from a partition
-    that has been rebuilt after the loss of its executor.
+    Their layout follows from their number and their keys alone. So a seed draws the same rows on
+    any cluster, also from a partition that has been rebuilt after the loss of its executor.
     """
     size, positives = encoded.selectExpr("count(*)", f"coalesce(sum({TARGET}), 0)").first()
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, size // MIN_ROWS_PER_TASK), 1)
+    worthwhile = min(PREFERRED_TASKS, size // MIN_ROWS_PER_TASK)
+    tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), worthwhile, 1)
     narrow = encoded.selectExpr(*KEYS, "numeric_values", "slot_ids", f"{TARGET} AS label")
-    rows = narrow.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS).drop(*KEYS).persist()
+    laid_out = narrow.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
+    rows = laid_out.withColumn("draw", F.xxhash64(*KEYS)).drop(*KEYS).persist()
     try:
         yield TrainingSet(rows, shape, size, positives, tasks)
     finally:
         rows.unpersist()
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """View lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def sum_over_batches(
+    rows: DataFrame, tasks: int, length: int, term: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """Add up a vector per batch of rows in one pass; only sums of this ``length`` leave a task."""
+    share_package(rows.sparkSession)
+
+    def summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [sum(vectors, np.zeros(length)).tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summed(np.frombuffer(part.as_py()) for batch in batches for part in batch["sums"])
+
+    partial_sums = rows.mapInArrow(lambda batches: summed(map(term, batches)), "sums binary")
+    while tasks > MERGE_FAN_IN:
+        tasks = math.ceil(tasks / MERGE_FAN_IN)
+        partial_sums = partial_sums.repartition(tasks).mapInArrow(merge, "sums binary")
+    return sum((np.frombuffer(row.sums) for row in partial_sums.collect()), np.zeros(length))

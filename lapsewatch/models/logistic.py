@@ -1,38 +1,31 @@
 """Logistic regression with an L2 penalty on all weights, the intercept included.
 
 The objective is the summed log loss plus half the sum of squared weights. Many features are nearly
-collinear, which costs a first-order solver hundreds of passes over the data. Newton's method needs
-about ten: tasks add up gradient and Hessian, and only those sums, sized by the model, leave them.
+collinear, which costs a first-order solver hundreds of passes over the data, while a full Hessian
+would grow with the square of the categories. So each pass takes a Newton step in a subspace of
+bounded size: the numbers, the intercept, the slots with most curvature, and for all other slots a
+few directions made of their recent gradients and steps. Only sums leave the tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.expressions import sigmoid
-from lapsewatch.models.inputs import InputShape, TrainingSet
+from lapsewatch.functions.expressions import constant, sigmoid
+from lapsewatch.models.inputs import InputShape, TrainingSet, as_matrix, sum_over_batches
 from lapsewatch.sources import files
 
-# The Hessian grows with the square of the inputs; wider models go to Spark ML's L-BFGS.
-MAX_NEWTON_INPUTS = 1024
+OWN_AXIS_SLOTS = 256
+SHARED_DIRECTIONS = 24
 MAX_PASSES = 1000
 
-# The fit ends when a further step promises less than this fraction of the objective.
-TOLERANCE = 1e-8
-
-# No task, and no final result, takes more than this many partial sums.
-MERGE_FAN_IN = 64
-
-Derivatives = tuple[float, np.ndarray, np.ndarray]
+# The fit ends when the objective is provably within this fraction of its minimum.
+TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -42,17 +35,21 @@ class LogisticScorer:
     weights: list[float]
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
-        terms = ", ".join([*self.feature_terms(shape), f"{self.weights[-1]!r}D"])
-        log_odds = F.expr(f"aggregate(array({terms}), 0D, (total, term) -> total + term)")
+        intercept = F.lit(self.weights[-1])
+        log_odds = F.aggregate(self.feature_terms(shape), intercept, lambda sum_, term: sum_ + term)
         return encoded.withColumn(output, sigmoid(log_odds))
 
-    def feature_terms(self, shape: InputShape) -> list[str]:
-        """SQL for what each feature, numeric ones first, adds to the log odds of an encoded row."""
-        terms = [f"numeric_values[{i}] * {self.weights[i]!r}D" for i in range(shape.numbers)]
-        for index, (offset, count) in enumerate(zip(shape.slot_offsets, shape.slot_counts)):
-            weights = ", ".join(f"{weight!r}D" for weight in self.weights[offset : offset + count])
-            terms.append(f"array(0D, {weights})[slot_ids[{index}] + 1]")
-        return terms
+    def feature_terms(self, shape: InputShape) -> Column:
+        """What each feature, numeric ones first, adds to the log odds of an encoded row."""
+        weights = constant(self.weights, "array<double>")
+        offsets = constant(shape.slot_offsets, "array<int>")
+        return F.concat(
+            F.transform("numeric_values", lambda value, index: value * weights[index]),
+            F.transform(
+                "slot_ids",
+                lambda slot, index: F.when(slot < 0, 0.0).otherwise(weights[offsets[index] + slot]),
+            ),
+        )
 
     def importances(self) -> list[float]:
         return [abs(weight) for weight in self.weights[:-1]]
@@ -61,112 +58,97 @@ class LogisticScorer:
         files.write_json(spark, f"{path}/weights.json", self.weights)
 
 
-@dataclass(frozen=True)
 class LogisticLearner:
     """Fits a ``LogisticScorer`` to the unique minimum of the objective."""
 
-    max_newton_inputs: int = MAX_NEWTON_INPUTS
-
     def fit(self, train: TrainingSet) -> LogisticScorer:
-        width = train.shape.width + 1
-        if width > self.max_newton_inputs:
-            return LogisticScorer(_fit_with_lbfgs(train))
-        weights = _minimise(lambda weights: _derivatives(train, weights), np.zeros(width))
-        return LogisticScorer(weights.tolist())
+        """Descend until the gradient vanishes; a step that does not help is halved and retried."""
+        best, step, curvatures = np.zeros((3, train.shape.width + 1))
+        lowest, recent = math.inf, deque(maxlen=SHARED_DIRECTIONS)
+        for _ in range(MAX_PASSES):
+            subspace = _Subspace.of(train.shape, curvatures, recent)
+            objective, gradient, curvatures, hessian = _derivatives(train, best + step, subspace)
+            if not math.isfinite(objective):
+                raise ValueError("The training rows hold values that are not finite")
+            if objective > lowest * (1 + TOLERANCE):
+                step = step / 2
+                continue
+            best, lowest = best + step, objective
+            # The penalty alone curves the objective enough to bound the gap by the gradient.
+            if gradient @ gradient / 2 <= TOLERANCE * objective:
+                return LogisticScorer(best.tolist())
+            step = subspace.newton_step(gradient, hessian)
+            recent += [gradient / curvatures, step]
+        raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
     def load(self, spark: SparkSession, path: str) -> LogisticScorer:
         return LogisticScorer(files.read_json(spark, f"{path}/weights.json"))
 
 
-def _minimise(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> np.ndarray:
-    """Newton's method; a step that does not lower the objective is halved and tried again."""
-    best, lowest, step = start, math.inf, np.zeros_like(start)
-    for _ in range(MAX_PASSES):
-        objective, gradient, hessian = evaluate(best + step)
-        if not math.isfinite(objective):
-            raise ValueError("The training rows hold values that are not finite")
-        if objective > lowest:
-            step /= 2
-            continue
-        best, lowest = best + step, objective
-        step = -np.linalg.solve(hessian, gradient)
-        if -gradient @ step / 2 <= TOLERANCE * objective:
-            return best + step
-    raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
-
-
-def _derivatives(train: TrainingSet, weights: np.ndarray) -> Derivatives:
-    """The objective, its gradient and its Hessian at ``weights``, in one pass.
-
-    The task functions are nested so that they are shipped whole and executors need not have this
-    package installed.
-    """
+@dataclass(frozen=True)
+class _Subspace:
+    """The weights that have their own axis, and orthonormal directions among all others."""
+
+    axes: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, shape: InputShape, curvatures: np.ndarray, recent: deque) -> "_Subspace":
+        by_curvature = np.argsort(-curvatures[shape.numbers : -1], kind="stable")
+        slots = shape.numbers + by_curvature[:OWN_AXIS_SLOTS]
+        axes = np.concatenate([np.arange(shape.numbers), [shape.width], slots])
+        spanned = np.reshape(recent, (len(recent), len(curvatures))).T
+        spanned[axes] = 0
+        lengths = np.linalg.norm(spanned, axis=0)
+        basis, sizes, _ = np.linalg.svd(spanned[:, lengths > 0] / lengths[lengths > 0], False)
+        return cls(axes, basis[:, sizes > 1e-6])
+
+    def newton_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The step that is best for the quadratic model, given the Hessian within the subspace."""
+        slopes = np.concatenate([gradient[self.axes], gradient @ self.directions])
+        along_axes, along_directions = np.split(-np.linalg.solve(hessian, slopes), [len(self.axes)])
+        step = self.directions @ along_directions
+        step[self.axes] = along_axes
+        return step
+
+
+def _derivatives(
+    train: TrainingSet, weights: np.ndarray, subspace: _Subspace
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The objective, its gradient, each weight's curvature and the subspace's Hessian."""
     width, numbers = len(weights), train.shape.numbers
-    slot_offsets = np.array(train.shape.slot_offsets, dtype=int)
-    length = 1 + width + width * width
-
-    def sum_over_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(length)
-        for batch in batches:
-            size = batch.num_rows
-            inputs = np.zeros((size, width))
-            inputs[:, :numbers] = batch["numeric_values"].flatten().to_numpy().reshape(size, -1)
-            slots = batch["slot_ids"].flatten().to_numpy().reshape(size, -1)
-            inputs[np.nonzero(slots >= 0)[0], (slots + slot_offsets)[slots >= 0]] = 1.0
-            inputs[:, -1] = 1.0
-            labels, margins = batch["label"].to_numpy(), inputs @ weights
-            softplus = np.logaddexp(0.0, margins)
-            chances = np.exp(margins - softplus)
-            sums[0] += softplus.sum() - labels @ margins
-            sums[1 : 1 + width] += (chances - labels) @ inputs
-            inputs *= np.sqrt(chances * (1.0 - chances))[:, None]
-            sums[1 + width :] += (inputs.T @ inputs).ravel()
-        yield pa.record_batch({"sums": [sums.tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part) for batch in batches for part in batch["sums"].to_pylist())
-        yield pa.record_batch({"sums": [sum(parts, np.zeros(length)).tobytes()]})
-
-    partial_sums, count = train.rows.mapInArrow(sum_over_rows, "sums binary"), train.tasks
-    while count > MERGE_FAN_IN:
-        count = math.ceil(count / MERGE_FAN_IN)
-        partial_sums = partial_sums.repartition(count).mapInArrow(merge, "sums binary")
-    sums = sum((np.frombuffer(row.sums) for row in partial_sums.collect()), np.zeros(length))
-    return (
-        sums[0] + weights @ weights / 2,
-        sums[1 : 1 + width] + weights,
-        sums[1 + width :].reshape(width, width) + np.eye(width),
-    )
-
-
-def _fit_with_lbfgs(train: TrainingSet) -> list[float]:
-    """Minimise the same objective with Spark ML, on sparse vectors.
-
-    Spark ML neither penalises its own intercept nor accepts a constant input. Negating a row's
-    inputs and flipping its label leaves its loss unchanged, so doing that to half of the rows turns
-    the constant into an ordinary input.
-    """
-    slots = [f"slot_{index}" for index in range(len(train.shape.slot_counts))]
-    sign = F.pmod(F.monotonically_increasing_id(), F.lit(2)) * 2 - 1
-    rows = train.rows.withColumn("sign", sign).select(
-        "sign",
-        F.expr("IF(sign > 0, label, 1 - label) AS label"),
-        array_to_vector(F.col("numeric_values")).alias("numbers"),
-        *(F.col("slot_ids")[index].alias(name) for index, name in enumerate(slots)),
-        F.lit(1.0).alias("one"),
-    )
-    encoders = [OneHotEncoder(inputCol=s, outputCol=f"{s}_on", dropLast=False) for s in slots]
-    blocks = ["numbers", *(encoder.getOutputCol() for encoder in encoders), "one"]
-    stages = [
-        *encoders,
-        VectorAssembler(inputCols=blocks, outputCol="inputs"),
-        Interaction(inputCols=["sign", "inputs"], outputCol="features"),
-        LogisticRegression(
-            regParam=1 / train.size,
-            fitIntercept=False,
-            standardization=False,
-            maxIter=MAX_PASSES,
-            tol=TOLERANCE,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(rows).stages[-1].coefficients.toArray().tolist()
+    n_axes, rank = len(subspace.axes), len(subspace.axes) + subspace.directions.shape[1]
+    offsets = train.shape.slot_offsets
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        axis_of = np.full(width, -1)
+        axis_of[subspace.axes] = np.arange(n_axes)
+        inputs = np.zeros((len(batch), rank))
+        inputs[:, :numbers], inputs[:, numbers] = as_matrix(batch["numeric_values"]), 1.0
+        margins = inputs[:, :numbers] @ weights[:numbers] + weights[-1]
+        set_slots = []
+        for offset, slot_ids in zip(offsets, as_matrix(batch["slot_ids"]).T):
+            rows = np.flatnonzero(slot_ids >= 0)
+            slots = offset + slot_ids[rows]
+            has_axis = axis_of[slots] >= 0
+            inputs[rows[has_axis], axis_of[slots[has_axis]]] = 1.0
+            inputs[rows, n_axes:] += subspace.directions[slots]
+            margins[rows] += weights[slots]
+            set_slots.append((rows, slots))
+
+        labels, softplus = batch["label"].to_numpy(), np.logaddexp(0.0, margins)
+        chances = np.exp(margins - softplus)
+        errors, variances = chances - labels, chances * (1.0 - chances)
+        gradient, curvatures = np.zeros((2, width))
+        gradient[subspace.axes[: numbers + 1]] = errors @ inputs[:, : numbers + 1]
+        for rows, slots in set_slots:
+            gradient += np.bincount(slots, errors[rows], width)
+            curvatures += np.bincount(slots, variances[rows], width)
+        inputs *= np.sqrt(variances)[:, None]
+        loss = softplus.sum() - labels @ margins
+        return np.concatenate([[loss], gradient, curvatures, (inputs.T @ inputs).ravel()])
+
+    sums = sum_over_batches(train.rows, train.tasks, 1 + 2 * width + rank * rank, of_batch)
+    (loss,), gradient, curvatures, hessian = np.split(sums, [1, 1 + width, 1 + 2 * width])
+    penalised = hessian.reshape(rank, rank) + np.eye(rank)
+    return loss + weights @ weights / 2, gradient + weights, curvatures + 1, penalised

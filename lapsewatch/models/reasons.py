@@ -20,10 +20,13 @@ def top_reasons(model: ChurnModel, rows: DataFrame, threshold: float, reasons: i
     for feature, slot, share in preprocessor.categories.slot_shares():
         averages[feature] += share * weight_of[slot]
 
-    terms = zip(scorer.feature_terms(preprocessor.shape), averages.values())
-    contributions = ", ".join(f"{term} - {average!r}D" for term, average in terms)
+    contributions = F.zip_with(
+        scorer.feature_terms(preprocessor.shape),
+        constant(list(averages.values()), "array<double>"),
+        lambda term, average: term - average,
+    )
     names = constant(preprocessor.features, "array<string>").alias("feature")
-    pairs = F.arrays_zip(F.expr(f"array({contributions})").alias("contribution"), names)
+    pairs = F.arrays_zip(contributions.alias("contribution"), names)
     strongest = F.slice(F.sort_array(pairs, asc=False), 1, reasons)
     return (
         scorer.score(preprocessor.encode(rows), preprocessor.shape, "score")

@@ -1,12 +1,16 @@
 """Preprocessing and learners on small invented tables."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
-from lapsewatch.models import logistic
+from lapsewatch.models import boosting
+from lapsewatch.models import inputs as layout
 from lapsewatch.models.categories import CategoryEncoder, fit_vocabulary
 from lapsewatch.models.churn_model import (
     BOOSTED,
@@ -21,7 +25,6 @@ from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.models.numeric import fit_scalings
 from lapsewatch.models.preprocessing import Preprocessor
 from lapsewatch.models.reasons import top_reasons
-from lapsewatch.models.trees import BoostingLearner
 from lapsewatch.session import materialize, small_frame
 from tests import brute_force
 from tests.building import SNAPSHOT_DAY
@@ -61,11 +64,13 @@ def test_null_takes_the_fill_and_an_unseen_value_sets_nothing(spark, vocabulary,
     assert slots == {0: ["cat__region_a"], 1: ["cat__region_b"], 2: ["rare__region"], 3: []}
 
 
-def test_dense_vector_puts_each_slot_at_its_place(spark):
+def test_vector_puts_each_slot_at_its_place(spark):
     schema = "numeric_values array<double>, slot_ids array<int>"
     rows = small_frame(spark, [([7.0], [2, -1, 0])], schema)
-    (vector,) = rows.select(InputShape(1, (3, 2, 1)).dense_vector()).first()
+    vector = InputShape(1, (3, 2, 1)).with_vector(rows).first().features
     assert vector.toArray().tolist() == [7, 0, 0, 1, 0, 0, 1]
+    wide = InputShape(1, (3, 2000, 1)).with_vector(rows).first().features
+    assert wide.indices.tolist() == [0, 3, 2004]
 
 
 @pytest.fixture(scope="module")
@@ -99,32 +104,87 @@ def held_out_auc(model: ChurnModel, rows) -> float:
     return brute_force.roc_auc(scored.target_churn_60d, scored.score)
 
 
-def test_logistic_fit_ends_where_the_gradient_vanishes(training_set):
-    scorer = LogisticLearner().fit(training_set)
-    scored = scorer.score(training_set.rows, training_set.shape, "score")
-    rows = scored.select(training_set.shape.dense_vector(), "label", "score").collect()
-    inputs, labels, scores = (np.array(column) for column in zip(*rows))
-    inputs, weights = np.column_stack([inputs, np.ones(len(rows))]), np.array(scorer.weights)
+def assert_gradient_vanishes(training_set: TrainingSet) -> None:
+    scorer, shape = LogisticLearner().fit(training_set), training_set.shape
+    rows = shape.with_vector(scorer.score(training_set.rows, shape, "score")).collect()
+    inputs = np.array([[*row.features.toArray(), 1] for row in rows])
+    labels, weights = np.array([row.label for row in rows]), np.array(scorer.weights)
     assert np.abs(brute_force.logistic_gradient(inputs, labels, weights)).max() < 1e-4
-    assert scores == pytest.approx(1 / (1 + np.exp(-inputs @ weights)))
+    assert [row.score for row in rows] == pytest.approx(1 / (1 + np.exp(-inputs @ weights)))
+
+
+def test_logistic_fit_ends_where_the_gradient_vanishes(training_set):
+    assert_gradient_vanishes(training_set)
+
+
+def test_the_same_solver_converges_on_more_than_a_thousand_inputs(sample, preprocessor):
+    branch = "int(pmod(xxhash64(client_id), 1101)) - 1"
+    wide = preprocessor.encode(sample[0]).withColumn(
+        "slot_ids", F.expr(f"array(slot_ids[0], {branch}, int(client_id % 40))")
+    )
+    with cached_training_set(wide, InputShape(3, (2, 1100, 40))) as training_set:
+        assert_gradient_vanishes(training_set)
 
 
-def test_merging_in_stages_and_the_wide_solver_give_the_same_weights(training_set, monkeypatch):
+def test_merging_in_stages_gives_the_same_weights(training_set, monkeypatch):
     direct = LogisticLearner().fit(training_set).weights
-    wide = LogisticLearner(max_newton_inputs=0).fit(training_set).weights
-    assert wide == pytest.approx(direct, abs=0.01)
-    monkeypatch.setattr(logistic, "MERGE_FAN_IN", 2)
-    scattered = materialize(training_set.rows.repartition(3))
-    counts = (training_set.size, training_set.positives, 3)
-    staged = LogisticLearner().fit(TrainingSet(scattered, training_set.shape, *counts)).weights
-    assert staged == pytest.approx(direct, abs=1e-8)
+    monkeypatch.setattr(layout, "MERGE_FAN_IN", 2)
+    scattered = replace(training_set, rows=materialize(training_set.rows.repartition(3)), tasks=3)
+    assert LogisticLearner().fit(scattered).weights == pytest.approx(direct, abs=1e-8)
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(sample, preprocessor, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 400)
+    shape, scores = preprocessor.shape, []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        encoded = preprocessor.encode(sample[0].repartition(cores))
+        with cached_training_set(encoded, shape) as training_set:
+            scored = LEARNERS[FOREST].fit(training_set).score(encoded, shape, "score")
+        scores.append(dict(scored.select("client_id", "score").collect()))
+    assert scores[0] == scores[1]
+
+
+def test_boosting_starts_at_the_prior_and_every_leaf_is_a_shrunk_newton_step(
+    training_set, monkeypatch
+):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    learner = boosting.BoostingLearner(6, max_depth=2, learning_rate=0.3, input_share=0.6, seed=1)
+    scorer = learner.fit(training_set)
+    rows = scorer.score(training_set.rows, training_set.shape, "score").toPandas()
+    numbers = map(np.searchsorted, scorer.edges, np.stack(rows.numeric_values).T)
+    bins = np.column_stack([*numbers, np.stack(rows.slot_ids) + 1])
+    chances = np.full(len(rows), rows.label.mean())
+    for tree in scorer.trees:
+        used = {at if at < 3 else 2 + low for at, low, high in tree.splits if low <= high}
+        assert len(tree.tried) == 3 and used and used <= set(tree.tried)
+        leaf = tree.route(bins)
+        curvatures = np.bincount(leaf, chances * (1 - chances)) + 1
+        steps = np.bincount(leaf, rows.label - chances) / curvatures
+        odds = chances / (1 - chances) * np.exp(0.3 * steps[leaf])
+        chances = odds / (1 + odds)
+    assert rows.score.tolist() == pytest.approx(chances)
+
+
+def test_a_boosted_split_is_the_best_of_all(training_set):
+    scorer = boosting.BoostingLearner(1, max_depth=1, learning_rate=1, seed=1).fit(training_set)
+    rows = training_set.shape.with_vector(training_set.rows).collect()
+    inputs = np.array([row.features.toArray() for row in rows])
+    labels = np.array([row.label for row in rows])
+
+    def worth(side):
+        return (labels[side] - labels.mean()).sum() ** 2 / (side.sum() * labels.var() + 1)
+
+    cuts = [(column, edge) for column, own in enumerate([*scorer.edges, [0], [0]]) for edge in own]
+    gains = [worth(inputs[:, at] <= edge) + worth(inputs[:, at] > edge) for at, edge in cuts]
+    assert sum(scorer.gains) == pytest.approx(max(gains))
 
 
 def test_reasons_are_the_largest_departures_from_the_average(sample, preprocessor, training_set):
     train = sample[0]
     model = ChurnModel(LOGISTIC, preprocessor, LogisticLearner().fit(training_set))
-    vectors = preprocessor.encode(train).sort("client_id").select(preprocessor.shape.dense_vector())
-    terms = np.array([vector for (vector,) in vectors.collect()]) * model.scorer.weights[:-1]
+    rows = preprocessor.shape.with_vector(preprocessor.encode(train)).sort("client_id").collect()
+    terms = np.array([row.features.toArray() for row in rows]) * model.scorer.weights[:-1]
     by_feature = np.column_stack([terms[:, :3], terms[:, 3:].sum(axis=1)])
     departures = pd.DataFrame(by_feature - by_feature.mean(axis=0), columns=preprocessor.features)
 
@@ -142,10 +202,14 @@ def test_forest_ranks_held_out_rows_and_survives_saving(spark, sample, outputs):
     train, held_out = sample
     (model,) = fit_models(train, [FOREST])
     assert held_out_auc(model, held_out) > 0.85
+    trees = model.scorer.model.trees
+    assert len(trees) == 40 and max(tree.depth for tree in trees) <= 8
     importances = dict(model.importances(spark).collect())
     assert math.fsum(importances.values()) == pytest.approx(1)
     assert importances["num__signal"] > importances["num__noise"]
     model.save(outputs.model_folder(FOREST))
+    nodes = spark.read.parquet(f"{outputs.model_folder(FOREST).latest().path}/ensemble/data")
+    assert nodes.agg(F.min("nodeData.rawCount")).first()[0] >= 50
     loaded = ChurnModel.load(outputs.model_folder(FOREST))
     assert loaded.score(held_out).toPandas().equals(model.score(held_out).toPandas())
 
@@ -153,7 +217,7 @@ def test_forest_ranks_held_out_rows_and_survives_saving(spark, sample, outputs):
 def test_a_short_boosting_run_ranks_held_out_rows_and_survives_saving(
     sample, preprocessor, training_set, outputs
 ):
-    learner = BoostingLearner({**LEARNERS[BOOSTED].parameters, "maxIter": 12})
+    learner = replace(LEARNERS[BOOSTED], rounds=12)
     ChurnModel(BOOSTED, preprocessor, learner.fit(training_set)).save(outputs.model_folder(BOOSTED))
     assert held_out_auc(ChurnModel.load(outputs.model_folder(BOOSTED)), sample[1]) > 0.85
 
