@@ -65,6 +65,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Write a text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_array(columns: Iterable[str]) -> Column:
     """Pack numeric columns into one array of doubles, nulls kept."""
     elements = ", ".join(f"double({quoted(name)})" for name in columns)

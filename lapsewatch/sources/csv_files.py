@@ -3,11 +3,20 @@
 Quotes are doubled, spaces are kept, an unquoted empty field is null and a quoted one is empty text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
+from lapsewatch.functions.expressions import quoted, sql_text
 from lapsewatch.sources import files
 
 _DIALECT = {
@@ -20,6 +29,15 @@ _DIALECT = {
 # The reader turns empty text into null unless it is given some other, unused, word for null.
 _UNUSED_NULL_WORD = "\x00null"
 
+READ_OPTIONS = {
+    **_DIALECT,
+    "nullValue": _UNUSED_NULL_WORD,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
+
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder with one file per partition, each with a header."""
@@ -29,7 +47,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession,
     path: str,
-    type_of: Callable[[str], DataType | None],
+    type_of: Callable[[str], DataType | None] = {}.get,
     multiline: bool = False,
 ) -> DataFrame:
     """Read files that share one header, typing each column by its name; unknown ones stay text.
@@ -39,12 +57,31 @@ def read_csv(
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There are no CSV files at {path}")
-    reader = spark.read.options(
-        **_DIALECT,
-        nullValue=_UNUSED_NULL_WORD,
-        multiLine=multiline,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multiline)
     fields = [StructField(name, type_of(name) or StringType()) for name in reader.csv(path).columns]
     return reader.schema(StructType(fields)).csv(path)
+
+
+def with_types(texts: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Type columns of text that another tool has written.
+
+    A column in ``types`` must fit its type, where ``1.0`` counts as an integer. Any other column
+    becomes a double if all its values are numbers, which takes one scan, and otherwise stays text.
+    """
+    fields = {name: F.nullif(F.col(quoted(name)), F.lit("")) for name in texts.columns}
+    unknown = [name for name in texts.columns if name not in types]
+    if unknown:
+        misfits = texts.agg(*(F.count_if(~fields[name].rlike(_NUMBER)) for name in unknown)).first()
+        types = {**types, **{name: DoubleType() for name, n in zip(unknown, misfits) if not n}}
+    return texts.selectExpr(*(_typed(name, types.get(name, StringType())) for name in fields))
+
+
+def _typed(name: str, data_type: DataType) -> str:
+    column = quoted(name)
+    if isinstance(data_type, StringType):
+        return column
+    is_integer = isinstance(data_type, IntegralType)
+    text = f"regexp_replace({column}, '[.]0*$', '')" if is_integer else column
+    message = f"concat({sql_text(f'Not a value of {name}: ')}, {column})"
+    misfit = f"IF({column} != '', raise_error({message}), NULL)"
+    return f"coalesce(try_cast({text} AS {data_type.simpleString()}), {misfit}) AS {column}"

@@ -21,6 +21,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def state_of(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that change when a file is rewritten, or when a folder gains or loses files."""
+    file_system, location = _resolve(spark, path)
+    content = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return [changed_at, content.getFileCount(), content.getLength()]
+
+
+def remove_on_exit(spark: SparkSession, own_path: str) -> None:
+    """Have a folder that this application has made removed when the application ends."""
+    file_system, location = _resolve(spark, own_path)
+    file_system.deleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
     file_system, location = _resolve(spark, path)

@@ -1,18 +1,25 @@
 """Where a job writes: Parquet tables, CSV reports and saved models below one folder."""
 
 import uuid
+from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapsewatch.session import materialize, shared_folder
+from lapsewatch.session import materialize, run_together, shared_folder
+from lapsewatch.sources import files
 from lapsewatch.sources.csv_files import read_csv, write_csv
 from lapsewatch.sources.versions import VersionedFolder
 
 
 class Outputs:
-    """An output folder. Without a path, a new one is taken in the session's shared folder."""
+    """An output folder.
+
+    Without a path, a new one is taken in the session's shared scratch folder. That is for callers
+    who only want the rows that a job returns; whatever is to be kept needs a path.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
@@ -36,6 +43,13 @@ class Outputs:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables in one step: readers see all the old ones or all the new ones."""
+        note = f"_commits/{uuid.uuid4().hex}.json"
+        write = partial(self.write_table, commits_with=f"../{note}")
+        run_together(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
+        files.write_json(self.spark, f"{self.path}/tables/{note}", list(tables))
+
     def read_table(self, name: str) -> DataFrame:
         """Read the current version of a table."""
         version = self.table_folder(name).latest()
@@ -68,8 +82,12 @@ class Outputs:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Cut lineage with a Parquet table in the shared folder, for rows read back in parts."""
+    """Cut lineage with a Parquet table in the shared folder, for rows read back in parts.
+
+    The table lasts as long as the application.
+    """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
+    files.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.columns import SNAPSHOT
+from lapsewatch.functions.expressions import constant
 from lapsewatch.sources import files
 from lapsewatch.sources.versions import Version, VersionedFolder, with_version_column
 
@@ -62,8 +64,23 @@ class SnapshotTable:
         return self.folder.read_parquet(with_rows, schema).selectExpr(*schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Stream every row that is written to the table, with the ``version`` that brought it."""
+        """Stream every row that is written to the folder, with the ``version`` that brought it.
+
+        Files arrive before their commit, and some are never committed or are replaced later. So
+        keep what ``may_count`` accepts, and show only what ``is_current`` accepts.
+        """
         reader = self.folder.spark.readStream.schema(with_version_column(self.schema()))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.folder.path)
+
+    def is_current(self, version: str) -> Column:
+        """Whether the column ``version`` names the version that now holds the row's snapshot."""
+        holders = {str(day): holder.number for day, holder in self.finished().items()}
+        holder = constant(holders, "map<string, int>")[F.col(SNAPSHOT).cast("string")]
+        return F.col(version) == holder
+
+    def may_count(self, version: str) -> Column:
+        """Whether the version is current, or is newer than all commits and may yet get its own."""
+        # Asked in this order, a commit between the two questions cannot slip through.
+        return (F.col(version) > self.folder.latest().number) | self.is_current(version)

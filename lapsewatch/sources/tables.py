@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.columns import require_columns
 from lapsewatch.sources import files
-from lapsewatch.sources.csv_files import read_csv
+from lapsewatch.sources.csv_files import READ_OPTIONS, read_csv
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import TableLayout
 
@@ -16,38 +16,51 @@ from lapsewatch.sources.schemas import TableLayout
 class BankTables:
     """A folder of input tables.
 
-    A table is ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files, or what a
-    loading job wrote with this folder as its output. Streams read the Parquet form only.
+    A table is what a loading job has committed with this folder as its output. Failing that, it is
+    ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files.
     """
 
     spark: SparkSession
     folder: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def locate(self, table: TableLayout) -> str:
+        """The path of a table's files; fail if there are none."""
+        loaded = Outputs(self.spark, self.folder).table_folder(table.name)
+        if loaded.exists():
+            return loaded.latest().path
+        for suffix in ("parquet", "csv"):
+            if files.exists(self.spark, path := f"{self.folder}/{table.name}.{suffix}"):
+                return path
+        raise FileNotFoundError(f"There is no table {table.name} in {self.folder}")
+
     def read(self, table: TableLayout) -> DataFrame:
         """Read a table with its declared schema."""
         if table.name in self.replacements:
             return self.replacements[table.name]
-        stem = f"{self.folder}/{table.name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            return self.spark.read.schema(table.schema).parquet(f"{stem}.parquet")
-        if files.exists(self.spark, f"{stem}.csv"):
-            rows = read_csv(self.spark, f"{stem}.csv", table.columns.get)
-            require_columns(rows, table.columns, f"{stem}.csv")
-            return rows.select(*table.columns)
-        loaded = Outputs(self.spark, self.folder)
-        if loaded.table_folder(table.name).exists():
-            return loaded.read_table(table.name).select(*table.columns)
-        raise FileNotFoundError(f"There is no table {table.name} in {self.folder}")
+        path = self.locate(table)
+        if path.endswith(".csv"):
+            return self._read_csv(table, path).select(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def stream(self, table: TableLayout, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(table.schema)
+        path, reader = self.locate(table), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path for a folder; as a pattern it may be one file, too.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        parent, _, name = path.rpartition("/")
+        pattern = f"{parent}/{{{name}}}"
+        if path.endswith(".csv"):
+            in_files = self._read_csv(table, path).schema
+            return reader.options(**READ_OPTIONS).csv(pattern, in_files).select(*table.columns)
+        return reader.schema(table.schema).parquet(pattern)
 
     def with_table(self, table: TableLayout, rows: DataFrame) -> "BankTables":
         """Return the same tables with ``rows`` standing in for one of them."""
         return replace(self, replacements={**self.replacements, table.name: rows})
+
+    def _read_csv(self, table: TableLayout, path: str) -> DataFrame:
+        rows = read_csv(self.spark, path, table.columns.get)
+        require_columns(rows, table.columns, path)
+        return rows

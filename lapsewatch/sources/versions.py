@@ -27,6 +27,7 @@ def with_version_column(schema: StructType) -> StructType:
 class Version:
     """A committed folder, and what its writer noted about it."""
 
+    number: int
     path: str
     notes: dict[str, Any]
 
@@ -38,9 +39,13 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
+    def path_of(self, number: int) -> str:
+        """The folder of a version."""
+        return f"{self.path}/{_PREFIX}{number}"
+
     def next_path(self) -> str:
         """An unused folder, numbered after all others, the leftovers of stopped writes too."""
-        return self._path_of(max(self._numbers(), default=0) + 1)
+        return self.path_of(max(self._numbers(), default=0) + 1)
 
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[str]:
@@ -54,11 +59,18 @@ class VersionedFolder:
         files.write_json(self.spark, f"{self.next_path()}/{_COMMIT_NOTE}", notes)
 
     def history(self) -> Iterator[Version]:
-        """The committed versions, newest first."""
+        """The committed versions, newest first.
+
+        One with the note ``commits_with`` also waits for the file of that name, which lets a single
+        write commit versions in several folders.
+        """
         for number in sorted(self._numbers(), reverse=True):
-            path = self._path_of(number)
+            path = self.path_of(number)
             if files.exists(self.spark, f"{path}/{_COMMIT_NOTE}"):
-                yield Version(path, files.read_json(self.spark, f"{path}/{_COMMIT_NOTE}"))
+                notes = files.read_json(self.spark, f"{path}/{_COMMIT_NOTE}")
+                awaited = notes.get("commits_with")
+                if awaited is None or files.exists(self.spark, f"{self.path}/{awaited}"):
+                    yield Version(number, path, notes)
 
     def exists(self) -> bool:
         """Tell whether any version has been committed."""
@@ -79,6 +91,3 @@ class VersionedFolder:
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-
-    def _path_of(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"

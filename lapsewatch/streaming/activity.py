@@ -16,7 +16,7 @@ from lapsewatch.operators.periods import Periods
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import APP_EVENTS, TICKETS, TRANSACTIONS
 from lapsewatch.sources.tables import BankTables
-from lapsewatch.streaming.runtime import CATCH_UP, Pace, keep_current
+from lapsewatch.streaming.runtime import CATCH_UP, Pace, StreamJob
 
 LOGIN_WINDOWS = {
     **{f"app_login_count_{n}d": calendar.last_days(n) for n in (30, 60, 90)},
@@ -28,7 +28,8 @@ def stream_daily_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily transaction volumes and failure counts per channel current."""
-    transactions = BankTables(spark, data_dir).stream(TRANSACTIONS, pace.files_per_batch)
+    job = StreamJob(Outputs(spark, output_dir), "daily_transactions", pace)
+    transactions = job.source(BankTables(spark, data_dir), TRANSACTIONS)
     daily = transactions.groupBy("transaction_date", label_of("channel").alias("channel")).agg(
         F.count("*").alias("txn_count"),
         F.expr(f"count_if({SUCCESSFUL}) AS successful_count"),
@@ -36,8 +37,7 @@ def stream_daily_transactions(
         F.expr(f"coalesce(sum(amount) FILTER (WHERE {SUCCESSFUL}), 0) AS successful_amount"),
         F.expr(f"count_if({SUCCESSFUL}) / count(*) AS success_rate"),
     )
-    keys = ["transaction_date", "channel"]
-    return keep_current(daily, keys, "daily_transactions", Outputs(spark, output_dir), pace)
+    return job.keep_current(daily, ["transaction_date", "channel"])
 
 
 def stream_login_features(
@@ -49,7 +49,8 @@ def stream_login_features(
     last_snapshot: date = calendar.LAST_SNAPSHOT,
 ) -> DataFrame:
     """Keep the login windows of the feature table current from the stream of app events."""
-    events = BankTables(spark, data_dir).stream(APP_EVENTS, pace.files_per_batch)
+    job = StreamJob(Outputs(spark, output_dir), "login_features", pace)
+    events = job.source(BankTables(spark, data_dir), APP_EVENTS)
     snapshots = calendar.monthly_snapshots(first_snapshot, last_snapshot)
     periods = Periods(snapshots, LOGIN_WINDOWS.values())
     counts = (
@@ -70,7 +71,7 @@ def stream_login_features(
             f"datediff({SNAPSHOT}, last_login) AS days_since_last_app_login",
         )
     )
-    return keep_current(features, KEYS, "login_features", Outputs(spark, output_dir), pace)
+    return job.keep_current(features, KEYS)
 
 
 def stream_client_recency(
@@ -78,8 +79,9 @@ def stream_client_recency(
 ) -> DataFrame:
     """Keep one profile per client with their latest transaction, login and complaint."""
     tables = BankTables(spark, data_dir)
+    job = StreamJob(Outputs(spark, output_dir), "client_recency", pace)
     transactions, events, tickets = (
-        tables.stream(table, pace.files_per_batch) for table in (TRANSACTIONS, APP_EVENTS, TICKETS)
+        job.source(tables, table) for table in (TRANSACTIONS, APP_EVENTS, TICKETS)
     )
     payments = transactions.where(SUCCESSFUL).selectExpr(
         CLIENT, "struct(transaction_date, transaction_id, amount) AS payment"
@@ -100,4 +102,4 @@ def stream_client_recency(
             "greatest(payment.transaction_date, login) AS last_active_date",
         )
     )
-    return keep_current(profiles, [CLIENT], "client_recency", Outputs(spark, output_dir), pace)
+    return job.keep_current(profiles, [CLIENT])

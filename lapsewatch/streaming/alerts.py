@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,16 +12,21 @@ from lapsewatch.features.support import COMPLAINT
 from lapsewatch.functions.scores import WORKING_THRESHOLD, single_score
 from lapsewatch.operators.time_joins import as_of_join
 from lapsewatch.plans.inputs import scores_in_use
+from lapsewatch.sources import files
 from lapsewatch.sources.outputs import Outputs
-from lapsewatch.sources.schemas import APP_EVENTS, PRODUCTS, TICKETS, TRANSACTIONS
+from lapsewatch.sources.schemas import APP_EVENTS, MODEL_SCORES, PRODUCTS, TICKETS, TRANSACTIONS
 from lapsewatch.sources.tables import BankTables
-from lapsewatch.streaming.runtime import CATCH_UP, Pace, keep_current, run_stream
-from lapsewatch.streaming.sink import UpsertTable, append_only
+from lapsewatch.streaming.runtime import CATCH_UP, Pace, StreamJob
+from lapsewatch.streaming.sink import Batch, UpsertTable, append_only
 
 # The period for which activity is on record.
 OBSERVED_FROM = date(2023, 1, 1)
 OBSERVED_UNTIL = date(2025, 12, 31)
 
+# The scores that complaints are matched with lie in so many folders, by a hash of the client.
+SCORE_BUCKETS = 64
+
+_BUCKETED_SCORES = "client_id bigint, snapshot_date date, churn_score double, bucket int"
 _ALERT_SCHEMA = (
     "ticket_id bigint, client_id bigint, ticket_date date, priority string,"
     " score_date date, churn_score double, alert boolean"
@@ -42,11 +47,10 @@ def stream_inactivity_spells(
     that row. The observed period shapes the state and must stay the same across restarts.
     """
     tables = BankTables(spark, data_dir)
-    sources = (TRANSACTIONS, APP_EVENTS, PRODUCTS)
-    activity = activity_days(*(tables.stream(table, pace.files_per_batch) for table in sources))
-    spells = silences_per_client(activity, observed_from, observed_until)
-    stored = keep_current(spells, [CLIENT], "inactivity_alerts", Outputs(spark, output_dir), pace)
-    return stored.select(CLIENT, F.inline("silences"))
+    job = StreamJob(Outputs(spark, output_dir), "inactivity_alerts", pace)
+    sources = (job.source(tables, table) for table in (TRANSACTIONS, APP_EVENTS, PRODUCTS))
+    spells = silences_per_client(activity_days(*sources), observed_from, observed_until)
+    return job.keep_current(spells, [CLIENT]).select(CLIENT, F.inline("silences"))
 
 
 def silences_per_client(
@@ -85,17 +89,35 @@ def stream_complaint_alerts(
 ) -> DataFrame:
     """Give each arriving complaint the client's score at that time, and flag the risky ones."""
     tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
-    tickets = tables.stream(TICKETS, pace.files_per_batch)
+    job = StreamJob(outputs, "complaint_alerts", pace)
+    tickets = job.source(tables, TICKETS)
     complaints = tickets.where(COMPLAINT).select("ticket_id", CLIENT, "ticket_date", "priority")
     schema = StructType.fromDDL(_ALERT_SCHEMA)
-    alerts = UpsertTable(outputs.table_folder("complaint_alerts"), schema, append_only)
+    alerts = UpsertTable(outputs.table_folder(job.name), schema, append_only)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Read anew for each batch, so that a long-running stream sees newly stored scores.
-        scores = single_score(scores_in_use(tables)).where(F.col(SCORE).isNotNull())
-        scored = as_of_join(batch, "ticket_date", "ticket_id", scores)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        buckets = rows.agg(F.collect_set(_client_bucket())).first()[0]
+        scores = _bucketed_scores(tables, outputs).where(F.col("bucket").isin(buckets))
+        scored = as_of_join(rows, "ticket_date", "ticket_id", scores.drop("bucket"))
         flagged = scored.withColumn("alert", F.coalesce(F.col(SCORE) >= threshold, F.lit(False)))
-        alerts.write_batch(flagged.withColumnRenamed(SNAPSHOT, "score_date"), batch_id)
+        alerts.write_batch(flagged.withColumnRenamed(SNAPSHOT, "score_date"), batch)
 
-    run_stream(complaints, write_batch, outputs.stream_checkpoint("complaint_alerts"), pace)
+    job.run(complaints, write_batch)
     return alerts.read()
+
+
+def _bucketed_scores(tables: BankTables, outputs: Outputs) -> DataFrame:
+    """The usable scores by client bucket, prepared anew only when the stored ones have changed."""
+    spark, folder = outputs.spark, outputs.table_folder("scores_by_client")
+    source = tables.locate(MODEL_SCORES)
+    made_from = [source, *files.state_of(spark, source)]
+    if not folder.exists() or folder.latest().notes["made_from"] != made_from:
+        scores = single_score(scores_in_use(tables)).where(F.col(SCORE).isNotNull())
+        bucketed = scores.withColumn("bucket", _client_bucket()).hint("rebalance", "bucket")
+        with folder.new_version(made_from=made_from) as path:
+            bucketed.write.partitionBy("bucket").parquet(path)
+    return spark.read.schema(_BUCKETED_SCORES).parquet(folder.latest().path)
+
+
+def _client_bucket() -> Column:
+    return F.pmod(F.hash(CLIENT), F.lit(SCORE_BUCKETS))

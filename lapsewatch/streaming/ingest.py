@@ -8,8 +8,8 @@ from lapsewatch.sources import exports
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import APP_EVENTS, EXPORT_LINES, TRANSACTION_FEED, TRANSACTIONS
 from lapsewatch.sources.tables import BankTables
-from lapsewatch.streaming.runtime import CATCH_UP, Pace, first_deliveries, run_stream
-from lapsewatch.streaming.sink import UpsertTable, append_only
+from lapsewatch.streaming.runtime import CATCH_UP, Pace, StreamJob, first_deliveries
+from lapsewatch.streaming.sink import Batch, UpsertTable, append_only
 
 
 def stream_csv_ingest(
@@ -17,18 +17,19 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Load app-event lines as they are delivered; of one key, the lowest ``line_id`` wins."""
     outputs = Outputs(spark, output_dir)
-    lines = BankTables(spark, data_dir).stream(EXPORT_LINES, pace.files_per_batch)
+    job = StreamJob(outputs, "ingested_app_events", pace)
+    lines = job.source(BankTables(spark, data_dir), EXPORT_LINES)
     judged = exports.judge_lines(lines, [APP_EVENTS])
     event_schema = exports.loaded_rows(judged, APP_EVENTS).schema
-    events = UpsertTable(outputs.table_folder("ingested_app_events"), event_schema, _first_lines)
+    events = UpsertTable(outputs.table_folder(job.name), event_schema, _first_lines)
     refused_schema = exports.rejected_lines(judged).schema
     quarantine = UpsertTable(outputs.table_folder("ingest_quarantine"), refused_schema, append_only)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write_batch(exports.rejected_lines(batch), batch_id)
-        events.write_batch(_first_lines(exports.loaded_rows(batch, APP_EVENTS)), batch_id)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        quarantine.write_batch(exports.rejected_lines(rows), batch)
+        events.write_batch(_first_lines(exports.loaded_rows(rows, APP_EVENTS)), batch)
 
-    run_stream(judged, write_batch, outputs.stream_checkpoint("ingested_app_events"), pace)
+    job.run(judged, write_batch)
     return events.read()
 
 
@@ -37,17 +38,12 @@ def stream_transaction_upsert(
 ) -> DataFrame:
     """Keep the newest version of each transaction from a feed that repeats and reorders."""
     outputs = Outputs(spark, output_dir)
-    feed = BankTables(spark, data_dir).stream(TRANSACTION_FEED, pace.files_per_batch)
-    new_changes = first_deliveries(feed.select(*TRANSACTIONS.columns, "change_id"))
+    job = StreamJob(outputs, "changed_transactions", pace)
+    feed = job.source(BankTables(spark, data_dir), TRANSACTION_FEED)
+    new_changes = first_deliveries(feed.select(*TRANSACTIONS.columns, "change_id"), ["change_id"])
     changes = new_changes.withColumn("versions", F.lit(1).cast("long"))
-    folder = outputs.table_folder("changed_transactions")
-    table = UpsertTable(folder, changes.schema, _newest_changes)
-    run_stream(
-        changes,
-        lambda batch, batch_id: table.write_batch(_newest_changes(batch), batch_id),
-        outputs.stream_checkpoint("changed_transactions"),
-        pace,
-    )
+    table = UpsertTable(outputs.table_folder(job.name), changes.schema, _newest_changes)
+    job.run(changes, lambda rows, batch: table.write_batch(_newest_changes(rows), batch))
     return table.read()
 
 

@@ -6,8 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.joins import SALTS
+from lapsewatch.sources import files
 from lapsewatch.sources.outputs import Outputs
-from lapsewatch.streaming.sink import UpsertTable, newest_wins
+from lapsewatch.sources.schemas import TableLayout
+from lapsewatch.sources.tables import BankTables
+from lapsewatch.streaming.sink import Batch, UpsertTable, newest_wins
 
 
 @dataclass(frozen=True)
@@ -25,39 +29,58 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(
-    changes: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
-) -> None:
-    """Pass the new or changed rows of each micro-batch to ``write_batch`` until the stream ends."""
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", checkpoint).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Let each distinct row through once, in the micro-batch that first brings it.
-
-    ``dropDuplicates`` would shuffle every copy to one task, whereas an aggregate combines them
-    first. A batch has one timestamp, kept when it is replayed, so a row is new exactly when its
-    first and its last sighting coincide.
+@dataclass(frozen=True)
+class StreamJob:
+    """One stream, with its checkpoint under ``name`` in an output folder."""
+
+    outputs: Outputs
+    name: str
+    pace: Pace
+
+    def source(self, tables: BankTables, table: TableLayout) -> DataFrame:
+        """Stream a table; fail if it is missing, or is no longer the one this stream began with.
+
+        A load or merge replaces a table by new files, which the stream would count a second time.
+        """
+        spark, note = self.outputs.spark, f"{self._checkpoint}/source-{table.name}.json"
+        path = tables.locate(table)
+        if not files.exists(spark, note):
+            files.write_json(spark, note, path)
+        elif (earlier := files.read_json(spark, note)) != path:
+            raise ValueError(f"{self.name} has read {earlier}; stream {path} into a new folder")
+        return tables.stream(table, self.pace.files_per_batch)
+
+    def run(self, changes: DataFrame, write_batch: Callable[[DataFrame, Batch], None]) -> None:
+        """Pass the new or changed rows of each micro-batch to ``write_batch`` until the end."""
+
+        def write(rows: DataFrame, number: int) -> None:
+            stream = files.read_json(self.outputs.spark, f"{self._checkpoint}/metadata")["id"]
+            write_batch(rows, Batch(stream, number))
+
+        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
+        writer = changes.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        query = writer.option("checkpointLocation", self._checkpoint).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def keep_current(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert a stream of changed rows into the table ``name``, and return that table."""
+        table = UpsertTable(self.outputs.table_folder(self.name), changes.schema, newest_wins(keys))
+        self.run(changes, table.write_batch)
+        return table.read()
+
+    @property
+    def _checkpoint(self) -> str:
+        return self.outputs.stream_checkpoint(self.name)
+
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let one row of each key through, in the micro-batch that first brings it.
+
+    A single de-duplication would shuffle every copy of a message to one task. So the copies that
+    each input partition brings are thinned to one first. Only keys are kept as state.
     """
-    return (
-        stream.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def keep_current(
-    changes: DataFrame, keys: Sequence[str], name: str, outputs: Outputs, pace: Pace
-) -> DataFrame:
-    """Upsert a stream of changed rows into the table ``name``, and return that table."""
-    table = UpsertTable(outputs.table_folder(name), changes.schema, newest_wins(keys))
-    run_stream(changes, table.write_batch, outputs.stream_checkpoint(name), pace)
-    return table.read()
+    salted = stream.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))

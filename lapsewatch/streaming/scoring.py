@@ -6,11 +6,10 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.columns import KEYS, SCORE, SNAPSHOT
 from lapsewatch.functions.scores import single_score
-from lapsewatch.functions.splits import DEFAULT_SPLIT
+from lapsewatch.functions.splits import DEFAULT_SPLIT, TimeSplit
 from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
 from lapsewatch.monitoring import psi
 from lapsewatch.monitoring.binning import BIN_KEYS, NumericBins
-from lapsewatch.operators.duplicates import latest_per_key
 from lapsewatch.plans.inputs import scores_in_use, stored_mart
 from lapsewatch.plans.mart import feature_mart
 from lapsewatch.plans.training import fit_and_save
@@ -18,9 +17,10 @@ from lapsewatch.session import materialize
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.schemas import MODEL_SCORES
 from lapsewatch.sources.tables import BankTables
-from lapsewatch.streaming.runtime import CATCH_UP, Pace, first_deliveries, run_stream
-from lapsewatch.streaming.sink import UpsertTable
+from lapsewatch.streaming.runtime import CATCH_UP, Pace, StreamJob, first_deliveries
+from lapsewatch.streaming.sink import Batch, UpsertTable
 
+SCORE_TABLE = "streamed_scores"
 BASELINE_TABLE = "score_baseline_bins"
 
 _SCORE_SCHEMA = (
@@ -35,67 +35,78 @@ def stream_model_scoring(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     model_name: str = LOGISTIC,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Score the rows of the stored feature table with a saved model as they are published.
 
-    The table and the model are made first if ``output_dir`` lacks them. A row that is published
-    again, by a repeated append or a refresh, replaces its earlier score.
+    The table and the model are made first if ``output_dir`` lacks them. A snapshot that is
+    published again, by a repeated append or a refresh, replaces all its earlier scores.
     """
     outputs = Outputs(spark, output_dir)
     mart = stored_mart(outputs)
     if not mart.folder.exists():
         feature_mart(spark, data_dir, outputs.path)
     if not outputs.model_folder(model_name).exists():
-        fit_and_save(mart.read().where(DEFAULT_SPLIT.is_train()), [model_name], outputs)
+        fit_and_save(mart.read().where(split.is_train()), [model_name], outputs)
     model = ChurnModel.load(outputs.model_folder(model_name))
-    schema = StructType.fromDDL(_SCORE_SCHEMA)
+    table = _score_table(outputs)
 
-    def newest_publication(scores: DataFrame) -> DataFrame:
-        return latest_per_key(scores, KEYS, "mart_version")
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        published = rows.withColumnRenamed("version", "mart_version")
+        scored = model.score_and_flag(published.where(mart.may_count("mart_version")))
+        table.write_batch(scored.select(*table.schema.names), batch)
 
-    def score(rows: DataFrame) -> DataFrame:
-        scored = model.score_and_flag(rows).withColumnRenamed("version", "mart_version")
-        return newest_publication(scored.select(*schema.names))
+    StreamJob(outputs, SCORE_TABLE, pace).run(mart.stream(pace.files_per_batch), write_batch)
+    return streamed_scores(outputs)
 
-    table = UpsertTable(outputs.table_folder("streamed_scores"), schema, newest_publication)
-    run_stream(
-        mart.stream(pace.files_per_batch),
-        lambda batch, batch_id: table.write_batch(score(batch), batch_id),
-        outputs.stream_checkpoint("streamed_scores"),
-        pace,
-    )
-    return table.read().drop("mart_version")
+
+def streamed_scores(outputs: Outputs) -> DataFrame:
+    """The scores that the stream has given to the rows now committed in the feature table."""
+    is_current = stored_mart(outputs).is_current("mart_version")
+    return _score_table(outputs).read().where(is_current).drop("mart_version")
 
 
 def stream_score_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Compare each month's arriving scores with the training period and keep its status current."""
     tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
     if not outputs.table_folder(BASELINE_TABLE).exists():
-        _store_baseline(_usable(scores_in_use(tables)), outputs)
+        _store_baseline(_usable(scores_in_use(tables)), split, outputs)
     bins = NumericBins(outputs.table_folder(BASELINE_TABLE).latest().notes["inner_edges"])
     baseline = outputs.read_table(BASELINE_TABLE)
     counts = UpsertTable(outputs.table_folder("score_bin_counts"), baseline.schema, _added_up)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        by_date = batch.withColumn("side", F.col(SNAPSHOT).cast("string"))
-        counts.write_batch(_bin_counts(by_date, bins), batch_id)
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        by_date = rows.withColumn("side", F.col(SNAPSHOT).cast("string"))
+        counts.write_batch(_bin_counts(by_date, bins), batch)
         outputs.write_table("score_drift", _drift(baseline.unionByName(counts.read()), bins))
 
-    scores = first_deliveries(_usable(tables.stream(MODEL_SCORES, pace.files_per_batch)))
-    run_stream(scores, write_batch, outputs.stream_checkpoint("score_drift"), pace)
+    job = StreamJob(outputs, "score_drift", pace)
+    job.run(first_deliveries(_usable(job.source(tables, MODEL_SCORES)), KEYS), write_batch)
     return outputs.read_table("score_drift")
 
 
+def _score_table(outputs: Outputs) -> UpsertTable:
+    def without_outdated(scores: DataFrame) -> DataFrame:
+        return scores.where(stored_mart(outputs).may_count("mart_version"))
+
+    schema = StructType.fromDDL(_SCORE_SCHEMA)
+    return UpsertTable(outputs.table_folder(SCORE_TABLE), schema, without_outdated)
+
+
 def _usable(scores: DataFrame) -> DataFrame:
     return single_score(scores).where(F.col(SCORE).isNotNull())
 
 
-def _store_baseline(scores: DataFrame, outputs: Outputs) -> None:
-    train = materialize(scores.where(DEFAULT_SPLIT.is_train()).select(SCORE))
+def _store_baseline(scores: DataFrame, split: TimeSplit, outputs: Outputs) -> None:
+    train = materialize(scores.where(split.is_train()).select(SCORE))
     if train.isEmpty():
-        raise ValueError(f"There are no scores before {DEFAULT_SPLIT.train_end} to compare with")
+        raise ValueError(f"There are no scores before {split.train_end} to compare with")
     bins = NumericBins.fit(train, [SCORE])
     counts = _bin_counts(train.withColumn("side", F.lit(psi.BASELINE)), bins)
     outputs.write_table(BASELINE_TABLE, counts, inner_edges=bins.inner_edges)

@@ -2,17 +2,30 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapsewatch.operators.duplicates import latest_per_key
-from lapsewatch.sources.versions import Version, VersionedFolder
+from lapsewatch.sources.versions import VersionedFolder
 
 # Merges rows from several batches, told apart by ``version``, into one row per key.
 Combine = Callable[[DataFrame], DataFrame]
 
-COMPACT_AFTER_BATCHES = 32
+MERGE_FAN_IN = 16
+
+
+class Batch(NamedTuple):
+    """A micro-batch. Numbers start again at 0 under a new checkpoint, which is a new ``stream``."""
+
+    stream: str
+    number: int
+
+
+class _Part(NamedTuple):
+    version: int
+    batches: int
 
 
 def newest_wins(keys: Sequence[str]) -> Combine:
@@ -29,38 +42,55 @@ def append_only(rows: DataFrame) -> DataFrame:
 class UpsertTable:
     """Each batch is stored as its own version, and reading combines them.
 
-    Every so many batches they are compacted into one. A batch must hold one row per key.
+    Whenever the last ``fan_in`` versions hold equally many batches, they are merged into one. So a
+    row is rewritten only a few times ever. A batch must hold one row per key.
     """
 
     folder: VersionedFolder
     schema: StructType
     combine: Combine
-    compact_after: int = COMPACT_AFTER_BATCHES
+    fan_in: int = MERGE_FAN_IN
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+    def write_batch(self, changes: DataFrame, batch: Batch) -> None:
         """Store a micro-batch exactly once, however often a restart replays it."""
-        live = self.live_versions()
-        if live and live[0].notes["batch_id"] >= batch_id:
+        last = Batch(*self.folder.latest().notes["batch"]) if self.folder.exists() else None
+        if last and last.stream != batch.stream:
+            raise ValueError(
+                f"{self.folder.path} was filled under another checkpoint."
+                " Restore that checkpoint, or stream into a new output folder."
+            )
+        if last and last.number >= batch.number:
             # The rows are here already, but the stream saves its state only as they are consumed.
             changes.write.format("noop").mode("append").save()
             return
-        with self.folder.new_version(batch_id=batch_id, compacted=False) as path:
-            changes.write.parquet(path)
-        if len(live) >= self.compact_after:
-            with self.folder.new_version(batch_id=batch_id, compacted=True) as path:
-                self.read().write.parquet(path)
+        parts = self._commit(changes, batch, 1, self._parts())
+        while len(parts) >= self.fan_in and parts[-self.fan_in].batches == parts[-1].batches:
+            older, merged = parts[: -self.fan_in], parts[-self.fan_in :]
+            batches = sum(part.batches for part in merged)
+            parts = self._commit(self._combined(merged), batch, batches, older)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        paths = [version.path for version in self.live_versions()]
+        return self._combined(self._parts())
+
+    def live_paths(self) -> list[str]:
+        """The versions that make up the table, oldest first; all others are no longer read."""
+        return [self.folder.path_of(part.version) for part in self._parts()]
+
+    def _parts(self) -> list[_Part]:
+        last = next(self.folder.history(), None)
+        if last is None:
+            return []
+        return [*map(_Part._make, last.notes["older"]), _Part(last.number, last.notes["batches"])]
+
+    def _commit(
+        self, rows: DataFrame, batch: Batch, batches: int, older: list[_Part]
+    ) -> list[_Part]:
+        with self.folder.new_version(batch=batch, batches=batches, older=older) as path:
+            rows.write.parquet(path)
+        return self._parts()
+
+    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = [self.folder.path_of(part.version) for part in parts]
         rows = self.folder.read_parquet(paths, self.schema)
         return (self.combine(rows) if len(paths) > 1 else rows).select(*self.schema.names)
-
-    def live_versions(self) -> list[Version]:
-        """The versions that make up the table, newest first; older ones are no longer read."""
-        live = []
-        for version in self.folder.history():
-            live.append(version)
-            if version.notes["compacted"]:
-                break
-        return live

@@ -5,12 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Catalog, DataFrameReader
 from pyspark.sql import functions as F
 
+from lapsewatch.features.feature_set import FeatureSet, with_packed_numbers
 from lapsewatch.plans.inputs import stored_mart
+from lapsewatch.plans.mart import mart_csv_handoff, publish_mart
 from lapsewatch.plans.steps import MartSource
 from lapsewatch.session import small_frame
 from lapsewatch.sources import mart_exchange
+from lapsewatch.sources.mart_exchange import CsvFiles
 from tests.comparing import assert_same_table
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -28,6 +32,16 @@ def test_a_failed_write_leaves_the_earlier_table_in_place(spark, outputs):
     assert outputs.read_table("numbers").count() == 2
 
 
+def test_tables_written_together_appear_together_or_not_at_all(spark, outputs):
+    outputs.write_tables({"a": spark.range(1), "b": spark.range(1)})
+    failing = spark.range(9).where("assert_true(id < 8) IS NULL")
+    with pytest.raises(PySparkException):
+        outputs.write_tables({"a": spark.range(2), "b": failing})
+    assert [outputs.read_table(name).count() for name in "ab"] == [1, 1]
+    outputs.write_tables({"b": spark.range(3)})
+    assert [outputs.read_table(name).count() for name in "ab"] == [1, 3]
+
+
 def test_reading_what_was_never_written_fails_clearly(outputs):
     with pytest.raises(FileNotFoundError, match="nothing_here"):
         outputs.read_table("nothing_here")
@@ -63,24 +77,47 @@ def test_csv_hand_over_keeps_every_text(spark, outputs):
 
 
 def test_the_whole_mart_survives_csv(mart, outputs):
-    received = MartSource(csv_path=mart_exchange.export_csv(mart, outputs)).read(outputs)
+    received = MartSource(*mart_exchange.export_csv(mart, outputs)).read(outputs)
     assert_same_table(received.toArrow(), mart.toArrow())
 
 
+def test_the_hand_over_job_returns_what_was_stored(spark, mart, stored):
+    received = mart_csv_handoff(spark, "no sources", mart=stored)
+    assert_same_table(received.toArrow(), with_packed_numbers(mart).toArrow())
+
+
+def test_a_mart_written_by_pandas_loads_in_parallel_with_its_own_features(spark, mart, tmp_path):
+    sent = mart.select("snapshot_date", "target_churn_60d", "salary_project_flag", "client_id")
+    path = tmp_path / "mart.csv"
+    sent.toPandas().assign(**{"bureau.score": 0.5, "branch": "7D"}).to_csv(path, index=False)
+    assert ",1.0," in path.read_text()
+    received = mart_exchange.read_csv(spark, CsvFiles(str(path)), mart.schema)
+    assert_same_table(received.select(sent.columns).toArrow(), sent.toArrow())
+    assert FeatureSet.of(received).numeric == ("salary_project_flag", "bureau.score")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        assert received.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    path.write_text("snapshot_date,target_churn_60d,client_age\n2024-01-01,0,1.5\n")
+    with pytest.raises(PySparkException, match="Not a value of client_age: 1.5"):
+        mart_exchange.read_csv(spark, CsvFiles(str(path)), mart.schema).collect()
+
+
 def test_csv_reader_coerces_dates_but_insists_on_the_target(spark, mart, tmp_path):
     def read(name, text):
         (tmp_path / name).write_text(text)
-        return mart_exchange.read_csv(spark, str(tmp_path / name), mart.schema).collect()
+        return mart_exchange.read_csv(spark, CsvFiles(str(tmp_path / name)), mart.schema).collect()
 
     header = "snapshot_date,target_churn_60d\n"
     assert list(map(tuple, read("date.csv", header + "soon,1.0\n"))) == [(None, 1)]
-    for name, target in (("null.csv", ""), ("word.csv", "yes")):
+    for name, target in (("null.csv", ""), ("word.csv", "yes"), ("two.csv", 2), ("part.csv", 0.7)):
         with pytest.raises(PySparkException, match="null or non-numeric"):
             read(name, f"{header}2024-01-01,{target}\n")
     with pytest.raises(ValueError, match="snapshot_date, target_churn_60d"):
         read("columns.csv", "client_id\n1\n")
     with pytest.raises(FileNotFoundError):
-        mart_exchange.read_csv(spark, str(tmp_path / "absent"), mart.schema)
+        mart_exchange.read_csv(spark, CsvFiles(str(tmp_path / "absent")), mart.schema)
 
 
 def test_predictions_csv_is_typed_by_its_header(spark, tmp_path):
@@ -98,9 +135,21 @@ def test_publishing_again_replaces_the_named_table(mart, outputs):
     assert_same_table(received.toArrow(), january.toArrow())
 
 
+def test_a_stopped_publication_leaves_the_earlier_one(spark, mart, stored, outputs, monkeypatch):
+    assert publish_mart(spark, "no sources", outputs.path, "stable", stored).columns == mart.columns
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(Catalog, "recoverPartitions", stop)
+    with pytest.raises(InterruptedError):
+        mart_exchange.publish_table(mart.where(mart.snapshot_date == JANUARY), outputs, "stable")
+    assert spark.table("stable").count() == mart.count()
+
+
 def test_a_managed_table_is_never_dropped(spark, mart, outputs):
     spark.range(2).write.saveAsTable("somebody_elses")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not a published mart"):
         mart_exchange.publish_table(mart, outputs, "somebody_elses")
     assert spark.table("somebody_elses").count() == 2
 
@@ -114,3 +163,17 @@ def test_database_options_split_the_read_and_hide_the_password():
     assert "not-a-secret" not in repr(database)
     assert database.parallel_read_options(1, 99)["partitionColumn"] == "client_id"
     assert database.parallel_read_options(None, None) == {}
+
+
+def test_a_database_read_asks_for_the_id_range_and_then_splits_by_it(spark, mart, monkeypatch):
+    asked, answers = [], [small_frame(spark, [(3, 99)], "lowest long, highest long"), mart]
+
+    def options(reader, **given):
+        asked.append(given)
+        return reader
+
+    monkeypatch.setattr(DataFrameReader, "options", options)
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: answers.pop(0))
+    rows = mart_exchange.read_named_table(spark, "a.b", mart_exchange.Database("bank"))
+    assert rows.columns == mart.columns and asked[0]["query"].endswith("FROM a.b")
+    assert [asked[1][key] for key in ("dbtable", "lowerBound", "upperBound")] == ["a.b", 3, 99]

@@ -12,12 +12,13 @@ from lapsewatch.cli import all_jobs
 from lapsewatch.columns import KEYS, TARGET
 from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
 from lapsewatch.plain_sql import plain_sql
+from lapsewatch.plans import loading
 from lapsewatch.plans.inputs import stored_mart
 from lapsewatch.session import small_frame
-from lapsewatch.streaming import alerts, scoring
+from lapsewatch.streaming import activity, alerts, scoring
 from lapsewatch.streaming.runtime import Pace
-from lapsewatch.streaming.sink import UpsertTable, newest_wins
-from tests.building import day, write_tables
+from lapsewatch.streaming.sink import Batch, UpsertTable, append_only, newest_wins
+from tests.building import day, export_file, payment, ticket, write_tables
 from tests.comparing import assert_same_table, run_sql
 
 STREAMED_TABLES = {
@@ -106,15 +107,61 @@ def test_streamed_scores_equal_batch_scores_after_a_stop_and_more_rows(
 
     stop_after_the_next_write(job, monkeypatch)
     stored.replace_snapshots(rows, [first, second])
-    streamed = job()
-    in_batch = ChurnModel.load(outputs.model_folder(LOGISTIC)).score_and_flag(rows)
-    assert_same_table(streamed.toArrow(), in_batch.select(streamed.columns).toArrow())
+    model = ChurnModel.load(outputs.model_folder(LOGISTIC))
+
+    def assert_follows_the_mart():
+        streamed, in_batch = job(), model.score_and_flag(stored.read())
+        assert_same_table(streamed.toArrow(), in_batch.select(streamed.columns).toArrow())
+
+    rows.write.partitionBy("snapshot_date").parquet(stored.folder.next_path())
+    assert_follows_the_mart()
+    fewer = rows.where((rows.snapshot_date == second) & (rows.txn_count_90d > 5))
+    stored.replace_snapshots(fewer, [second])
+    assert_follows_the_mart()
+    stored.replace(fewer, [second])
+    assert_follows_the_mart()
+
+
+def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table bank_transactions"):
+        activity.stream_daily_transactions(spark, str(tmp_path / "absent"))
+
+
+def test_a_stream_reads_a_load_and_refuses_to_count_its_replacement(spark, outputs, tmp_path):
+    lines = export_file("t.csv", "bank_transactions", ["header", "1,7,2024-01-01,,2.00,atm,,1"])
+    folder = write_tables(tmp_path / "in", export_lines=lines, bank_transactions=[payment(1, 0)])
+    loading.raw_csv_load(spark, folder, folder)
+    (daily,) = activity.stream_daily_transactions(spark, folder, outputs.path).collect()
+    assert (daily.channel, daily.txn_count) == ("atm", 1)
+    loading.transactions_upsert(spark, folder, folder)
+    with pytest.raises(ValueError, match="into a new folder"):
+        activity.stream_daily_transactions(spark, folder, outputs.path)
+
+
+def test_a_stream_reads_csv_by_its_header(spark, tmp_path):
+    header = "event_type,event_date,client_id,event_id,device_type,session_id"
+    (tmp_path / "app_events.csv").write_text(f"{header}\nlogin,2025-09-30,7,1,,\n")
+    (row,) = activity.stream_login_features(spark, str(tmp_path)).collect()
+    assert (row.client_id, row.days_since_last_app_login) == (7, 1)
+
+
+def test_complaints_see_new_scores_which_are_prepared_once_per_change(spark, outputs, tmp_path):
+    inbox = tmp_path / "inbox"
+    for part, score in enumerate([0.1, None, 0.9]):
+        scores = [{"client_id": 1, "snapshot_date": day(part), "score_champion": score}]
+        tickets = [ticket(1, part, ticket_id=part, ticket_type="complaint")]
+        made = write_tables(tmp_path / str(part), support_tickets=tickets, model_scores=scores)
+        for table in ["support_tickets", "model_scores"] if score else ["support_tickets"]:
+            deliver(pq.read_table(f"{made}/{table}.parquet"), inbox, table, part)
+        raised = alerts.stream_complaint_alerts(spark, str(inbox), outputs.path)
+    assert dict(raised.select("ticket_id", "churn_score").collect()) == {0: 0.1, 1: 0.1, 2: 0.9}
+    assert len(list(outputs.table_folder("scores_by_client").history())) == 2
 
 
 def test_a_return_after_sixty_days_is_no_silence_but_after_sixty_one_it_is(spark):
     offsets = [(start, start + gap) for start in range(62) for gap in (0, 60, 121)]
-    activity = [(number, day(offset)) for number, offset in offsets]
-    frame = small_frame(spark, activity, "client_id int, day date")
+    days = [(number, day(offset)) for number, offset in offsets]
+    frame = small_frame(spark, days, "client_id int, day date")
     for start, silences in alerts.silences_per_client(frame, day(0), day(200)).collect():
         expected = [(day(start + 60), day(start + 120), day(start + 121))]
         if start + 181 <= 200:
@@ -128,10 +175,22 @@ def test_upserts_ignore_replays_and_survive_compaction(spark, outputs):
 
     table = UpsertTable(outputs.table_folder("t"), batch().schema, newest_wins(["id"]), 2)
     assert table.read().count() == 0
-    table.write_batch(batch((1, "a"), (2, "a")), 0)
-    table.write_batch(batch((2, None)), 1)
-    table.write_batch(batch((2, "replayed")), 1)
-    table.write_batch(batch((3, "c")), 2)
-    table.write_batch(batch((1, "d")), 3)
-    assert dict(table.read().collect()) == {1: "d", 2: None, 3: "c"}
+    table.write_batch(batch((1, "a"), (2, "a")), Batch("s", 0))
+    table.write_batch(batch((2, None)), Batch("s", 1))
+    table.write_batch(batch((2, "replayed")), Batch("s", 1))
+    table.write_batch(batch((3, "c")), Batch("s", 2))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    table.write_batch(batch((1, "d")), Batch("s", 3))
+    assert dict(table.read().collect()) == {1: "d", 2: None, 3: "c"}
+    assert len(table.live_paths()) == 1
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.write_batch(batch((4, "new")), Batch("restarted", 0))
+
+
+def test_merging_recent_batches_leaves_older_files_alone(spark, outputs):
+    table = UpsertTable(outputs.table_folder("t"), spark.range(0).schema, append_only, fan_in=2)
+    oldest = []
+    for number in range(7):
+        table.write_batch(spark.range(number, number + 1, numPartitions=1), Batch("s", number))
+        oldest.append(table.live_paths()[0])
+    assert len(set(oldest[3:])) == 1 and sorted(table.read().collect()) == list(zip(range(7)))
