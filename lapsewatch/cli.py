@@ -19,6 +19,7 @@ from lapsewatch.plans import (
     loading,
     mart,
     preparation,
+    production,
     retention,
     steps,
     training,
@@ -31,6 +32,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     end_to_end,
     steps,
+    production,
     loading,
     mart,
     features,
@@ -114,7 +116,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Iterable[inspect.
             command.add_argument(flag, action="store_true")
         else:
             kind = (get_args(annotation) or [annotation])[0]
-            is_required = parameter.default is inspect.Parameter.empty
+            # Without an output folder, a job would leave its results among the scratch files.
+            is_required = parameter.default is parameter.empty or parameter.name == "output_dir"
             command.add_argument(
                 flag,
                 type=date.fromisoformat if kind is date else kind,

@@ -20,11 +20,13 @@ def with_silence(anchors: DataFrame, events: DataFrame, days: int, output: str)
     a single equi-join with at most one match.
     """
     blocks = (
-        events.selectExpr(CLIENT, "day", "explode(array(0, 1)) AS blocks_back")
-        .groupBy(CLIENT, (_block(F.col("day"), days) - F.col("blocks_back")).alias("block"))
+        events.groupBy(CLIENT, _block(F.col("day"), days).alias("own_block"))
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .selectExpr("*", "explode(array(own_block, own_block - 1)) AS block")
+        .groupBy(CLIENT, "block")
         .agg(
-            F.expr("max(day) FILTER (WHERE blocks_back = 0) AS last_in_block"),
-            F.expr("min(day) FILTER (WHERE blocks_back = 1) AS first_in_next"),
+            F.expr("max(last_day) FILTER (WHERE block = own_block) AS last_in_block"),
+            F.expr("min(first_day) FILTER (WHERE block < own_block) AS first_in_next"),
         )
     )
     is_active = f"last_in_block > {SNAPSHOT} OR first_in_next <= date_add({SNAPSHOT}, {days})"

@@ -4,16 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.analysis import churn, mart_quality, sketches, source_audit
+from lapsewatch.analysis import churn, mart_quality, sketches, source_audit, survival
 from lapsewatch.columns import TARGET
 from lapsewatch.features.feature_set import CATEGORICAL_FEATURES, FeatureSet
 from lapsewatch.features.labels import usage_days
 from lapsewatch.features.mart import ELIGIBILITY_COUNTS, FEATURE_COLUMNS, client_features
-from lapsewatch.functions.calendar import monthly_snapshots
-from lapsewatch.functions.splits import DEFAULT_SPLIT
-from lapsewatch.plans.inputs import activity, monthly_mart
+from lapsewatch.functions.splits import DEFAULT_SPLIT, TimeSplit
+from lapsewatch.plans.inputs import FROM_SOURCES, Mart, activity
 from lapsewatch.sources import schemas
-from lapsewatch.sources.outputs import Outputs, stage
+from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.tables import BankTables
 
 
@@ -28,11 +27,11 @@ def value_repeated_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_quality_checks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart: Mart = FROM_SOURCES
 ) -> DataFrame:
     """Run the eight quality checks on the feature table and write them as one report."""
-    mart = stage(monthly_mart(BankTables(spark, data_dir), mart_quality.CHECKED_COLUMNS))
-    return write_quality_report(mart, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir, mart_quality.CHECKED_COLUMNS)
+    return write_quality_report(rows, Outputs(spark, output_dir))
 
 
 def write_quality_report(mart: DataFrame, outputs: Outputs) -> DataFrame:
@@ -41,44 +40,61 @@ def write_quality_report(mart: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.write_report("mart_quality_checks", report, "check_name", "item")
 
 
-def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligibility_funnel(spark: SparkSession, data_dir: str, mart: Mart = FROM_SOURCES) -> DataFrame:
     """Show per snapshot how many registered clients qualify for modelling, and on what grounds."""
     tables = BankTables(spark, data_dir)
-    return churn.funnel(client_features(tables, monthly_snapshots(), ELIGIBILITY_COUNTS))
+    return churn.funnel(client_features(tables, mart.snapshots(spark), ELIGIBILITY_COUNTS))
 
 
-def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_trend(spark: SparkSession, data_dir: str, mart: Mart = FROM_SOURCES) -> DataFrame:
     """Track the churn rate by month, with fresh churners, season and campaign pressure."""
-    tables = BankTables(spark, data_dir)
-    return churn.monthly_trend(monthly_mart(tables, [TARGET]), tables.read(schemas.MACRO_CALENDAR))
+    seasons = BankTables(spark, data_dir).read(schemas.MACRO_CALENDAR)
+    return churn.monthly_trend(mart.rows(spark, data_dir, [TARGET]), seasons)
 
 
-def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_by_segment(spark: SparkSession, data_dir: str, mart: Mart = FROM_SOURCES) -> DataFrame:
     """Compare churn rates across the values of every categorical feature."""
-    mart = monthly_mart(BankTables(spark, data_dir), [*CATEGORICAL_FEATURES, TARGET])
-    return churn.by_segment(mart, CATEGORICAL_FEATURES)
+    rows = mart.rows(spark, data_dir, [*CATEGORICAL_FEATURES, TARGET])
+    return churn.by_segment(rows, CATEGORICAL_FEATURES)
+
+
+def churn_survival_curves(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = ("customer_segment", "value_segment", "activity_segment"),
+    mart: Mart = FROM_SOURCES,
+) -> DataFrame:
+    """Show how long clients stay before they first churn, overall and by segment at entry."""
+    return survival.survival_curves(mart.rows(spark, data_dir, [*dimensions, TARGET]), dimensions)
 
 
 def label_horizon_comparison(
-    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (30, 60, 90)
+    spark: SparkSession,
+    data_dir: str,
+    horizons: Sequence[int] = (30, 60, 90),
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Show how the churn rate depends on the length of the silence, and how many come back."""
     tables = BankTables(spark, data_dir)
-    eligible = monthly_mart(tables, columns=[])
-    return churn.by_horizon(eligible, activity(tables), monthly_snapshots(), horizons)
+    eligible = mart.rows(spark, data_dir, columns=[])
+    return churn.by_horizon(eligible, activity(tables), mart.snapshots(spark), horizons)
 
 
 def approx_active_clients(
-    spark: SparkSession, data_dir: str, window_days: Sequence[int] = (30, 90, 180)
+    spark: SparkSession,
+    data_dir: str,
+    window_days: Sequence[int] = (30, 90, 180),
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Estimate how many distinct clients paid or logged in before each snapshot."""
     tables = BankTables(spark, data_dir)
     usage = usage_days(tables.read(schemas.TRANSACTIONS), tables.read(schemas.APP_EVENTS))
-    return sketches.active_clients(usage, monthly_snapshots(), window_days)
+    return sketches.active_clients(usage, mart.snapshots(spark), window_days)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT, mart: Mart = FROM_SOURCES
+) -> DataFrame:
     """Estimate the deciles of every numeric feature per split, in one pass."""
-    mart = monthly_mart(BankTables(spark, data_dir), FEATURE_COLUMNS)
-    numeric = FeatureSet.of(mart).numeric
-    return sketches.feature_deciles(DEFAULT_SPLIT.assign(mart), "split", numeric)
+    rows = mart.rows(spark, data_dir, FEATURE_COLUMNS)
+    return sketches.feature_deciles(split.assign(rows), "split", FeatureSet.of(rows).numeric)

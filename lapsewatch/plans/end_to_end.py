@@ -2,11 +2,14 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.columns import KEYS, SCORE, TARGET
+from lapsewatch.functions.calendar import FIRST_SNAPSHOT, LAST_SNAPSHOT
+from lapsewatch.functions.splits import DEFAULT_SPLIT, TimeSplit
 from lapsewatch.plans import steps
 from lapsewatch.plans.mart import feature_mart
 from lapsewatch.plans.retention import SEGMENT_TABLE
@@ -22,6 +25,9 @@ def retention_end_to_end(
     output_dir: str | None = None,
     include_boosted: bool = False,
     start_over: bool = False,
+    first_snapshot: date = FIRST_SNAPSHOT,
+    last_snapshot: date = LAST_SNAPSHOT,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Build and check the mart, train, segment the test period, plan the experiment, report drift.
 
@@ -29,15 +35,17 @@ def retention_end_to_end(
     finished ones. Use ``start_over`` when the input tables have changed in place.
     """
     outputs = Outputs(spark, output_dir)
+    path, period = outputs.path, (first_snapshot, last_snapshot)
     stages = {
-        "mart": lambda: feature_mart(spark, data_dir, outputs.path),
-        "quality": lambda: steps.check_mart(spark, outputs.path),
-        "training": lambda: steps.train(spark, outputs.path, include_boosted=include_boosted),
-        "segmentation": lambda: steps.segment(spark, outputs.path),
-        "experiment": lambda: steps.plan_experiment(spark, outputs.path),
-        "drift": lambda: steps.monitor(spark, outputs.path),
+        "mart": lambda: feature_mart(spark, data_dir, path, *period),
+        "quality": lambda: steps.check_mart(spark, path),
+        "training": lambda: steps.train(spark, path, split=split, include_boosted=include_boosted),
+        "segmentation": lambda: steps.segment(spark, path),
+        "experiment": lambda: steps.plan_experiment(spark, path),
+        "drift": lambda: steps.monitor(spark, path, split=split),
     }
-    arguments = {"data_dir": data_dir, "include_boosted": include_boosted}
+    dates = [str(day) for day in (*period, split.train_end, split.valid_end)]
+    arguments = {"data_dir": data_dir, "include_boosted": include_boosted, "dates": dates}
     run_stages(VersionedFolder(spark, f"{outputs.path}/progress"), stages, arguments, start_over)
     decisions = [SCORE, "risk_segment", "business_segment", "recommended_action"]
     segments = outputs.read_table(SEGMENT_TABLE)

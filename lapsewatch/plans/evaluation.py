@@ -15,7 +15,7 @@ from lapsewatch.functions.scores import (
     real_models,
     scores_by_model,
 )
-from lapsewatch.functions.splits import TEST, VALID
+from lapsewatch.functions.splits import DEFAULT_SPLIT, TEST, VALID, TimeSplit
 from lapsewatch.plans.inputs import predictions_in_use
 from lapsewatch.session import materialize
 from lapsewatch.sources import schemas
@@ -25,15 +25,20 @@ from lapsewatch.sources.tables import BankTables
 SLICE_DIMENSIONS = (SNAPSHOT, "customer_segment", "region")
 
 
-def scored_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scored_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+) -> DataFrame:
     """Store each score together with the churn outcome that followed."""
-    predictions = predictions_in_use(BankTables(spark, data_dir))
+    predictions = predictions_in_use(BankTables(spark, data_dir), split)
     return Outputs(spark, output_dir).write_table("scored_outcomes", predictions)
 
 
-def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_auc(spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
     """Exact ROC-AUC and average precision of each model in each split."""
-    return curves.areas_under_curves(_scored(spark, data_dir), MODEL_AND_SPLIT)
+    return curves.areas_under_curves(_scored(spark, data_dir, split), MODEL_AND_SPLIT)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, max_error: float = 0.002) -> DataFrame:
@@ -41,15 +46,19 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, max_error: float = 0.002)
     return curves.estimated_roc_auc(_scored(spark, data_dir), ["model", SNAPSHOT], max_error)
 
 
-def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_pr_curves(
+    spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT
+) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves."""
-    steps = curves.score_steps(_scored(spark, data_dir), MODEL_AND_SPLIT)
+    steps = curves.score_steps(_scored(spark, data_dir, split), MODEL_AND_SPLIT)
     return curves.curve_points(steps, MODEL_AND_SPLIT)
 
 
-def top_share_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_share_metrics(
+    spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT
+) -> DataFrame:
     """Recall and lift when only the riskiest 10% or 20% of clients can be contacted."""
-    return targeting.top_share_measures(_scored(spark, data_dir), MODEL_AND_SPLIT)
+    return targeting.top_share_measures(_scored(spark, data_dir, split), MODEL_AND_SPLIT)
 
 
 def threshold_report(
@@ -57,9 +66,11 @@ def threshold_report(
     data_dir: str,
     output_dir: str | None = None,
     candidates: Sequence[float] = thresholds.CANDIDATE_THRESHOLDS,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """The contact volume, precision and recall that each candidate threshold would give."""
-    report = thresholds.threshold_measures(_scored(spark, data_dir), MODEL_AND_SPLIT, candidates)
+    scored = _scored(spark, data_dir, split)
+    report = thresholds.threshold_measures(scored, MODEL_AND_SPLIT, candidates)
     outputs = Outputs(spark, output_dir)
     return outputs.write_report("thresholds_by_model", report, *MODEL_AND_SPLIT, "threshold")
 
@@ -69,24 +80,34 @@ def confusion_matrix(
     data_dir: str,
     output_dir: str | None = None,
     threshold: float = WORKING_THRESHOLD,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Right and wrong churn calls at the working threshold."""
-    report = thresholds.confusion_counts(_scored(spark, data_dir), MODEL_AND_SPLIT, [threshold])
+    scored = _scored(spark, data_dir, split)
+    report = thresholds.confusion_counts(scored, MODEL_AND_SPLIT, [threshold])
     return Outputs(spark, output_dir).write_report("confusion_by_model", report, *MODEL_AND_SPLIT)
 
 
-def decile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def decile_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+) -> DataFrame:
     """Churn, capture and lift in ten equal risk groups of each model."""
-    report = targeting.deciles(_scored(spark, data_dir), MODEL_AND_SPLIT)
+    report = targeting.deciles(_scored(spark, data_dir, split), MODEL_AND_SPLIT)
     order = [*MODEL_AND_SPLIT, targeting.riskiest_decile_first()]
     return Outputs(spark, output_dir).write_report("deciles_by_model", report, *order)
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
 ) -> DataFrame:
     """Choose the best model on validation ROC-AUC and compare all models on the test period."""
-    predictions = _held_out(spark, data_dir)
+    predictions = _held_out(spark, data_dir, split)
     measures = comparison.all_measures(scores_by_model(predictions), MODEL_AND_SPLIT)
     board = comparison.leaderboard(measures, model_names(predictions))
     summary = comparison.best_model_summary(board)
@@ -94,16 +115,20 @@ def model_leaderboard(
     return board
 
 
-def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_f1_threshold(
+    spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT
+) -> DataFrame:
     """Tune each model's threshold for F1 on validation, and show how it holds up on test."""
-    scored = scores_by_model(_held_out(spark, data_dir))
+    scored = scores_by_model(_held_out(spark, data_dir, split))
     valid, test = (scored.where(F.col("split") == name) for name in (VALID, TEST))
     return thresholds.tune_for_f1(valid, test)
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT
+) -> DataFrame:
     """Recalibrate the scores on validation outcomes, so that thresholds keep their meaning."""
-    predictions = _held_out(spark, data_dir)
+    predictions = _held_out(spark, data_dir, split)
     return calibration.calibrate(predictions, real_models(predictions))
 
 
@@ -119,10 +144,10 @@ def model_performance_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores_by_model(predictions_in_use(BankTables(spark, data_dir)))
+def _scored(spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT) -> DataFrame:
+    return scores_by_model(predictions_in_use(BankTables(spark, data_dir), split))
 
 
-def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    predictions = predictions_in_use(BankTables(spark, data_dir))
-    return materialize(predictions.where(F.col("split").isin(VALID, TEST)))
+def _held_out(spark: SparkSession, data_dir: str, split: TimeSplit) -> DataFrame:
+    tables = BankTables(spark, data_dir)
+    return materialize(predictions_in_use(tables, split, since=split.train_end))

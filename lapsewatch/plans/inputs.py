@@ -1,31 +1,84 @@
 """The inputs that many jobs start from."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.columns import KEYS, SNAPSHOT
+from lapsewatch.columns import KEYS, SNAPSHOT, require_columns
 from lapsewatch.evaluation.outcomes import with_outcomes
-from lapsewatch.features.labels import activity_days
+from lapsewatch.features.labels import HORIZON_DAYS, activity_days
 from lapsewatch.features.mart import MART_COLUMNS, build_mart
-from lapsewatch.functions.calendar import monthly_snapshots
-from lapsewatch.functions.splits import DEFAULT_SPLIT, TRAIN
+from lapsewatch.functions.calendar import FIRST_SNAPSHOT, LAST_SNAPSHOT, add_days, monthly_snapshots
+from lapsewatch.functions.splits import DEFAULT_SPLIT, TimeSplit
 from lapsewatch.sources import schemas
-from lapsewatch.sources.outputs import Outputs
+from lapsewatch.sources.outputs import Outputs, stage
 from lapsewatch.sources.snapshot_table import SnapshotTable
 from lapsewatch.sources.tables import BankTables
 
 
-def monthly_mart(tables: BankTables, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
-    """Columns of the feature table on the standard monthly calendar, computed from the sources."""
-    return build_mart(tables, monthly_snapshots(), columns)
-
-
-def training_rows(tables: BankTables, columns: Sequence[str] = MART_COLUMNS) -> DataFrame:
-    """The same for the training period only, which spares reading the later events."""
-    snapshots = [day for day in monthly_snapshots() if DEFAULT_SPLIT.of(day) == TRAIN]
-    return build_mart(tables, snapshots, columns)
+@dataclass(frozen=True)
+class Mart:
+    """The feature table that a job works on, from ``first_snapshot`` to ``last_snapshot``.
+
+    With ``mart_dir`` it is the table stored in that output folder, by default all of it, and no
+    event is read for it. Without, it is computed from the sources, by default for the standard
+    calendar.
+    """
+
+    mart_dir: str | None = None
+    first_snapshot: date | None = None
+    last_snapshot: date | None = None
+
+    def snapshots(self, spark: SparkSession) -> list[date]:
+        """The dates of the table; fail if there are none."""
+        first, last = self.first_snapshot, self.last_snapshot
+        if self.mart_dir is None:
+            days = monthly_snapshots(first or FIRST_SNAPSHOT, last or LAST_SNAPSHOT)
+        else:
+            finished = self._stored(spark).finished()
+            days = [day for day in finished if (first or day) <= day <= (last or day)]
+        if not days:
+            raise ValueError(f"There are no snapshots in {self}")
+        return days
+
+    def rows(
+        self, spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The keys and ``columns``, by default all."""
+        if self.mart_dir is None:
+            wanted = MART_COLUMNS if columns is None else columns
+            return build_mart(BankTables(spark, data_dir), self.snapshots(spark), wanted)
+        rows = self.stored_rows(spark)
+        require_columns(rows, columns or [], "the stored feature table")
+        return rows if columns is None else rows.select(*KEYS, *columns)
+
+    def for_many_scans(
+        self, spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The same, computed only once."""
+        rows = self.rows(spark, data_dir, columns)
+        return stage(rows) if self.mart_dir is None else rows
+
+    def stored_rows(self, spark: SparkSession) -> DataFrame:
+        """The rows in ``mart_dir``."""
+        return self._stored(spark).read(self.snapshots(spark))
+
+    def training_period(self, spark: SparkSession, split: TimeSplit) -> "Mart":
+        """The table up to the end of training, which spares reading anything later."""
+        last = min(self.snapshots(spark)[-1], add_days(split.train_end, -1))
+        return replace(self, last_snapshot=last)
+
+    def _stored(self, spark: SparkSession) -> SnapshotTable:
+        table = stored_mart(Outputs(spark, self.mart_dir))
+        if not table.folder.exists():
+            raise FileNotFoundError(f"There is no stored feature table in {self.mart_dir}")
+        return table
+
+
+FROM_SOURCES = Mart()
 
 
 def stored_mart(outputs: Outputs) -> SnapshotTable:
@@ -50,6 +103,15 @@ def scored_snapshots(tables: BankTables) -> list[date]:
     return sorted(day for (day,) in dates) or monthly_snapshots()
 
 
-def predictions_in_use(tables: BankTables) -> DataFrame:
-    """The stored scores with their split and the outcome that followed."""
-    return with_outcomes(scores_in_use(tables), activity(tables))
+def predictions_in_use(
+    tables: BankTables, split: TimeSplit = DEFAULT_SPLIT, since: date | None = None
+) -> DataFrame:
+    """The stored scores, or those ``since`` a date, with their split and the outcome that followed.
+
+    Only the activity that lies in the label window of some such score is read.
+    """
+    snapshots = [day for day in scored_snapshots(tables) if day >= (since or day)] or [since]
+    first, last = snapshots[0], snapshots[-1]
+    in_reach = F.col("day").between(add_days(first, 1), add_days(last, HORIZON_DAYS))
+    scores = scores_in_use(tables).where(F.col(SNAPSHOT) >= first)
+    return with_outcomes(scores, activity(tables).where(in_reach), split)

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import KEYS, SCORE, TARGET
+from lapsewatch.columns import KEYS, SCORE, TARGET, require_columns
 from lapsewatch.functions.scores import single_score
 from lapsewatch.plans.inputs import (
-    monthly_mart,
+    FROM_SOURCES,
+    Mart,
     predictions_in_use,
     scored_snapshots,
     scores_in_use,
@@ -51,15 +52,17 @@ def customer_segmentation(
     data_dir: str,
     output_dir: str | None = None,
     preferred_model: str | None = None,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Give each scored client-month a risk segment, a business segment and a retention action."""
     tables = BankTables(spark, data_dir)
-    segments = _segments(tables, segmentation.DESCRIPTIVE_COLUMNS, preferred_model)
+    segments = _segments(tables, mart, segmentation.DESCRIPTIVE_COLUMNS, preferred_model)
     return write_segmentation(segments, Outputs(spark, output_dir))
 
 
 def write_segmentation(segments: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the customer-level segments and write both reports from the stored rows."""
+    require_columns(segments, [TARGET], "the predictions")
     stored = outputs.write_table(SEGMENT_TABLE, segments)
     run_together(
         outputs.spark,
@@ -70,23 +73,27 @@ def write_segmentation(segments: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def risk_segment_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart: Mart = FROM_SOURCES
 ) -> DataFrame:
     """Profile the five risk segments by churn, score, income, value, activity and complaints."""
-    return _write_risk_report(_segments(BankTables(spark, data_dir)), Outputs(spark, output_dir))
+    segments = _segments(BankTables(spark, data_dir), mart)
+    return _write_risk_report(segments, Outputs(spark, output_dir))
 
 
 def business_actions_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart: Mart = FROM_SOURCES
 ) -> DataFrame:
     """Size each retention action by the clients that it would reach, their churn and value."""
-    return _write_action_report(_segments(BankTables(spark, data_dir)), Outputs(spark, output_dir))
+    segments = _segments(BankTables(spark, data_dir), mart)
+    return _write_action_report(segments, Outputs(spark, output_dir))
 
 
-def ab_test_design(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ab_test_design(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mart: Mart = FROM_SOURCES
+) -> DataFrame:
     """Write the business-action report and turn it into an experiment plan."""
     outputs = Outputs(spark, output_dir)
-    business_actions_report(spark, data_dir, outputs.path)
+    business_actions_report(spark, data_dir, outputs.path, mart)
     return write_experiment_plan(outputs)
 
 
@@ -98,17 +105,21 @@ def write_experiment_plan(outputs: Outputs) -> DataFrame:
     return outputs.write_report("ab_test_design", plan)
 
 
-def ab_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_baseline_metrics(spark: SparkSession, data_dir: str, mart: Mart = FROM_SOURCES) -> DataFrame:
     """Measure the experiment's metrics on history, as the baseline that a test must beat."""
     tables = BankTables(spark, data_dir)
-    return experiment.baseline_metrics(_segments(tables), scored_snapshots(tables), tables)
+    return experiment.baseline_metrics(_segments(tables, mart), scored_snapshots(tables), tables)
 
 
 def ab_detectable_uplift(
-    spark: SparkSession, data_dir: str, significance: float = 0.05, power: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    significance: float = 0.05,
+    power: float = 0.8,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Tell per segment how large an effect must be for the experiment to find it."""
-    segments = _segments(BankTables(spark, data_dir))
+    segments = _segments(BankTables(spark, data_dir), mart)
     return experiment.detectable_uplift(segments, significance, power)
 
 
@@ -117,17 +128,21 @@ def ab_assignment(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = experiment.DEFAULT_SEED,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Assign each actionable client to control or treatment, stratified by their segments."""
-    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir)), seed, kept=[])
+    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir), mart), seed, kept=[])
     return Outputs(spark, output_dir).write_table("ab_assignment", assigned)
 
 
 def ab_balance_check(
-    spark: SparkSession, data_dir: str, seed: int = experiment.DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = experiment.DEFAULT_SEED,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Check before the launch that the draw left the arms alike in score, value and activity."""
-    segments = _segments(BankTables(spark, data_dir))
+    segments = _segments(BankTables(spark, data_dir), mart)
     assigned = experiment.assign_arms(segments, seed, kept=experiment.COVARIATES)
     return experiment.balance(assigned, experiment.COVARIATES)
 
@@ -137,20 +152,21 @@ def ab_readout(
     data_dir: str,
     output_dir: str | None = None,
     seed: int = experiment.DEFAULT_SEED,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Compare 60-day retention in treatment and control, per business segment."""
     outputs = Outputs(spark, output_dir)
-    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir)), seed)
+    assigned = experiment.assign_arms(_segments(BankTables(spark, data_dir), mart), seed)
     outputs.write_table("ab_assignment", assigned.drop(TARGET))
     return outputs.write_report("ab_readout", experiment.readout(assigned), "business_segment")
 
 
 def retention_call_list(
-    spark: SparkSession, data_dir: str, calls_per_region: int = 10
+    spark: SparkSession, data_dir: str, calls_per_region: int = 10, mart: Mart = FROM_SOURCES
 ) -> DataFrame:
     """List for each region and month the high-value clients at risk with most value at stake."""
-    mart = monthly_mart(BankTables(spark, data_dir), outreach.CALL_LIST_COLUMNS)
-    return outreach.call_list(risk_quintiles(spark, data_dir), mart, calls_per_region)
+    rows = mart.rows(spark, data_dir, outreach.CALL_LIST_COLUMNS)
+    return outreach.call_list(risk_quintiles(spark, data_dir), rows, calls_per_region)
 
 
 def retention_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,11 +179,12 @@ def retention_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _segments(
     tables: BankTables,
+    mart: Mart,
     mart_columns: Sequence[str] = segmentation.REQUIRED_COLUMNS,
     preferred_model: str | None = None,
 ) -> DataFrame:
-    mart = monthly_mart(tables, mart_columns)
-    return segmentation.segment_customers(predictions_in_use(tables), mart, preferred_model)
+    rows = mart.rows(tables.spark, tables.folder, mart_columns)
+    return segmentation.segment_customers(predictions_in_use(tables), rows, preferred_model)
 
 
 def _write_risk_report(segments: DataFrame, outputs: Outputs) -> DataFrame:

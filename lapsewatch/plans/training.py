@@ -12,12 +12,7 @@ from lapsewatch.evaluation import comparison, curves, targeting, thresholds
 from lapsewatch.evaluation.outcomes import MODEL_AND_SPLIT
 from lapsewatch.features.feature_set import FeatureSet
 from lapsewatch.features.labels import HORIZON_DAYS
-from lapsewatch.functions.calendar import (
-    SCORING_DATE,
-    month_start,
-    monthly_snapshots,
-    quarter_start,
-)
+from lapsewatch.functions.calendar import SCORING_DATE, month_start, quarter_start
 from lapsewatch.functions.scores import PRIOR_MODEL, WORKING_THRESHOLD, scores_by_model
 from lapsewatch.functions.splits import DEFAULT_SPLIT, TEST, TRAIN, TimeSplit
 from lapsewatch.models import churn_model
@@ -25,7 +20,7 @@ from lapsewatch.models.churn_model import FOREST, LOGISTIC, ChurnModel, fit_mode
 from lapsewatch.models.reasons import top_reasons
 from lapsewatch.monitoring.psi import rows_per_snapshot
 from lapsewatch.operators.ranking import top_per_group
-from lapsewatch.plans.inputs import monthly_mart, training_rows
+from lapsewatch.plans.inputs import FROM_SOURCES, Mart
 from lapsewatch.plans.mart import write_scoring_rows
 from lapsewatch.plans.preparation import summarise_splits, write_feature_lists
 from lapsewatch.session import materialize, run_together, small_frame
@@ -42,10 +37,11 @@ def train_and_evaluate(
     output_dir: str | None = None,
     split: TimeSplit = DEFAULT_SPLIT,
     include_boosted: bool = False,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Train the churn models, measure them on every split, pick the best and write it all."""
-    mart = stage(monthly_mart(BankTables(spark, data_dir)))
-    return run_training(mart, Outputs(spark, output_dir), split, include_boosted)
+    rows = mart.for_many_scans(spark, data_dir)
+    return run_training(rows, Outputs(spark, output_dir), split, include_boosted)
 
 
 def run_training(
@@ -98,50 +94,74 @@ def fit_and_save(train: DataFrame, names: Sequence[str], outputs: Outputs) -> li
 
 
 def prior_baseline_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Score every row with the training churn rate, the baseline that real models must beat."""
-    mart = monthly_mart(BankTables(spark, data_dir), [TARGET])
-    return _fit_and_score(mart, PRIOR_MODEL, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir, [TARGET])
+    return _fit_and_score(rows, PRIOR_MODEL, split, Outputs(spark, output_dir))
 
 
 def logistic_regression_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Train the logistic model on the training period and score every client-month."""
-    mart = monthly_mart(BankTables(spark, data_dir))
-    return _fit_and_score(mart, LOGISTIC, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir)
+    return _fit_and_score(rows, LOGISTIC, split, Outputs(spark, output_dir))
 
 
 def random_forest_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Train the random forest on the training period and score every client-month."""
-    mart = monthly_mart(BankTables(spark, data_dir))
-    return _fit_and_score(mart, FOREST, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir)
+    return _fit_and_score(rows, FOREST, split, Outputs(spark, output_dir))
 
 
 def boosted_trees_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Train the boosted model with row and column subsampling and score every client-month."""
-    mart = monthly_mart(BankTables(spark, data_dir))
-    return _fit_and_score(mart, churn_model.BOOSTED, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir)
+    return _fit_and_score(rows, churn_model.BOOSTED, split, Outputs(spark, output_dir))
 
 
 def boosted_deep_trees_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Train the boosted model with deeper trees and score every client-month."""
-    mart = monthly_mart(BankTables(spark, data_dir))
-    return _fit_and_score(mart, churn_model.BOOSTED_DEEP, Outputs(spark, output_dir))
+    rows = mart.for_many_scans(spark, data_dir)
+    return _fit_and_score(rows, churn_model.BOOSTED_DEEP, split, Outputs(spark, output_dir))
 
 
 def logistic_coefficients(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Fit the logistic model and return its weights; their sizes are its importances."""
-    train = stage(training_rows(BankTables(spark, data_dir)))
+    train = mart.training_period(spark, split).for_many_scans(spark, data_dir)
     (model,) = fit_and_save(train, [LOGISTIC], Outputs(spark, output_dir))
     names = [*model.preprocessor.input_names, "intercept"]
     rows = list(zip(names, model.scorer.weights, [*model.scorer.importances(), None]))
@@ -149,10 +169,15 @@ def logistic_coefficients(
 
 
 def top_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top: int = 20,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Name the inputs that matter most to the logistic model and to the forest."""
-    train = stage(training_rows(BankTables(spark, data_dir)))
+    train = mart.training_period(spark, split).for_many_scans(spark, data_dir)
     models = fit_and_save(train, [LOGISTIC, FOREST], Outputs(spark, output_dir))
     lists = (model.importances(spark).withColumn("model", F.lit(model.name)) for model in models)
     importances = reduce(DataFrame.union, lists)
@@ -166,10 +191,12 @@ def saved_model_scoring(
     output_dir: str | None = None,
     scoring_date: date = SCORING_DATE,
     model_name: str = LOGISTIC,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Score the clients of one date with a saved model, training one first if none is saved."""
-    outputs = Outputs(spark, output_dir)
-    model, rows = _model_and_rows(BankTables(spark, data_dir), model_name, scoring_date, outputs)
+    tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
+    model, rows = _model_and_rows(tables, model_name, scoring_date, outputs, split, mart)
     scored = model.score_and_flag(rows)
     return outputs.write_table("scores", scored.select(*KEYS, "value_segment", "score", "flagged"))
 
@@ -180,21 +207,27 @@ def churn_reasons(
     output_dir: str | None = None,
     scoring_date: date = SCORING_DATE,
     reasons: int = 3,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Name for each client flagged by the saved logistic model the features that weigh most."""
-    outputs = Outputs(spark, output_dir)
-    model, rows = _model_and_rows(BankTables(spark, data_dir), LOGISTIC, scoring_date, outputs)
+    tables, outputs = BankTables(spark, data_dir), Outputs(spark, output_dir)
+    model, rows = _model_and_rows(tables, LOGISTIC, scoring_date, outputs, split, mart)
     explained = top_reasons(model, rows, WORKING_THRESHOLD, reasons)
     return outputs.write_table("churn_reasons", explained)
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: TimeSplit = DEFAULT_SPLIT,
+    mart: Mart = FROM_SOURCES,
 ) -> DataFrame:
     """Score each quarter with a logistic model retrained on the labels known at its start."""
-    mart, outputs = stage(monthly_mart(BankTables(spark, data_dir))), Outputs(spark, output_dir)
-    starts = {quarter_start(day) for day in monthly_snapshots() if DEFAULT_SPLIT.of(day) != TRAIN}
-    folds = run_together(spark, *(partial(_score_quarter, mart, day) for day in sorted(starts)))
+    rows, outputs = mart.for_many_scans(spark, data_dir), Outputs(spark, output_dir)
+    starts = {quarter_start(day) for day in mart.snapshots(spark) if split.of(day) != TRAIN}
+    folds = run_together(spark, *(partial(_score_quarter, rows, day) for day in sorted(starts)))
     scores = outputs.write_table("backtest_scores", reduce(DataFrame.union, folds))
     measures = comparison.all_measures(scores, ["fold_start"])
     outputs.write_report("backtest_metrics", measures, "fold_start")
@@ -202,13 +235,19 @@ def walk_forward_backtest(
 
 
 def _model_and_rows(
-    tables: BankTables, name: str, scoring_date: date, outputs: Outputs
+    tables: BankTables,
+    name: str,
+    scoring_date: date,
+    outputs: Outputs,
+    split: TimeSplit,
+    mart: Mart,
 ) -> tuple[ChurnModel, DataFrame]:
     """Load a model, training it first if none is saved, and meanwhile write the rows to score."""
 
     def load_model() -> ChurnModel:
         if not outputs.model_folder(name).exists():
-            fit_and_save(stage(training_rows(tables)), [name], outputs)
+            period = mart.training_period(tables.spark, split)
+            fit_and_save(period.for_many_scans(tables.spark, tables.folder), [name], outputs)
         return ChurnModel.load(outputs.model_folder(name))
 
     model, rows = run_together(
@@ -225,11 +264,10 @@ def _score_quarter(mart: DataFrame, start: date) -> DataFrame:
     return materialize(model.score(quarter).select(*KEYS, *fold, TARGET, "score"))
 
 
-def _fit_and_score(mart: DataFrame, name: str, outputs: Outputs) -> DataFrame:
-    mart = stage(mart)
-    DEFAULT_SPLIT.require_all(map(DEFAULT_SPLIT.of, rows_per_snapshot(mart)))
-    (model,) = fit_and_save(mart.where(DEFAULT_SPLIT.is_train()), [name], outputs)
-    return model.score(DEFAULT_SPLIT.assign(mart)).select(*KEYS, "split", TARGET, "score")
+def _fit_and_score(mart: DataFrame, name: str, split: TimeSplit, outputs: Outputs) -> DataFrame:
+    split.require_all(map(split.of, rows_per_snapshot(mart)))
+    (model,) = fit_and_save(mart.where(split.is_train()), [name], outputs)
+    return model.score(split.assign(mart)).select(*KEYS, "split", TARGET, "score")
 
 
 def _write_best_model_reports(board: DataFrame, predictions: DataFrame, outputs: Outputs) -> None:

@@ -1,5 +1,6 @@
 """Business segments, their retention actions, and the reports on both kinds of segment."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,18 +77,22 @@ REQUIRED_COLUMNS = [name for name in DESCRIPTIVE_COLUMNS if name not in OPTIONAL
 
 
 def segment_customers(
-    predictions: DataFrame, mart: DataFrame, preferred_model: str | None = None
+    predictions: DataFrame,
+    mart: DataFrame,
+    preferred_model: str | None = None,
+    described_by: Sequence[str] = DESCRIPTIVE_COLUMNS,
 ) -> DataFrame:
     """Give each prediction a risk segment, its mart row, a business segment and an action.
 
-    A prediction without a mart row stays, undescribed. A mart that carries the target must agree
-    with the prediction on it, or the two were not made from the same data.
+    A prediction without a mart row stays, undescribed. If both carry the target they must agree
+    on it, or the two were not made from the same data.
     """
-    require_columns(predictions, [*KEYS, TARGET], "the predictions")
+    require_columns(predictions, KEYS, "the predictions")
     require_columns(mart, [*KEYS, *REQUIRED_COLUMNS], "the feature table")
-    scored = single_score(predictions, preferred_model).select(*KEYS, TARGET, SCORE)
-    match_on = [name for name in (*KEYS, TARGET) if name in mart.columns]
-    shown = [name for name in DESCRIPTIVE_COLUMNS if name in mart.columns]
+    known = [name for name in (*KEYS, TARGET) if name in predictions.columns]
+    scored = single_score(predictions, preferred_model).select(*known, SCORE)
+    match_on = [name for name in known if name in mart.columns]
+    shown = [name for name in described_by if name in mart.columns]
     descriptions = mart.select(*match_on, *shown).dropDuplicates(KEYS)
 
     applies = [F.expr(f"{AT_RISK} AND ({playbook.condition})") for playbook in PLAYBOOKS]

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.plans.inputs import monthly_mart
+from lapsewatch.plans.inputs import FROM_SOURCES, Mart, stored_mart
 from lapsewatch.session import build_session
-from lapsewatch.sources.outputs import Outputs, stage
-from lapsewatch.sources.tables import BankTables
+from lapsewatch.sources.outputs import Outputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -34,9 +33,16 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole feature table of the sample bank, built once."""
-    return stage(monthly_mart(BankTables(spark, data_dir)))
+def stored(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Mart:
+    """The whole feature table of the sample bank, built and stored once."""
+    outputs = Outputs(spark, str(tmp_path_factory.mktemp("mart")))
+    stored_mart(outputs).replace(FROM_SOURCES.rows(spark, data_dir), FROM_SOURCES.snapshots(spark))
+    return Mart(outputs.path)
+
+
+@pytest.fixture(scope="session")
+def mart(spark: SparkSession, stored: Mart) -> DataFrame:
+    return stored.stored_rows(spark)
 
 
 @pytest.fixture

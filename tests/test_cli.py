@@ -21,11 +21,17 @@ def test_options_become_typed_arguments():
         "split": TimeSplit(train_end=date(2024, 7, 1)),
         "include_boosted": False,
         "write_curves": False,
+        "write_csv": False,
     }
     horizons = arguments_of("label_horizon_comparison --data-dir d --horizons 7 14")["horizons"]
     assert horizons == [7, 14]
 
 
+def test_a_job_that_writes_must_be_told_where():
+    with pytest.raises(SystemExit):
+        arguments_of("feature_mart --data-dir d")
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert [name for name in cli.all_jobs() if name not in text] == []

@@ -1,14 +1,23 @@
 """The whole chain, stopped once and resumed."""
 
+from datetime import date
+
 import pytest
 
 from lapsewatch.columns import KEYS
+from lapsewatch.functions.splits import TimeSplit
 from lapsewatch.models.churn_model import STANDARD_MODELS
 from lapsewatch.plans import steps
 from lapsewatch.plans.end_to_end import retention_end_to_end, run_stages
 from lapsewatch.sources.outputs import Outputs
 from tests import brute_force
 
+PERIOD = {
+    "first_snapshot": date(2023, 11, 1),
+    "last_snapshot": date(2025, 9, 1),
+    "split": TimeSplit(date(2024, 12, 1), date(2025, 6, 1)),
+}
+
 REPORTS = (
     "mart_quality_checks",
     "time_split_summary",
@@ -39,8 +48,8 @@ def finished(spark, data_dir, tmp_path_factory):
     outputs = Outputs(spark, str(tmp_path_factory.mktemp("chain")))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(steps, "segment", interrupt)
-        retention_end_to_end(spark, data_dir, outputs.path)
-    return outputs, retention_end_to_end(spark, data_dir, outputs.path).toPandas()
+        retention_end_to_end(spark, data_dir, outputs.path, **PERIOD)
+    return outputs, retention_end_to_end(spark, data_dir, outputs.path, **PERIOD).toPandas()
 
 
 def test_finished_stages_are_not_repeated(finished):
@@ -49,6 +58,13 @@ def test_finished_stages_are_not_repeated(finished):
         assert len(list(outputs.table_folder(table).history())) == 1
 
 
+def test_the_chosen_period_and_borders_are_used(finished):
+    for report in ("time_split_summary", "monitoring_split_summary"):
+        train, _, test = finished[0].read_report(report).collect()
+        assert (train.min_snapshot_date, train.max_snapshot_date.month) == (date(2023, 11, 1), 11)
+        assert (test.min_snapshot_date.month, test.max_snapshot_date) == (6, date(2025, 9, 1))
+
+
 def test_every_report_and_model_is_written(finished):
     outputs, _ = finished
     assert [name for name in REPORTS if outputs.read_report(name).isEmpty()] == []

@@ -3,13 +3,14 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.ranking import with_running_totals
-from lapsewatch.plans import features, retention
-from lapsewatch.plans.inputs import monthly_mart
+from lapsewatch.plans import analysis, features, retention
+from lapsewatch.plans.inputs import FROM_SOURCES, predictions_in_use
 from lapsewatch.sources.tables import BankTables
 
 
@@ -24,7 +25,7 @@ def operators(plan: str) -> list[str]:
 
 
 def test_the_mart_scans_each_table_once_and_stays_in_generated_code(spark, data_dir):
-    used = operators(physical_plan(monthly_mart(BankTables(spark, data_dir))))
+    used = operators(physical_plan(FROM_SOURCES.rows(spark, data_dir)))
     assert used.count("Scan") == 7
     assert used.count("Exchange") == 1 + 3 * 6
     assert not [name for name in used if re.search("Broadcast|Cartesian|Python|Object", name)]
@@ -38,6 +39,22 @@ def test_a_feature_group_reads_only_its_dates_and_columns(spark, data_dir):
     assert not [line for line in plan.splitlines() if "ReadSchema" in line and "amount" in line]
 
 
+@pytest.mark.parametrize(
+    ("since", "first"), [(None, "2024-01-02"), (date(2025, 1, 1), "2025-01-02")]
+)
+def test_outcomes_read_only_the_activity_after_the_scores(spark, data_dir, since, first):
+    plan = physical_plan(predictions_in_use(BankTables(spark, data_dir), since=since))
+    assert operators(plan).count("Scan") == 4
+    for column in ("transaction_date", "event_date", "open_date"):
+        assert f"GreaterThanOrEqual({column},{first})" in plan
+        assert f"LessThanOrEqual({column},2025-11-30)" in plan
+
+
+def test_a_job_on_the_stored_mart_scans_nothing_else(spark, stored):
+    plan = physical_plan(analysis.churn_survival_curves(spark, "no sources", mart=stored))
+    assert operators(plan).count("Scan") == 1
+
+
 def test_call_lists_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(retention.retention_call_list(spark, data_dir))
     assert "row_number(), 10, Partial" in plan

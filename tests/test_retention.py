@@ -92,6 +92,17 @@ def test_readout_agrees_with_the_written_assignment(spark, data_dir, outputs):
         assert (row.control_retained, row.treatment_retained) == (control.sum(), treatment.sum())
 
 
+def test_the_balance_check_describes_the_assigned_arms(spark, data_dir, stored):
+    assigned = retention.ab_assignment(spark, data_dir, mart=stored).toPandas()
+    described = assigned.merge(run_sql(plain_sql("customer_segmentation"), data_dir).to_pandas())
+    assert len(described) == assigned.client_id.nunique() > 0
+    means = described.groupby(["arm", "business_segment"]).churn_score.mean()
+    balance = retention.ab_balance_check(spark, data_dir, mart=stored).toPandas()
+    of_score = balance.query("covariate == 'churn_score'").set_index("business_segment")
+    for arm in experiment.ARMS:
+        assert of_score[f"{arm}_mean"].dropna().to_dict() == pytest.approx(means[arm].to_dict())
+
+
 def test_balance_is_the_mean_difference_in_pooled_deviations(spark):
     rows = [("s", "control", value, 5) for value in (1.0, 3.0, None)]
     rows += [("s", "treatment", value, 5) for value in (2.0, 6.0)]

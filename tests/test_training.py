@@ -1,5 +1,6 @@
 """The training jobs on the sample bank, judged on held-out months."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import KEYS
 from lapsewatch.functions.splits import TimeSplit
-from lapsewatch.models.churn_model import LOGISTIC, ChurnModel
+from lapsewatch.models.churn_model import BOOSTED, BOOSTED_DEEP, LEARNERS, LOGISTIC, ChurnModel
 from lapsewatch.plain_sql import plain_sql
 from lapsewatch.plans import steps, training
-from lapsewatch.sources.mart_exchange import export_csv
+from lapsewatch.sources.mart_exchange import export_csv, read_predictions_csv
 from tests import brute_force
-from tests.comparing import run_sql
+from tests.comparing import assert_same_table, run_sql
 
 ACTIVITY = [*KEYS, "txn_count_90d", "app_login_count_90d"]
 
@@ -36,9 +37,60 @@ def test_coefficients_are_the_optimum_and_the_saved_model_scores_new_rows(spark,
     assert scores.score.between(0, 1).all()
     assert scores.flagged.any() and (scores.flagged == (scores.score >= 0.2)).all()
 
+    reasons = training.churn_reasons(spark, data_dir, outputs.path).toPandas()
+    assert set(reasons.client_id) == set(scores.client_id[scores.flagged])
+    for _, own in reasons.sort_values("reason_rank").groupby("client_id"):
+        assert own.reason_rank.tolist() == [1, 2, 3] and own.contribution.is_monotonic_decreasing
 
-def test_top_importances_are_the_head_of_the_written_lists(spark, data_dir, outputs):
-    top = training.top_feature_importance(spark, data_dir, outputs.path).toPandas()
+
+def assert_beats_the_activity_rule(scores, mart) -> None:
+    rows = mart.select(ACTIVITY).toPandas().merge(scores.toPandas(), how="outer", validate="1:1")
+    assert rows.score.between(0, 1).all() and rows.txn_count_90d.notna().all()
+    test = rows.query("split == 'test'")
+    auc = brute_force.roc_auc(test.target_churn_60d, test.score)
+    assert auc >= brute_force.activity_rule_auc(test) - 0.02
+
+
+@pytest.mark.parametrize(
+    "job", [training.logistic_regression_scores, training.random_forest_scores]
+)
+def test_standard_models_rank_later_months(spark, stored, mart, job):
+    assert_beats_the_activity_rule(job(spark, "no sources", mart=stored), mart)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "depth", "input_share"),
+    [
+        (training.boosted_trees_scores, BOOSTED, 4, 0.85),
+        (training.boosted_deep_trees_scores, BOOSTED_DEEP, 5, 1.0),
+    ],
+)
+def test_boosted_models_have_their_shape(
+    spark, stored, mart, outputs, job, name, depth, input_share
+):
+    assert_beats_the_activity_rule(job(spark, "no sources", outputs.path, mart=stored), mart)
+    model = ChurnModel.load(outputs.model_folder(name))
+    trees = model.scorer.trees
+    assert (len(trees), model.scorer.learning_rate) == (160, 0.05)
+    n_tried = round(input_share * model.preprocessor.shape.width)
+    assert {(tree.depth, len(set(tree.tried))) for tree in trees} == {(depth, n_tried)}
+    assert len({frozenset(tree.tried) for tree in trees}) == (160 if input_share < 1 else 1)
+    importances = outputs.read_report(f"feature_importance_{name}").toPandas().importance
+    assert importances.sum() == pytest.approx(1)
+
+
+def test_all_five_models_compete_when_boosting_is_asked_for(spark, stored, outputs, monkeypatch):
+    for name in (BOOSTED, BOOSTED_DEEP):
+        monkeypatch.setitem(LEARNERS, name, replace(LEARNERS[name], rounds=3))
+    job = training.train_and_evaluate
+    measures = job(spark, "no sources", outputs.path, include_boosted=True, mart=stored).toPandas()
+    assert measures.model.value_counts().to_dict() == dict.fromkeys(LEARNERS, 3)
+    valid = measures.query("split == 'valid'").set_index("model").roc_auc
+    assert outputs.read_report("best_model_summary").first().best_model == valid.idxmax()
+
+
+def test_top_importances_are_the_head_of_the_written_lists(spark, stored, outputs):
+    top = training.top_feature_importance(spark, "no sources", outputs.path, mart=stored).toPandas()
     assert sorted(set(top.model)) == ["logistic_regression", "random_forest"]
     for model, rows in top.sort_values("importance_rank").groupby("model"):
         written = outputs.read_report(f"feature_importance_{model}").toPandas()
@@ -46,8 +98,8 @@ def test_top_importances_are_the_head_of_the_written_lists(spark, data_dir, outp
         assert written.importance.is_monotonic_decreasing
 
 
-def test_each_backtest_fold_learns_from_closed_labels_only(spark, data_dir, mart, outputs):
-    scores = training.walk_forward_backtest(spark, data_dir, outputs.path).toPandas()
+def test_each_backtest_fold_learns_from_closed_labels_only(spark, stored, mart, outputs):
+    scores = training.walk_forward_backtest(spark, "", outputs.path, mart=stored).toPandas()
     activity = mart.select(ACTIVITY).toPandas()
     reported = outputs.read_report("backtest_metrics").toPandas().set_index("fold_start")
     assert len(reported) == 4
@@ -61,7 +113,7 @@ def test_each_backtest_fold_learns_from_closed_labels_only(spark, data_dir, mart
 
 
 def test_training_from_csv_with_other_columns_and_borders(spark, mart, outputs):
-    source = steps.MartSource(export_csv(mart.select(*ACTIVITY, "target_churn_60d"), outputs))
+    source = steps.MartSource(*export_csv(mart.select(*ACTIVITY, "target_churn_60d"), outputs))
     split = TimeSplit(date(2025, 4, 1), date(2025, 9, 1))
     measures = steps.train(spark, outputs.path, source, split, write_curves=True).toPandas()
     test_rows = mart.where(mart.snapshot_date >= split.valid_end).count()
@@ -70,6 +122,25 @@ def test_training_from_csv_with_other_columns_and_borders(spark, mart, outputs):
     assert dict(ends.collect()) == dict.fromkeys(measures.model, test_rows)
 
 
+def test_a_delivery_brings_its_own_features(spark, mart, outputs, tmp_path):
+    rows = mart.select(*ACTIVITY, "gender", "future_txn_count_60d", "target_churn_60d").toPandas()
+    rows["bureau_score"] = (rows.client_id % 7).where(rows.client_id % 3 > 0)
+    rows["branch_code"] = np.where(rows.snapshot_date == date(2025, 10, 1), "B7", "7")
+    rows.loc[0, "snapshot_date"] = "unreadable"
+    rows.to_csv(tmp_path / "delivery.csv", index=False)
+    model = steps.train_on_delivery(spark, str(tmp_path / "delivery.csv"), outputs.path).toPandas()
+    numbers = model.dropna().set_index("feature")
+    assert list(numbers.index) == [f"num__{name}" for name in [*ACTIVITY[2:], "bureau_score"]]
+    dated = rows[1:]
+    train = dated.bureau_score[dated.snapshot_date < date(2025, 1, 1)]
+    assert numbers["mean"].iloc[-1] == pytest.approx(train.fillna(train.median()).mean())
+    assert {"cat__gender_F", "intercept"} < set(model.feature)
+    assert outputs.read_report("ignored_columns").collect() == [("branch_code",)]
+    folder = outputs.table_folder("test_predictions_csv")
+    written = read_predictions_csv(spark, folder.latest().path)
+    assert_same_table(written.toArrow(), outputs.read_table("test_predictions").toArrow())
+
+
 def test_training_refuses_unusable_input(mart, outputs):
     with pytest.raises(ValueError, match="target_churn_60d"):
         training.run_training(mart.drop("target_churn_60d"), outputs)
