@@ -82,8 +82,8 @@ class PitmanYor:
         gap = np.exp(log_gap)
         mean = -rates * np.expm1(d * log_gap) / d
         success = (customers * gap / (1 - d + d * gap) / mean).clip(1e-6, 1)
-        trials = np.ceil(mean / success).clip(1, customers)
-        return random.binomial(trials.astype(np.int64), (mean / trials).clip(max=1))
+        trials = np.ceil(mean / success).astype(np.int64)
+        return np.minimum(random.binomial(trials, mean / trials), customers)
 
 
 @lru_cache
