@@ -88,7 +88,7 @@ class ChatTemplate:
         return opening + self._content_ids(text) + closing
 
     def loss_mask(self, ids: np.ndarray) -> np.ndarray:
-        """Mark the replies and their end markers: where more have been opened than closed before."""
+        """Mark replies with their end markers: where more have been opened than closed before."""
         steps = (ids == self.reserved["[REPLY]"]).astype(np.int8) - (ids == self.reserved["</s>"])
         return np.cumsum(steps) - steps > 0
 

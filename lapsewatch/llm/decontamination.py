@@ -169,7 +169,8 @@ def _winnowed(words: Words, windows: Iterable[int], bitmap: np.ndarray | None =
         }
     )
     per_text = _lists(fingerprints.to_struct_array(), np.searchsorted(position, words.bounds))
-    return pa.StructArray.from_arrays([np.diff(words.bounds), per_text], ["n_words", "fingerprints"])
+    n_words = np.diff(words.bounds)
+    return pa.StructArray.from_arrays([n_words, per_text], ["n_words", "fingerprints"])
 
 
 def _lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -321,7 +321,8 @@ def _frequent_words(texts: DataFrame, share: float) -> np.ndarray:
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 hashes = Words.of(batch["text"][rows], fold_case=True).hashes().view(np.int64)
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
+                words, counts = np.unique(hashes, return_counts=True)
+                yield pa.record_batch({"word": words, "count": counts})
 
     counts = layout_sample(texts, share).select("text").mapInArrow(count, "word long, count long")
     totals = counts.groupBy("word").agg(F.sum("count").alias("count"))

@@ -48,7 +48,8 @@ def merge_runs(
                 losers[node], winner = winner, losers[node]
                 loser_shares[node], known = known, rival_known
             elif rival_known == known != _EXHAUSTED:
-                winner, losers[node], loser_shares[node] = _play(strings, winner, losers[node], known)
+                outcome = _play(strings, winner, losers[node], known)
+                winner, losers[node], loser_shares[node] = outcome
             node >>= 1
     return order, merged_shares
 

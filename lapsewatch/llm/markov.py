@@ -37,17 +37,18 @@ class MarkovModel:
 
     @classmethod
     def of(cls, order: int, grams: np.ndarray, shares: np.ndarray) -> "MarkovModel":
-        """Let each context pass on whatever its n-grams do not claim, so that all adds up to one."""
+        """Let each context pass on what its n-grams do not claim, so that all adds up to one."""
         contexts, context_of = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
         return cls(order, grams, shares, contexts, 1 - np.bincount(context_of, shares))
 
     def log_likelihoods(self, strings: pa.Array) -> np.ndarray:
-        """The natural log of each string's probability, divided by its symbols, the end included."""
+        """The natural log of each string's probability per symbol, the end included."""
         by_length, bounds = grams_by_length(strings, self.order)
         probability = 1 / _ALPHABET
         for grams in by_length:
             escape = _look_up(self.contexts, self.escapes, grams >> _SYMBOL_BITS, default=1.0)
-            probability = _look_up(self.grams, self.shares, grams, default=0.0) + escape * probability
+            share = _look_up(self.grams, self.shares, grams, default=0.0)
+            probability = share + escape * probability
         return np.add.reduceat(np.log(probability), bounds[:-1]) / np.diff(bounds)
 
 
@@ -110,7 +111,9 @@ def fit_markov_models(examples: DataFrame, order: int, max_grams: int) -> dict[b
     }
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)
     places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)

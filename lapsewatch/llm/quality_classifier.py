@@ -135,8 +135,9 @@ def _after_epoch(
     model: QualityModel, examples: DataFrame, rate: float, repeats: int
 ) -> QualityModel:
     """Let every shard descend from ``model``, and average where they end."""
-    share_package(examples.sparkSession)
-    start = examples.sparkSession.sparkContext.broadcast(np.vstack([model.output, model.embeddings]))
+    spark = examples.sparkSession
+    share_package(spark)
+    start = spark.sparkContext.broadcast(np.vstack([model.output, model.embeddings]))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = start.value.copy(), 0

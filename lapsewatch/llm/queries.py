@@ -91,8 +91,8 @@ def packing_report(
 ) -> DataFrame:
     """Pack all documents, and tell where each piece lies, with a checksum of its ids."""
     pieces = packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

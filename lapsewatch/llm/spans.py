@@ -28,4 +28,4 @@ def listed_per_row(spans: DataFrame) -> DataFrame:
 
 def total_length(spans: Column) -> Column:
     """How much a list of disjoint spans covers."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    return F.aggregate(spans, F.expr("0L"), lambda sum_, span: sum_ + span.end - span.start)

@@ -94,12 +94,11 @@ def repeated_spans(docs: DataFrame, anchoring: Anchoring, bucket_bytes: int) ->
     n_buckets = max(partitions, size_in_bytes(docs) // bucket_bytes)
     crowded = spark.sparkContext.broadcast(_crowded_prefixes(texts, anchoring))
     send = partial(_send_runs, anchoring=anchoring, n_buckets=n_buckets, crowded=crowded)
+    merge = partial(_merge_bucket, anchoring=anchoring)
     found = (
         texts.mapInArrow(send, "bucket int, headers binary, tails binary, settled binary")
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(
-            partial(_merge_bucket, anchoring=anchoring), "id long, digest long, start long, end long"
-        )
+        .mapInArrow(merge, "id long, digest long, start long, end long")
     )
     return merge_spans(found.withColumn("row_key", F.struct("id", "digest")))
 
@@ -232,7 +231,8 @@ def _repeated_windows(run: Run, anchoring: Anchoring) -> np.ndarray:
     nearest, farthest = np.full((2, len(candidates)), -1)
     for offset in range(anchoring.choices):
         breaks = forwards < anchoring.length - offset
-        open_ = np.flatnonzero(~(breaks & np.roll(breaks, -1)) & (suffixes.places["behind"] >= offset))
+        alone = breaks & np.roll(breaks, -1)
+        open_ = np.flatnonzero(~alone & (suffixes.places["behind"] >= offset))
         pairs = np.cumsum(breaks)[open_] << 32 | np.cumsum(backwards < offset)[rank[open_]]
         _, pair_of, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         repeated = open_[counts[pair_of] > 1]

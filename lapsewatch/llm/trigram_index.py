@@ -128,7 +128,7 @@ def _of_node(kind: int, argument) -> _Knowledge:
         case syntax.SUBPATTERN, (_, added_flags, _, body) if not added_flags & re.UNICODE:
             return _of_sequence(body)
         case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, most, body) if most <= 3:
-            return _of_choice([_of_sequence(list(body) * times) for times in range(least, most + 1)])
+            return _of_choice([_of_sequence(list(body) * n) for n in range(least, most + 1)])
         case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, _, body):
             return _as_query(_of_sequence(list(body) * min(least, 3)))
         case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT, _:

@@ -93,8 +93,8 @@ def platt_scaling(ratios: np.ndarray, blocked: np.ndarray, allowed: np.ndarray)
     ridge = 1e-6
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        return sizes @ np.logaddexp(0, log_odds) - targets @ log_odds + ridge / 2 * weights @ weights
+        log_odds, penalty = inputs @ weights, ridge / 2 * weights @ weights
+        return sizes @ np.logaddexp(0, log_odds) - targets @ log_odds + penalty
 
     weights = np.zeros(2)
     while True:

@@ -43,10 +43,10 @@ def overlap(spark, rows, items, window=13):
 def test_report_matches_brute_force(spark, data_dir):
     rows = sample_rows(data_dir, "documents", "doc_id", "text")
     items = sample_rows(data_dir, "benchmark", "item_id", "text")
-    expected = [
-        (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
-        for *counts, ids, bad in plain_overlap(rows, items)
-    ]
+    expected = []
+    for *counts, ids, contaminated in plain_overlap(rows, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((*counts, len(ids), digest, contaminated))
     assert any(row[-1] for row in expected)
     assert in_order(contamination_report(spark, data_dir).collect()) == in_order(expected)
 

@@ -84,7 +84,8 @@ def test_odd_rows_and_the_leftovers_of_many_tasks(spark):
         for row in rows
         for at, id_ in enumerate(np.frombuffer(row.ids, "<u4").tolist())
     ]
-    expected = [(doc_id, *place) for doc_id, ids in plain_ids(ODD_DOCUMENTS) for place in enumerate(ids)]
+    encoded = plain_ids(ODD_DOCUMENTS)
+    expected = [(doc_id, *place) for doc_id, ids in encoded for place in enumerate(ids)]
     assert in_order(placed) == in_order(expected)
     assert 96 <= sequence_lengths(rows)[1] <= sequence_lengths(rows)[-1] <= 100
 

@@ -47,7 +47,8 @@ def test_the_length_follows_the_redacted_text(spark):
     blanked = corpus_pipeline.blank_secrets(spark, docs, "")
     assert blanked.dtypes == docs.dtypes
     leaky, missing = blanked.orderBy("doc_id").collect()
-    assert leaky.n_chars == len(leaky.text) < len(LEAKY) and (missing.text, missing.n_chars) == (None, 7)
+    assert leaky.n_chars == len(leaky.text) < len(LEAKY)
+    assert (missing.text, missing.n_chars) == (None, 7)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))

@@ -70,7 +70,8 @@ def test_index_finds_exactly_the_close_pairs_of_each_bucket(distance):
 def test_splitting_crowded_buckets_loses_no_link(spark):
     values = clustered_fingerprints(900)
     signed = np.array(values, np.uint64).view(np.int64).reshape(-1, 1).tolist()
-    links = link_fingerprints(small_frame(spark, signed, "fingerprint long"), SimHash(max_bucket=30))
+    fingerprints = small_frame(spark, signed, "fingerprint long")
+    links = link_fingerprints(fingerprints, SimHash(max_bucket=30))
     unsigned = [(one % 2**64, other % 2**64) for one, other in links.collect()]
     assert plain_components(values, unsigned) == plain_components(values, close_pairs(values))
 

@@ -98,7 +98,7 @@ def test_a_bucket_that_merges_in_several_passes_finds_the_same(monkeypatch):
     spans = [span for batch in found for span in batch.to_pylist()]
     expected = plain_removal(list(enumerate(texts)), 30)
     assert {(span["id"], at) for span in spans for at in range(span["start"], span["end"])} == {
-        (doc_id, at) for doc_id, _, removed, _ in expected for span in removed for at in range(*span)
+        (doc_id, at) for doc_id, _, cuts, _ in expected for cut in cuts for at in range(*cut)
     }
 
 
@@ -131,7 +131,7 @@ def test_crowded_prefixes_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_SAMPLE_SHARE", 1.0)
     line, passage = prose(1, 19), prose(2, 60)
     rows = [
-        (n, " ".join([prose(n, 9, 3), line, prose(n + 300, 9, 3), passage * (n % 2), prose(-n, 30)]))
+        (n, f"{prose(n, 9, 3)} {line} {prose(n + 300, 9, 3)} {passage * (n % 2)} {prose(-n, 30)}")
         for n in range(10, 160)
     ]
     assert removal(spark, rows, 200) == in_order(plain_removal(rows, 200))

@@ -66,14 +66,16 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_smoothing_matches_the_recursive_definition(spark):
     strings, texts = ["abab", "abc", "abab", "", "bé"], ["abab", "cab", "", "zé"]
     rows = [(True, string) for string in strings] + [(False, "other")]
-    model = fit_markov_models(small_frame(spark, rows, "label boolean, string string"), 2, 999)[True]
+    examples = small_frame(spark, rows, "label boolean, string string")
+    model = fit_markov_models(examples, 2, 999)[True]
     expected = [plain_witten_bell(strings, text, 2) for text in texts]
     assert model.log_likelihoods(pa.array(texts)) == pytest.approx(expected)
 
 
 def test_pruning_bounds_the_model(spark):
     rows = [(True, prose(seed, 5)) for seed in range(200)]
-    model = fit_markov_models(small_frame(spark, rows, "label boolean, string string"), 3, 50)[True]
+    examples = small_frame(spark, rows, "label boolean, string string")
+    model = fit_markov_models(examples, 3, 50)[True]
     assert 0 < len(model.grams) <= 4 * 50 and (model.escapes > 0).all()
 
 
