@@ -82,7 +82,7 @@ class PitmanYor:
         gap = np.exp(log_gap)
         mean = -rates * np.expm1(d * log_gap) / d
         success = (customers * gap / (1 - d + d * gap) / mean).clip(1e-6, 1)
-        trials = np.ceil(mean / success).astype(np.int64)
+        trials = np.maximum(np.round(mean / success), np.ceil(mean)).astype(np.int64)
         return np.minimum(random.binomial(trials, mean / trials), customers)
 
 
