@@ -79,23 +79,21 @@ ELIGIBLE = f"greatest({', '.join(ELIGIBILITY_COUNTS)}) > 0"
 def client_features(
     tables: BankTables, snapshots: Sequence[date], columns: Sequence[str] = MART_COLUMNS
 ) -> DataFrame:
-    """The keys and ``columns`` for every client at every snapshot after their registration.
+    """The keys and ``columns`` for every client at every snapshot after their registration."""
+    anchors = spine.client_spine(tables.read(schemas.CLIENTS), snapshots)
+    return _measured(anchors, KEYS, tables, snapshots, columns)
 
-    Only the tables, date ranges and aggregates behind the requested columns enter the plan.
-    """
-    unknown = sorted(set(columns) - set(MART_COLUMNS))
-    if unknown:
-        raise ValueError(f"Not columns of the feature table: {', '.join(unknown)}")
 
-    needed = _inputs_of(columns)
-    groups = []
-    for source in EVENT_SOURCES:
-        measures = {name: measure for name, measure in source.measures.items() if name in needed}
-        if measures:
-            groups.append((source.events(tables.read(source.table)), measures))
-    rows = spine.client_spine(tables.read(schemas.CLIENTS), snapshots)
-    outputs = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
-    return attach_measures(rows, snapshots, groups).selectExpr(*KEYS, *outputs)
+def with_features(
+    rows: DataFrame, tables: BankTables, snapshots: Sequence[date], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``columns`` to rows of any clients, and ``in_mart`` for the registered and eligible."""
+    registered = spine.client_spine(tables.read(schemas.CLIENTS), snapshots)
+    anchors = rows.join(registered.selectExpr("*", "true AS is_known").hint("merge"), KEYS, "left")
+    with_counts = list(dict.fromkeys([*columns, *ELIGIBILITY_COUNTS]))
+    measured = _measured(anchors, [*rows.columns, "is_known"], tables, snapshots, with_counts)
+    in_mart = f"is_known IS NOT NULL AND {ELIGIBLE} AS in_mart"
+    return measured.selectExpr(*rows.columns, *columns, in_mart)
 
 
 def build_mart(
@@ -127,6 +125,28 @@ def snapshots_seeing(
     return [snapshot for snapshot in snapshots if is_affected(snapshot)]
 
 
+def _measured(
+    anchors: DataFrame,
+    kept: Sequence[str],
+    tables: BankTables,
+    snapshots: Sequence[date],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Only the tables, date ranges and aggregates behind the requested columns enter the plan."""
+    unknown = sorted(set(columns) - set(MART_COLUMNS))
+    if unknown:
+        raise ValueError(f"Not columns of the feature table: {', '.join(unknown)}")
+
+    needed = _inputs_of(columns)
+    groups = []
+    for source in EVENT_SOURCES:
+        measures = {name: measure for name, measure in source.measures.items() if name in needed}
+        if measures:
+            groups.append((source.events(tables.read(source.table)), measures))
+    outputs = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
+    return attach_measures(anchors, snapshots, groups).selectExpr(*kept, *outputs)
+
+
 def _inputs_of(columns: Iterable[str]) -> set[str]:
     """The given names, with each derived column replaced by the words of its formula."""
     return {word for name in columns for word in re.findall(r"\w+", DERIVED.get(name, name))}

@@ -58,7 +58,9 @@ def top_share_metrics(
     spark: SparkSession, data_dir: str, split: TimeSplit = DEFAULT_SPLIT
 ) -> DataFrame:
     """Recall and lift when only the riskiest 10% or 20% of clients can be contacted."""
-    return targeting.top_share_measures(_scored(spark, data_dir, split), MODEL_AND_SPLIT)
+    scored = scores_by_model(materialize(predictions_in_use(BankTables(spark, data_dir), split)))
+    steps = curves.score_steps(scored, MODEL_AND_SPLIT)
+    return targeting.top_share_measures(scored, steps, MODEL_AND_SPLIT)
 
 
 def threshold_report(
@@ -108,7 +110,7 @@ def model_leaderboard(
 ) -> DataFrame:
     """Choose the best model on validation ROC-AUC and compare all models on the test period."""
     predictions = _held_out(spark, data_dir, split)
-    measures = comparison.all_measures(scores_by_model(predictions), MODEL_AND_SPLIT)
+    measures = comparison.ranking_measures(scores_by_model(predictions), MODEL_AND_SPLIT)
     board = comparison.leaderboard(measures, model_names(predictions))
     summary = comparison.best_model_summary(board)
     Outputs(spark, output_dir).write_report("best_model_in_use", summary)

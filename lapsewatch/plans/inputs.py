@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import KEYS, SNAPSHOT, require_columns
+from lapsewatch.columns import KEYS, SNAPSHOT, TARGET, require_columns
 from lapsewatch.evaluation.outcomes import with_outcomes
 from lapsewatch.features.labels import HORIZON_DAYS, activity_days
-from lapsewatch.features.mart import MART_COLUMNS, build_mart
+from lapsewatch.features.mart import MART_COLUMNS, build_mart, with_features
 from lapsewatch.functions.calendar import FIRST_SNAPSHOT, LAST_SNAPSHOT, add_days, monthly_snapshots
 from lapsewatch.functions.splits import DEFAULT_SPLIT, TimeSplit
+from lapsewatch.session import materialize
 from lapsewatch.sources import schemas
 from lapsewatch.sources.outputs import Outputs, stage
 from lapsewatch.sources.snapshot_table import SnapshotTable
@@ -62,6 +63,21 @@ class Mart:
         rows = self.rows(spark, data_dir, columns)
         return stage(rows) if self.mart_dir is None else rows
 
+    def beside_predictions(
+        self, tables: BankTables, columns: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The scores in use with their outcomes, and the rows of this table that describe them.
+
+        Either way each source is read once: outcomes and features come from the same aggregates.
+        """
+        spark = tables.spark
+        if self.mart_dir is not None:
+            return predictions_in_use(tables), self.rows(spark, tables.folder, columns)
+        scores, days = scores_in_use(tables), scored_snapshots(tables)
+        rows = materialize(with_features(scores, tables, days, [*columns, TARGET]))
+        described = rows.where(F.col("in_mart") & F.col(SNAPSHOT).isin(self.snapshots(spark)))
+        return rows, described.select(*KEYS, *columns)
+
     def stored_rows(self, spark: SparkSession) -> DataFrame:
         """The rows in ``mart_dir``."""
         return self._stored(spark).read(self.snapshots(spark))

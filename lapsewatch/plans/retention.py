@@ -183,8 +183,8 @@ def _segments(
     mart_columns: Sequence[str] = segmentation.REQUIRED_COLUMNS,
     preferred_model: str | None = None,
 ) -> DataFrame:
-    rows = mart.rows(tables.spark, tables.folder, mart_columns)
-    return segmentation.segment_customers(predictions_in_use(tables), rows, preferred_model)
+    predictions, rows = mart.beside_predictions(tables, mart_columns)
+    return segmentation.segment_customers(predictions, rows, preferred_model)
 
 
 def _write_risk_report(segments: DataFrame, outputs: Outputs) -> DataFrame:

@@ -7,10 +7,12 @@ from datetime import date
 
 import pytest
 
+from lapsewatch.evaluation.comparison import all_measures
 from lapsewatch.operators.joins import lookup_join
 from lapsewatch.operators.ranking import with_running_totals
-from lapsewatch.plans import analysis, features, retention
+from lapsewatch.plans import analysis, features, loading, retention
 from lapsewatch.plans.inputs import FROM_SOURCES, predictions_in_use
+from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.tables import BankTables
 
 
@@ -55,6 +57,49 @@ def test_a_job_on_the_stored_mart_scans_nothing_else(spark, stored):
     assert operators(plan).count("Scan") == 1
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch) -> list:
+    """The plan and the result of every step that a job stores on its way."""
+    frames, steps = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(frame):
+        plan, result = physical_plan(frame), checkpoint(frame)
+        steps.append((plan, result))
+        return result
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    return steps
+
+
+def test_segmentation_scans_the_large_tables_once(spark, data_dir, stored_steps):
+    retention.business_actions_report(spark, data_dir)
+    plans = "".join(plan for plan, _ in stored_steps)
+    for column in ("transaction_date", "event_date"):
+        assert len(re.findall(rf"ReadSchema: .*{column}", plans)) == 1
+
+
+def test_measures_sort_the_scores_once_and_then_only_rows_tied_at_a_cut(spark, stored_steps):
+    scored = spark.range(1000).selectExpr(
+        "'m' AS model",
+        "id AS client_id",
+        "current_date() AS snapshot_date",
+        "int(id % 3 = 0) AS target_churn_60d",
+        "double(id div 4) AS score",
+    )
+    all_measures(scored, ["model"]).collect()
+    sorts = [result.count() for plan, result in stored_steps if "rangepartitioning" in plan]
+    assert sorts[0] == 250 and sorts[-1] == 2 * 4 and max(sorts) == 250
+
+
+def test_a_loaded_table_is_read_from_its_own_part_of_the_judged_lines(spark, data_dir, monkeypatch):
+    written = {}
+    monkeypatch.setattr(Outputs, "write_tables", lambda _, tables: written.update(tables))
+    loading.raw_csv_load(spark, data_dir)
+    plan = physical_plan(written["app_events"])
+    assert "Join" not in plan and re.search(r"PartitionFilters: .*= app_events", plan)
+
+
 def test_call_lists_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(retention.retention_call_list(spark, data_dir))
     assert "row_number(), 10, Partial" in plan
