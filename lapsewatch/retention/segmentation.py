@@ -81,15 +81,16 @@ def segment_customers(
     mart: DataFrame,
     preferred_model: str | None = None,
     described_by: Sequence[str] = DESCRIPTIVE_COLUMNS,
+    labelled: bool = True,
 ) -> DataFrame:
     """Give each prediction a risk segment, its mart row, a business segment and an action.
 
-    A prediction without a mart row stays, undescribed. If both carry the target they must agree
-    on it, or the two were not made from the same data.
+    A prediction without a mart row stays, undescribed. A mart that carries the target must agree
+    with ``labelled`` predictions on it, or the two were not made from the same data.
     """
-    require_columns(predictions, KEYS, "the predictions")
+    known = [*KEYS, TARGET] if labelled else KEYS
+    require_columns(predictions, known, "the predictions")
     require_columns(mart, [*KEYS, *REQUIRED_COLUMNS], "the feature table")
-    known = [name for name in (*KEYS, TARGET) if name in predictions.columns]
     scored = single_score(predictions, preferred_model).select(*known, SCORE)
     match_on = [name for name in known if name in mart.columns]
     shown = [name for name in described_by if name in mart.columns]
