@@ -90,6 +90,7 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, max_broadcast_rows):
 
 def test_report_matches_brute_force(spark, data_dir, tmp_path):
     rows = sample_rows(data_dir, "documents", "doc_id", "text") + ODD_DOCUMENTS
+    rows += [(5000 - step, prose(7, 1000 + 10 * step)) for step in range(30)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in printed}
