@@ -5,17 +5,16 @@ there sends one customer to the parent restaurant that all contexts share, and t
 dishes uniformly from the known words and one unknown. A *cell* is one dish in one context.
 
 The model has an entry for every word and cell, so it is never gathered. *Shards* of documents send
-their cells, counted, to *cell buckets*, chosen by a hash of both words; a frequent word or pair is
-one entry per sender. *Word buckets* keep each word's totals. A Gibbs sweep reseats all cells given
-the word totals, and then the parent given the cells. As usual in parallel samplers, the parent's
-probabilities are held fixed while the cells are reseated. In the end each cell's probability is
-averaged over the last sweeps and returned to the shards.
+their cells, counted, to *cell buckets*, so a frequent pair is one entry per sender. *Word buckets*
+keep each word's totals. A Gibbs sweep reseats all cells given the word totals, and then the parent
+given the cells. As usual in parallel samplers, the parent's probabilities are held fixed while the
+cells are reseated. In the end each cell's probability is averaged over the last sweeps and returned
+to the shards.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +39,10 @@ _HASHED = np.uint64(1 << 63)
 # The token after a document's last word, and the context of its first.
 _BOUNDARY = np.uint64(0)
 
+# The word of rank r makes up at most 1 / r of all tokens, so one beyond so many ranks per bucket
+# takes only a small part of its bucket.
+_FREQUENT_PER_BUCKET = 4
+
 _MIN_BUCKETS = 8
 _CELL_BUCKETS_PER_WORD_BUCKET = 4
 _DOCUMENTS_PER_SHARD = 1 << 16
@@ -100,8 +103,8 @@ def score_documents(
     def deliver(step, kinds: list[str], *mail: RDD) -> RDD:
         return delivered(read_mail(step, kinds, mail), job.n_buckets)
 
-    cells = rows.rdd.mapPartitionsWithIndex(partial(job.send_cells, numbered))
-    shards = delivered(cells, job.n_buckets)
+    send = partial(job.send_cells, numbered, rows.rdd.getNumPartitions())
+    shards = delivered(rows.rdd.mapPartitionsWithIndex(send), job.n_buckets)
     counted = seated = deliver(job.count_cells, ["cells"], shards)
     totals, sweeps = _Totals(), []
     for sweep in range(1 + model.burn_in + model.samples):
@@ -175,15 +178,17 @@ class _Job:
     model: LanguageModel
     n_buckets: int
 
-    def send_cells(self, numbered: Broadcast, partition: int, rows: Iterable) -> Iterator[Letter]:
+    def send_cells(
+        self, numbered: Broadcast, n_partitions: int, partition: int, rows: Iterable
+    ) -> Iterator[Letter]:
         """Send each shard's different cells to their buckets, and keep who has which."""
         frequent = pd.Index(numbered.value)
         for number, documents in enumerate(_shards(rows, self.model.bucket_bytes)):
             doc_ids, held_out, texts = zip(*documents)
             words, tokens, bounds = _tokens(pa.array(texts, pa.large_binary()), frequent)
-            pairs = tokens * len(words) + np.roll(tokens, 1)
-            buckets = mix(mix(words)[tokens] + np.roll(words[tokens], 1)) % self.n_buckets
-            buckets = buckets.astype(np.min_scalar_type(self.n_buckets))
+            contexts = np.roll(tokens, 1)
+            pairs = tokens * len(words) + contexts
+            buckets = self._cell_buckets(words, tokens, contexts)
             order = np.argsort(pairs)
             order = order[np.argsort(buckets[order], kind="stable")]
             kept = np.empty(len(order), _TOKEN)
@@ -193,8 +198,8 @@ class _Job:
             dish, context = np.divmod(pairs[order[firsts]], len(words))
             counts = np.add.reduceat(~np.array(held_out)[kept["document"]], firsts, dtype=np.int64)
             cells = _cell_records(words[dish], words[context], counts)
-            shard = (hash((partition, number)) % self.n_buckets, partition, number)
-            yield letter(shard[0], "shard", shard, (doc_ids, held_out, pack(kept)))
+            shard = number * n_partitions + partition
+            yield letter(shard, "shard", shard, (doc_ids, held_out, pack(kept)))
             for bucket, own in stretches(buckets[order[firsts]]):
                 yield letter(bucket, "cells", shard, pack(cells[own]))
 
@@ -268,7 +273,7 @@ class _Job:
             weights / len(states) / (level.strength + counts)[cells.context]
         )
         for shard, answer in asked.answer(predictions):
-            yield letter(shard[0], "predictions", (shard, bucket), answer)
+            yield letter(shard, "predictions", bucket, answer)
 
     def _in_parent(self, words: np.ndarray, totals: _Totals) -> np.ndarray:
         """The parent's predictive probability of each word."""
@@ -287,8 +292,21 @@ class _Job:
         cells = _Cells(words[order], *np.divmod(pairs, len(words)), counts)
         return cells, _Merged(senders, bounds, cell_of)
 
+    def _cell_buckets(self, words: np.ndarray, dish: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Keep the cells of a rare word together, so that a bucket has few words to report on.
+
+        A cell goes by its rarer word, unless that too is frequent enough to unbalance the buckets.
+        """
+        as_dish, as_context = (mix(words + role) % self.n_buckets for role in range(2))
+        rarer = np.maximum(dish, context)
+        buckets = as_dish.astype(np.min_scalar_type(self.n_buckets))[rarer]
+        is_frequent = np.minimum(words, _NUMBERED_WORDS) < _FREQUENT_PER_BUCKET * self.n_buckets
+        by_both = np.flatnonzero(is_frequent[rarer])
+        buckets[by_both] = (as_dish[dish[by_both]] + as_context[context[by_both]]) % self.n_buckets
+        return buckets
+
     def _word_buckets(self, words: np.ndarray) -> np.ndarray:
-        return mix(words) % (self.n_buckets // _CELL_BUCKETS_PER_WORD_BUCKET)
+        return mix(mix(words)) % (self.n_buckets // _CELL_BUCKETS_PER_WORD_BUCKET)
 
     def _to_word_buckets(self, kind: str, sender: int, tallies: np.ndarray) -> Iterator[Letter]:
         for bucket, own in stretches(self._word_buckets(tallies["word"])):
@@ -299,19 +317,17 @@ class _Job:
 
 
 def _add_up(totals: _Totals, _: int, inbox: Inbox) -> Iterator[tuple]:
-    """Sum the predictions of each shard's tokens by document."""
-    shards = dict(inbox["shard"])
-    for shard, mail in groupby(inbox["predictions"], lambda sent: sent[0][0]):
-        doc_ids, held_out, kept = shards[shard]
-        tokens, (*_, cells) = unpack(kept, _TOKEN), _received(list(mail), _PREDICTION)
-        cell_of, document = np.cumsum(tokens["opens_cell"]) - 1, tokens["document"].astype(np.int64)
-        unigram = np.log10((cells["count"] + 1) / (totals.tokens + totals.words + 1))
-        n_known, base_score, score = (
-            np.bincount(document, values[cell_of])
-            for values in (cells["count"] > 0, unigram, cells["log10"])
-        )
-        counts = [np.bincount(document), n_known.astype(int), np.full(len(score), totals.tokens)]
-        yield from zip(doc_ids, held_out, *(sums.tolist() for sums in (*counts, base_score, score)))
+    """Sum the predictions of a shard's tokens by document."""
+    [(_, (doc_ids, held_out, kept))] = inbox["shard"]
+    tokens, (*_, cells) = unpack(kept, _TOKEN), _received(inbox["predictions"], _PREDICTION)
+    cell_of, document = np.cumsum(tokens["opens_cell"]) - 1, tokens["document"].astype(np.int64)
+    unigram = np.log10((cells["count"] + 1) / (totals.tokens + totals.words + 1))
+    n_known, base_score, score = (
+        np.bincount(document, values[cell_of])
+        for values in (cells["count"] > 0, unigram, cells["log10"])
+    )
+    counts = [np.bincount(document), n_known.astype(int), np.full(len(score), totals.tokens)]
+    return zip(doc_ids, held_out, *(sums.tolist() for sums in (*counts, base_score, score)))
 
 
 def _frequent_words(texts: DataFrame, share: float) -> np.ndarray:

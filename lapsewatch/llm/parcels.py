@@ -25,12 +25,10 @@ def decompress(parcel: bytes) -> bytes:
 
 def pack(records: np.ndarray) -> bytes:
     """Compress fixed-size records, each byte position in a block with its own statistics."""
-    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T
+    planes = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.copy()
     stream = _COMPRESSOR.compressobj(records.nbytes)
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
+    end_of_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(plane) + stream.flush(end_of_block) for plane in planes]
     return b"".join([*blocks, stream.flush()])
 
 
