@@ -30,7 +30,7 @@ _TOKENIZE_BYTES = 4 << 20
 _WINDOWS_PER_BATCH = 256
 
 # The leftovers of so many tasks are merged in one.
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 8
 
 # A sequence id is the number of its task above a counter; merged sequences have a high bit too.
 _COUNTER_BITS = 32

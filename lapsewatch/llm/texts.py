@@ -55,6 +55,12 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(data), offsets - offsets[0]
 
 
+def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Undo ``joined_bytes``."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these sizes start, followed by the total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -122,10 +128,7 @@ class Words:
         continues[text_bounds] = False
         firsts = np.flatnonzero(inside & ~continues[:-1])
         lasts = np.flatnonzero(inside & ~continues[1:])
-        buffers = [bounds_of(lasts - firsts + 1), data.translate(None, separators)]
-        spellings = pa.Array.from_buffers(
-            pa.large_binary(), len(firsts), [None, *map(pa.py_buffer, buffers)]
-        )
+        spellings = binary_array(data.translate(None, separators), bounds_of(lasts - firsts + 1))
         return cls(spellings, np.searchsorted(firsts, text_bounds))
 
     def distinct(self) -> tuple[pa.LargeBinaryArray, np.ndarray]:

@@ -1,21 +1,22 @@
 """Turning texts into token ids with a given vocabulary file, which every executor can open."""
 
 import os
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.texts import Words, bounds_of, ranges
+from lapsewatch.llm.texts import Words, binary_array, joined_bytes
 
-# With their ids, so many words take some 30 MB.
-_MAX_REMEMBERED_WORDS = 1 << 19
-_MAX_REMEMBERED_BYTES = 8 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
 
-_STRINGS_PER_CALL = 4096
+# The tokenizer spends more on starting a string than on a word. So new words are sent in groups,
+# each followed by this word, which ordinary text does not hold.
+_DIVIDER = "\x01"
+_WORDS_PER_STRING = 128
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -26,8 +27,8 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` file gives, without added special tokens.
 
-    A tokenizer that marks word ends and drops white space encodes every word by itself. Then only
-    words not seen before are sent through it, which is several times faster.
+    A tokenizer that marks word ends, ignores case and drops white space encodes every word by
+    itself. Then only words not seen before are sent through it, which is several times faster.
     """
 
     def __init__(self, path: str) -> None:
@@ -36,48 +37,72 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = self._encode_each([])
+        self._remembered = pa.record_batch(
+            {"word": pa.array([], pa.large_binary()), "ids": self._encode_each([])}
+        )
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        spaced, single = self._encode_each([" a \t\n\v\f\r. "]), self._encode_each(["a", "."])
-        self._goes_by_words = marks_word_ends and np.array_equal(spaced[0], single[0])
+        is_plain = self._ids(" Ab,\t\n\v\f\rc. ") == sum(map(self._ids, ["ab", *",c."]), [])
+        self._divider = self._ids(_DIVIDER)
+        self._goes_by_words = marks_word_ends and is_plain and len(self._divider) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts, followed by the total."""
         if not self._goes_by_words:
-            return self._encode_each(texts.to_pylist())
+            encoded = self._encode_each(texts.to_pylist())
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words = Words.of(texts)
         vocabulary, tokens = words.distinct()
-        places = np.full(len(vocabulary) + 1, -1)
-        wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places[wanted_as] = np.arange(len(self._words))
-        is_new = places[:-1] < 0
-        new_words = vocabulary.filter(is_new)
-        places[:-1][is_new] = len(self._words) + np.arange(len(new_words))
-        new_ids, new_bounds = self._encode_each(new_words.cast(pa.large_string()).to_pylist())
-        ids = np.concatenate([self._ids, new_ids])
-        bounds = np.concatenate([self._bounds, len(self._ids) + new_bounds[1:]])
-        self._remember(new_words, ids, bounds)
-        sizes = np.diff(bounds)[places[:-1]][tokens]
-        return ids[ranges(bounds[places[:-1]][tokens], sizes)], bounds_of(sizes)[words.bounds]
-
-    def _remember(self, new_words: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> None:
-        """Keep words until the memory is full; the frequent ones come early."""
-        size = self._words.nbytes + new_words.nbytes
-        if len(bounds) <= _MAX_REMEMBERED_WORDS and size <= _MAX_REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids, self._bounds = ids, bounds
-
-    def _encode_each(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            encoding.ids
-            for first in range(0, len(strings), _STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[first : first + _STRINGS_PER_CALL], add_special_tokens=False
-            )
-        ]
-        sizes = np.fromiter(map(len, encoded), np.int64)
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of(sizes)
+        parts = _plain_parts(vocabulary)
+        stems, stem_of = parts.distinct()
+        of_parts = self._look_up(stems).take(stem_of)
+        of_words = pa.ListArray.from_arrays(of_parts.offsets.take(parts.bounds), of_parts.values)
+        encoded = of_words.take(tokens)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of different words. New ones are remembered for as long as there is room."""
+        wanted_as = pc.index_in(self._remembered["word"], vocabulary)
+        known = wanted_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(unknown)
+        new = pa.record_batch({"word": new_words, "ids": self._encode_words(new_words)})
+        found = pa.concat_arrays([self._remembered["ids"].filter(wanted_as.is_valid()), new["ids"]])
+        if self._remembered.nbytes + new.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._remembered = pa.concat_batches([self._remembered, new])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_words(self, spellings: pa.Array) -> pa.ListArray:
+        words = spellings.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        strings = (
+            f" {_DIVIDER} ".join([*words[first : first + _WORDS_PER_STRING], ""])
+            for first in range(0, len(words), _WORDS_PER_STRING)
+        )
+        ids = self._encode_each(strings).values.to_numpy()
+        dividers = np.flatnonzero(ids == self._divider)
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        bounds = np.append(0, dividers - np.arange(len(words)))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.delete(ids, dividers))
+
+    def _encode_each(self, strings: Iterable[str]) -> pa.ListArray:
+        return pa.array(map(self._ids, strings), pa.list_(pa.uint32()))
+
+    def _ids(self, string: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+
+
+def _plain_parts(words: pa.Array) -> Words:
+    """Turn ``Word,`` into ``word`` and ``,``, so that fewer spellings have to be encoded."""
+    data, offsets = joined_bytes(words)
+    letters = np.frombuffer(data, np.uint8).copy()
+    is_small = (ord("a") <= letters) & (letters <= ord("z"))
+    is_capital = (ord("A") <= letters) & (letters <= ord("Z"))
+    is_long = np.diff(offsets) > 1
+    firsts, lasts = offsets[:-1][is_long], offsets[1:][is_long] - 1
+    letters[firsts[is_capital[firsts] & is_small[firsts + 1]]] += ord("a") - ord("A")
+    cuts = lasts[np.isin(letters[lasts], list(b".,")) & is_small[lasts - 1]]
+    starts = np.sort(np.concatenate([offsets, cuts]))
+    return Words(binary_array(letters, starts), np.searchsorted(starts, offsets))
 
 
 @lru_cache(maxsize=2)

@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -17,7 +17,7 @@ from lapsewatch.llm.tokenizing import text_encoder, vocabulary_path
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, sample_rows
 
 VOCABULARY = vocabulary_path(PACKING_VOCABULARY)
-FRAGMENTS = ["it", "'s", "ΑΣ", "e", "\u0301", "42", "<|endoftext|>", "!?", *" \t\x0b\x1c\x85\xa0"]
+FRAGMENTS = ["It", "'s", "ΑΣ", "<|endoftext|>", "<|ENDOFTEXT|>", *"eJ\u030c4.,! \t\x0b\x01\x1c\xa0"]
 
 
 @pytest.fixture(scope="module", params=[PACKING_VOCABULARY, "byte_bpe_50k.json"])
@@ -41,6 +41,7 @@ def sequence_lengths(pieces):
     return sorted(map(sum, sequences.values()))
 
 
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
