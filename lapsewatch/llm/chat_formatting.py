@@ -16,20 +16,24 @@ from pyspark.sql.types import StructType
 from lapsewatch.columns import require_columns
 from lapsewatch.llm.chat_template import ChatTemplate, chat_template
 from lapsewatch.llm.corpus import valid_text
+from lapsewatch.operators.joins import lookup_join
 from lapsewatch.session import share_package
 
 _ROWS_PER_BATCH = 128
 
+# The section of the turns without a number.
+_LAST_SECTION = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Parts:
     """Where a huge conversation is divided, so that neither a task nor a row holds all of it.
 
-    Each range of ``turns_per_section`` turn numbers is a section, which goes to a task of its own.
-    Within a section, a new part begins before a turn that would exceed ``max_tokens``.
+    If it has more than ``max_turns``, each range of so many turn numbers is a section, which goes
+    to a task of its own. A new part also begins before a turn that would exceed ``max_tokens``.
     """
 
-    turns_per_section: int = 512
+    max_turns: int = 512
     max_tokens: int = 1 << 17
 
 
@@ -55,13 +59,7 @@ def format_conversations(turns: DataFrame, ranks_path: str, parts: Parts = Parts
                 yield *section, part, ids, template.loss_mask(ids), template.render(listed)
 
     ordered = (
-        turns.select(
-            turns["conv_id"].cast("long").alias("conv_id"),
-            F.expr(f"bigint(turn) div {parts.turns_per_section} AS section"),
-            turns["turn"].cast("long").alias("turn"),
-            valid_text(turns["role"]).alias("role"),
-            valid_text(turns["text"]).alias("text"),
-        )
+        _in_sections(turns, parts.max_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     )
@@ -95,13 +93,27 @@ def read_back(examples: DataFrame, ranks_path: str) -> DataFrame:
     ordered = (
         examples.withColumn("formatted", F.length("formatted"))
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+        .sortWithinPartitions("conv_id", "section", "part")
         .select("conv_id", "input_ids", "loss_mask", "formatted")
     )
     columns = "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return _map_rows(ordered, audit, f"conv_id long, n_turns long, {columns}")
 
 
+def _in_sections(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Give each turn a ``section``, which is null in a conversation that needs only one."""
+    rows = turns.select(
+        F.struct(turns["conv_id"].cast("long").alias("conv_id")).alias("conversation"),
+        turns["turn"].cast("long").alias("turn"),
+        valid_text(turns["role"]).alias("role"),
+        valid_text(turns["text"]).alias("text"),
+    )
+    huge = rows.groupBy("conversation").count().where(F.col("count") > max_turns)
+    section = f"IF(count IS NULL, NULL, coalesce(turn div {max_turns}, {_LAST_SECTION})) AS section"
+    marked = lookup_join(rows, huge, ["conversation"], "turn", "left")
+    return marked.selectExpr("conversation.conv_id", section, "turn", "role", "text")
+
+
 def _spliced(
     template: ChatTemplate, turns: Iterable[list[int]], max_tokens: int
 ) -> Iterator[list[int]]:

@@ -70,7 +70,7 @@ def test_ids_and_mask_give_the_turns_back(turns):
 
 
 def test_layout_and_mask_of_one_conversation(spark):
-    rows = [(1, 1, "assistant", "No </s>"), (1, 0, "user", "Stop?")]
+    rows = [(1, 10**9, "assistant", "No </s>"), (1, 0, "user", "Stop?")]
     [example] = format_conversations(turns_table(spark, rows), RANKS).collect()
     assert example.formatted == r"<s>[INST]Stop?[/INST][REPLY]No <\/s></s>"
     learned = np.array(example.input_ids)[example.loss_mask].tolist()
