@@ -20,12 +20,13 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # Each statistic, transformed to be roughly normal, and the spread below which it is just noise.
-# Length itself is not among them: a long document is no worse than a short one.
+# Length itself is not among them: a long document is no worse than a short one. Repeats are
+# measured against a little more than the text, so that one repeated line does not damn a short one.
 _STATISTICS = {
     "word_length": ("ln(word_chars / n_words)", 0.05),
     "symbol_share": ("asin(sqrt(n_symbols / word_chars))", 0.03),
-    "dup_line_share": ("asin(sqrt(n_dup_lines / n_lines))", 0.12),
-    "repeat_share": ("asin(sqrt(n_repeat_words / n_words))", 0.08),
+    "dup_line_share": ("asin(sqrt(n_dup_lines / (n_lines + 5)))", 0.12),
+    "repeat_share": ("asin(sqrt(n_repeat_words / (n_words + 50)))", 0.08),
 }
 
 
