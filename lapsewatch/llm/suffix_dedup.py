@@ -266,11 +266,12 @@ def _united(spans: np.ndarray) -> np.ndarray:
     return united
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _without_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     def kept(text: bytes, removed: list[dict]) -> bytes:
         starts = [0, *(span["end"] for span in removed)]
         ends = [*(span["start"] for span in removed), len(text)]
         return b"".join(text[start:end] for start, end in zip(starts, ends))
 
-    each = (kept(text.as_py(), removed.as_py()) for text, removed in zip(texts, spans))
-    return pa.array(each, pa.binary(), size=len(texts))
+    for texts, spans in batches:
+        for rows in text_slices(texts):
+            yield pa.array(map(kept, texts[rows].to_pylist(), spans[rows].to_pylist()), pa.binary())
