@@ -154,6 +154,15 @@ def test_odd_rows_in_any_layout_and_nothing_is_learned_from_held_out_text(spark)
     )
 
 
+def test_the_sampler_repeats_itself_when_its_shuffle_files_are_lost(spark):
+    docs = documents(spark, [(number, prose(number, 60, 30)) for number in range(30)])
+    scored = score_documents(docs, F.col("doc_id") < 5, LanguageModel(burn_in=1, samples=1))
+    before = in_order(scored.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert in_order(scored.collect()) == before
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing was learned")]], ids=["empty", "untrained"])
 def test_nothing_to_learn_from(spark, rows):
     model = LanguageModel(burn_in=0, samples=1)

@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lapsewatch.llm import suffix_dedup
+from lapsewatch.llm.corpus import keyed_texts
 from lapsewatch.llm.loser_tree import merge_runs
 from lapsewatch.llm.queries import repeat_report
 from lapsewatch.llm.suffix_dedup import remove_repeats
@@ -127,13 +128,15 @@ def test_text_of_two_letters(spark, length):
     assert removal(spark, rows, length) == in_order(plain_removal(rows, length))
 
 
-def test_crowded_prefixes_change_nothing(spark, monkeypatch):
+def test_crowded_prefixes_and_a_shuffled_join_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(suffix_dedup, "_SAMPLE_SHARE", 1.0)
     line, passage = prose(1, 19), prose(2, 60)
     rows = [
         (n, f"{prose(n, 9, 3)} {line} {prose(n + 300, 9, 3)} {passage * (n % 2)} {prose(-n, 30)}")
         for n in range(10, 160)
     ]
+    assert len(suffix_dedup._crowded_prefixes(keyed_texts(documents(spark, rows)), Anchoring(200)))
     assert removal(spark, rows, 200) == in_order(plain_removal(rows, 200))
 
 
