@@ -149,16 +149,26 @@ def _after_epoch(
         if seen:
             yield pa.record_batch({"seen": [seen], "weights": [weights.tobytes()]})
 
-    ends = examples.mapInArrow(descend, "seen long, weights binary").collect()
+    ends = examples.mapInArrow(descend, "seen long, weights binary")
+    mean = ends.repartition(1).mapInArrow(_averaged, "weights binary").toArrow()["weights"]
     start.destroy()
-    if not ends:
+    if not len(mean):
         return model
-    flat = [np.frombuffer(end.weights, np.float32) for end in ends]
-    mean = np.average(flat, axis=0, weights=np.float32([end.seen for end in ends]))
-    weights = mean.reshape(-1, model.output.shape[1])
+    weights = np.frombuffer(mean[0].as_buffer(), np.float32).reshape(-1, model.output.shape[1])
     return QualityModel(weights[2:], weights[:2])
 
 
+def _averaged(ends: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of the shards' weights, by the examples that each has seen."""
+    total, n_examples = 0, 0
+    for batch in ends:
+        for seen, weights in zip(batch["seen"].to_pylist(), batch["weights"]):
+            total = total + seen * np.frombuffer(weights.as_buffer(), np.float32).astype(float)
+            n_examples += seen
+    if n_examples:
+        yield pa.record_batch({"weights": [(total / n_examples).astype(np.float32).tobytes()]})
+
+
 def _steps(batch: pa.RecordBatch, n_slots: int, repeats: int) -> Iterator[tuple[tuple, float]]:
     """The bag of features and the label of each example, so many times over."""
     for _ in range(repeats):
