@@ -28,7 +28,7 @@ from lapsewatch.llm.corpus import keyed_texts, layout_sample, size_in_bytes
 from lapsewatch.llm.mail import Inbox, Letter, delivered, letter, read_mail
 from lapsewatch.llm.parcels import pack, stretches, unpack
 from lapsewatch.llm.seating import PitmanYor
-from lapsewatch.llm.texts import Words, bounds_of, hash_all, mix, owners_of, text_slices
+from lapsewatch.llm.texts import BATCH_BYTES, Words, bounds_of, hash_all, mix, owners_of
 from lapsewatch.session import share_package
 
 # The frequent words of a sample get small numbers, which compress well; all others keep a hash.
@@ -43,8 +43,10 @@ _BOUNDARY = np.uint64(0)
 # takes only a small part of its bucket.
 _FREQUENT_PER_BUCKET = 4
 
-_MIN_BUCKETS = 8
-_CELL_BUCKETS_PER_WORD_BUCKET = 4
+# A task works through so many cell buckets, one after the other, and one word bucket.
+_BUCKETS_PER_TASK = 4
+_MIN_TASKS = 6
+
 _DOCUMENTS_PER_SHARD = 1 << 16
 _TOTALS_ADDRESS = -1
 
@@ -93,7 +95,7 @@ def score_documents(
     share_package(spark)
     texts = keyed_texts(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     size = size_in_bytes(docs)
-    job = _Job(model, n_buckets=max(size // model.bucket_bytes, _MIN_BUCKETS))
+    job = _Job(model, n_tasks=max(size // model.bucket_bytes // _BUCKETS_PER_TASK, _MIN_TASKS))
     numbered = spark.sparkContext.broadcast(_frequent_words(texts, _SAMPLE_BYTES / max(size, 1)))
     # A fixed order makes a repeated task cut the same shards.
     rows = texts.sortWithinPartitions("doc_id", "row_key", "held_out").select(
@@ -101,10 +103,10 @@ def score_documents(
     )
 
     def deliver(step, kinds: list[str], *mail: RDD) -> RDD:
-        return delivered(read_mail(step, kinds, mail), job.n_buckets)
+        return delivered(read_mail(step, kinds, mail), job.n_tasks)
 
     send = partial(job.send_cells, numbered, rows.rdd.getNumPartitions())
-    shards = delivered(rows.rdd.mapPartitionsWithIndex(send), job.n_buckets)
+    shards = delivered(rows.rdd.mapPartitionsWithIndex(send), job.n_tasks)
     counted = seated = deliver(job.count_cells, ["cells"], shards)
     totals, sweeps = _Totals(), []
     for sweep in range(1 + model.burn_in + model.samples):
@@ -176,32 +178,39 @@ class _Job:
     """The steps of the job, in the order in which they run."""
 
     model: LanguageModel
-    n_buckets: int
+    n_tasks: int
+
+    @property
+    def n_buckets(self) -> int:
+        return self.n_tasks * _BUCKETS_PER_TASK
 
     def send_cells(
         self, numbered: Broadcast, n_partitions: int, partition: int, rows: Iterable
     ) -> Iterator[Letter]:
-        """Send each shard's different cells to their buckets, and keep who has which."""
+        """Cut a partition into shards, whose numbers are also their addresses."""
         frequent = pd.Index(numbered.value)
         for number, documents in enumerate(_shards(rows, self.model.bucket_bytes)):
-            doc_ids, held_out, texts = zip(*documents)
-            words, tokens, bounds = _tokens(pa.array(texts, pa.large_binary()), frequent)
-            contexts = np.roll(tokens, 1)
-            pairs = tokens * len(words) + contexts
-            buckets = self._cell_buckets(words, tokens, contexts)
-            order = np.argsort(pairs)
-            order = order[np.argsort(buckets[order], kind="stable")]
-            kept = np.empty(len(order), _TOKEN)
-            kept["document"] = owners_of(bounds)[order]
-            kept["opens_cell"] = np.diff(pairs[order], prepend=-1) != 0
-            firsts = np.flatnonzero(kept["opens_cell"])
-            dish, context = np.divmod(pairs[order[firsts]], len(words))
-            counts = np.add.reduceat(~np.array(held_out)[kept["document"]], firsts, dtype=np.int64)
-            cells = _cell_records(words[dish], words[context], counts)
-            shard = number * n_partitions + partition
-            yield letter(shard, "shard", shard, (doc_ids, held_out, pack(kept)))
-            for bucket, own in stretches(buckets[order[firsts]]):
-                yield letter(bucket, "cells", shard, pack(cells[own]))
+            yield from self.send_shard(number * n_partitions + partition, documents, frequent)
+
+    def send_shard(self, shard: int, documents: list, frequent: pd.Index) -> Iterator[Letter]:
+        """Send a shard's different cells to their buckets, and keep which document has which."""
+        doc_ids, held_out, texts = zip(*documents)
+        words, tokens, bounds = _tokens(pa.array(texts, pa.large_binary()), frequent)
+        contexts = np.roll(tokens, 1)
+        pairs = tokens * len(words) + contexts
+        buckets = self._cell_buckets(words, tokens, contexts)
+        order = np.argsort(pairs)
+        order = order[np.argsort(buckets[order], kind="stable")]
+        kept = np.empty(len(order), _TOKEN)
+        kept["document"] = owners_of(bounds)[order]
+        kept["opens_cell"] = np.diff(pairs[order], prepend=-1) != 0
+        firsts = np.flatnonzero(kept["opens_cell"])
+        dish, context = np.divmod(pairs[order[firsts]], len(words))
+        counts = np.add.reduceat(~np.array(held_out)[kept["document"]], firsts, dtype=np.int64)
+        cells = _cell_records(words[dish], words[context], counts)
+        yield letter(shard, "shard", shard, (doc_ids, held_out, pack(kept)))
+        for bucket, own in stretches(buckets[order[firsts]]):
+            yield letter(bucket, "cells", shard, pack(cells[own]))
 
     def count_cells(self, bucket: int, inbox: Inbox) -> Iterator[Letter]:
         """Report all words once, and start the chain. A lone customer has one table for good."""
@@ -306,7 +315,7 @@ class _Job:
         return buckets
 
     def _word_buckets(self, words: np.ndarray) -> np.ndarray:
-        return mix(mix(words)) % (self.n_buckets // _CELL_BUCKETS_PER_WORD_BUCKET)
+        return mix(mix(words)) % self.n_tasks
 
     def _to_word_buckets(self, kind: str, sender: int, tallies: np.ndarray) -> Iterator[Letter]:
         for bucket, own in stretches(self._word_buckets(tallies["word"])):
@@ -331,19 +340,17 @@ def _add_up(totals: _Totals, _: int, inbox: Inbox) -> Iterator[tuple]:
 
 
 def _frequent_words(texts: DataFrame, share: float) -> np.ndarray:
-    """The hashes of a sample's most frequent words, the most frequent first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                hashes = Words.of(batch["text"][rows], fold_case=True).hashes().view(np.int64)
-                words, counts = np.unique(hashes, return_counts=True)
-                yield pa.record_batch({"word": words, "count": counts})
-
-    counts = layout_sample(texts, share).select("text").mapInArrow(count, "word long, count long")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    top = totals.orderBy(F.desc("count"), "word").limit(_NUMBERED_WORDS)
-    return top.toArrow()["word"].to_numpy().view(np.uint64)
+    """The hashes of the most frequent words in a sample of bounded size, by falling frequency."""
+
+    def count(rows: Iterable) -> Iterator[pd.Series]:
+        for shard in _shards(rows, BATCH_BYTES):
+            words = Words.of(pa.array([text for (text,) in shard]), fold_case=True)
+            yield pd.Series(words.hashes()).value_counts(sort=False).sort_index()
+
+    sample = layout_sample(texts, share).select("text").rdd.mapPartitions(count)
+    add = partial(pd.Series.add, fill_value=0)
+    counts = sample.treeAggregate(pd.Series(index=np.empty(0, np.uint64), dtype=int), add, add, 3)
+    return counts.index.to_numpy()[np.lexsort((counts.index, -counts))[:_NUMBERED_WORDS]]
 
 
 def _shards(rows: Iterable, max_bytes: int) -> Iterator[list]:
