@@ -24,6 +24,11 @@ _ROWS_PER_BATCH = 128
 # The section of the turns without a number.
 _LAST_SECTION = 2**63 - 1
 
+_PLACE = "conv_id long, section long, part int"
+_TOKENS = "input_ids array<int>, loss_mask array<boolean>"
+_AUDIT = """struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,
+    formatted_chars: long>"""
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -40,9 +45,9 @@ class Parts:
 def format_conversations(turns: DataFrame, ranks_path: str, parts: Parts = Parts()) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
-    An ordinary conversation gives one row, a huge one several in the order of ``section`` and
-    ``part``. Each has ``input_ids`` that begin with ``<s>``, a ``loss_mask`` over the assistant's
-    texts and end markers, and the same as ``formatted`` text.
+    An ordinary conversation gives one row that ``is_whole``, a huge one several in the order of
+    ``section`` and ``part``. Each has ``input_ids`` that begin with ``<s>``, a ``loss_mask`` over
+    the assistant's texts and end markers, and the same as ``formatted`` text.
 
     A null text or role is empty, and rows without an id form one conversation. Rows without a turn
     number come last. Rows that share one all stay, ordered by role and text. Other columns are
@@ -52,52 +57,48 @@ def format_conversations(turns: DataFrame, ranks_path: str, parts: Parts = Parts
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         template = chat_template(ranks_path)
-        for section, own in groupby(rows, itemgetter(0, 1)):
+        for (conv_id, section), own in groupby(rows, itemgetter(0, 1)):
             encoded = (template.turn_ids(role, text) for *_, role, text in own)
-            for part, listed in enumerate(_spliced(template, encoded, parts.max_tokens)):
-                ids = np.array(listed, np.int32)
-                yield *section, part, ids, template.loss_mask(ids), template.render(listed)
+            for part, (listed, is_last) in enumerate(_spliced(template, encoded, parts.max_tokens)):
+                ids, is_whole = np.array(listed, np.int32), section is None and is_last and not part
+                rendered = ids, template.loss_mask(ids), template.render(listed)
+                yield conv_id, section, part, is_whole, *rendered
 
     ordered = (
         _in_sections(turns, parts.max_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
     )
-    columns = "input_ids array<int>, loss_mask array<boolean>, formatted string"
-    return _map_rows(ordered, assemble, f"conv_id long, section long, part int, {columns}")
+    return _map_rows(ordered, assemble, f"{_PLACE}, is_whole boolean, {_TOKENS}, formatted string")
 
 
 def read_back(examples: DataFrame, ranks_path: str) -> DataFrame:
     """Decode the ids and masks of formatted conversations into one audit row per ``conv_id``.
 
     ``turns_sha256`` covers role, newline, text and newline of all ``n_turns``; ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text under the mask. A digest cannot be computed in
-    pieces, so the parts of a conversation stream through one task, one at a time.
+    and ``loss_chars`` cover the unescaped text under the mask. A whole conversation is audited
+    where it lies. A digest cannot be computed in pieces, so the parts of a divided one are shuffled
+    and stream through one task, one at a time.
     """
 
-    def audit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        template = chat_template(ranks_path)
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = all_chars = 0
-            for _, ids, mask, chars in own:
-                for role, text in template.turns(ids):
-                    of_turns.update(f"{role}\n{text}\n".encode())
-                    n_turns += 1
-                learned = template.content(ids[mask])
-                of_loss.update(learned.encode())
-                loss_chars += len(learned)
-                all_chars += chars
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), all_chars
+    def audit_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, is_whole, ids, mask, chars in rows:
+            if is_whole:
+                yield *place, _audit(chat_template(ranks_path), [(ids, mask, chars)]), [], [], 0
+            else:
+                yield *place, None, ids, mask, chars
 
-    ordered = (
-        examples.withColumn("formatted", F.length("formatted"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "part")
-        .select("conv_id", "input_ids", "loss_mask", "formatted")
-    )
-    columns = "turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return _map_rows(ordered, audit, f"conv_id long, n_turns long, {columns}")
+    def audit_divided(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, done), own in groupby(rows, itemgetter(0, 1)):
+            parts = (row[2:] for row in own)
+            yield conv_id, (*done.values(),) if done else _audit(chat_template(ranks_path), parts)
+
+    order = ["conv_id", "section", "part"]
+    narrow = examples.select(*order, "is_whole", "input_ids", "loss_mask", F.length("formatted"))
+    begun = _map_rows(narrow, audit_whole, f"{_PLACE}, audit {_AUDIT}, {_TOKENS}, chars int")
+    ordered = begun.repartition("conv_id").sortWithinPartitions(*order).drop("section", "part")
+    audited = _map_rows(ordered, audit_divided, f"conv_id long, audit {_AUDIT}")
+    return audited.select("conv_id", "audit.*")
 
 
 def _in_sections(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -116,14 +117,30 @@ def _in_sections(turns: DataFrame, max_turns: int) -> DataFrame:
 
 def _spliced(
     template: ChatTemplate, turns: Iterable[list[int]], max_tokens: int
-) -> Iterator[list[int]]:
+) -> Iterator[tuple[list[int], bool]]:
+    """The ids of each part, and whether it is the last."""
     ids = [template.reserved["<s>"]]
     for turn in turns:
         if len(ids) > 1 and len(ids) + len(turn) > max_tokens:
-            yield ids
+            yield ids, False
             ids = ids[:1]
         ids += turn
-    yield ids
+    yield ids, True
+
+
+def _audit(template: ChatTemplate, parts: Iterable[tuple[np.ndarray, np.ndarray, int]]) -> tuple:
+    """Digest one conversation from the ids, mask and formatted length of its parts."""
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for ids, mask, chars in parts:
+        for role, text in template.turns(ids):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        learned = template.content(ids[mask])
+        of_loss.update(learned.encode())
+        loss_chars += len(learned)
+        formatted_chars += chars
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
 
 def _map_rows(
