@@ -8,19 +8,26 @@ repeated windows off it. Bytes are compared throughout, so the result is exact.
 Two things keep frequent text from flooding a bucket. Equal entries are settled wherever they meet,
 and only one travels on. And entries that begin with a prefix that is frequent in many different
 surroundings are sent window by window, each by a hash of all its bytes.
+
+With very many buckets the runs pass a relay (see ``routing``), which settles copies once more.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapsewatch.llm import parcels
 from lapsewatch.llm.corpus import keyed_texts, layout_sample, size_in_bytes
+from lapsewatch.llm.routing import MAX_DIRECT, Routing
 from lapsewatch.llm.spans import listed_per_row, merge_spans
 from lapsewatch.llm.suffix_runs import (
     END_OF_SUFFIX,
@@ -50,12 +57,21 @@ _MAX_CROWDED_PREFIXES = 1 << 18
 
 _SPAN = np.dtype([*ROW_KEY, ("start", "<i8"), ("end", "<i8")])
 _SENT = pa.schema(
-    {"bucket": pa.int32(), "headers": pa.binary(), "tails": pa.binary(), "settled": pa.binary()}
+    {
+        "bucket": pa.int32(),
+        "by_window": pa.bool_(),
+        "headers": pa.binary(),
+        "tails": pa.binary(),
+        "settled": pa.binary(),
+    }
 )
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = 200,
+    bucket_bytes: int = BUCKET_BYTES,
+    max_direct: int = MAX_DIRECT,
 ) -> DataFrame:
     """Cut from every row each byte within ``min_bytes`` that also start anywhere else.
 
@@ -66,7 +82,7 @@ def remove_repeats(
     A null text is empty. Every row is a document, so repeated rows remove each other, and each
     gets a result even if its id is null or repeated. Other columns are ignored.
     """
-    spans = repeated_spans(docs, Anchoring(min_bytes), bucket_bytes)
+    spans = repeated_spans(docs, Anchoring(min_bytes), bucket_bytes, max_direct)
     listed = materialize(listed_per_row(spans))
     n_spans = listed.agg(F.sum(F.size("spans"))).first()[0] or 0
     listed = listed.hint("broadcast" if n_spans <= MAX_BROADCAST_ROWS else "merge")
@@ -85,7 +101,9 @@ def remove_repeats(
     )
 
 
-def repeated_spans(docs: DataFrame, anchoring: Anchoring, bucket_bytes: int) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, anchoring: Anchoring, bucket_bytes: int, max_direct: int
+) -> DataFrame:
     """The maximal stretches that repeated windows cover, by ``row_key``."""
     spark = docs.sparkSession
     share_package(spark)
@@ -93,13 +111,21 @@ def repeated_spans(docs: DataFrame, anchoring: Anchoring, bucket_bytes: int) ->
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(partitions, size_in_bytes(docs) // bucket_bytes)
     crowded = spark.sparkContext.broadcast(_crowded_prefixes(texts, anchoring))
-    send = partial(_send_runs, anchoring=anchoring, n_buckets=n_buckets, crowded=crowded)
-    merge = partial(_merge_bucket, anchoring=anchoring)
-    found = (
-        texts.mapInArrow(send, "bucket int, headers binary, tails binary, settled binary")
+    exchange, sent = _Exchange(anchoring, Routing(n_buckets, max_direct)), from_arrow_schema(_SENT)
+    # Which of equal entries travels on depends on their order, so a repeated task needs the same.
+    runs = (
+        texts.sortWithinPartitions("row_key.id", "row_key.digest")
+        .mapInArrow(partial(exchange.send, crowded), sent)
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(merge, "id long, digest long, start long, end long")
     )
+    if not exchange.routing.is_direct:
+        runs = (
+            runs.sortWithinPartitions("by_window", "headers", "tails")
+            .mapInArrow(exchange.relay, sent)
+            .repartitionById(n_buckets, "bucket")
+        )
+    merge = partial(_merge_bucket, anchoring=anchoring)
+    found = runs.mapInArrow(merge, "id long, digest long, start long, end long")
     return merge_spans(found.withColumn("row_key", F.struct("id", "digest")))
 
 
@@ -158,27 +184,60 @@ def _without_copies(portions: Iterable[Suffixes]) -> Iterator[tuple[Suffixes, np
         yield Suffixes(list(numbers), places), _united(np.concatenate(spans))
 
 
-def _send_runs(
-    batches: Iterator[pa.RecordBatch], anchoring: Anchoring, n_buckets: int, crowded: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    def sent(suffixes: Suffixes, hashes: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-        runs = sorted_runs(suffixes, hashes % np.uint64(n_buckets))
-        rows = [(bucket, *run.front_coded(), None) for bucket, run in runs]
+@dataclass(frozen=True)
+class _Exchange:
+    """The steps that bring sorted runs to their buckets."""
+
+    anchoring: Anchoring
+    routing: Routing
+
+    def send(
+        self, crowded: Broadcast, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn a partition of texts into runs."""
+        anchoring, sender = self.anchoring, TaskContext.get().partitionId()
+
+        def sent(suffixes: Suffixes, by_window: bool, settled: np.ndarray) -> pa.RecordBatch:
+            stops = self.routing.first_stops(self._buckets(suffixes, by_window), sender)
+            return self._runs(suffixes, stops, by_window, settled)
+
+        for suffixes, settled in _without_copies(_suffixes_of(batches, anchoring)):
+            in_crowd = np.isin(_prefix_hashes(suffixes, anchoring), crowded.value)
+            yield sent(suffixes.take(np.flatnonzero(~in_crowd)), False, settled)
+            crowd, step = np.flatnonzero(in_crowd), _ENTRIES_PER_EXPANSION
+            portions = (
+                suffixes.take(crowd[at : at + step]).every_window(anchoring.length)
+                for at in range(0, len(crowd), step)
+            )
+            for windows, settled_windows in _without_copies(portions):
+                yield sent(windows, True, settled_windows)
+
+    def relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Deal the runs of a district to its buckets. Settled spans pass as they are."""
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for by_window, alike in groupby(rows, itemgetter("by_window")):
+            if by_window is None:
+                yield from (pa.RecordBatch.from_pylist([row], _SENT) for row in alike)
+                continue
+            portions = (Run.decoded(row["headers"], row["tails"]).suffixes for row in alike)
+            for suffixes, settled in _without_copies(portions):
+                yield self._runs(suffixes, self._buckets(suffixes, by_window), by_window, settled)
+
+    def _buckets(self, suffixes: Suffixes, by_window: bool) -> np.ndarray:
+        if by_window:
+            return hash_all(suffixes.entries) % self.routing.n_buckets
+        return _prefix_hashes(suffixes, self.anchoring) % self.routing.n_buckets
+
+    def _runs(
+        self, suffixes: Suffixes, stops: np.ndarray, by_window: bool, settled: np.ndarray
+    ) -> pa.RecordBatch:
+        runs = sorted_runs(suffixes, stops)
+        rows = [(stop, by_window, *run.front_coded(), None) for stop, run in runs]
         # Settled spans need no bucket in particular; they pass through any.
-        rows.append((int(settled["digest"].sum()) % n_buckets, None, None, parcels.pack(settled)))
-        return pa.record_batch(list(zip(*rows)), _SENT)
-
-    for suffixes, settled in _without_copies(_suffixes_of(batches, anchoring)):
-        prefixes = _prefix_hashes(suffixes, anchoring)
-        in_crowd = np.isin(prefixes, crowded.value)
-        yield sent(suffixes.take(np.flatnonzero(~in_crowd)), prefixes[~in_crowd], settled)
-        crowd = np.flatnonzero(in_crowd)
-        portions = (
-            suffixes.take(crowd[at : at + _ENTRIES_PER_EXPANSION]).every_window(anchoring.length)
-            for at in range(0, len(crowd), _ENTRIES_PER_EXPANSION)
-        )
-        for windows, settled_windows in _without_copies(portions):
-            yield sent(windows, hash_all(windows.entries), settled_windows)
+        anywhere = int(settled["digest"].sum()) % self.routing.n_buckets
+        rows.append((anywhere, None, None, None, parcels.pack(settled)))
+        batch = pa.record_batch(list(zip(*rows)), _SENT)
+        return batch if len(settled) else batch[:-1]
 
 
 def _merge_bucket(

@@ -30,6 +30,7 @@ from lapsewatch.llm.texts import joined_bytes
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_order, prose, sample_rows
 
 STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"a" * 40]), max_size=5).map(b"".join)
+ROUTES = pytest.mark.parametrize("route", [{}, {"max_direct": 1}], ids=["direct", "relayed"])
 
 
 def plain_removal(rows, length):
@@ -47,8 +48,8 @@ def plain_removal(rows, length):
         yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), kept
 
 
-def removal(spark, rows, length):
-    found = remove_repeats(documents(spark, rows), length).collect()
+def removal(spark, rows, length, **settings):
+    found = remove_repeats(documents(spark, rows), length, **settings).collect()
     return in_order((r.doc_id, r.n_bytes, list(map(tuple, r.spans)), r.kept_bytes) for r in found)
 
 
@@ -112,13 +113,14 @@ def test_report_matches_brute_force(spark, data_dir):
     assert in_order(repeat_report(spark, data_dir).collect()) == in_order(expected)
 
 
-def test_borders_and_odd_rows(spark):
+@ROUTES
+def test_borders_and_odd_rows(spark, route):
     letters = "".join(random.Random(0).choices("abcdefgh", k=2000))
     rows = [(1, f"1{letters[:199]}1"), (2, f"2{letters[:199]}2"), (3, letters[200:400])]
     rows += [(4, f"4{letters[200:400]}4"), (5, letters[400:500]), (6, letters[500:600])]
     rows += [(7, letters[400:600]), (8, "z" * 200), (9, "y" * 201), (10, letters[600:850] * 2)]
     rows += [(11, f"é{letters[900:1100]}é"), (12, f"©{letters[900:1100]}è"), *ODD_DOCUMENTS]
-    assert removal(spark, rows, 200) == in_order(plain_removal(rows, 200))
+    assert removal(spark, rows, 200, **route) == in_order(plain_removal(rows, 200))
 
 
 @pytest.mark.parametrize("length", [1, 13, 24])
@@ -128,7 +130,8 @@ def test_text_of_two_letters(spark, length):
     assert removal(spark, rows, length) == in_order(plain_removal(rows, length))
 
 
-def test_crowded_prefixes_and_a_shuffled_join_change_nothing(spark, monkeypatch):
+@ROUTES
+def test_crowded_prefixes_and_a_shuffled_join_change_nothing(spark, monkeypatch, route):
     monkeypatch.setattr(suffix_dedup, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(suffix_dedup, "_SAMPLE_SHARE", 1.0)
     line, passage = prose(1, 19), prose(2, 60)
@@ -137,8 +140,9 @@ def test_crowded_prefixes_and_a_shuffled_join_change_nothing(spark, monkeypatch)
         for n in range(10, 160)
     ]
     assert len(suffix_dedup._crowded_prefixes(keyed_texts(documents(spark, rows)), Anchoring(200)))
-    assert removal(spark, rows, 200) == in_order(plain_removal(rows, 200))
+    assert removal(spark, rows, 200, **route) == in_order(plain_removal(rows, 200))
 
 
-def test_empty_table(spark):
-    assert removal(spark, [], 200) == []
+@ROUTES
+def test_empty_table(spark, route):
+    assert removal(spark, [], 200, **route) == []
