@@ -10,9 +10,12 @@ keep each word's totals. A Gibbs sweep reseats all cells given the word totals,
 given the cells. As usual in parallel samplers, the parent's probabilities are held fixed while the
 cells are reseated. In the end each cell's probability is averaged over the last sweeps and returned
 to the shards.
+
+With very many buckets, cells and words pass relays (see ``routing``) that add up what several
+senders say about the same one, and answers go back the same way.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.corpus import keyed_texts, layout_sample, size_in_bytes
 from lapsewatch.llm.mail import Inbox, Letter, delivered, letter, read_mail
 from lapsewatch.llm.parcels import pack, stretches, unpack
+from lapsewatch.llm.routing import MAX_DIRECT, Routing
 from lapsewatch.llm.seating import PitmanYor
 from lapsewatch.llm.texts import BATCH_BYTES, Words, bounds_of, hash_all, mix, owners_of
 from lapsewatch.session import share_package
@@ -67,6 +71,7 @@ class LanguageModel:
     """The model and its sampler. A shard or bucket takes the tokens of ``bucket_bytes`` of text.
 
     The scores follow from these settings and the documents, whatever their layout or the cluster.
+    ``max_direct`` chooses the route to the buckets only, and changes no score.
     """
 
     contexts: PitmanYor = PitmanYor(discount=0.85, strength=30.0)
@@ -75,6 +80,7 @@ class LanguageModel:
     samples: int = 3
     seed: int = 42
     bucket_bytes: int = 8 << 20
+    max_direct: int = MAX_DIRECT
 
 
 def score_documents(
@@ -101,29 +107,9 @@ def score_documents(
     rows = texts.sortWithinPartitions("doc_id", "row_key", "held_out").select(
         "doc_id", "held_out", F.col("text").cast("binary")
     )
-
-    def deliver(step, kinds: list[str], *mail: RDD) -> RDD:
-        return delivered(read_mail(step, kinds, mail), job.n_tasks)
-
     send = partial(job.send_cells, numbered, rows.rdd.getNumPartitions())
     shards = delivered(rows.rdd.mapPartitionsWithIndex(send), job.n_tasks)
-    counted = seated = deliver(job.count_cells, ["cells"], shards)
-    totals, sweeps = _Totals(), []
-    for sweep in range(1 + model.burn_in + model.samples):
-        if sweep:
-            step = partial(job.seat_cells, sweep, totals)
-            seated = deliver(step, ["repeated", "pulls"], counted, sweeps[-1].words)
-        step = partial(job.seat_parent, sweep, totals)
-        words = deliver(step, ["census", f"tallies {sweep}"], *{counted, seated})
-        totals = _Totals(*map(sum, zip(*(part for *_, part in words.lookup(_TOTALS_ADDRESS)))))
-        sweeps.append(_Sweep(seated, words, totals))
-
-    seatings, states, all_totals = zip(*sweeps[-model.samples :])
-    described = deliver(job.describe_words, ["census", "state"], counted, *states)
-    step = partial(job.predict, all_totals)
-    predicted = deliver(step, ["cells", "states", "seating"], shards, described, *seatings)
-    scores = read_mail(partial(_add_up, totals), ["shard", "predictions"], [shards, predicted])
-    result = spark.createDataFrame(scores, _RESULT, verifySchema=False)
+    result = spark.createDataFrame(job.run(shards), _RESULT, verifySchema=False)
     return result.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
@@ -139,6 +125,7 @@ class _Totals(NamedTuple):
 class _Sweep(NamedTuple):
     cells: RDD
     words: RDD
+    pulls: RDD
     totals: _Totals
 
 
@@ -173,6 +160,56 @@ class _Cells(NamedTuple):
         return tallies
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way of cells or words to their buckets, and of the answers back.
+
+    ``pool`` adds up the equal records in a relay's mail, and tells the bucket of each sum.
+    """
+
+    routing: Routing
+    n_tasks: int
+    pool: Callable[[list[tuple]], tuple[np.ndarray, np.ndarray, _Merged]]
+
+    def send(
+        self, kind: str, sender: int, records: np.ndarray, buckets: np.ndarray
+    ) -> Iterator[Letter]:
+        """Hand in records that are sorted by their buckets; the answers will be in that order."""
+        for stop, own in stretches(self.routing.first_stops(buckets, sender)):
+            yield letter(stop, kind, sender, pack(records[own]))
+
+    def forward(self, kind: str, sent: RDD) -> RDD:
+        """Bring the records of one kind from their first stops to their buckets."""
+        if self.routing.is_direct:
+            return sent
+
+        def pass_on(relay: int, inbox: Inbox) -> Iterator[Letter]:
+            records, buckets, _ = self._by_bucket(inbox[kind])
+            for bucket, own in stretches(buckets):
+                yield letter(bucket, kind, relay, pack(records[own]))
+
+        return delivered(read_mail(pass_on, [kind], [sent]), self.n_tasks)
+
+    def back(self, kind: str, sent: RDD, answer_kind: str, answers: RDD, layout: np.dtype) -> RDD:
+        """Bring the buckets' ``answers`` to those who ``sent`` the records."""
+        if self.routing.is_direct:
+            return answers
+
+        def pass_back(relay: int, inbox: Inbox) -> Iterator[Letter]:
+            records, _, asked = self._by_bucket(inbox[kind])
+            values = _received(inbox[answer_kind], layout)[2].reshape(len(records), -1)
+            for sender, answer in asked.answer(values):
+                yield letter(sender, answer_kind, relay, answer)
+
+        return delivered(read_mail(pass_back, [kind, answer_kind], [sent, answers]), self.n_tasks)
+
+    def _by_bucket(self, mail: list[tuple]) -> tuple[np.ndarray, np.ndarray, _Merged]:
+        records, buckets, asked = self.pool(mail)
+        order = np.argsort(buckets, kind="stable")
+        renumbered = asked._replace(numbers=np.argsort(order)[asked.numbers])
+        return records[order], buckets[order], renumbered
+
+
 @dataclass(frozen=True)
 class _Job:
     """The steps of the job, in the order in which they run."""
@@ -184,6 +221,44 @@ class _Job:
     def n_buckets(self) -> int:
         return self.n_tasks * _BUCKETS_PER_TASK
 
+    @property
+    def to_cells(self) -> _Route:
+        routing = Routing(self.n_buckets, self.model.max_direct)
+        return _Route(routing, self.n_tasks, self._pooled_cells)
+
+    @property
+    def to_words(self) -> _Route:
+        routing = Routing(self.n_tasks, self.model.max_direct)
+        return _Route(routing, self.n_tasks, self._pooled_words)
+
+    def run(self, shards: RDD) -> RDD:
+        """Sample the model from what the shards have sent, and return a row per document."""
+
+        def deliver(step: Callable, kinds: list[str], *mail: RDD) -> RDD:
+            return delivered(read_mail(step, kinds, mail), self.n_tasks)
+
+        cells = self.to_cells.forward("cells", shards)
+        counted = seated = deliver(self.count_cells, ["cells"], cells)
+        census = self.to_words.forward("census", counted)
+        totals, sweeps = _Totals(), []
+        for sweep in range(1 + self.model.burn_in + self.model.samples):
+            if sweep:
+                step = partial(self.seat_cells, sweep, totals)
+                seated = deliver(step, ["repeated", "pulls"], counted, sweeps[-1].pulls)
+            kind, step = f"tallies {sweep}", partial(self.seat_parent, sweep, totals)
+            words = deliver(step, ["census", kind], *{census, self.to_words.forward(kind, seated)})
+            totals = _Totals(*map(sum, zip(*(part for *_, part in words.lookup(_TOTALS_ADDRESS)))))
+            pulls = self.to_words.back(kind, seated, "pulls", words, _PULL)
+            sweeps.append(_Sweep(seated, words, pulls, totals))
+
+        seatings, states, _, all_totals = zip(*sweeps[-self.model.samples :])
+        described = deliver(self.describe_words, ["census", "state"], census, *states)
+        described = self.to_words.back("census", counted, "states", described, _STATE)
+        step = partial(self.predict, all_totals)
+        predicted = deliver(step, ["cells", "states", "seating"], cells, described, *seatings)
+        predicted = self.to_cells.back("cells", shards, "predictions", predicted, _PREDICTION)
+        return read_mail(partial(_add_up, totals), ["shard", "predictions"], [shards, predicted])
+
     def send_cells(
         self, numbered: Broadcast, n_partitions: int, partition: int, rows: Iterable
     ) -> Iterator[Letter]:
@@ -209,8 +284,7 @@ class _Job:
         counts = np.add.reduceat(~np.array(held_out)[kept["document"]], firsts, dtype=np.int64)
         cells = _cell_records(words[dish], words[context], counts)
         yield letter(shard, "shard", shard, (doc_ids, held_out, pack(kept)))
-        for bucket, own in stretches(buckets[order[firsts]]):
-            yield letter(bucket, "cells", shard, pack(cells[own]))
+        yield from self.to_cells.send("cells", shard, cells, buckets[order[firsts]])
 
     def count_cells(self, bucket: int, inbox: Inbox) -> Iterator[Letter]:
         """Report all words once, and start the chain. A lone customer has one table for good."""
@@ -301,6 +375,16 @@ class _Job:
         cells = _Cells(words[order], *np.divmod(pairs, len(words)), counts)
         return cells, _Merged(senders, bounds, cell_of)
 
+    def _pooled_cells(self, mail: list[tuple]) -> tuple[np.ndarray, np.ndarray, _Merged]:
+        (words, dish, context, count), asked = self._merged_cells(mail)
+        ordered, place = np.unique(words, return_inverse=True)
+        buckets = self._cell_buckets(ordered, place[dish], place[context])
+        return _cell_records(words[dish], words[context], count), buckets, asked
+
+    def _pooled_words(self, mail: list[tuple]) -> tuple[np.ndarray, np.ndarray, _Merged]:
+        words, asked = _merged_words(mail)
+        return words, self._word_buckets(words["word"]), asked
+
     def _cell_buckets(self, words: np.ndarray, dish: np.ndarray, context: np.ndarray) -> np.ndarray:
         """Keep the cells of a rare word together, so that a bucket has few words to report on.
 
@@ -318,8 +402,7 @@ class _Job:
         return mix(mix(words)) % self.n_tasks
 
     def _to_word_buckets(self, kind: str, sender: int, tallies: np.ndarray) -> Iterator[Letter]:
-        for bucket, own in stretches(self._word_buckets(tallies["word"])):
-            yield letter(bucket, kind, sender, pack(tallies[own]))
+        return self.to_words.send(kind, sender, tallies, self._word_buckets(tallies["word"]))
 
     def _random(self, *place: int) -> np.random.Generator:
         return np.random.default_rng([self.model.seed, *place])
@@ -391,9 +474,9 @@ def _received(mail: list[tuple], layout: np.dtype) -> tuple[list, np.ndarray, np
 
 
 def _merged_words(census: list[tuple]) -> tuple[np.ndarray, _Merged]:
-    """Add up what the cell buckets have reported about each word."""
+    """Add up what the cell buckets have reported about each word, in the order of the words."""
     senders, bounds, records = _received(census, _TALLY)
-    numbers, different = pd.factorize(records["word"])
+    numbers, different = pd.factorize(records["word"], sort=True)
     words = np.empty(len(different), _TALLY)
     words["word"] = different
     for column in ("count", "serving", "hosted"):

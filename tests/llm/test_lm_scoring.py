@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -154,6 +155,16 @@ def test_odd_rows_in_any_layout_and_nothing_is_learned_from_held_out_text(spark)
     )
 
 
+def test_relays_change_no_score(spark):
+    rows = [*ODD_DOCUMENTS[:-1], *((number, prose(number, 150, 200)) for number in range(60))]
+    model = LanguageModel(burn_in=0, samples=2, bucket_bytes=3000)
+    direct, relayed = (
+        in_order(score_documents(documents(spark, rows), F.col("doc_id") > 50, settings).collect())
+        for settings in (model, replace(model, max_direct=1))
+    )
+    assert relayed == direct
+
+
 def test_the_sampler_repeats_itself_when_its_shuffle_files_are_lost(spark):
     docs = documents(spark, [(number, prose(number, 60, 30)) for number in range(30)])
     scored = score_documents(docs, F.col("doc_id") < 5, LanguageModel(burn_in=1, samples=1))
