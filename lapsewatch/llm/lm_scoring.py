@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.corpus import keyed_texts, layout_sample, size_in_bytes
-from lapsewatch.llm.mail import Inbox, Letter, delivered, letter, read_mail
+from lapsewatch.llm.mail import Inbox, Letter, delivered, letter, read_mail, sum_at
 from lapsewatch.llm.parcels import pack, stretches, unpack
 from lapsewatch.llm.routing import MAX_DIRECT, Routing
 from lapsewatch.llm.seating import PitmanYor
@@ -247,7 +247,7 @@ class _Job:
                 seated = deliver(step, ["repeated", "pulls"], counted, sweeps[-1].pulls)
             kind, step = f"tallies {sweep}", partial(self.seat_parent, sweep, totals)
             words = deliver(step, ["census", kind], *{census, self.to_words.forward(kind, seated)})
-            totals = _Totals(*map(sum, zip(*(part for *_, part in words.lookup(_TOTALS_ADDRESS)))))
+            totals = _Totals(*sum_at(_TOTALS_ADDRESS, words))
             pulls = self.to_words.back(kind, seated, "pulls", words, _PULL)
             sweeps.append(_Sweep(seated, words, pulls, totals))
 
@@ -315,7 +315,7 @@ class _Job:
         state["weight"] = pulls["weight"] = words["serving"] - parent.discount * tables
         pulls["appetite"] = self.model.contexts.draw_appetite(words["hosted"], random)
         columns = (words["count"], words["count"] > 0, words["serving"], tables)
-        yield letter(_TOTALS_ADDRESS, "totals", bucket, [int(column.sum()) for column in columns])
+        yield letter(_TOTALS_ADDRESS, "totals", bucket, np.sum(columns, axis=1))
         yield letter(bucket, "state", sweep, pack(state))
         for sender, answer in asked.answer(pulls):
             yield letter(sender, "pulls", bucket, answer)

@@ -28,6 +28,16 @@ def delivered(letters: RDD, n_partitions: int) -> RDD:
     return letters.partitionBy(n_partitions, abs)
 
 
+def sum_at(address: int, delivery: RDD) -> list[int]:
+    """Add up the arrays sent to one address, reading its partition alone; empty without any."""
+
+    def add(letters: Iterable[Letter]) -> list[int]:
+        arrays = [payload for to, (*_, payload) in letters if to == address]
+        return sum(arrays).tolist() if arrays else []
+
+    return delivery.context.runJob(delivery, add, [delivery.partitioner(address)])
+
+
 def read_mail(
     step: Callable[[int, Inbox], Iterable], kinds: Sequence[str], deliveries: Sequence[RDD]
 ) -> RDD:
