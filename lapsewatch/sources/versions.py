@@ -7,6 +7,7 @@ overwritten or deleted, so a stopped job harms no reader and a job can read what
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,15 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """The versions of one output. One writer at a time, any number of readers."""
+    """The versions of one output. One writer at a time, any number of readers.
+
+    The writer may name its last version in ``since``. The older ones are then left out, and the
+    folder is not listed.
+    """
 
     spark: SparkSession
     path: str
+    since: int | None = None
 
     def path_of(self, number: int) -> str:
         """The folder of a version."""
@@ -88,6 +94,11 @@ class VersionedFolder:
         reader = self.spark.read.schema(with_version_column(schema))
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
+    def _is_taken(self, number: int) -> bool:
+        return files.exists(self.spark, self.path_of(number))
+
     def _numbers(self) -> list[int]:
+        if self.since and (recent := list(takewhile(self._is_taken, count(self.since)))):
+            return recent
         names = files.list_names(self.spark, self.path)
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]

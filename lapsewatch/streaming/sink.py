@@ -1,14 +1,14 @@
 """Upserts into Parquet at a cost that follows the batch, not the table."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapsewatch.operators.duplicates import latest_per_key
-from lapsewatch.sources.versions import VersionedFolder
+from lapsewatch.sources.versions import Version, VersionedFolder
 
 # Merges rows from several batches, told apart by ``version``, into one row per key.
 Combine = Callable[[DataFrame], DataFrame]
@@ -38,7 +38,7 @@ def append_only(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
+@dataclass
 class UpsertTable:
     """Each batch is stored as its own version, and reading combines them.
 
@@ -50,10 +50,12 @@ class UpsertTable:
     schema: StructType
     combine: Combine
     fan_in: int = MERGE_FAN_IN
+    _last_written: int | None = field(default=None, init=False)
 
     def write_batch(self, changes: DataFrame, batch: Batch) -> None:
         """Store a micro-batch exactly once, however often a restart replays it."""
-        last = Batch(*self.folder.latest().notes["batch"]) if self.folder.exists() else None
+        newest = next(self._recent().history(), None)
+        last = Batch(*newest.notes["batch"]) if newest else None
         if last and last.stream != batch.stream:
             raise ValueError(
                 f"{self.folder.path} was filled under another checkpoint."
@@ -63,7 +65,7 @@ class UpsertTable:
             # The rows are here already, but the stream saves its state only as they are consumed.
             changes.write.format("noop").mode("append").save()
             return
-        parts = self._commit(changes, batch, 1, self._parts())
+        parts = self._commit(changes, batch, 1, _parts_of(newest))
         while len(parts) >= self.fan_in and parts[-self.fan_in].batches == parts[-1].batches:
             older, merged = parts[: -self.fan_in], parts[-self.fan_in :]
             batches = sum(part.batches for part in merged)
@@ -78,19 +80,29 @@ class UpsertTable:
         return [self.folder.path_of(part.version) for part in self._parts()]
 
     def _parts(self) -> list[_Part]:
-        last = next(self.folder.history(), None)
-        if last is None:
-            return []
-        return [*map(_Part._make, last.notes["older"]), _Part(last.number, last.notes["batches"])]
+        return _parts_of(next(self.folder.history(), None))
+
+    def _recent(self) -> VersionedFolder:
+        """The writer's view, which lists all versions for a stream's first batch only."""
+        return replace(self.folder, since=self._last_written)
 
     def _commit(
         self, rows: DataFrame, batch: Batch, batches: int, older: list[_Part]
     ) -> list[_Part]:
-        with self.folder.new_version(batch=batch, batches=batches, older=older) as path:
+        with self._recent().new_version(batch=batch, batches=batches, older=older) as path:
             rows.write.parquet(path)
-        return self._parts()
+        written = self._recent().latest()
+        self._last_written = written.number
+        return _parts_of(written)
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         paths = [self.folder.path_of(part.version) for part in parts]
         rows = self.folder.read_parquet(paths, self.schema)
         return (self.combine(rows) if len(paths) > 1 else rows).select(*self.schema.names)
+
+
+def _parts_of(version: Version | None) -> list[_Part]:
+    if version is None:
+        return []
+    older = map(_Part._make, version.notes["older"])
+    return [*older, _Part(version.number, version.notes["batches"])]

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from lapsewatch.plain_sql import plain_sql
 from lapsewatch.plans import loading
 from lapsewatch.plans.inputs import stored_mart
 from lapsewatch.session import small_frame
+from lapsewatch.sources import files
 from lapsewatch.streaming import activity, alerts, scoring
 from lapsewatch.streaming.runtime import Pace
 from lapsewatch.streaming.sink import Batch, UpsertTable, append_only, newest_wins
@@ -194,3 +196,15 @@ def test_merging_recent_batches_leaves_older_files_alone(spark, outputs):
         table.write_batch(spark.range(number, number + 1, numPartitions=1), Batch("s", number))
         oldest.append(table.live_paths()[0])
     assert len(set(oldest[3:])) == 1 and sorted(table.read().collect()) == list(zip(range(7)))
+
+
+def test_a_running_stream_lists_no_versions_and_skips_leftovers(spark, outputs, monkeypatch):
+    folder = outputs.table_folder("t")
+    table = UpsertTable(folder, spark.range(0).schema, append_only, fan_in=2)
+    table.write_batch(spark.range(1), Batch("s", 0))
+    spark.range(99, 100).write.parquet(folder.next_path())
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", Mock(side_effect=AssertionError))
+        for number in (1, 1, 2):
+            table.write_batch(spark.range(number, number + 1), Batch("s", number))
+    assert sorted(table.read().collect()) == list(zip(range(3)))
