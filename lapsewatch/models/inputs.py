@@ -21,7 +21,7 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
 PREFERRED_TASKS = 8
 
-# No task, and no final result, takes more than this many partial sums.
+# No task takes more than this many partial sums.
 MERGE_FAN_IN = 64
 
 
@@ -106,19 +106,27 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
 def sum_over_batches(
     rows: DataFrame, tasks: int, length: int, term: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:
-    """Add up a vector per batch of rows in one pass; only sums of this ``length`` leave a task."""
+    """Add up a vector per batch of rows in one pass; only sums of this ``length`` leave a task.
+
+    The executors merge them in a fixed order, so a pass returns one vector however many tasks ran.
+    """
     share_package(rows.sparkSession)
 
-    def summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [sum(vectors, np.zeros(length)).tobytes()]})
+    def summed(vectors: Iterator[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"sums": [sum(vectors, np.zeros(length)).tobytes()]})
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield summed(map(term, batches))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed(np.frombuffer(part.as_py()) for batch in batches for part in batch["sums"])
+        yield summed(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
 
-    partial_sums = rows.mapInArrow(lambda batches: summed(map(term, batches)), "sums binary")
-    while tasks > MERGE_FAN_IN:
+    partial_sums = rows.mapInArrow(of_task, "sums binary")
+    while tasks > 1:
         tasks = math.ceil(tasks / MERGE_FAN_IN)
-        partial_sums = partial_sums.repartition(tasks).mapInArrow(merge, "sums binary")
+        numbered = partial_sums.withColumn("task", F.spark_partition_id())
+        gathered = numbered.repartitionById(tasks, F.col("task") % tasks)
+        partial_sums = gathered.sortWithinPartitions("task").mapInArrow(merge, "sums binary")
     return sum((np.frombuffer(row.sums) for row in partial_sums.collect()), np.zeros(length))
 
 
