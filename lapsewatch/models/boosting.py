@@ -7,12 +7,14 @@ and bin, and only these histograms leave them.
 Growing one tree after the other would take a pass over all rows for every level of every tree.
 Instead, as many trees grow at a time as they are deep, each one level behind the one before, and a
 pass deepens them all. So the upper splits of a tree are chosen a few small steps early, while its
-lowest splits and its leaves are fitted to the residuals of all trees before it.
+lowest splits and its leaves are fitted to the residuals of all trees before it. Rows that reach the
+same node in every growing tree are summed together, so a pass counts each of their bins only once.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ ROWS_FOR_EDGES = 20_000
 # The stored log odds are brought up to date whenever so many trees have been finished.
 TREES_PER_CHECKPOINT = 32
 
+# A block joins this many Arrow batches, so that its rows far outnumber its histogram's cells.
+BATCHES_PER_BLOCK = 6
+
 _BLOCKS = "numbers binary, slots binary, labels binary, draws binary, log_odds binary"
 
 
@@ -53,12 +58,15 @@ class Tree:
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The node that each row reaches on the lowest level, counted from the left."""
-        column, low, high = np.reshape(self.splits, (-1, 3)).T
-        rows, node = np.arange(len(bins)), np.zeros(len(bins), int)
-        for _ in range(self.depth):
-            own = bins[rows, column[node]]
-            node = 2 * node + 1 + ((low[node] <= own) & (own <= high[node]))
-        return node - len(self.splits)
+        node = np.zeros(len(bins), np.min_scalar_type(len(self.splits)))
+        for level in range(self.depth):
+            goes_right, first = np.zeros(len(bins), bool), 2**level - 1
+            for index, (column, low, high) in enumerate(self.splits[first : 2 * first + 1]):
+                if low <= high:
+                    own = bins[:, column]
+                    goes_right |= (node == index) & (low <= own) & (own <= high)
+            node = node + node + goes_right
+        return node.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -73,7 +81,7 @@ class BoostedScorer:
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
         def log_odds(numbers: pa.Array, slot_ids: pa.Array) -> pa.Array:
-            bins = np.hstack([_binned(as_matrix(numbers), self.edges), as_matrix(slot_ids) + 1])
+            bins = _binned(numbers, slot_ids, self.edges, shape)
             return pa.array(self.prior_log_odds + _added_by(self.trees, bins, self.learning_rate))
 
         share_package(encoded.sparkSession)
@@ -104,10 +112,11 @@ class BoostingLearner:
     min_leaf_weight: float = 1.0
 
     def fit(self, train: TrainingSet) -> BoostedScorer:
-        edges, grid = _bin_edges(train), _Grid(train.shape)
+        edges = _bin_edges(train)
+        grid = _Grid(train.shape, edges)
         # Half a row stands in for an absent class, so that the log odds are finite.
         prior = math.log(max(train.positives, 0.5) / max(train.size - train.positives, 0.5))
-        blocks, in_blocks = _stored_blocks(train.rows, edges, prior), 0
+        blocks, in_blocks = _stored_blocks(train, edges, prior), 0
         random, width = np.random.default_rng(self.seed), train.shape.width
         n_tried = max(round(self.input_share * width), 1)
         trees = [Tree(random.permutation(width)[:n_tried].tolist()) for _ in range(self.rounds)]
@@ -116,7 +125,7 @@ class BoostingLearner:
         for newest in range(self.rounds + self.max_depth - 1):
             growing = slice(max(newest - self.max_depth + 1, 0), newest + 1)
             if growing.start - in_blocks == TREES_PER_CHECKPOINT:
-                blocks = self._advanced(blocks, trees[in_blocks : growing.start])
+                blocks = self._advanced(blocks, grid, trees[in_blocks : growing.start])
                 in_blocks = growing.start
             finished = trees[in_blocks : growing.start]
             seeded = list(zip(trees[growing], row_seeds[growing]))
@@ -138,25 +147,29 @@ class BoostingLearner:
         growing: Sequence[tuple[Tree, np.uint64]],
     ) -> list[np.ndarray]:
         """For each growing tree, the gradients and curvatures of its rows by node and bin."""
-        sizes = [2**tree.depth * grid.size for tree, _ in growing]
+        widths = [2**tree.depth for tree, _ in growing]
+        sizes = [width * grid.size for width in widths]
 
         def of_block(block: "_Block") -> np.ndarray:
             log_odds = block.log_odds + _added_by(finished, block.bins, self.learning_rate)
-            chances, sums = np.exp(-np.logaddexp(0, -log_odds)), []
-            for (tree, row_seed), size in zip(growing, sizes):
-                drawn = _uniform(block.draws, row_seed) < self.row_share
-                bins = block.bins[drawn]
-                cells = (tree.route(bins)[:, None] * grid.size + grid.starts + bins).ravel()
-                for values in (chances - block.labels, chances * (1 - chances)):
-                    sums.append(np.bincount(cells, values[drawn].repeat(bins.shape[1]), size))
-            return np.concatenate(sums)
-
-        sums = sum_over_batches(
-            blocks, tasks, 2 * sum(sizes), lambda batch: sum(map(of_block, _Block.each_of(batch)))
-        )
+            chances = np.exp(-np.logaddexp(0, -log_odds))
+            group, members = _groups([self._nodes(block, *seeded) for seeded in growing], widths)
+            values = (chances - block.labels, chances * (1 - chances))
+            by_group = grid.histograms(block.bins, group, values)
+            return np.concatenate([(member @ by_group).ravel() for member in members])
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(map(of_block, _Block.each_of(batch, grid.bin_type)))
+
+        sums = sum_over_batches(blocks, tasks, 2 * sum(sizes), of_batch)
         per_tree = np.split(sums, 2 * np.cumsum(sizes)[:-1])
         return [histogram.reshape(2, -1, grid.size) for histogram in per_tree]
 
+    def _nodes(self, block: "_Block", tree: Tree, row_seed: np.uint64) -> np.ndarray:
+        """Each row's node on the tree's lowest level, or -1 if the tree did not draw the row."""
+        drawn = _uniform(block.draws, row_seed) < self.row_share
+        return np.where(drawn, tree.route(block.bins), -1)
+
     def _deepen(self, tree: Tree, histogram: np.ndarray, grid: "_Grid") -> np.ndarray:
         """Split the lowest nodes where it helps most, and return the gain of each input."""
         left, right = grid.both_sides(histogram)
@@ -179,12 +192,12 @@ class BoostingLearner:
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + self.penalty)
 
-    def _advanced(self, blocks: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    def _advanced(self, blocks: DataFrame, grid: "_Grid", trees: Sequence[Tree]) -> DataFrame:
         def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 log_odds = [
                     (block.log_odds + _added_by(trees, block.bins, self.learning_rate)).tobytes()
-                    for block in _Block.each_of(batch)
+                    for block in _Block.each_of(batch, grid.bin_type)
                 ]
                 yield batch.drop_columns("log_odds").append_column("log_odds", pa.array(log_odds))
 
@@ -198,16 +211,29 @@ class _Grid:
     slot, and is split into one slot and the rest, just as that slot's indicator would be.
     """
 
-    def __init__(self, shape: InputShape) -> None:
-        sizes = [BINS_PER_NUMBER] * shape.numbers + [count + 1 for count in shape.slot_counts]
-        self.width, self.size = shape.width, sum(sizes)
-        self.starts = np.cumsum([0, *sizes[:-1]])
+    def __init__(self, shape: InputShape, edges: Sequence[Sequence[float]]) -> None:
+        sizes = [count + 1 for count in (*map(len, edges), *shape.slot_counts)]
+        self.width, self.size, self._sizes = shape.width, sum(sizes), sizes
+        self.starts, self.bin_type = np.cumsum([0, *sizes[:-1]]), _bin_type(shape)
         self._column = np.repeat(np.arange(len(sizes)), sizes)
         self._bin = np.arange(self.size) - self.starts[self._column]
         self._is_number = self._column < shape.numbers
         self.inputs = np.where(self._is_number, self._column, -1)
         self.inputs[~self._is_number & (self._bin > 0)] = np.arange(shape.numbers, shape.width)
 
+    def histograms(
+        self, bins: np.ndarray, group: np.ndarray, values: tuple[np.ndarray, np.ndarray]
+    ) -> np.ndarray:
+        """The sums of both ``values`` by group of rows and bin."""
+        # As one complex number, both values are added in a single sweep over a column.
+        paired, groups = values[0] + 1j * values[1], int(group.max()) + 1
+        sums, cells = np.zeros((self.size, groups), complex), np.empty_like(group)
+        for column, start, size in zip(bins.T, self.starts, self._sizes):
+            np.multiply(column, groups, out=cells, dtype=cells.dtype)
+            cells += group
+            np.add.at(sums[start : start + size].reshape(-1), cells, paired)
+        return np.stack([sums.real.T, sums.imag.T])
+
     def both_sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sums that each split would send left and right."""
         running = histogram.cumsum(axis=-1)
@@ -224,7 +250,7 @@ class _Grid:
 
 @dataclass(frozen=True)
 class _Block:
-    """Some thousand binned rows."""
+    """Some ten thousand binned rows, whose bins lie in memory column by column."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -232,42 +258,73 @@ class _Block:
     log_odds: np.ndarray
 
     @classmethod
-    def each_of(cls, batch: pa.RecordBatch) -> Iterator["_Block"]:
+    def each_of(cls, batch: pa.RecordBatch, kind: np.dtype) -> Iterator["_Block"]:
         for row in zip(*batch.columns):
-            types = (np.uint8, np.int32, np.int8, np.uint64, float)
-            numbers, slots, *per_row = map(np.frombuffer, (cell.as_py() for cell in row), types)
-            size = len(per_row[0])
-            yield cls(np.hstack([numbers.reshape(size, -1), slots.reshape(size, -1) + 1]), *per_row)
+            cells = (cell.as_buffer() for cell in row)
+            types = (np.uint8, kind, np.int8, np.uint64, float)
+            numbers, slots, *per_row = map(np.frombuffer, cells, types)
+            yield cls(np.concatenate([numbers, slots]).reshape(-1, len(per_row[0])).T, *per_row)
 
 
 def _bin_edges(train: TrainingSet) -> list[list[float]]:
-    sample = train.rows.orderBy("draw").limit(ROWS_FOR_EDGES).select("numeric_values").toArrow()
+    # The last draw that counts is found first, so that tasks hand on only the chosen rows' numbers.
+    draws = train.rows.select("draw").orderBy("draw").limit(ROWS_FOR_EDGES)
+    chosen = train.rows.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0])
+    sample = chosen.orderBy("draw").limit(ROWS_FOR_EDGES).select("numeric_values").toArrow()
     shares = np.arange(1, BINS_PER_NUMBER) / BINS_PER_NUMBER
     columns = as_matrix(sample["numeric_values"].combine_chunks()).T
     return [np.unique(np.quantile(values, shares, method="lower")).tolist() for values in columns]
 
 
-def _binned(numbers: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
-    bins = np.empty(numbers.shape, np.uint8)
-    for column, own_edges in enumerate(edges):
-        bins[:, column] = np.searchsorted(own_edges, numbers[:, column])
-    return bins
+def _bin_type(shape: InputShape) -> np.dtype:
+    return np.min_scalar_type(max((BINS_PER_NUMBER, *shape.slot_counts)))
+
+
+def _binned(
+    numbers: pa.Array, slot_ids: pa.Array, edges: Sequence[Sequence[float]], shape: InputShape
+) -> np.ndarray:
+    by_column = np.empty((shape.numbers + len(shape.slot_counts), len(numbers)), _bin_type(shape))
+    for bins, own_edges, values in zip(by_column, edges, as_matrix(numbers).T):
+        bins[:] = np.searchsorted(own_edges, values)
+    by_column[shape.numbers :] = as_matrix(slot_ids).T + 1
+    return by_column.T
+
+
+def _stored_blocks(train: TrainingSet, edges: Sequence[Sequence[float]], prior: float) -> DataFrame:
+    shape = train.shape
 
+    def arrays_of(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        by_column = _binned(batch["numeric_values"], batch["slot_ids"], edges, shape).T
+        return {
+            "numbers": by_column[: shape.numbers].astype(np.uint8),
+            "slots": by_column[shape.numbers :],
+            "labels": batch["label"].to_numpy().astype(np.int8),
+            "draws": batch["draw"].to_numpy(),
+            "log_odds": np.full(len(batch), prior),
+        }
 
-def _stored_blocks(rows: DataFrame, edges: Sequence[Sequence[float]], prior: float) -> DataFrame:
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = {
-                "numbers": _binned(as_matrix(batch["numeric_values"]), edges),
-                "slots": as_matrix(batch["slot_ids"]),
-                "labels": batch["label"].to_numpy().astype(np.int8),
-                "draws": batch["draw"].to_numpy(),
-                "log_odds": np.full(len(batch), prior),
-            }
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
-
-    share_package(rows.sparkSession)
-    return materialize(rows.mapInArrow(to_blocks, _BLOCKS))
+        arrays = map(arrays_of, batches)
+        while parts := list(islice(arrays, BATCHES_PER_BLOCK)):
+            joined = {name: np.hstack([part[name] for part in parts]) for name in parts[0]}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in joined.items()})
+
+    share_package(train.rows.sparkSession)
+    return materialize(train.rows.mapInArrow(to_blocks, _BLOCKS))
+
+
+def _groups(
+    nodes: Sequence[np.ndarray], widths: Sequence[int]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Number the combinations of nodes that rows reach, and mark those that each node holds."""
+    group = np.zeros(len(nodes[0]), np.intp)
+    for own, width in zip(nodes, widths):
+        codes = group * (width + 1) + own + 1
+        group = (np.cumsum(np.bincount(codes) > 0) - 1)[codes]
+    example = np.empty(group.max() + 1, np.intp)
+    example[group] = np.arange(len(group))
+    marks = (np.arange(width)[:, None] == own[example] for own, width in zip(nodes, widths))
+    return group, [mark.astype(float) for mark in marks]
 
 
 def _added_by(trees: Sequence[Tree], bins: np.ndarray, learning_rate: float) -> np.ndarray:
