@@ -1,5 +1,6 @@
 """Assembly of the feature table from its column groups."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -75,13 +76,18 @@ FEATURE_COLUMNS = tuple(name for name in MART_COLUMNS if name not in labels.COLU
 ELIGIBILITY_COUNTS = ("txn_count_90d", "app_login_count_90d", "active_products_count")
 ELIGIBLE = f"greatest({', '.join(ELIGIBILITY_COUNTS)}) > 0"
 
+# Spark sizes tasks by their shuffled input, which is far smaller than the rows made from it. So
+# many finished rows, with the sorts behind them, still fit in a task's memory.
+MAX_ROWS_PER_TASK = 200_000
+
 
 def client_features(
     tables: BankTables, snapshots: Sequence[date], columns: Sequence[str] = MART_COLUMNS
 ) -> DataFrame:
     """The keys and ``columns`` for every client at every snapshot after their registration."""
-    anchors = spine.client_spine(tables.read(schemas.CLIENTS), snapshots)
-    return _measured(anchors, KEYS, tables, snapshots, columns)
+    clients = tables.read(schemas.CLIENTS)
+    anchors = spine.client_spine(clients, snapshots)
+    return _measured(anchors, KEYS, tables, snapshots, columns, _tasks_for(clients, snapshots))
 
 
 def with_features(
@@ -125,12 +131,21 @@ def snapshots_seeing(
     return [snapshot for snapshot in snapshots if is_affected(snapshot)]
 
 
+def _tasks_for(clients: DataFrame, snapshots: Sequence[date]) -> int | None:
+    """The tasks that the clients' rows need, or ``None`` if Spark's own choice is enough."""
+    if len(snapshots) < 2:
+        return None
+    tasks = math.ceil(clients.count() * len(snapshots) / MAX_ROWS_PER_TASK)
+    return tasks if tasks > clients.sparkSession.sparkContext.defaultParallelism else None
+
+
 def _measured(
     anchors: DataFrame,
     kept: Sequence[str],
     tables: BankTables,
     snapshots: Sequence[date],
     columns: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Only the tables, date ranges and aggregates behind the requested columns enter the plan."""
     unknown = sorted(set(columns) - set(MART_COLUMNS))
@@ -144,7 +159,7 @@ def _measured(
         if measures:
             groups.append((source.events(tables.read(source.table)), measures))
     outputs = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
-    return attach_measures(anchors, snapshots, groups).selectExpr(*kept, *outputs)
+    return attach_measures(anchors, snapshots, groups, tasks).selectExpr(*kept, *outputs)
 
 
 def _inputs_of(columns: Iterable[str]) -> set[str]:

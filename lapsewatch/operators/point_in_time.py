@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import CLIENT, KEYS
+from lapsewatch.columns import CLIENT, KEYS, SNAPSHOT
 from lapsewatch.operators.measures import Measure
 from lapsewatch.operators.periods import Periods
 
@@ -15,27 +15,33 @@ def attach_measures(
     rows: DataFrame,
     snapshots: Sequence[date],
     groups: Iterable[tuple[DataFrame, Mapping[str, Measure]]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to ``rows``, keyed by client and snapshot, the measures of each group of events.
 
     Events have a ``client_id`` and a ``day``. They are first aggregated per client and period, with
-    map-side combining, so even the busiest client shrinks to a number of rows set by the calendar.
-    Only those rows are gathered by client. They are copied to the snapshots that see them after
-    that shuffle and merged in place, so the copies never cross the network.
+    map-side combining, so even the busiest client shrinks to a number of rows set by the calendar
+    and by the distinct values that are counted. Only those rows are gathered by client. They are
+    copied to the snapshots that see them after that shuffle, and merged and joined in place, so
+    neither the copies nor the finished measures cross the network. That last step has ``tasks``
+    partitions, or as many as Spark chooses from the size of the shuffle.
     """
+    # Spark would shuffle both sides again if the snapshot were a join key. As a plain condition it
+    # is tested among one client's rows, of which the measures have at most one per snapshot.
+    same_row = F.expr(f"{CLIENT} = measured_client AND datediff({SNAPSHOT}, measured_at) = 0")
     joined, filled = rows, {}
     for index, (events, measures) in enumerate(groups):
-        group = f"group_{index}"
-        measured = _measure_at_snapshots(events, snapshots, measures).toDF(*KEYS, group)
+        group, keys = f"group_{index}", ("measured_client", "measured_at")
+        measured = _measure_at_snapshots(events, snapshots, measures, tasks).toDF(*keys, group)
         # Size estimates miss the copies per snapshot, so a small source file invites a broadcast.
-        joined = joined.join(measured.hint("merge"), KEYS, "left")
+        joined = joined.join(measured.hint("merge"), same_row, "left").drop(*keys)
         empty = ", ".join(f"{measure.when_empty} AS {name}" for name, measure in measures.items())
         filled[group] = F.expr(f"coalesce({group}, struct({empty}))")
     return joined.withColumns(filled).selectExpr(*rows.columns, *(f"{name}.*" for name in filled))
 
 
 def _measure_at_snapshots(
-    events: DataFrame, snapshots: Sequence[date], measures: Mapping[str, Measure]
+    events: DataFrame, snapshots: Sequence[date], measures: Mapping[str, Measure], tasks: int | None
 ) -> DataFrame:
     """One row per client and snapshot that sees an event, with the measures in a struct.
 
@@ -62,8 +68,9 @@ def _measure_at_snapshots(
         [CLIENT, "period", *extra_key],
         {name: call for call, name in in_period.items()},
     )
+    by_client = per_period.repartition(tasks, CLIENT) if tasks else per_period.repartition(CLIENT)
     per_window = _aggregate(
-        per_period.repartition(CLIENT, *extra_key).select("*", periods.snapshots_of("period")),
+        by_client.select("*", periods.snapshots_of("period")),
         [*KEYS, *extra_key],
         {
             name: f"{part.function}({in_period[part.call]}) {periods.only_within(part.span)}"

@@ -16,8 +16,8 @@ from lapsewatch.sources.versions import Version, VersionedFolder, with_version_c
 
 
 def write_by_snapshot(rows: DataFrame, path: str) -> None:
-    """Write a folder per snapshot, in files of even size rather than one per task and snapshot."""
-    rows.hint("rebalance", SNAPSHOT).write.partitionBy(SNAPSHOT).parquet(path)
+    """Write a folder per snapshot. The wide rows are not shuffled: each task writes its own."""
+    rows.write.partitionBy(SNAPSHOT).parquet(path)
 
 
 @dataclass(frozen=True)

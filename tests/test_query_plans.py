@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -29,10 +30,20 @@ def operators(plan: str) -> list[str]:
 def test_the_mart_scans_each_table_once_and_stays_in_generated_code(spark, data_dir):
     used = operators(physical_plan(FROM_SOURCES.rows(spark, data_dir)))
     assert used.count("Scan") == 7
-    assert used.count("Exchange") == 1 + 3 * 6
+    assert used.count("Exchange") == 1 + 2 * 6
     assert not [name for name in used if re.search("Broadcast|Cartesian|Python|Object", name)]
 
 
+def test_a_large_mart_gets_more_tasks_but_no_more_shuffles(spark, data_dir, mart, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr("lapsewatch.features.mart.MAX_ROWS_PER_TASK", 1000)
+    rows = FROM_SOURCES.rows(spark, data_dir)
+    plan = physical_plan(rows)
+    assert operators(plan).count("Exchange") == 1 + 2 * 6
+    assert len(re.findall(r"hashpartitioning\(client_id#\d+L, 11\)", plan)) == 1 + 6
+    assert Counter(rows.collect()) == Counter(mart.collect())
+
+
 def test_a_feature_group_reads_only_its_dates_and_columns(spark, data_dir):
     plan = physical_plan(features.transaction_mix_features(spark, data_dir))
     assert operators(plan).count("Scan") == 2
