@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+import threading
 from collections import Counter
 from datetime import date
 
@@ -16,9 +17,12 @@ from lapsewatch.plans.inputs import FROM_SOURCES, predictions_in_use
 from lapsewatch.sources.outputs import Outputs
 from lapsewatch.sources.tables import BankTables
 
+# Standard output is redirected for all threads at once, and jobs store steps from several.
+EXPLAINING = threading.Lock()
+
 
 def physical_plan(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with EXPLAINING, contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 
