@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.expressions import constant, sigmoid
+from lapsewatch.functions.expressions import constant, sigmoid, unfused
 from lapsewatch.models.inputs import InputShape, TrainingSet, as_matrix, sum_over_batches
 from lapsewatch.session import share_package
 from lapsewatch.sources import files
@@ -47,21 +47,32 @@ class LogisticScorer:
     weights: list[float]
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
+        return self.score_with_terms(encoded, shape, output).drop("feature_terms")
+
+    def score_with_terms(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
+        """Also add ``feature_terms``: each feature's part of the log odds, numeric ones first."""
         intercept = F.lit(self.weights[-1])
-        log_odds = F.aggregate(self.feature_terms(shape), intercept, lambda sum_, term: sum_ + term)
-        return encoded.withColumn(output, sigmoid(log_odds))
+        log_odds = F.aggregate("feature_terms", intercept, lambda sum_, term: sum_ + term)
+        return self._with_terms(encoded, shape).withColumn(output, sigmoid(log_odds))
 
-    def feature_terms(self, shape: InputShape) -> Column:
-        """What each feature, numeric ones first, adds to the log odds of an encoded row."""
+    def _with_terms(self, encoded: DataFrame, shape: InputShape) -> DataFrame:
         weights = constant(self.weights, "array<double>")
         offsets = constant(shape.slot_offsets, "array<int>")
-        return F.concat(
-            F.transform("numeric_values", lambda value, index: value * weights[index]),
+        terms = F.concat(
+            F.transform("model_inputs.numeric_values", lambda value, index: value * weights[index]),
             F.transform(
-                "slot_ids",
+                "model_inputs.slot_ids",
                 lambda slot, index: F.when(slot < 0, 0.0).otherwise(weights[offsets[index] + slot]),
             ),
         )
+        # Lambdas would interpret the encoding value by value; behind a generator it is compiled.
+        inputs = F.explode_outer(F.array(F.struct("numeric_values", "slot_ids")))
+        return (
+            encoded.withColumn("numeric_values", unfused(F.col("numeric_values")))
+            .withColumn("model_inputs", inputs)
+            .withColumn("feature_terms", terms)
+            .drop("model_inputs")
+        )
 
     def importances(self) -> list[float]:
         return [abs(weight) for weight in self.weights[:-1]]

@@ -21,17 +21,18 @@ def top_reasons(model: ChurnModel, rows: DataFrame, threshold: float, reasons: i
         averages[feature] += share * weight_of[slot]
 
     contributions = F.zip_with(
-        scorer.feature_terms(preprocessor.shape),
+        "feature_terms",
         constant(list(averages.values()), "array<double>"),
         lambda term, average: term - average,
     )
     names = constant(preprocessor.features, "array<string>").alias("feature")
     pairs = F.arrays_zip(contributions.alias("contribution"), names)
     strongest = F.slice(F.sort_array(pairs, asc=False), 1, reasons)
+    # An inner explode would add a check that encodes, scores and ranks every row over again.
     return (
-        scorer.score(preprocessor.encode(rows), preprocessor.shape, "score")
+        scorer.score_with_terms(preprocessor.encode(rows), preprocessor.shape, "score")
         .select(*KEYS, "score", F.when(F.col("score") >= threshold, strongest).alias("strongest"))
-        .select("*", F.posexplode("strongest").alias("index", "reason"))
+        .select("*", F.posexplode_outer("strongest").alias("index", "reason"))
         .where("reason.contribution > 0")
         .selectExpr(
             *KEYS, "score", "index + 1 AS reason_rank", "reason.feature", "reason.contribution"
