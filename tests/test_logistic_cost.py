@@ -45,6 +45,22 @@ def test_a_logistic_fit_does_not_shuffle_the_training_rows(rows, passes):
     assert passes and not [plan for plan in passes if "Exchange" in plan]
 
 
+def test_a_pass_returns_only_one_triangle_of_the_hessian(rows, monkeypatch):
+    lengths = set()
+
+    def recorded(*arguments):
+        sums = sum_over_batches(*arguments)
+        lengths.add(len(sums))
+        return sums
+
+    monkeypatch.setattr(logistic, "sum_over_batches", recorded)
+    slots = "array(int(client_id % 8)) AS slot_ids"
+    encoded = rows.selectExpr("*", "array(signal) AS numeric_values", slots)
+    with cached_training_set(encoded, InputShape(1, (8,))) as training_set:
+        logistic.LogisticLearner().fit(training_set)
+    assert lengths == {1 + 2 * 10 + 10 * 11 // 2}
+
+
 @pytest.mark.parametrize("own_axis_slots", [20, 1024])
 def test_the_hessian_equals_that_of_spelt_out_rows(monkeypatch, own_axis_slots):
     monkeypatch.setattr(logistic, "OWN_AXIS_SLOTS", own_axis_slots)
