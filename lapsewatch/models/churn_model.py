@@ -111,17 +111,14 @@ class ChurnModel:
 def fit_models(train: DataFrame, names: Sequence[str]) -> list[ChurnModel]:
     """Fit models side by side on stored feature rows; they share one preprocessing.
 
-    Only the forest draws rows by their position, so only it has them laid out by key and cached.
+    Only the forest draws rows by their position, so only it has them laid out by key.
     """
     preprocessor = Preprocessor.fit(train)
     encoded = preprocessor.encode(train)
     with cached_training_set(encoded, preprocessor.shape) as by_key:
         if not by_key.size:
             raise ValueError("There are no training rows")
-        fits = (
-            partial(LEARNERS[name].fit, by_key if name == FOREST else by_key.in_place(encoded))
-            for name in names
-        )
+        fits = (partial(LEARNERS[name].fit, by_key.in_place()) for name in names)
         scorers = run_together(train.sparkSession, *fits)
     return [ChurnModel(name, preprocessor, scorer) for name, scorer in zip(names, scorers)]
 

@@ -39,8 +39,7 @@ class ForestLearner:
     parameters: Mapping[str, Any]
 
     def fit(self, train: TrainingSet) -> ForestScorer:
-        vectors = train.shape.with_vector(train.rows).select("label", "features")
-        return ForestScorer(RandomForestRegressor(**self.parameters).fit(vectors))
+        return ForestScorer(RandomForestRegressor(**self.parameters).fit(train.vectors_by_key()))
 
     def load(self, spark: SparkSession, path: str) -> ForestScorer:
         reader = RandomForestRegressionModel.read().session(spark)

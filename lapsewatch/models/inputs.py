@@ -64,7 +64,7 @@ class InputShape:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows in at most ``tasks`` partitions.
+    """The ``encoded`` rows, as ``rows`` in at most ``tasks`` partitions.
 
     They have ``numeric_values``, ``slot_ids``, a 0/1 ``label`` and ``draw``, a hash of their key.
     """
@@ -74,10 +74,20 @@ class TrainingSet:
     size: int
     positives: int
     tasks: int
+    encoded: DataFrame
 
-    def in_place(self, encoded: DataFrame) -> "TrainingSet":
+    def in_place(self) -> "TrainingSet":
         """The same set, read straight from its ``encoded`` rows without a shuffle or a cache."""
-        return replace(self, rows=_with_draw(_narrow(encoded)).coalesce(self.tasks))
+        return replace(self, rows=_with_draw(_narrow(self.encoded)).coalesce(self.tasks))
+
+    def vectors_by_key(self) -> DataFrame:
+        """``label`` and ``features`` for Spark ML, laid out by the number of rows and their keys.
+
+        The vectors are made once, ahead of the shuffle, whose files then serve every scan. That
+        leaves the cache to the learner's own copy of the rows.
+        """
+        vectors = self.shape.with_vector(_narrow(self.encoded)).select(*KEYS, "label", "features")
+        return _by_key(vectors, self.tasks).drop(*KEYS)
 
 
 @contextmanager
@@ -90,10 +100,9 @@ def cached_training_set(encoded: DataFrame, shape: InputShape) -> Iterator[Train
     size, positives = encoded.selectExpr("count(*)", f"coalesce(sum({TARGET}), 0)").first()
     worthwhile = min(PREFERRED_TASKS, size // MIN_ROWS_PER_TASK)
     tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), worthwhile, 1)
-    laid_out = _narrow(encoded).repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
-    rows = _with_draw(laid_out).persist()
+    rows = _with_draw(_by_key(_narrow(encoded), tasks)).persist()
     try:
-        yield TrainingSet(rows, shape, size, positives, tasks)
+        yield TrainingSet(rows, shape, size, positives, tasks, encoded)
     finally:
         rows.unpersist()
 
@@ -134,5 +143,9 @@ def _narrow(encoded: DataFrame) -> DataFrame:
     return encoded.selectExpr(*KEYS, "numeric_values", "slot_ids", f"{TARGET} AS label")
 
 
+def _by_key(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
+
+
 def _with_draw(narrow: DataFrame) -> DataFrame:
     return narrow.withColumn("draw", F.xxhash64(*KEYS)).drop(*KEYS)
