@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.columns import KEYS, SCORE, TARGET, require_columns
+from lapsewatch.columns import KEYS, SCORE, SNAPSHOT, TARGET, require_columns
 from lapsewatch.features.segments import DISSATISFIED, SHARP_DROP
 from lapsewatch.functions.expressions import first_match
 from lapsewatch.functions.scores import single_score
@@ -94,20 +94,19 @@ def segment_customers(
     scored = single_score(predictions, preferred_model).select(*known, SCORE)
     match_on = [name for name in known if name in mart.columns]
     shown = [name for name in described_by if name in mart.columns]
-    descriptions = mart.select(*match_on, *shown).dropDuplicates(KEYS)
+    ranked = with_risk_segments(scored)
+    scored_dates = F.broadcast(ranked.select(SNAPSHOT).distinct())
+    at_scored_dates = mart.select(*match_on, *shown).join(scored_dates, SNAPSHOT, "left_semi")
+    descriptions = at_scored_dates.dropDuplicates(KEYS)
 
     applies = [F.expr(f"{AT_RISK} AND ({playbook.condition})") for playbook in PLAYBOOKS]
     segments, _, actions = zip(*PLAYBOOKS)
-    return (
-        with_risk_segments(scored)
-        .join(descriptions.hint("merge"), match_on, "left")
-        .select(
-            *scored.columns,
-            *shown,
-            "risk_segment",
-            first_match(zip(applies, segments), STANDARD_MONITORING).alias("business_segment"),
-            first_match(zip(applies, actions), NO_ACTION).alias("recommended_action"),
-        )
+    return ranked.join(descriptions.hint("merge"), match_on, "left").select(
+        *scored.columns,
+        *shown,
+        "risk_segment",
+        first_match(zip(applies, segments), STANDARD_MONITORING).alias("business_segment"),
+        first_match(zip(applies, actions), NO_ACTION).alias("recommended_action"),
     )
 
 
