@@ -17,7 +17,7 @@ from lapsewatch.sources.versions import Version, VersionedFolder, with_version_c
 
 def write_by_snapshot(rows: DataFrame, path: str) -> None:
     """Write a folder per snapshot. The wide rows are not shuffled: each task writes its own."""
-    rows.write.partitionBy(SNAPSHOT).parquet(path)
+    rows.write.partitionBy(SNAPSHOT).parquet(path, compression="zstd")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """What it takes to store rows by snapshot."""
 
+import pyarrow.parquet as pq
+
 from lapsewatch.sources.snapshot_table import write_by_snapshot
 
 
@@ -19,3 +21,10 @@ def test_rows_are_stored_by_snapshot_without_a_shuffle(spark, tmp_path):
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(path))
     assert [len(job.stageIds) for job in jobs] == [1]
+
+
+def test_snapshots_are_compressed_with_zstd(spark, tmp_path):
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "DATE '2024-01-01' AS snapshot_date")
+    write_by_snapshot(rows, str(tmp_path / "table"))
+    (file,) = (tmp_path / "table").glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
