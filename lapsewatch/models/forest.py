@@ -1,13 +1,22 @@
 """A random forest, fitted by Spark ML."""
 
+import re
+from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.models.inputs import InputShape, TrainingSet
+from lapsewatch.models.inputs import InputShape, TrainingSet, as_matrix
+from lapsewatch.session import share_package
+
+# Spark ML shows Python its trees only as text, with each node ahead of its left and right branch.
+_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{([01])\.0\})\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -17,8 +26,14 @@ class ForestScorer:
     model: RandomForestRegressionModel
 
     def score(self, encoded: DataFrame, shape: InputShape, output: str) -> DataFrame:
-        scored = self.model.transform(shape.with_vector(encoded))
-        return scored.withColumn(output, scored["prediction"]).drop("features", "prediction")
+        trees = _Trees.of(self.model, shape)
+
+        def mean_share(numbers: pa.Array, slot_ids: pa.Array) -> pa.Array:
+            return pa.array(trees.mean_share(np.hstack([as_matrix(numbers), as_matrix(slot_ids)])))
+
+        share_package(encoded.sparkSession)
+        of_row = F.arrow_udf(mean_share, "double")("numeric_values", "slot_ids")
+        return encoded.withColumn(output, of_row)
 
     def importances(self) -> list[float]:
         return self.model.featureImportances.toArray().tolist()
@@ -44,3 +59,59 @@ class ForestLearner:
     def load(self, spark: SparkSession, path: str) -> ForestScorer:
         reader = RandomForestRegressionModel.read().session(spark)
         return ForestScorer(reader.load(f"{path}/ensemble"))
+
+
+@dataclass(frozen=True)
+class _Trees:
+    """The nodes of a forest as arrays, which score a batch of rows without a vector for each.
+
+    A row goes to the second of a node's ``children`` if its value in ``column``, a number or a slot
+    id, lies from ``low`` to ``high``. A leaf is its own child.
+    """
+
+    roots: list[int]
+    depth: int
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    children: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, model: RandomForestRegressionModel, shape: InputShape) -> "_Trees":
+        listed = _NODE.findall(model.toDebugString)
+        if len(listed) != model.totalNumNodes:
+            raise ValueError("The forest has splits of an unknown kind")
+        unread, offsets, nodes, depths = iter(listed), shape.slot_offsets, [], set()
+
+        def read_branch(depth: int) -> int:
+            feature, threshold, left_value, share = next(unread)
+            depths.add(depth)
+            if share:
+                nodes.append((0, 0.0, 0.0, (len(nodes), len(nodes)), float(share)))
+                return len(nodes) - 1
+            position, left, right = int(feature), read_branch(depth + 1), read_branch(depth + 1)
+            if position < shape.numbers:
+                nodes.append((position, -np.inf, float(threshold), (right, left), 0.0))
+            else:
+                index = bisect_right(offsets, position) - 1
+                slot = position - offsets[index]
+                children = (right, left) if left_value == "1" else (left, right)
+                nodes.append((shape.numbers + index, slot, slot, children, 0.0))
+            return len(nodes) - 1
+
+        roots = [read_branch(0) for _ in model.treeWeights]
+        return cls(roots, max(depths), *map(np.array, zip(*nodes)))
+
+    def mean_share(self, rows: np.ndarray) -> np.ndarray:
+        """The mean, over the trees, of the churn share in the leaf that each row reaches."""
+        cells, starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        total = np.zeros(len(rows))
+        for root in self.roots:
+            node = root
+            for _ in range(self.depth):
+                values = cells.take(starts + self.column.take(node))
+                inside = (self.low.take(node) <= values) & (values <= self.high.take(node))
+                node = self.children.take(node + node + inside)
+            total += self.share.take(node)
+        return total / len(self.roots)

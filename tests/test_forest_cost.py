@@ -1,5 +1,6 @@
-"""What a forest is fitted on, for invented rows."""
+"""How a forest is fitted on invented rows, and how it scores them."""
 
+import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from lapsewatch.models import inputs
@@ -24,3 +25,22 @@ def test_vectors_are_made_once_and_keep_the_layout_of_the_rows(spark, monkeypatc
         expected = train.shape.with_vector(train.rows)
         placed = ("spark_partition_id()", "label", "features")
         assert vectors.selectExpr(*placed).collect() == expected.selectExpr(*placed).collect()
+
+
+@pytest.mark.parametrize(("numbers", "slot_counts"), [(2, (3, 4)), (0, (3, 4)), (2, ())])
+def test_batches_are_scored_without_vectors_exactly_as_spark_would(spark, numbers, slot_counts):
+    encoded = spark.range(1500, numPartitions=2).selectExpr(
+        "id AS client_id",
+        "DATE '2024-01-01' AS snapshot_date",
+        f"slice(array(id % 7 / 1e9D, id % 11 * -1e12D), 1, {numbers}) AS numeric_values",
+        f"slice(array(int(id % 4) - 1, int(id % 5) - 1), 1, {len(slot_counts)}) AS slot_ids",
+        "int(pmod(xxhash64(id), 40) < id % 7 + id % 11 + id % 4 * 3 + id % 5) AS target_churn_60d",
+    )
+    shape = inputs.InputShape(numbers, slot_counts)
+    with inputs.cached_training_set(encoded, shape) as train:
+        scorer = LEARNERS[FOREST].fit(train)
+    scored = scorer.score(encoded, shape, "score").select("client_id", "score")
+    expected = scorer.model.transform(shape.with_vector(encoded)).select("client_id", "prediction")
+    assert "ArrowEvalPython" in physical_plan(scored)
+    assert scored.collect() == expected.collect()
+    assert scored.select("score").distinct().count() > 10
