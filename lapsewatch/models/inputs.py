@@ -113,11 +113,16 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
 
 
 def sum_over_batches(
-    rows: DataFrame, tasks: int, length: int, term: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame,
+    tasks: int,
+    length: int,
+    term: Callable[[pa.RecordBatch], np.ndarray],
+    finish: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> np.ndarray:
     """Add up a vector per batch of rows in one pass; only sums of this ``length`` leave a task.
 
     The executors merge them in a fixed order, so a pass returns one vector however many tasks ran.
+    With ``finish``, the task that holds the total returns what that function makes of it instead.
     """
     share_package(rows.sparkSession)
 
@@ -127,8 +132,15 @@ def sum_over_batches(
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(map(term, batches))
 
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield summed(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["sums"])
+        yield summed(parts_of(batches))
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(parts_of(batches), np.zeros(length))
+        yield pa.record_batch({"sums": [finish(total).tobytes()]})
 
     partial_sums = rows.mapInArrow(of_task, "sums binary")
     while tasks > 1:
@@ -136,6 +148,9 @@ def sum_over_batches(
         numbered = partial_sums.withColumn("task", F.spark_partition_id())
         gathered = numbered.repartitionById(tasks, F.col("task") % tasks)
         partial_sums = gathered.sortWithinPartitions("task").mapInArrow(merge, "sums binary")
+    if finish:
+        (result,) = partial_sums.coalesce(1).mapInArrow(finished, "sums binary").collect()
+        return np.frombuffer(result.sums)
     return sum((np.frombuffer(row.sums) for row in partial_sums.collect()), np.zeros(length))
 
 

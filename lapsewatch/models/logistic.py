@@ -4,7 +4,8 @@ The objective is the summed log loss plus half the sum of squared weights. Many
 collinear, which costs a first-order solver hundreds of passes over the data, while a full Hessian
 would grow with the square of the categories. So each pass takes a Newton step in a subspace of
 bounded size: the numbers, the intercept, the slots with most curvature, and for all other slots a
-few directions made of their recent gradients and steps. Only sums leave the tasks.
+few directions made of their recent gradients and steps. Only sums leave the tasks, and the last one
+solves for the step, so what a pass returns is three numbers per weight and never a matrix.
 
 The rows are packed once into compressed blocks, and a row costs a pass only as much as its numbers
 and the frequent slots do, however many rare categories there are.
@@ -98,7 +99,7 @@ class LogisticLearner:
         for _ in range(MAX_PASSES):
             subspace = _Subspace.of(train.shape, curvatures, recent)
             tried = best + step
-            objective, gradient, curvatures, hessian = _derivatives(train, blocks, tried, subspace)
+            objective, gradient, curvatures, onward = _newton_pass(train, blocks, tried, subspace)
             if not math.isfinite(objective):
                 raise ValueError("The training rows hold values that are not finite")
             if objective > lowest * (1 + TOLERANCE):
@@ -108,7 +109,7 @@ class LogisticLearner:
             # The penalty alone curves the objective enough to bound the gap by the gradient.
             if gradient @ gradient / 2 <= TOLERANCE * objective:
                 return LogisticScorer(best.tolist())
-            step = subspace.newton_step(gradient, hessian)
+            step = onward
             recent += [gradient / curvatures, step]
         raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
@@ -228,10 +229,10 @@ def _cached_blocks(rows: DataFrame) -> Iterator[DataFrame]:
         blocks.unpersist()
 
 
-def _derivatives(
+def _newton_pass(
     train: TrainingSet, blocks: DataFrame, weights: np.ndarray, subspace: _Subspace
 ) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The objective, its gradient, each weight's curvature and the subspace's Hessian."""
+    """The objective, its gradient, each weight's curvature and the Newton step in the subspace."""
     shape, width, numbers = train.shape, len(weights), train.shape.numbers
     rank, padded = len(subspace.axes) + subspace.directions.shape[1], np.append(weights, 0.0)
 
@@ -248,10 +249,18 @@ def _derivatives(
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         return sum(map(of_block, _Block.each_of(batch, shape)))
 
-    # The Hessian is symmetric, so only its lower triangle travels.
-    sums = sum_over_batches(blocks, train.tasks, 1 + 2 * width + math.comb(rank + 1, 2), of_batch)
-    (loss,), gradient, curvatures, triangle = np.split(sums, [1, 1 + width, 1 + 2 * width])
-    lower = np.zeros((rank, rank))
-    lower[np.tri(rank, dtype=bool)] = triangle
-    penalised = lower + np.tril(lower, -1).T + np.eye(rank)
-    return loss + weights @ weights / 2, gradient + weights, curvatures + 1, penalised
+    def solved(sums: np.ndarray) -> np.ndarray:
+        (loss,), slopes, curvatures, triangle = np.split(sums, cuts)
+        objective, gradient = loss + weights @ weights / 2, slopes + weights
+        if not math.isfinite(objective):
+            return np.full(1 + 3 * width, objective)
+        lower = np.zeros((rank, rank))
+        lower[np.tri(rank, dtype=bool)] = triangle
+        step = subspace.newton_step(gradient, lower + np.tril(lower, -1).T + np.eye(rank))
+        return np.concatenate([[objective], gradient, curvatures + 1, step])
+
+    # The Hessian is symmetric, so only its lower triangle travels between the tasks.
+    cuts, length = [1, 1 + width, 1 + 2 * width], 1 + 2 * width + math.comb(rank + 1, 2)
+    result = sum_over_batches(blocks, train.tasks, length, of_batch, solved)
+    (objective,), gradient, curvatures, step = np.split(result, cuts)
+    return objective, gradient, curvatures, step

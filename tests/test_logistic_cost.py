@@ -50,7 +50,7 @@ def test_a_pass_returns_only_one_triangle_of_the_hessian(rows, monkeypatch):
 
     def recorded(*arguments):
         sums = sum_over_batches(*arguments)
-        lengths.add(len(sums))
+        lengths.add((arguments[2], len(sums)))
         return sums
 
     monkeypatch.setattr(logistic, "sum_over_batches", recorded)
@@ -58,7 +58,7 @@ def test_a_pass_returns_only_one_triangle_of_the_hessian(rows, monkeypatch):
     encoded = rows.selectExpr("*", "array(signal) AS numeric_values", slots)
     with cached_training_set(encoded, InputShape(1, (8,))) as training_set:
         logistic.LogisticLearner().fit(training_set)
-    assert lengths == {1 + 2 * 10 + 10 * 11 // 2}
+    assert lengths == {(1 + 2 * 10 + 10 * 11 // 2, 1 + 3 * 10)}
 
 
 @pytest.mark.parametrize("own_axis_slots", [20, 1024])
