@@ -77,3 +77,8 @@ def test_scoring_every_row_collects_no_hessian(spark, regional, collected):
     scores = training.logistic_regression_scores(spark, "no sources", mart=regional)
     assert scores.where("score BETWEEN 0 AND 1").count() == ROWS
     assert collected == {BYTES_PER_PASS}
+
+
+def test_the_coefficients_are_found_without_collecting_a_hessian(spark, regional, collected):
+    assert training.logistic_coefficients(spark, "no sources", mart=regional).count() == WEIGHTS
+    assert collected == {BYTES_PER_PASS}
