@@ -9,6 +9,7 @@ from lapsewatch.models import inputs
 from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.plans import training
 from lapsewatch.plans.inputs import Mart, stored_mart
+from lapsewatch.streaming.scoring import stream_model_scoring
 
 ROWS, REGIONS = 4500, 50
 
@@ -82,3 +83,8 @@ def test_scoring_every_row_collects_no_hessian(spark, regional, collected):
 def test_the_coefficients_are_found_without_collecting_a_hessian(spark, regional, collected):
     assert training.logistic_coefficients(spark, "no sources", mart=regional).count() == WEIGHTS
     assert collected == {BYTES_PER_PASS}
+
+
+def test_scoring_a_stream_collects_no_hessian(spark, regional, collected):
+    assert stream_model_scoring(spark, "no sources", regional.mart_dir).count() == ROWS
+    assert collected == {BYTES_PER_PASS}
