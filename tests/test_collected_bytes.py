@@ -10,6 +10,7 @@ from lapsewatch.models.logistic import LogisticLearner
 from lapsewatch.plans import training
 from lapsewatch.plans.inputs import Mart, stored_mart
 from lapsewatch.streaming.scoring import stream_model_scoring
+from tests.building import client, product, write_tables
 
 ROWS, REGIONS = 4500, 50
 
@@ -88,3 +89,9 @@ def test_the_coefficients_are_found_without_collecting_a_hessian(spark, regional
 def test_scoring_a_stream_collects_no_hessian(spark, regional, collected):
     assert stream_model_scoring(spark, "no sources", regional.mart_dir).count() == ROWS
     assert collected == {BYTES_PER_PASS}
+
+
+def test_scoring_one_date_collects_no_hessian(spark, regional, collected, tmp_path):
+    bank = write_tables(tmp_path / "bank", bank_clients=[client(1)], bank_products=[product(1, 0)])
+    assert training.saved_model_scoring(spark, bank, mart=regional).count() == 1
+    assert collected == {BYTES_PER_PASS}
