@@ -95,3 +95,8 @@ def test_scoring_one_date_collects_no_hessian(spark, regional, collected, tmp_pa
     bank = write_tables(tmp_path / "bank", bank_clients=[client(1)], bank_products=[product(1, 0)])
     assert training.saved_model_scoring(spark, bank, mart=regional).count() == 1
     assert collected == {BYTES_PER_PASS}
+
+
+def test_ranking_the_inputs_collects_no_hessian(spark, regional, collected):
+    assert training.top_feature_importance(spark, "no sources", mart=regional).count() == 2 * 20
+    assert collected == {BYTES_PER_PASS}
