@@ -25,6 +25,9 @@ def attach_measures(
     copied to the snapshots that see them after that shuffle, and merged and joined in place, so
     neither the copies nor the finished measures cross the network. That last step has ``tasks``
     partitions, or as many as Spark chooses from the size of the shuffle.
+
+    A single snapshot needs no copies. Its events are aggregated straight to their client, again
+    with map-side combining, and Spark chooses the partitions.
     """
     # Spark would shuffle both sides again if the snapshot were a join key. As a plain condition it
     # is tested among one client's rows, of which the measures have at most one per snapshot.
@@ -40,6 +43,11 @@ def attach_measures(
     return joined.withColumns(filled).selectExpr(*rows.columns, *(f"{name}.*" for name in filled))
 
 
+def by_client(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """Bring each client's rows to where ``attach_measures`` with as many ``tasks`` joins them."""
+    return rows.repartition(tasks, CLIENT) if tasks else rows.repartition(CLIENT)
+
+
 def _measure_at_snapshots(
     events: DataFrame, snapshots: Sequence[date], measures: Mapping[str, Measure], tasks: int | None
 ) -> DataFrame:
@@ -57,23 +65,23 @@ def _measure_at_snapshots(
     # A value whose distinct occurrences are counted stays part of the key until the last step.
     extra_key = {"counted_value": F.expr(value) for value in counted_values}
 
-    # Parts that differ only in their span share one aggregate per period.
-    calls = dict.fromkeys(part.call for part in parts)
-    in_period = {call: f"in_period_{index}" for index, call in enumerate(calls)}
-    in_window = {part: f"in_window_{index}" for index, part in enumerate(parts)}
-
     in_reach = events.where(periods.covers("day"))
-    per_period = _aggregate(
-        in_reach.withColumns({"period": periods.number_of("day"), **extra_key}),
-        [CLIENT, "period", *extra_key],
-        {name: call for call, name in in_period.items()},
-    )
-    by_client = per_period.repartition(tasks, CLIENT) if tasks else per_period.repartition(CLIENT)
+    rows = in_reach.withColumns({"period": periods.number_of("day"), **extra_key})
+    if len(snapshots) == 1:
+        keys, values = [CLIENT], {part.call: part.value for part in parts}
+    else:
+        # Parts that differ only in their span share one aggregate per period.
+        calls = dict.fromkeys(part.call for part in parts)
+        keys, values = KEYS, {call: f"in_period_{index}" for index, call in enumerate(calls)}
+        in_period = {name: call for call, name in values.items()}
+        rows = by_client(_aggregate(rows, [CLIENT, "period", *extra_key], in_period), tasks)
+
+    in_window = {part: f"in_window_{index}" for index, part in enumerate(parts)}
     per_window = _aggregate(
-        by_client.select("*", periods.snapshots_of("period")),
-        [*KEYS, *extra_key],
+        rows.select("*", periods.snapshots_of("period")),
+        [*keys, *extra_key],
         {
-            name: f"{part.function}({in_period[part.call]}) {periods.only_within(part.span)}"
+            name: f"{part.function}({values[part.call]}) {periods.only_within(part.span)}"
             for part, name in in_window.items()
         },
     )
@@ -83,7 +91,9 @@ def _measure_at_snapshots(
             name: f"count(counted_value) FILTER (WHERE {in_window[measure.parts[-1]]} > 0)"
             for name, measure in counting.items()
         }
-        per_window = _aggregate(per_window, KEYS, merged | value_counts)
+        per_window = _aggregate(per_window, keys, merged | value_counts)
+    if SNAPSHOT not in keys:
+        per_window = per_window.withColumn(SNAPSHOT, F.lit(snapshots[0]))
     results = []
     for name, measure in measures.items():
         formula = measure.formula.format(*map(in_window.get, measure.parts), values=name)
