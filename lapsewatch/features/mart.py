@@ -24,7 +24,7 @@ from lapsewatch.features import (
 )
 from lapsewatch.functions.calendar import FIRST_SNAPSHOT
 from lapsewatch.operators.measures import Measure
-from lapsewatch.operators.point_in_time import attach_measures
+from lapsewatch.operators.point_in_time import attach_measures, by_client
 from lapsewatch.sources import schemas
 from lapsewatch.sources.tables import BankTables
 
@@ -86,8 +86,12 @@ def client_features(
 ) -> DataFrame:
     """The keys and ``columns`` for every client at every snapshot after their registration."""
     clients = tables.read(schemas.CLIENTS)
+    tasks = _tasks_for(clients, snapshots)
+    if not set(columns) <= set(spine.COLUMNS):
+        # A client's attributes travel to their measures once, and not once per snapshot.
+        clients = by_client(clients, tasks)
     anchors = spine.client_spine(clients, snapshots)
-    return _measured(anchors, KEYS, tables, snapshots, columns, _tasks_for(clients, snapshots))
+    return _measured(anchors, KEYS, tables, snapshots, columns, tasks)
 
 
 def with_features(

@@ -21,3 +21,8 @@ def test_one_snapshot_shuffles_no_periods_and_has_the_same_rows(spark, data_dir,
     expected = mart.where(mart.snapshot_date == OCTOBER)
     assert alone.dtypes == expected.dtypes
     assert sorted(alone.collect()) == sorted(expected.collect())
+
+
+def test_clients_are_copied_to_their_snapshots_after_the_shuffle(spark, data_dir):
+    rows = build_mart(BankTables(spark, data_dir), [SEPTEMBER, OCTOBER])
+    assert shuffled_columns(rows) & {"region", "snapshot_date"} == {"region"}
