@@ -5,7 +5,8 @@ collinear, which costs a first-order solver hundreds of passes over the data, wh
 would grow with the square of the categories. So each pass takes a Newton step in a subspace of
 bounded size: the numbers, the intercept, the slots with most curvature, and for all other slots a
 few directions made of their recent gradients and steps. Only sums leave the tasks, and the last one
-solves for the step, so what a pass returns is three numbers per weight and never a matrix.
+solves for the step and picks the next axes. So what a pass returns is bounded by the subspace, but
+for one new direction of four bytes per weight when there are more slots than axes.
 
 The rows are packed once into compressed blocks, and a row costs a pass only as much as its numbers
 and the frequent slots do, however many rare categories there are.
@@ -96,21 +97,21 @@ class LogisticLearner:
         """Descend until the gradient vanishes; a step that does not help is halved and retried."""
         best, step, curvatures = np.zeros((3, train.shape.width + 1))
         lowest, recent = math.inf, deque(maxlen=SHARED_DIRECTIONS)
+        subspace = _Subspace.of(train.shape, curvatures, recent)
         for _ in range(MAX_PASSES):
-            subspace = _Subspace.of(train.shape, curvatures, recent)
             tried = best + step
-            objective, gradient, curvatures, onward = _newton_pass(train, blocks, tried, subspace)
+            objective, gap, onward, axes, direction = _newton_pass(train, blocks, tried, subspace)
             if not math.isfinite(objective):
                 raise ValueError("The training rows hold values that are not finite")
             if objective > lowest * (1 + TOLERANCE):
                 step = step / 2
-                continue
-            best, lowest = tried, objective
-            # The penalty alone curves the objective enough to bound the gap by the gradient.
-            if gradient @ gradient / 2 <= TOLERANCE * objective:
-                return LogisticScorer(best.tolist())
-            step = onward
-            recent += [gradient / curvatures, step]
+            elif gap <= TOLERANCE * objective:
+                return LogisticScorer(tried.tolist())
+            else:
+                best, lowest, step = tried, objective, subspace.per_weight(onward)
+                if len(direction):
+                    recent += [direction, step]
+            subspace = _Subspace.along(train.shape, axes, recent)
         raise ArithmeticError(f"The logistic fit did not converge in {MAX_PASSES} passes")
 
 
@@ -123,24 +124,36 @@ class _Subspace:
 
     @classmethod
     def of(cls, shape: InputShape, curvatures: np.ndarray, recent: deque) -> "_Subspace":
-        by_curvature = np.argsort(-curvatures[shape.numbers : -1], kind="stable")
-        slots = shape.numbers + by_curvature[:OWN_AXIS_SLOTS]
-        axes = np.concatenate([np.arange(shape.numbers), [shape.width], slots])
-        spanned = np.reshape(recent, (len(recent), len(curvatures))).T
+        return cls.along(shape, _own_axes(shape, curvatures, OWN_AXIS_SLOTS), recent)
+
+    @classmethod
+    def along(cls, shape: InputShape, axes: np.ndarray, recent: deque) -> "_Subspace":
+        spanned = np.reshape(recent, (len(recent), shape.width + 1)).T
         spanned[axes] = 0
         lengths = np.linalg.norm(spanned, axis=0)
         basis, sizes, _ = np.linalg.svd(spanned[:, lengths > 0] / lengths[lengths > 0], False)
         return cls(axes, basis[:, sizes > 1e-6])
 
     def newton_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """The step that is best for the quadratic model, given the Hessian within the subspace."""
+        """The best step for the quadratic model; it and the Hessian are within the subspace."""
         slopes = np.concatenate([gradient[self.axes], gradient @ self.directions])
-        along_axes, along_directions = np.split(-np.linalg.solve(hessian, slopes), [len(self.axes)])
+        return -np.linalg.solve(hessian, slopes)
+
+    def per_weight(self, within: np.ndarray) -> np.ndarray:
+        """What a step ``within`` the subspace adds to each weight."""
+        along_axes, along_directions = np.split(within, [len(self.axes)])
         step = self.directions @ along_directions
         step[self.axes] = along_axes
         return step
 
 
+def _own_axes(shape: InputShape, curvatures: np.ndarray, n_slots: int) -> np.ndarray:
+    """The positions of the numbers, the intercept and the ``n_slots`` slots with most curvature."""
+    by_curvature = np.argsort(-curvatures[shape.numbers : -1], kind="stable")
+    slots = shape.numbers + by_curvature[:n_slots]
+    return np.concatenate([np.arange(shape.numbers), [shape.width], slots])
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some thousand rows, input by input. ``slots`` holds positions among the weights.
@@ -231,10 +244,16 @@ def _cached_blocks(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _newton_pass(
     train: TrainingSet, blocks: DataFrame, weights: np.ndarray, subspace: _Subspace
-) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The objective, its gradient, each weight's curvature and the Newton step in the subspace."""
+) -> tuple[float, float, np.ndarray, np.ndarray, np.ndarray]:
+    """The objective, a bound on its gap to the minimum and the Newton step within the subspace.
+
+    Then follow the axes for the next pass, and a new direction unless every weight has an axis.
+    """
     shape, width, numbers = train.shape, len(weights), train.shape.numbers
-    rank, padded = len(subspace.axes) + subspace.directions.shape[1], np.append(weights, 0.0)
+    n_axes, padded = len(subspace.axes), np.append(weights, 0.0)
+    rank, n_shared = n_axes + subspace.directions.shape[1], width if n_axes < width else 0
+    # A direction only says where to search, so single precision does not move the minimum.
+    layout = np.dtype(f"f8, f8, ({rank},)f8, ({n_axes},)i4, ({n_shared},)f4", align=True)
 
     def of_block(block: _Block) -> np.ndarray:
         margins = weights[:numbers] @ block.numbers + weights[-1] + padded[block.slots].sum(axis=0)
@@ -253,14 +272,15 @@ def _newton_pass(
         (loss,), slopes, curvatures, triangle = np.split(sums, cuts)
         objective, gradient = loss + weights @ weights / 2, slopes + weights
         if not math.isfinite(objective):
-            return np.full(1 + 3 * width, objective)
+            return np.array([(objective, 0, 0, 0, 0)], layout)
         lower = np.zeros((rank, rank))
         lower[np.tri(rank, dtype=bool)] = triangle
         step = subspace.newton_step(gradient, lower + np.tril(lower, -1).T + np.eye(rank))
-        return np.concatenate([[objective], gradient, curvatures + 1, step])
+        axes = _own_axes(shape, curvatures + 1, n_axes - numbers - 1)
+        # The penalty alone curves the objective enough to bound the gap by the gradient.
+        gap, direction = gradient @ gradient / 2, gradient / (curvatures + 1)
+        return np.array([(objective, gap, step, axes, direction[:n_shared])], layout)
 
     # The Hessian is symmetric, so only its lower triangle travels between the tasks.
     cuts, length = [1, 1 + width, 1 + 2 * width], 1 + 2 * width + math.comb(rank + 1, 2)
-    result = sum_over_batches(blocks, train.tasks, length, of_batch, solved)
-    (objective,), gradient, curvatures, step = np.split(result, cuts)
-    return objective, gradient, curvatures, step
+    return sum_over_batches(blocks, train.tasks, length, of_batch, solved).view(layout).item()

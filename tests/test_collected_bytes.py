@@ -16,7 +16,9 @@ ROWS, REGIONS = 4500, 50
 
 # One number, the regions, one activity segment and the intercept.
 WEIGHTS = 1 + REGIONS + 1 + 1
-BYTES_PER_PASS = 8 * (1 + 3 * WEIGHTS)
+
+# The objective, its gap and a step in doubles, then the axes as integers, two to a double.
+BYTES_PER_PASS = 8 * (2 + WEIGHTS + (WEIGHTS + 1) // 2)
 
 
 @pytest.fixture

@@ -58,7 +58,7 @@ def test_a_pass_returns_only_one_triangle_of_the_hessian(rows, monkeypatch):
     encoded = rows.selectExpr("*", "array(signal) AS numeric_values", slots)
     with cached_training_set(encoded, InputShape(1, (8,))) as training_set:
         logistic.LogisticLearner().fit(training_set)
-    assert lengths == {(1 + 2 * 10 + 10 * 11 // 2, 1 + 3 * 10)}
+    assert lengths == {(1 + 2 * 10 + 10 * 11 // 2, 2 + 10 + 10 // 2)}
 
 
 @pytest.mark.parametrize("own_axis_slots", [20, 1024])
