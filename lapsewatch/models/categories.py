@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import CLIENT
 from lapsewatch.functions.expressions import constant, labelled_values
-from lapsewatch.operators.joins import lookup_join
+from lapsewatch.operators.joins import Lookup
 from lapsewatch.session import materialize, small_frame
 
 # Categories with fewer training rows share one slot per feature.
@@ -56,6 +56,7 @@ class CategoryEncoder:
 
     def __init__(self, vocabulary: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES) -> None:
         self.vocabulary = vocabulary
+        self._lookups: dict[str, Lookup] = {}
         entries = vocabulary.limit(max_inline + 1).collect()
         # A literal map is searched from its start, so most rows should find their category early.
         entries.sort(key=lambda entry: -entry.train_rows)
@@ -105,13 +106,19 @@ class CategoryEncoder:
         known = {e.category: ids[e.slot] for e in self._inline_entries if e.feature == feature}
         return F.try_element_at(constant(known, "map<string, int>"), self._filled(feature))
 
+    def _lookup(self, feature: str) -> Lookup:
+        """The slot id of each category, stored once however many batches are encoded."""
+        if feature not in self._lookups:
+            output, ids = f"{feature}_slot", list(self._ids(feature).items())
+            numbers = small_frame(self.vocabulary.sparkSession, ids, f"slot string, {output} int")
+            # A broadcast would first fetch all the slots back from the executors.
+            numbered = self.vocabulary.join(numbers.hint("merge"), "slot")
+            self._lookups[feature] = Lookup.of(numbered.select("category", output))
+        return self._lookups[feature]
+
     def _join_slot(self, rows: DataFrame, feature: str) -> DataFrame:
-        output = f"{feature}_slot"
-        ids = list(self._ids(feature).items())
-        numbers = small_frame(rows.sparkSession, ids, f"slot string, {output} int")
-        lookup = self.vocabulary.join(numbers, "slot").select("category", output)
         keyed = rows.withColumn("category", self._filled(feature))
-        joined = lookup_join(keyed, lookup, ["category"], spread_by=CLIENT, how="left")
+        joined = self._lookup(feature).join(keyed, ["category"], spread_by=CLIENT, how="left")
         return joined.drop("category")
 
 

@@ -1,9 +1,47 @@
 """What fitting and scoring collect when a feature has many categories, on invented rows."""
 
+from datetime import date
+
 import numpy as np
+import pytest
 
 from lapsewatch.models import logistic
 from lapsewatch.models.inputs import InputShape, cached_training_set, sum_over_batches
+from lapsewatch.operators import joins
+from lapsewatch.plans.inputs import Mart, stored_mart
+from lapsewatch.session import materialize
+from lapsewatch.streaming.runtime import Pace
+from lapsewatch.streaming.scoring import stream_model_scoring
+
+ROWS = 9000
+
+
+@pytest.fixture
+def scattered(spark, outputs) -> Mart:
+    """Three snapshots of 600 clients in three regions, and of 2,400 with a region of their own."""
+    rows = spark.range(ROWS, numPartitions=1).selectExpr(
+        "id div 3 AS client_id",
+        "add_months(DATE '2024-07-01', int(id % 3 * 6)) AS snapshot_date",
+        "id % 7 AS txn_count_90d",
+        "string(IF(id < 1800, id div 600, id div 3)) AS region",
+        "IF(id % 5 = 0, 'inactive', 'active') AS activity_segment",
+        "int(pmod(xxhash64(id), 20) > 10 + id % 7) AS target_churn_60d",
+    )
+    stored_mart(outputs).replace(rows, [date(2024, 7, 1), date(2025, 1, 1), date(2025, 7, 1)])
+    return Mart(outputs.path)
+
+
+@pytest.fixture
+def lookups(monkeypatch) -> list[str]:
+    """The last column of each lookup table that has been stored."""
+    columns = []
+
+    def recorded(table):
+        columns.append(table.columns[-1])
+        return materialize(table)
+
+    monkeypatch.setattr(joins, "materialize", recorded)
+    return columns
 
 
 def test_a_pass_returns_four_bytes_per_weight_and_still_finds_the_minimum(spark, monkeypatch):
@@ -35,3 +73,11 @@ def test_a_pass_returns_four_bytes_per_weight_and_still_finds_the_minimum(spark,
 
     for_the_subspace = 12 * (2 + logistic.OWN_AXIS_SLOTS + logistic.SHARED_DIRECTIONS)
     assert max(sizes) <= for_the_subspace + 4 * len(weights)
+
+
+def test_a_stream_numbers_the_categories_once_for_all_batches(spark, scattered, lookups):
+    pace = Pace(files_per_batch=1)
+    scores = stream_model_scoring(spark, "no sources", scattered.mart_dir, pace)
+    assert scores.where("score BETWEEN 0 AND 1").count() == ROWS
+    # Once for the fit and once for the loaded model.
+    assert lookups.count("region_slot") == 2
