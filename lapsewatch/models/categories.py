@@ -1,6 +1,7 @@
 """Filling categorical features and turning them into indicator columns, called slots."""
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lapsewatch.session import materialize, small_frame
 # Categories with fewer training rows share one slot per feature.
 MIN_ROWS_FOR_OWN_SLOT = 20
 
-# Up to this many categories are looked up in literals; more are joined from their table.
+# Up to this many categories in all are looked up in literals; the largest features are joined.
 MAX_INLINE_CATEGORIES = 2000
 
 VOCABULARY_SCHEMA = (
@@ -57,14 +58,17 @@ class CategoryEncoder:
     def __init__(self, vocabulary: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES) -> None:
         self.vocabulary = vocabulary
         self._lookups: dict[str, Lookup] = {}
-        entries = vocabulary.limit(max_inline + 1).collect()
-        # A literal map is searched from its start, so most rows should find their category early.
-        entries.sort(key=lambda entry: -entry.train_rows)
-        self._inline_entries = entries if len(entries) <= max_inline else None
-        if self._inline_entries is None:
+        inline, joined = vocabulary.limit(max_inline + 1).collect(), []
+        if len(inline) > max_inline:
+            is_inline = F.col("feature").isin(_smallest_features(vocabulary, max_inline))
+            inline, others = vocabulary.where(is_inline).collect(), vocabulary.where(~is_inline)
             # One row per model input and per feature; the rare categories stay in their table.
             fill = F.when(F.col("is_fill"), F.col("category")).alias("category")
-            entries = vocabulary.select("feature", fill, "is_fill", "slot").distinct().collect()
+            joined = others.select("feature", fill, "is_fill", "slot").distinct().collect()
+        # A literal map is searched from its start, so most rows should find their category early.
+        self._inline_entries = sorted(inline, key=lambda entry: -entry.train_rows)
+        self._joined_features = sorted({entry.feature for entry in joined})
+        entries = inline + joined
         self.fills = dict(sorted((e.feature, e.category) for e in entries if e.is_fill))
         self.slots = {
             feature: sorted({e.slot for e in entries if e.feature == feature})
@@ -73,13 +77,11 @@ class CategoryEncoder:
 
     def with_slot_ids(self, rows: DataFrame) -> DataFrame:
         """Add ``slot_ids``: which slot of each feature is 1, or -1 for an unseen value."""
-        if self._inline_entries is not None:
-            return rows.withColumn("slot_ids", _as_slot_ids(map(self._inline_slot, self.slots)))
-        joined = rows
-        for feature in self.slots:
-            joined = self._join_slot(joined, feature)
-        found = [f"{feature}_slot" for feature in self.slots]
-        return joined.withColumn("slot_ids", _as_slot_ids(found)).drop(*found)
+        joined = {feature: f"{feature}_slot" for feature in self._joined_features}
+        for feature in joined:
+            rows = self._join_slot(rows, feature)
+        found = (joined.get(feature) or self._inline_slot(feature) for feature in self.slots)
+        return rows.withColumn("slot_ids", _as_slot_ids(found)).drop(*joined.values())
 
     def slot_names(self) -> Column:
         """The sorted names of the slots in ``slot_ids``."""
@@ -122,5 +124,12 @@ class CategoryEncoder:
         return joined.drop("category")
 
 
+def _smallest_features(vocabulary: DataFrame, max_categories: int) -> list[str]:
+    """As many features as have at most ``max_categories`` categories between them."""
+    sizes = sorted(vocabulary.groupBy("feature").count().select("count", "feature").collect())
+    totals = accumulate(size for size, _ in sizes)
+    return [feature for (_, feature), total in zip(sizes, totals) if total <= max_categories]
+
+
 def _as_slot_ids(found: Iterable[Column | str]) -> Column:
     return F.array(*(F.coalesce(slot, F.lit(-1)) for slot in found)).cast("array<int>")

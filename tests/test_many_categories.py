@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 
 from lapsewatch.models import logistic
+from lapsewatch.models.categories import CategoryEncoder, fit_vocabulary
 from lapsewatch.models.inputs import InputShape, cached_training_set, sum_over_batches
 from lapsewatch.operators import joins
+from lapsewatch.plans import training
 from lapsewatch.plans.inputs import Mart, stored_mart
 from lapsewatch.session import materialize
 from lapsewatch.streaming.runtime import Pace
 from lapsewatch.streaming.scoring import stream_model_scoring
+from tests.building import client, product, write_tables
 
 ROWS = 9000
 
@@ -81,3 +84,20 @@ def test_a_stream_numbers_the_categories_once_for_all_batches(spark, scattered,
     assert scores.where("score BETWEEN 0 AND 1").count() == ROWS
     # Once for the fit and once for the loaded model.
     assert lookups.count("region_slot") == 2
+
+
+def test_a_saved_model_joins_only_its_large_feature(spark, scattered, lookups, tmp_path):
+    bank = write_tables(tmp_path / "bank", bank_clients=[client(1)], bank_products=[product(1, 0)])
+    assert training.saved_model_scoring(spark, bank, mart=scattered).count() == 1
+    assert lookups == ["region_slot", "region_slot"]
+
+
+@pytest.mark.parametrize(("max_inline", "joined"), [(1, 2), (2, 1), (4, 1), (5, 0)])
+def test_joined_and_literal_features_give_the_same_slots(spark, lookups, max_inline, joined):
+    train = spark.range(61).selectExpr("string(id % 3) AS city_type", "string(id % 2) AS gender")
+    encoder = CategoryEncoder(materialize(fit_vocabulary(train, train.columns)), max_inline)
+    cells = [(1, "2", "1"), (2, None, "new"), (3, "new", None), (3, "new", None)]
+    rows = spark.createDataFrame(cells, "client_id bigint, city_type string, gender string")
+    found = sorted(encoder.with_slot_ids(rows).select("client_id", "slot_ids").collect())
+    assert found == [(1, [2, 1]), (2, [0, -1]), (3, [-1, 0]), (3, [-1, 0])]
+    assert len(lookups) == joined
