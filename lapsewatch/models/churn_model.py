@@ -115,7 +115,7 @@ def fit_models(train: DataFrame, names: Sequence[str]) -> list[ChurnModel]:
     """
     preprocessor = Preprocessor.fit(train)
     encoded = preprocessor.encode(train)
-    with cached_training_set(encoded, preprocessor.shape) as by_key:
+    with cached_training_set(encoded, preprocessor.shape, train) as by_key:
         if not by_key.size:
             raise ValueError("There are no training rows")
         fits = (partial(LEARNERS[name].fit, by_key.in_place()) for name in names)

@@ -91,13 +91,18 @@ class TrainingSet:
 
 
 @contextmanager
-def cached_training_set(encoded: DataFrame, shape: InputShape) -> Iterator[TrainingSet]:
+def cached_training_set(
+    encoded: DataFrame, shape: InputShape, unencoded: DataFrame | None = None
+) -> Iterator[TrainingSet]:
     """Keep encoded rows, which should come from storage, on the executors while models are fitted.
 
     Their layout follows from their number and their keys alone. So a seed draws the same rows on
     any cluster, also from a partition that has been rebuilt after the loss of its executor.
+
+    Given the same rows ``unencoded``, those are counted, which broadcasts no table of categories.
     """
-    size, positives = encoded.selectExpr("count(*)", f"coalesce(sum({TARGET}), 0)").first()
+    counted = encoded if unencoded is None else unencoded
+    size, positives = counted.selectExpr("count(*)", f"coalesce(sum({TARGET}), 0)").first()
     worthwhile = min(PREFERRED_TASKS, size // MIN_ROWS_PER_TASK)
     tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), worthwhile, 1)
     rows = _with_draw(_by_key(_narrow(encoded), tasks)).persist()

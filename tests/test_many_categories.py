@@ -101,3 +101,17 @@ def test_joined_and_literal_features_give_the_same_slots(spark, lookups, max_inl
     found = sorted(encoder.with_slot_ids(rows).select("client_id", "slot_ids").collect())
     assert found == [(1, [2, 1]), (2, [0, -1]), (3, [-1, 0]), (3, [-1, 0])]
     assert len(lookups) == joined
+
+
+def test_ranking_the_inputs_counts_the_rows_without_their_categories(spark, scattered, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    first = frames.first
+
+    def recorded(frame):
+        if "count(1)" in frame.columns:
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return first(frame)
+
+    monkeypatch.setattr(frames, "first", recorded)
+    assert training.top_feature_importance(spark, "no sources", top=5, mart=scattered).count() == 10
+    assert plans and not [plan for plan in plans if "Join" in plan]
